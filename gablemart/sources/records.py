@@ -1,0 +1,164 @@
+"""Unpacking downloaded bytes into records of text cells, on the executors.
+
+Spark's readers can neither open archives and workbooks nor take back the rows of a file that turns
+out to be damaged, so this one step runs in Python. It only unpacks and splits: finding columns,
+missing marks, types and footers are Spark expressions in ``gablemart.sources.decoding``.
+"""
+
+import csv
+import gzip
+import io
+import lzma
+import zlib
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from itertools import islice
+from xml.etree.ElementTree import ParseError
+from zipfile import BadZipFile, ZipFile
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
+
+from gablemart.sources.workbook import sheet_rows
+
+# A task holds about this many cells at a time, however large a file unpacks to be.
+BLOCK_CELLS = 200_000
+
+Record = tuple[int, list[str | None]]
+
+_CELLS = pa.list_(pa.string())
+_BLOCK = pa.schema(
+    {
+        "damage": pa.string(),
+        "header": _CELLS,
+        "last_row_no": pa.int64(),
+        "records": pa.list_(pa.struct({"row_no": pa.int64(), "cells": _CELLS})),
+    }
+)
+
+# What the standard library raises for bytes that are not what they should be.
+_DAMAGE = (
+    BadZipFile,
+    EOFError,
+    LookupError,
+    OSError,
+    ParseError,
+    RuntimeError,
+    ValueError,
+    csv.Error,
+    lzma.LZMAError,
+    zlib.error,
+)
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a file is packed: ``plain``, ``gzip`` or ``zip`` text, or a ``workbook``.
+
+    A file without a header line has its columns named, by position, in ``fixed_header``.
+    """
+
+    container: str
+    separator: str = ","
+    fixed_header: tuple[str, ...] | None = None
+
+
+def _unpacked(content: bytes, container: str):
+    stream = io.BytesIO(content)
+    if container == "gzip":
+        return gzip.GzipFile(fileobj=stream)
+    if container == "zip":
+        archive = ZipFile(stream)
+        members = [member for member in archive.infolist() if not member.is_dir()]
+        if len(members) != 1:
+            raise ValueError(f"the archive holds {len(members)} files, not one")
+        return archive.open(members[0])
+    return stream
+
+
+def _records(content: bytes, layout: Layout) -> Iterator[Record]:
+    """The file's records with their numbers; a header is number 0."""
+    if layout.container == "workbook":
+        yield from sheet_rows(ZipFile(io.BytesIO(content)))
+        return
+
+    def lines() -> Iterator[str]:
+        yield from io.TextIOWrapper(_unpacked(content, layout.container), "utf-8-sig", newline="")
+        # This empty line ends up inside the last cell if that cell's quote was never closed.
+        yield "\n"
+
+    row_no = 1 if layout.fixed_header else 0
+    for cells in csv.reader(lines(), delimiter=layout.separator):
+        if cells:
+            yield row_no, cells
+            row_no += 1
+    if cells:
+        raise ValueError("the file ends inside a quoted cell")
+
+
+def _next_block(records: Iterator[Record]) -> list[Record]:
+    block = list(islice(records, 2))
+    width = max((len(cells) for _, cells in block), default=0)
+    return block + list(islice(records, BLOCK_CELLS // max(width, 1)))
+
+
+def _file_blocks(content: bytes, layout: Layout) -> Iterator[dict]:
+    """At least one block. No record is given out before the file has been read to its end."""
+    try:
+        rest = _records(content, layout)
+        block = _next_block(rest)
+        if not block:
+            raise ValueError("the file holds no record")
+        later_row_no = max((row_no for row_no, _ in rest), default=None)
+    except _DAMAGE as error:
+        yield {"damage": f"{type(error).__name__}: {error}"}
+        return
+    header = layout.fixed_header or (block[0][1] if block[0][0] == 0 else [])
+    last_row_no = later_row_no or block[-1][0]
+    if later_row_no:
+        rest = islice(_records(content, layout), len(block), None)
+    while block:
+        yield {"header": header, "last_row_no": last_row_no, "records": block}
+        block = _next_block(rest)
+
+
+def record_blocks(
+    files: DataFrame, layouts: Mapping[str, Layout], with_records: bool = True
+) -> DataFrame:
+    """Replace each file's ``content`` by one or more rows that hold blocks of its ``records``.
+
+    ``layouts`` is looked up by ``feed``. Every row repeats the file's other columns, its ``header``
+    and ``last_row_no``. A file that cannot be decoded entirely has one row that names the
+    ``damage``; a file without content or layout has one row of nulls. Without ``with_records``,
+    every file is checked but gives one row.
+    """
+
+    def blocks_of(content: bytes | None, feed: str) -> Iterator[dict]:
+        if content is None or feed not in layouts:
+            return iter([{}])
+        blocks = _file_blocks(content, layouts[feed])
+        return blocks if with_records else iter([{**next(blocks), "records": []}])
+
+    def as_batch(batch: pa.RecordBatch, rows: list[int], blocks: list[dict]) -> pa.RecordBatch:
+        known = batch.drop_columns(["content"]).take(pa.array(rows, pa.int32()))
+        decoded = pa.RecordBatch.from_pylist(blocks, _BLOCK)
+        return pa.record_batch(known.columns + decoded.columns, known.schema.names + _BLOCK.names)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
+        for batch in batches:
+            rows, blocks, cells = [], [], 0
+            for row, (content, feed) in enumerate(zip(batch["content"], batch["feed"])):
+                for block in blocks_of(content.as_py(), feed.as_py()):
+                    rows.append(row)
+                    blocks.append(block)
+                    cells += sum(len(record) for _, record in block.get("records", ()))
+                    if cells >= BLOCK_CELLS:
+                        yield as_batch(batch, rows, blocks)
+                        rows, blocks, cells = [], [], 0
+            yield as_batch(batch, rows, blocks)
+
+    fields = files.drop("content").schema.fields + from_arrow_schema(_BLOCK).fields
+    return files.mapInArrow(unpack, StructType(fields))
