@@ -16,11 +16,6 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def nan_to_null(value: ColumnOrName) -> Column:
-    """The number, with NaN as null."""
-    return F.nanvl(value, F.lit(None))
-
-
 def without_nan(*names: str) -> list[Column]:
     """The named columns under their own names, with NaN as null."""
     return [F.expr(f"nanvl({quoted(name)}, NULL) AS {quoted(name)}") for name in names]

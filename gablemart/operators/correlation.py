@@ -20,27 +20,30 @@ BLOCK_SERIES = 1024
 TIE_DECIMALS = 9
 
 
+def _moments(series: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per cell: whether it is filled, its centred value and the square of that; 0 in gaps."""
+    centred = np.nan_to_num(series - np.nanmean(series, axis=1, keepdims=True))
+    return np.isfinite(series).astype(float), centred, centred**2
+
+
 def _correlations(left: np.ndarray, right: np.ndarray, min_periods: int):
     """Pearson correlations over common periods, -inf where undefined, and the period counts."""
-    has_x, has_y = np.isfinite(left).astype(float), np.isfinite(right).astype(float)
-    x, y = (np.nan_to_num(side - np.nanmean(side, axis=1, keepdims=True)) for side in (left, right))
-    periods = has_x @ has_y.T
-    divisor = np.maximum(periods, 1)
-    sum_x, sum_y = x @ has_y.T, has_x @ y.T
-    squares_x, squares_y = (x * x) @ has_y.T, has_x @ (y * y).T
-    spread_x, spread_y = squares_x - sum_x**2 / divisor, squares_y - sum_y**2 / divisor
+    has_x, x, x_squared = _moments(left)
+    has_y, y, y_squared = (moment.T for moment in _moments(right))
+    periods, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
+    squares_x, squares_y = periods * (x_squared @ has_y), periods * (has_x @ y_squared)
+    spread_x, spread_y = squares_x - sum_x**2, squares_y - sum_y**2
     # What is left of a constant series' spread is rounding error.
     varies = (spread_x > 1e-12 * squares_x) & (spread_y > 1e-12 * squares_y)
+    covariance, scale = periods * (x @ y) - sum_x * sum_y, np.sqrt(np.abs(spread_x * spread_y))
     scores = np.full(periods.shape, -np.inf)
-    covariance = x @ y.T - sum_x * sum_y / divisor
-    scale = np.sqrt(np.abs(spread_x * spread_y))
     np.divide(covariance, scale, out=scores, where=varies & (periods >= min_periods))
     return scores, periods
 
 
 def _best(keys: np.ndarray, peers: np.ndarray, scores: np.ndarray, periods: np.ndarray, count: int):
     """Each row's ``count`` best columns. ``peers`` is sorted, so the first maximum wins a tie."""
-    remaining, rows = np.round(np.ascontiguousarray(scores), TIE_DECIMALS), np.arange(len(keys))
+    remaining, rows = np.round(scores, TIE_DECIMALS, np.empty(scores.shape)), np.arange(len(keys))
     for _ in range(min(count, len(peers))):
         best = remaining.argmax(axis=1)
         found = pa.table(
@@ -94,6 +97,8 @@ def top_correlated(
         .withColumn("block", F.expr("pmod(xxhash64(key), blocks)"))
         .withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
         .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
+        # Rows that the join left partitioned by group would otherwise stay in one task.
+        .repartition(group, "low", "high")
         .groupBy(group, "low", "high")
         .applyInArrow(
             score_tile,

@@ -84,23 +84,11 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> Data
     )
 
 
-def _middle(ordered: str) -> str:
-    return f"({ordered}[int((group_rows - 1) div 2)] + {ordered}[int(group_rows div 2)]) / 2"
-
-
-def _spread_in_arrays(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    apart = "sort_array(transform(_values, each -> abs(each - group_median)))"
-    return (
-        rows.repartition(*keys)
-        .groupBy(*keys)
-        .agg(F.expr("count(*) AS group_rows"), F.collect_list(F.struct(*others)).alias("_members"))
-        .withColumn("_values", F.sort_array(f"_members.{value}"))
-        .withColumn("group_median", F.expr(_middle("_values")))
-        .withColumn("_apart", F.expr(apart))
-        .withColumn("group_mad", F.expr(_middle("_apart")))
-        .selectExpr(*keys, "inline(_members)", "group_rows", "group_median", "group_mad")
-    )
+def _spread_in_windows(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    group = f"OVER (PARTITION BY {', '.join(keys)})"
+    return rows.selectExpr(
+        "*", f"count(*) {group} AS group_rows", f"median({value}) {group} AS group_median"
+    ).selectExpr("*", f"median(abs({value} - group_median)) {group} AS group_mad")
 
 
 def _spread_in_ranges(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -112,11 +100,11 @@ def _spread_in_ranges(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
 def with_median_and_spread(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add ``group_rows``, ``group_median`` and ``group_mad``, the median distance from the median.
 
-    The groups are counted first. Those known to be small are sorted as arrays, which takes one
-    shuffle for both medians; only hot groups go through ``medians``.
+    The groups are counted first. Those known to be small use Spark's own median, which takes one
+    shuffle for both figures; only hot groups go through ``medians``.
     """
     small, hot = split_hot_groups(rows, keys)
-    described = _spread_in_arrays(small, keys, value)
+    described = _spread_in_windows(small, keys, value)
     if hot is None:
         return described
     return described.unionByName(_spread_in_ranges(materialize(hot), keys, value))

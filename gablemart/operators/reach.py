@@ -51,18 +51,22 @@ class Reach:
         sums = [F.sum(name).alias(name) for name in summed]
         received = values.join(self._pairs, "source")
         if self._hubs:
-            by_mask = values.join(self._source_masks, "source").groupBy("source_mask", *layers)
-            through_hubs = (
-                self._per_hub(by_mask.agg(*sums), "source_mask")
-                .join(self._per_hub(self._target_masks.drop("target").distinct(), "target_mask"), "bit")
-                .where("source_mask & target_mask & (bit - 1) = 0")
-                .groupBy("target_mask", *layers)
-                .agg(*sums)
-                .join(self._target_masks, "target_mask")
-            )
-            received = stack([received, through_hubs])
+            received = stack([received, self._through_hubs(values, layers, sums)])
         return received.groupBy("target", *layers).agg(*sums)
 
+    def _through_hubs(self, values: DataFrame, layers: Sequence[str], sums: list) -> DataFrame:
+        offered = values.join(self._source_masks, "source").groupBy("source_mask", *layers)
+        wanted = self._target_masks.select("target_mask").distinct()
+        # Two masks meet once per common hub; only the meeting at the lowest of them counts.
+        return (
+            self._per_hub(offered.agg(*sums), "source_mask")
+            .join(self._per_hub(wanted, "target_mask"), "bit")
+            .where("source_mask & target_mask & (bit - 1) = 0")
+            .groupBy("target_mask", *layers)
+            .agg(*sums)
+            .join(self._target_masks, "target_mask")
+        )
+
     def _per_hub(self, rows: DataFrame, mask: str) -> DataFrame:
         bits = ", ".join(f"{1 << place}L" for place in range(len(self._hubs)))
         return rows.selectExpr("*", f"explode(array({bits})) AS bit").where(f"{mask} & bit <> 0")

@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gablemart.operators.joins import stack
+from gablemart.operators.joins import lookup_join, stack
 from gablemart.operators.ordering import top_per_key
 from gablemart.storage.workspace import materialize
 
@@ -136,7 +136,7 @@ def nearest_neighbors(
     )
     order = [rank_by(F.col("distance")), "neighbor"]
     nearest = top_per_key(candidates, axes, order, count + 1).drop("rank_no")
-    others = points.join(nearest, list(axes)).where(f"neighbor <> {key}")
+    others = lookup_join(points, nearest, axes).where(f"neighbor <> {key}")
     return top_per_key(others, [key], order, count).select(key, "rank_no", "neighbor", "distance")
 
 

@@ -30,7 +30,7 @@ def pivot_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def appraisal_weighted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each ZIP's mean appraised value per loan purpose, tracts weighted by their appraisals."""
+    """Give each ZIP's mean appraised value per loan purpose, weighting tracts by their count."""
     appraisals = read_input(spark, data_dir, "appraisals").where(f"purpose IN {LOAN_PURPOSES}")
     figures = [sum_of("COUNT", "weight"), mean_of("MEAN", "level")]
     tracts = reshape.pivot_series(appraisals, TRACT_YEAR_PURPOSE, "seriesid", "value", figures)

@@ -59,7 +59,8 @@ def neighborhood_premium(spark: SparkSession, data_dir: str, radius_km: float =
         for function in ("sum", "count")
     ]
     values = yearly_index(value_cells(home_values)).groupBy("zip").agg(*per_year)
-    points = materialize(zip_points(read_input(spark, data_dir, "postal_places")).join(values, "zip"))
+    located = zip_points(read_input(spark, data_dir, "postal_places"))
+    points = materialize(located.join(values, "zip"))
     around = sums_within(points, "zip", AXES, km_to_chord(radius_km))
     by_year = ", ".join(f"{y}, own.sum_{y}, around.count_{y}, around.sum_{y}" for y in years)
     return (

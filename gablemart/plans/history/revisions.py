@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemart.functions.values import without_nan
-from gablemart.operators.joins import stack
+from gablemart.operators.joins import lookup_join, stack
 from gablemart.operators.ordering import first_per_key
-from gablemart.plans.history.deliveries import delivered, deliveries
+from gablemart.plans.history.deliveries import deliveries
 from gablemart.plans.warehouse.inputs import kept_listings
 from gablemart.plans.warehouse.keys import ZIP_MONTH
 from gablemart.session import concurrently
@@ -21,6 +21,8 @@ PERIOD_KEY = ["table_id", "property_type", "period_end"]
 
 INITIAL_LOAD_CUTOFF = datetime(2022, 1, 1)
 
+_FILE = ["source_file", "landed_at"]
+
 _KEY_FAULT = "CASE {} END".format(
     " ".join(f"WHEN {name} IS NULL THEN 'no_{name}'" for name in PERIOD_KEY)
 )
@@ -45,8 +47,8 @@ class CurrentSales:
 
     def load(self, sales: DataFrame, label: str) -> None:
         """Upsert a delivery; rows with a null key go to ``rejected/sale_revisions/<label>``."""
-        judged = sales.withColumn("reason", F.expr(_KEY_FAULT))
-        revisions = judged.where("reason IS NULL").select(
+        screened = sales.withColumn("reason", F.expr(_KEY_FAULT))
+        revisions = screened.where("reason IS NULL").select(
             *PERIOD_KEY, "line_no", "region", "last_updated", *without_nan(*SALE_COLUMNS)
         )
         latest = first_per_key(revisions, PERIOD_KEY, self.table.precedence)
@@ -54,7 +56,7 @@ class CurrentSales:
         concurrently(
             self.spark,
             lambda: self.table.upsert(latest, label),
-            lambda: rejected.write(judged.where("reason IS NOT NULL")),
+            lambda: rejected.write(screened.where("reason IS NOT NULL")),
         )
 
 
@@ -73,65 +75,53 @@ def sales_revision_upsert(
 
 
 class ListingHistory:
-    """Every published version of each ZIP's monthly listing figures, and when it was current."""
+    """Every published version of each ZIP's monthly listing figures, and when it was current.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, [*ZIP_MONTH, "version_no"])
+    The table has one row per ZIP, month and landing. Landings that changed nothing are kept too,
+    without a version number, because a file that is merged late may fall between them.
+    """
 
-    def latest_change(self) -> datetime | None:
-        """When the newest stored version landed. Nothing earlier needs to be merged again."""
-        return self.table.read().agg(F.max("valid_from")).first()[0] if self.table.exists() else None
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = KeyedTable(spark, path, [*ZIP_MONTH, "landed_at"])
 
-    def merge(self, listings: DataFrame, label: str) -> None:
-        """Add keyed listing rows in their order of landing, closing the versions they replace.
+    def merge(self, listings: DataFrame) -> None:
+        """Add the files that are new among these keyed rows, closing the versions they replace.
 
-        A row opens a version only if a measure changed. Rows that landed before their month's
-        current version are taken as merged, so merging a file again changes nothing. The windows
-        hold one row per landing of one ZIP and month, however often a row is repeated.
+        Only the ZIP-months that those files touch are numbered and written again.
         """
-        rows = listings.select(
-            *ZIP_MONTH, "line_no", F.expr("landed_at AS valid_from"), *without_nan(*LISTING_COLUMNS)
-        )
-        landings = first_per_key(rows, [*ZIP_MONTH, "valid_from"], [F.desc("line_no")])
-        landings = landings.drop("line_no").withColumn("version_no", F.lit(None).cast("int"))
+        rows = listings.select(*ZIP_MONTH, *_FILE, "line_no", *without_nan(*LISTING_COLUMNS))
         if self.table.exists():
-            landings = self._after_current_versions(materialize(landings))
-        self.table.upsert(_versions(landings), label)
-
-    def _after_current_versions(self, landings: DataFrame) -> DataFrame:
-        current = self.table.read(only=landings.select(ZIP_MONTH)).where("valid_to IS NULL")
-        starts = current.selectExpr(*ZIP_MONTH, "valid_from AS current_from")
-        later = landings.join(starts, ZIP_MONTH, "left").where(
-            "current_from IS NULL OR valid_from > current_from"
-        )
-        return stack([later.drop("current_from"), current.drop("valid_to")])
-
-
-def _versions(landings: DataFrame) -> DataFrame:
-    """Number the landings that change a measure, going on from a stored ``version_no``, if any."""
-    in_order = Window.partitionBy(*ZIP_MONTH).orderBy("valid_from")
-    figures = F.struct(*LISTING_COLUMNS)
-    first_no = F.coalesce(F.first("version_no").over(in_order), F.lit(1))
-    return (
-        landings.withColumn("is_repeat", figures.eqNullSafe(F.lag(figures).over(in_order)))
-        .where("NOT is_repeat")
-        .select(
-            *ZIP_MONTH,
-            (first_no + F.row_number().over(in_order) - 1).alias("version_no"),
-            "valid_from",
-            F.lead("valid_from").over(in_order).alias("valid_to"),
-            *LISTING_COLUMNS,
+            merged_files = self.table.read_all_writes().select(_FILE).distinct()
+            new = materialize(lookup_join(rows, merged_files, _FILE, "anti"))
+            rows = stack([new, self.table.read(only=new.select(ZIP_MONTH)).select(new.columns)])
+        landings = first_per_key(rows, self.table.keys, [F.desc("line_no")])
+        self.table.upsert(_numbered(landings), "files")
+
+    def versions(self) -> DataFrame:
+        """One row per version with all twelve measures; a current one has no ``valid_to``."""
+        opening = self.table.read().where("version_no IS NOT NULL")
+        return opening.selectExpr(
+            *ZIP_MONTH, "version_no", "landed_at AS valid_from", "valid_to", *LISTING_COLUMNS
         )
+
+
+def _numbered(landings: DataFrame) -> DataFrame:
+    """Number the landings that change a measure. A window holds the landings of one ZIP-month."""
+    in_order = f"OVER (PARTITION BY {', '.join(ZIP_MONTH)} ORDER BY landed_at)"
+    figures = f"struct({', '.join(LISTING_COLUMNS)})"
+    opened_at = f"IF({figures} <=> lag({figures}) {in_order}, NULL, landed_at) AS opened_at"
+    return landings.selectExpr("*", opened_at).selectExpr(
+        "* EXCEPT (opened_at)",
+        f"IF(opened_at IS NULL, NULL, int(count(opened_at) {in_order})) AS version_no",
+        f"lead(opened_at) IGNORE NULLS {in_order} AS valid_to",
     )
 
 
 def listing_revision_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each version of the monthly listing figures; a later run merges only the newer files."""
+    """Keep each version of the monthly listing figures; a later run merges only the new files."""
     history = ListingHistory(spark, f"{output_folder(spark, out_dir)}/listing_history")
-    listings = delivered(kept_listings(spark, data_dir), "landed_at", history.latest_change())
-    history.merge(listings, "files")
-    return history.table.read().select(
-        *history.table.keys, "valid_from", "valid_to", "median_listing_price", "active_listing_count"
-    )
+    history.merge(kept_listings(spark, data_dir))
+    shown = ["median_listing_price", "active_listing_count"]
+    return history.versions().select(*ZIP_MONTH, "version_no", "valid_from", "valid_to", *shown)

@@ -36,7 +36,9 @@ def write_snapshot_history(
     return history.read_history()
 
 
-def snapshot_diff(spark: SparkSession, data_dir: str, since: datetime = YEARLY_RUNS[0]) -> DataFrame:
+def snapshot_diff(
+    spark: SparkSession, data_dir: str, since: datetime = YEARLY_RUNS[0]
+) -> DataFrame:
     """Show which yearly sales figures have been added or restated since a point in time."""
     sales = read_input(spark, data_dir, "sale_periods")
     old = yearly_sales(delivered(sales, "last_updated", before=since))

@@ -57,5 +57,7 @@ def listing_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("months = 12 AND usual > 0")
         .selectExpr("zip", "usual", "posexplode(counts) AS (place, listed)")
         .groupBy("zip", F.expr("place + 1 AS month_no"))
-        .agg(F.expr("avg(listed / usual) AS seasonal_factor"), F.expr("int(count(*)) AS year_count"))
+        .agg(
+            F.expr("avg(listed / usual) AS seasonal_factor"), F.expr("int(count(*)) AS year_count")
+        )
     )

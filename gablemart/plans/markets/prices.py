@@ -48,7 +48,7 @@ def coverage(fact: DataFrame) -> DataFrame:
 
 
 def price_growth(fact: DataFrame) -> DataFrame:
-    """Per ZIP, year and source: growth on the calendar year before, and per year since the first."""
+    """Per ZIP, year and source: growth on the year before, and per year since the first."""
     sources = ", ".join(f"'{source}', {source}" for source in PRICE_COLUMNS)
     by_year = Window.partitionBy("zip", "price_source").orderBy("year")
     dated = F.struct("year", "price")
@@ -69,12 +69,13 @@ def price_growth(fact: DataFrame) -> DataFrame:
 
 
 def price_agreement(fact: DataFrame) -> DataFrame:
-    """Per year and pair of sources, the exact median price ratio and the correlation of the logs."""
+    """Per year and pair of sources, the exact median ratio and the correlation of log prices."""
     keys = ["year", "source_a", "source_b"]
     pairs = [f"'{a}', '{b}', {a}, {b}" for a, b in combinations(sorted(PRICE_COLUMNS), 2)]
+    each_pair = f"stack({len(pairs)}, {', '.join(pairs)}) AS (source_a, source_b, a, b)"
     both = (
         materialize(source_prices(fact).drop("zip"))
-        .selectExpr("year", f"stack({len(pairs)}, {', '.join(pairs)}) AS (source_a, source_b, a, b)")
+        .selectExpr("year", each_pair)
         .dropna()
     )
     correlation = """CASE WHEN count(*) >= 3 AND min(a) < max(a) AND min(b) < max(b)

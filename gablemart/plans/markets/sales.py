@@ -1,4 +1,4 @@
-"""A closer look at the sales feed than the pooled yearly means allow. Repeats and revisions count."""
+"""A closer look at the sales feed than yearly means allow. Repeats and revisions count."""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -28,7 +28,8 @@ def _sales_with_zip(spark: SparkSession, data_dir: str, *filled: str) -> DataFra
 
 def sales_by_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each ZIP's yearly sales by property type, with prices weighted by homes sold."""
-    tidy_type = f"translate(trim(property_type), '{ascii_uppercase}', '{ascii_lowercase}')"
+    lowered = f"translate(trim(property_type), '{ascii_uppercase}', '{ascii_lowercase}')"
+    tidy_type = F.expr(f"coalesce(nullif({lowered}, ''), 'unknown') AS property_type")
     as_spelled = (
         kept_sales(spark, data_dir)
         .where(is_positive("homes_sold"))
@@ -43,7 +44,7 @@ def sales_by_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
     # One shuffle serves both the merging of spellings and the shares.
     return (
         as_spelled.repartition(*ZIP_YEAR)
-        .groupBy(*ZIP_YEAR, F.expr(f"coalesce(nullif({tidy_type}, ''), 'unknown') AS property_type"))
+        .groupBy(*ZIP_YEAR, tidy_type)
         .agg(
             F.expr("sum(homes) AS homes_sold"),
             F.expr("sum(turnover) / sum(priced_homes) AS sale_price"),
@@ -72,7 +73,7 @@ def sale_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find prices far from the median of their ZIP, property type and year.
 
     Distance is measured in median absolute deviations, which the outliers themselves cannot
-    inflate. Groups that are too small, or have no spread, are not judged.
+    inflate. Groups that are too small, or have no spread, are left out.
     """
     group = ["zip", "property_type", "year"]
     prices = (

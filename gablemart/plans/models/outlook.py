@@ -27,7 +27,8 @@ RIDGE = 1e-3
 
 def _monthly_growth(earlier: int, later: int) -> str:
     """The SQL for the mean growth between two months, counted from the example's December."""
-    change = f"ln(get(cells, origin + {later}) / get(cells, origin + {earlier})) / {later - earlier}"
+    start, end = (f"get(cells, origin + {month})" for month in (earlier, later))
+    change = f"ln({end} / {start}) / {later - earlier}"
     return f"sign({change}) * least(abs({change}), {MAX_MONTHLY_GROWTH}D)"
 
 
@@ -101,7 +102,7 @@ def value_forecast(spark: SparkSession, data_dir: str, base_year: int = 2021) ->
 
 
 def price_decline_risk(spark: SparkSession, data_dir: str, base_year: int = 2021) -> DataFrame:
-    """Score each ZIP's chance of a lower value one year after ``base_year``: logistic regression."""
+    """Score each ZIP's chance of a fall in the year after ``base_year``, by logistic regression."""
     examples = materialize(
         _examples(ValueSeries.read(spark, data_dir), base_year)
         .where("last_ratio IS NOT NULL")

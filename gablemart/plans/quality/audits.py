@@ -66,15 +66,13 @@ def rejected_key_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Quarantine the rows whose ZIP or period cannot be read, and list them with the reason."""
-    out_dir = output_folder(spark, out_dir)
     examined = {
         "listing_months": listing_rows(spark, data_dir),
         "sale_periods": read_input(spark, data_dir, "sale_periods"),
         "postal_places": us_places(read_input(spark, data_dir, "postal_places")),
     }
-    writes = [partial(quarantine, rows, name, out_dir, strict) for name, rows in examined.items()]
-    rejected = zip(examined, concurrently(spark, *writes))
-    return _by_table({name: rows.select("line_no", "reason", "raw_value") for name, rows in rejected})
+    rejected = quarantine(spark, examined, output_folder(spark, out_dir), strict)
+    return _by_table(rejected).select("table_name", "line_no", "reason", "raw_value")
 
 
 def join_hazards(fact: DataFrame, dimension: DataFrame) -> DataFrame:

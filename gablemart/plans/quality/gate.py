@@ -1,4 +1,4 @@
-"""The quality gate: a stored table must be readable, have a row, and have a value in each column."""
+"""The quality gate: a stored table must be readable and have a value in every column."""
 
 import logging
 import re
@@ -75,7 +75,7 @@ def _inspect(path: str, read: Callable[[], DataFrame]) -> TableCheck:
 
 
 def check_rows(path: str, read: Callable[[], DataFrame], enforce: bool = False) -> TableCheck:
-    """Judge the table that ``read`` gets from ``path``, in one pass over all its columns."""
+    """Check the table that ``read`` gets from ``path``, in one pass over all its columns."""
     check = _inspect(path, read)
     log.log(logging.INFO if check.passed else logging.WARNING, "%s: %s", check.verdict, check)
     if enforce:
@@ -84,14 +84,14 @@ def check_rows(path: str, read: Callable[[], DataFrame], enforce: bool = False)
 
 
 def check_table(spark: SparkSession, path: str, enforce: bool = False) -> TableCheck:
-    """Judge the current write of a ``Table``, or all files of any plain Parquet folder."""
+    """Check the current write of a ``Table``, or all files of any plain Parquet folder."""
     folders = Table(spark, path).live_paths() or [str(path)]
     reader = spark.read.options(mergeSchema=True, ignoreCorruptFiles=False)
     return check_rows(str(path), lambda: reader.parquet(*folders), enforce)
 
 
 def check_tables(spark: SparkSession, paths: Sequence[str]) -> list[TableCheck]:
-    """Judge several tables side by side; one that fails does not stop the others."""
+    """Check several tables side by side; one that fails does not stop the others."""
     return concurrently(spark, *[partial(check_table, spark, path) for path in paths])
 
 

@@ -21,7 +21,7 @@ def stored_appraisals(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_index_snapshot(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Add a snapshot of the yearly value index, labelled with the present time, and read it back."""
+    """Add a snapshot of the yearly value index under the present time, and read it back."""
     history = SnapshotTable(spark, f"{output_folder(spark, out_dir)}/value_index_history")
     history.write(value_index_zip_year(spark, data_dir), datetime.now(timezone.utc))
     return history.read_latest()

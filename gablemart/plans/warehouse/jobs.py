@@ -5,15 +5,19 @@ unreadable ZIP or period instead of only setting the row aside under ``rejected/
 fails on a table that does not pass the quality gate instead of only reporting it.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gablemart.plans.quality.gate import gate_report
+from gablemart.plans.warehouse.dimension import dimension_rows
 from gablemart.plans.warehouse.fact import monthly_fact
 from gablemart.plans.warehouse.inputs import Inputs, listing_rows, value_cells
 from gablemart.plans.warehouse.keys import quarantine
-from gablemart.plans.warehouse.store import DIMENSION, FACT, STAGING, Warehouse
+from gablemart.plans.warehouse.store import FACT, STAGING, Warehouse
 from gablemart.plans.warehouse.yearly import yearly_index, yearly_listings, yearly_sales
-from gablemart.sources.decoding import load_feeds
+from gablemart.session import concurrently
+from gablemart.sources.decoding import load_feed
 from gablemart.sources.feeds import FEEDS
 from gablemart.sources.tables import read_input
 from gablemart.storage.tables import Table
@@ -36,7 +40,7 @@ def listings_zip_year(
 ) -> DataFrame:
     """Roll the monthly listing files up to ZIP and year, without their footers."""
     listings = listing_rows(spark, data_dir)
-    quarantine(listings, "listing_months", output_folder(spark, out_dir), strict)
+    quarantine(spark, {"listing_months": listings}, output_folder(spark, out_dir), strict)
     return yearly_listings(listings)
 
 
@@ -45,7 +49,7 @@ def sales_zip_year(
 ) -> DataFrame:
     """Roll the three-month sales periods up to ZIP and year."""
     sales = read_input(spark, data_dir, "sale_periods")
-    quarantine(sales, "sale_periods", output_folder(spark, out_dir), strict)
+    quarantine(spark, {"sale_periods": sales}, output_folder(spark, out_dir), strict)
     return yearly_sales(sales)
 
 
@@ -64,8 +68,7 @@ def house_price_fact(
 ) -> DataFrame:
     """Store and check ``house_price_table``: all four price sources per ZIP and year."""
     warehouse = Warehouse(spark, output_folder(spark, out_dir), strict, enforce)
-    warehouse.store_fact(Inputs.from_tables(spark, data_dir), force)
-    warehouse.check(FACT)
+    warehouse.build_fact(Inputs.from_tables(spark, data_dir), force)
     return warehouse.read(FACT)
 
 
@@ -79,11 +82,9 @@ def zip_dimension(
 ) -> DataFrame:
     """Store and check ``zipcode_table``; the result shows the legacy labels beside its columns."""
     warehouse = Warehouse(spark, output_folder(spark, out_dir), strict, enforce, legacy_labels)
-    rows = warehouse.store_dimension(
-        read_input(spark, data_dir, "postal_places"), read_input(spark, data_dir, "home_values")
-    )
-    warehouse.check(DIMENSION)
-    return rows
+    sources = [read_input(spark, data_dir, table) for table in ("postal_places", "home_values")]
+    warehouse.build_dimension(*sources)
+    return dimension_rows(*sources)
 
 
 def zip_month_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -132,7 +133,9 @@ def warehouse_from_raw_files(
     out_dir = output_folder(spark, out_dir)
     landing = LandingArea(spark, out_dir, replace)
     landing.ingest(data_dir)
-    feeds = load_feeds(spark, landing.files(), FEEDS, out_dir)
+    landed = landing.files()
+    loads = [partial(load_feed, landed, feed, out_dir) for feed in FEEDS]
+    feeds = dict(zip(FEEDS, concurrently(spark, *loads)))
     warehouse = Warehouse(spark, out_dir, strict, enforce, legacy_labels)
     warehouse.build(Inputs.from_feeds(feeds), force=True)
     return warehouse.read(FACT)

@@ -1,14 +1,16 @@
-"""How each source states its ZIP and month, and what happens to rows in which they are unreadable."""
+"""How each source states its ZIP and month, and what happens if they cannot be read."""
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemart.errors import UnreadableKeyError
 from gablemart.functions.dates import parse_yyyymm
 from gablemart.functions.keys import cast_key, labelled_key
 from gablemart.operators.screening import Key, rejected_rows, with_keys
+from gablemart.session import concurrently
 from gablemart.storage.tables import Table
 
 POSTAL_ZIP = Key("zip", "postal_code", cast_key, "bad_zip")
@@ -31,11 +33,7 @@ def keyed(rows: DataFrame, source: str) -> DataFrame:
     return with_keys(rows, *SOURCE_KEYS[source])
 
 
-def quarantine(rows: DataFrame, source: str, out_dir: str, strict: bool = False) -> DataFrame:
-    """Store the rows that ``keyed`` drops in ``rejected/<source>``, whole and with the reason.
-
-    If ``strict``, any such row then fails the run.
-    """
+def _set_aside(rows: DataFrame, source: str, out_dir: str, strict: bool) -> DataFrame:
     table = Table(rows.sparkSession, f"{out_dir}/rejected/{source}")
     rejected = table.write(rejected_rows(rows, *SOURCE_KEYS[source]))
     if strict and (first := rejected.orderBy("line_no").first()):
@@ -44,3 +42,14 @@ def quarantine(rows: DataFrame, source: str, out_dir: str, strict: bool = False)
             f"all rejected rows are in {table.path}"
         )
     return rejected
+
+
+def quarantine(
+    spark: SparkSession, sources: Mapping[str, DataFrame], out_dir: str, strict: bool = False
+) -> dict[str, DataFrame]:
+    """Store and return each source's rows that ``keyed`` drops, whole and with the reason.
+
+    They go to ``rejected/<source>``. If ``strict``, any such row then fails the run.
+    """
+    writes = [partial(_set_aside, rows, name, out_dir, strict) for name, rows in sources.items()]
+    return dict(zip(sources, concurrently(spark, *writes)))

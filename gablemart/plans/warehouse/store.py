@@ -1,7 +1,9 @@
 """A warehouse folder: its three tables, and the run that builds and validates them."""
 
 import logging
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,56 +77,35 @@ class Warehouse:
     def stage_appraisals(
         self, appraisals: DataFrame, tract_map: DataFrame, tract_zip: DataFrame, force: bool = False
     ) -> bool:
-        """Store the yearly appraisal figures unless they are there. Tell whether they were built."""
+        """Store the yearly appraisal figures unless they exist. Tell whether they were built."""
         return self.tables[STAGING].write_if_absent(
             lambda: yearly_appraisals(appraisals, tract_map, tract_zip), force
         )
 
-    def store_fact(self, inputs: Inputs, force: bool = False) -> bool:
-        """Stage the appraisals and replace the fact table. Tell whether staging was built."""
+    def build_fact(self, inputs: Inputs, force: bool = False) -> Run:
+        """Stage the appraisals, then replace and check the fact table."""
+        sources = {"listing_months": inputs.listings, "sale_periods": inputs.sales}
+        return self._run(sources, partial(self._store_fact, inputs, force))
 
-        def store() -> bool:
-            built = self.stage_appraisals(
-                inputs.appraisals, inputs.tract_map, inputs.tract_zip, force
-            )
-            # Partitioned like the other three sources, it spares all four a further shuffle.
-            staged = self.read(STAGING).repartition(*ZIP_YEAR)
-            self.tables[FACT].write(yearly_fact(inputs, staged))
-            return built
-
-        return self._screened(store, listing_months=inputs.listings, sale_periods=inputs.sales)
-
-    def store_dimension(self, postal_places: DataFrame, value_places: DataFrame) -> DataFrame:
-        """Replace the dimension, and return its rows with both kinds of label."""
-        rows = dimension_rows(postal_places, value_places)
-        self._screened(
-            lambda: self.tables[DIMENSION].write(published_dimension(rows, self.legacy_labels)),
-            postal_places=us_places(postal_places),
-        )
-        return rows
-
-    def check(self, name: str) -> TableCheck:
-        """Put one stored table through the quality gate."""
-        return check_table(self.spark, self.tables[name].path, self.enforce)
+    def build_dimension(self, postal_places: DataFrame, value_places: DataFrame) -> Run:
+        """Replace and check the dimension."""
+        sources = {"postal_places": us_places(postal_places)}
+        return self._run(sources, partial(self._store_dimension, postal_places, value_places))
 
     def build(self, inputs: Inputs, force: bool = False) -> Run:
-        """Build and validate both final tables side by side.
+        """Build and check both final tables side by side.
 
         A finished staging table is kept unless ``force`` is set, so this also restarts a stopped
         run. The run counts as finished only if both tables pass.
         """
-
-        def fact_branch() -> tuple[bool, TableCheck]:
-            return self.store_fact(inputs, force), self.check(FACT)
-
-        def dimension_branch() -> TableCheck:
-            self.store_dimension(inputs.postal_places, inputs.value_places)
-            return self.check(DIMENSION)
-
-        (staged, fact), dimension = concurrently(self.spark, fact_branch, dimension_branch)
-        run = Run(
-            actions={STAGING: "built" if staged else "kept", FACT: "built", DIMENSION: "built"},
-            checks={FACT: fact, DIMENSION: dimension},
+        run = self._run(
+            {
+                "listing_months": inputs.listings,
+                "sale_periods": inputs.sales,
+                "postal_places": us_places(inputs.postal_places),
+            },
+            partial(self._store_fact, inputs, force),
+            partial(self._store_dimension, inputs.postal_places, inputs.value_places),
         )
         if run.passed:
             for marker in self._markers():
@@ -156,13 +137,30 @@ class Warehouse:
         paths = self.tables[FACT].live_paths() + self.tables[DIMENSION].live_paths()
         return [f"{path}/{_VALIDATED}" for path in paths]
 
-    def _screened(self, store, **sources: DataFrame):
-        """Run ``store`` while the sources' bad rows are set aside, or after that if strict."""
+    def _run(self, sources: Mapping[str, DataFrame], *branches: Callable[[], Run]) -> Run:
+        """Run the branches while the sources' bad rows are set aside, or after that if strict."""
+        set_aside = partial(quarantine, self.spark, sources, self.folder, self.strict)
+        if self.strict:
+            set_aside()
+            runs = concurrently(self.spark, *branches)
+        else:
+            *runs, _ = concurrently(self.spark, *branches, set_aside)
+        return Run(
+            actions={name: action for run in runs for name, action in run.actions.items()},
+            checks={name: check for run in runs for name, check in run.checks.items()},
+        )
+
+    def _store_fact(self, inputs: Inputs, force: bool) -> Run:
+        built = self.stage_appraisals(inputs.appraisals, inputs.tract_map, inputs.tract_zip, force)
+        # Partitioned like the other three sources, it spares all four a further shuffle.
+        staged = self.read(STAGING).repartition(*ZIP_YEAR)
+        check = self._store_and_check(FACT, yearly_fact(inputs, staged))
+        return Run({STAGING: "built" if built else "kept", FACT: "built"}, {FACT: check})
 
-        def set_aside(source: str):
-            return lambda: quarantine(sources[source], source, self.folder, self.strict)
+    def _store_dimension(self, postal_places: DataFrame, value_places: DataFrame) -> Run:
+        rows = published_dimension(dimension_rows(postal_places, value_places), self.legacy_labels)
+        return Run({DIMENSION: "built"}, {DIMENSION: self._store_and_check(DIMENSION, rows)})
 
-        if self.strict:
-            concurrently(self.spark, *map(set_aside, sources))
-            return store()
-        return concurrently(self.spark, store, *map(set_aside, sources))[0]
+    def _store_and_check(self, name: str, rows: DataFrame) -> TableCheck:
+        self.tables[name].write(rows)
+        return check_table(self.spark, self.tables[name].path, self.enforce)

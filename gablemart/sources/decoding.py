@@ -7,15 +7,11 @@ numbers are null. A file gives all of its rows or none, and its ``status`` says
 ``incomplete``, ``unknown_feed``, ``unreadable``, ``missing_columns`` or ``ok``.
 """
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gablemart.functions.cells import double_cell
 from gablemart.functions.dates import parse_date
-from gablemart.operators.joins import stack
-from gablemart.session import concurrently
 from gablemart.sources.feeds import FEEDS
 from gablemart.sources.records import record_blocks
 from gablemart.storage.tables import Table
@@ -30,7 +26,7 @@ def _needed_columns() -> str:
     return f"map({', '.join(lists)})[feed]"
 
 
-def judged_blocks(downloads: DataFrame, with_records: bool = True) -> DataFrame:
+def checked_blocks(downloads: DataFrame, with_records: bool = True) -> DataFrame:
     """The record blocks of the downloads with their file's verdict.
 
     ``names`` is the header in lower case and ``needed`` lists the columns that the feed needs.
@@ -89,7 +85,7 @@ def decode_feed(downloads: DataFrame, name: str) -> DataFrame:
     """
     feed = FEEDS[name]
     places = ", ".join(f"int(array_position(names, '{column}')) - 1" for column in feed.columns)
-    blocks = judged_blocks(downloads.where(F.col("feed") == name))
+    blocks = checked_blocks(downloads.where(F.col("feed") == name))
     blocks = blocks.withColumn("places", F.expr(f"array({places})"))
     typed = [
         read(F.expr(f"get(cells, places[{index}])")).alias(column)
@@ -102,29 +98,18 @@ def decode_feed(downloads: DataFrame, name: str) -> DataFrame:
     return (
         blocks.selectExpr("* EXCEPT (records)", "inline_outer(IF(status = 'ok', records, NULL))")
         .where(f"status <> 'ok' OR {is_data}")
-        .select("file_id", "feed", "file_name", *VERDICT_COLUMNS, "row_no", *typed)
+        .select("file_id", "file_name", *VERDICT_COLUMNS, "row_no", *typed)
     )
 
 
-def load_feeds(
-    spark: SparkSession, downloads: DataFrame, names: Iterable[str], out_dir: str
-) -> dict[str, DataFrame]:
-    """Decode each feed once into ``decoded/<feed>``, and return the usable records by feed.
+def load_feed(downloads: DataFrame, name: str, out_dir: str) -> DataFrame:
+    """Decode a feed once into ``decoded/<feed>``, and return its usable records.
 
     One file is one task, since archives cannot be split; all later work reads splittable Parquet.
-    The files that gave no rows are listed with the reason in ``rejected_files``.
+    The files that gave no rows are listed with the reason in ``rejected_files/<feed>``.
     """
-    names = list(names)
-
-    def store(name: str):
-        return lambda: Table(spark, f"{out_dir}/decoded/{name}").write(decode_feed(downloads, name))
-
-    decoded = concurrently(spark, *map(store, names))
-    Table(spark, f"{out_dir}/rejected_files").write(
-        stack(
-            rows.where("status <> 'ok'").select("file_id", "feed", "file_name", *VERDICT_COLUMNS)
-            for rows in decoded
-        )
-    )
-    usable = (rows.where("status = 'ok'").drop("feed", *VERDICT_COLUMNS) for rows in decoded)
-    return dict(zip(names, usable))
+    spark = downloads.sparkSession
+    decoded = Table(spark, f"{out_dir}/decoded/{name}").write(decode_feed(downloads, name))
+    unusable = decoded.where("status <> 'ok'").select("file_id", "file_name", *VERDICT_COLUMNS)
+    Table(spark, f"{out_dir}/rejected_files/{name}").write(unusable)
+    return decoded.where("status = 'ok'").drop(*VERDICT_COLUMNS)

@@ -1,7 +1,8 @@
 """Downloads: one row per file, with its feed, name, arrival time and bytes.
 
 A data folder holds them in one of two forms: the table ``raw_files.parquet``, or the files
-themselves in one subfolder per feed, such as ``appraisals/2023-01.zip``.
+themselves in one subfolder per feed, such as ``appraisals/tracts.zip``. A stream reads each path
+once, so a new download of a known name goes one level deeper: ``appraisals/2023-02/tracts.zip``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,29 +18,31 @@ def _has_table(spark: SparkSession, data_dir: str) -> bool:
     return bool(files.find(spark, f"{data_dir}/raw_files.parquet"))
 
 
-def _from_folders(reader, data_dir: str, feed: str | None) -> DataFrame:
-    folders = f"{data_dir}/{{{feed or ','.join(FEEDS)}}}"
-    return reader.load(folders, "binaryFile", _FILE_SCHEMA).selectExpr(
-        "xxhash64(path, modificationTime) AS file_id",
-        "split_part(path, '/', -2) AS feed",
-        "split_part(path, '/', -1) AS file_name",
+def _from_folders(reader, data_dir: str) -> DataFrame:
+    folders = f"{data_dir}/{{{','.join(FEEDS)}}}"
+    # A filter on a column taken from _metadata skips the other files without opening them.
+    return reader.load(folders, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True).selectExpr(
+        "xxhash64(path) AS file_id",
+        f"regexp_extract(_metadata.file_path, '.*/({'|'.join(FEEDS)})/') AS feed",
+        "substring_index(path, '/', -1) AS file_name",
         "convert_timezone('UTC', modificationTime) AS fetched_at",
         "length AS content_length",
         "content",
     )
 
 
-def read_downloads(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
-    """All downloads in a data folder, or those of one feed."""
-    if not _has_table(spark, data_dir):
-        return _from_folders(spark.read, data_dir, feed)
-    downloads = read_input(spark, data_dir, "raw_files")
-    return downloads.where(downloads.feed == feed) if feed else downloads
+def read_downloads(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
+    """All downloads in a data folder, or those of the given feeds."""
+    if _has_table(spark, data_dir):
+        downloads = read_input(spark, data_dir, "raw_files")
+    else:
+        downloads = _from_folders(spark.read, data_dir)
+    return downloads.where(downloads.feed.isin(*feeds)) if feeds else downloads
 
 
 def stream_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloads in a data folder as a stream."""
-    if not _has_table(spark, data_dir):
-        # A download may keep its publisher's old modification time, and is still new here.
-        return _from_folders(spark.readStream.option("maxFileAge", "36500d"), data_dir, None)
-    return stream_input(spark, data_dir, "raw_files")
+    if _has_table(spark, data_dir):
+        return stream_input(spark, data_dir, "raw_files")
+    # A download may keep its publisher's old modification time, and is still new here.
+    return _from_folders(spark.readStream.option("maxFileAge", "36500d"), data_dir)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemart.functions.cells import double_cell, integer_cell, is_missing_mark
-from gablemart.sources.decoding import judged_blocks
+from gablemart.sources.decoding import checked_blocks
 from gablemart.sources.downloads import read_downloads
 from gablemart.sources.feeds import FEEDS
 
@@ -16,8 +16,8 @@ CELL_TYPES = ("bigint", "double", "string")
 
 
 def raw_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every download alone: is it complete, decodable, and are its needed columns there?"""
-    verdicts = judged_blocks(read_downloads(spark, data_dir), with_records=False)
+    """Check every download alone: is it complete, decodable, and are its needed columns there?"""
+    verdicts = checked_blocks(read_downloads(spark, data_dir), with_records=False)
     return verdicts.select("file_id", "feed", "file_name", "status", "missing_columns")
 
 
@@ -26,11 +26,11 @@ def normalize_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The needed columns of all usable text files are examined, footers included.
     """
-    downloads = read_downloads(spark, data_dir).where(F.col("feed").isin(TEXT_FEEDS))
+    downloads = read_downloads(spark, data_dir, *TEXT_FEEDS)
     places = """transform(needed, name -> named_struct(
                     'column_name', name, 'place', int(array_position(names, name)) - 1))"""
     return (
-        judged_blocks(downloads)
+        checked_blocks(downloads)
         .where("status = 'ok'")
         .selectExpr("feed", "file_id", "records", f"{places} AS places")
         .selectExpr("feed", "file_id", "places", "inline(records)")
@@ -49,7 +49,7 @@ def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     An integer column with a missing cell counts as ``double``, and dates count as ``string``.
     A file without data records has no types.
     """
-    downloads = read_downloads(spark, data_dir).where(F.col("feed").isin(HEADED_TEXT_FEEDS))
+    downloads = read_downloads(spark, data_dir, *HEADED_TEXT_FEEDS)
     cell, is_data = F.expr("get(cells, place)"), F.expr("row_no > 0")
     is_missing = cell.isNull() | is_missing_mark(cell)
     width = (
@@ -58,7 +58,7 @@ def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(CELL_TYPES.index("string"))
     )
     return (
-        judged_blocks(downloads)
+        checked_blocks(downloads)
         .selectExpr("file_id", "feed", "header", "inline(records)")
         .selectExpr("* EXCEPT (header)", "posexplode(header) AS (place, column_name)")
         .groupBy("file_id", F.expr("place + 1 AS column_no"), "feed", "column_name")

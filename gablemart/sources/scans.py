@@ -1,21 +1,20 @@
 """One job per file format: decode a feed's downloads into typed rows in file order.
 
 Each reads ``raw_files.parquet`` or the feed's subfolder in ``data_dir``, stores the decoded rows in
-``out_dir`` and lists the files it could not use, with the reason, in ``out_dir/rejected_files``.
+``out_dir`` and lists the files it could not use, with the reason, under ``rejected_files/``.
 Rows are identified by ``file_id`` and ``row_no``, which counts a file's data records from 1.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gablemart.sources.decoding import load_feeds
+from gablemart.sources.decoding import load_feed
 from gablemart.sources.downloads import read_downloads
 from gablemart.storage.workspace import output_folder
 
 
 def _scan(spark: SparkSession, data_dir: str, feed: str, out_dir: str | None) -> DataFrame:
-    downloads = read_downloads(spark, data_dir, feed)
-    decoded = load_feeds(spark, downloads, [feed], output_folder(spark, out_dir))
-    return decoded[feed].drop("file_name")
+    downloads = read_downloads(spark, data_dir)
+    return load_feed(downloads, feed, output_folder(spark, out_dir)).drop("file_name")
 
 
 def scan_delimited(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

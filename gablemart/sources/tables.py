@@ -52,7 +52,8 @@ def _all(names: tuple[str, ...], data_type: str) -> str:
 # home_values gains a column every month, so its schema is read from its files.
 SCHEMAS = {
     "appraisals": """
-        tract bigint, seriesid string, purpose string, year int, value double, statepostal string""",
+        tract bigint, seriesid string, purpose string, year int, value double,
+        statepostal string""",
     "tract_map": """
         line_no bigint, geoid_tract_20 bigint, geoid_tract_10 bigint, arealand_shared double""",
     "tract_zip": "line_no bigint, tract bigint, zip bigint, res_ratio double",

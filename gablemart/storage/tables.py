@@ -190,6 +190,10 @@ class KeyedTable(CommitFolder):
             rows = first_per_key(rows, self.keys, [*self.precedence, F.desc("_commit")])
         return rows.where(f"NOT {self.REMOVED}").drop("_commit", self.REMOVED)
 
+    def read_all_writes(self) -> DataFrame:
+        """The stored rows, including replaced ones. Unlike ``read``, this needs no shuffle."""
+        return self._read(self.live_paths()).drop("_commit", self.REMOVED)
+
     def _store(self, rows: DataFrame, label: str) -> None:
         commit = self._next_commit(label)
         if self.REMOVED not in rows.columns:

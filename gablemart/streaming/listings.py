@@ -8,28 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemart.functions.values import positive, without_nan
-from gablemart.plans.warehouse.keys import ZIP_MONTH, keyed
-from gablemart.sources.tables import stream_input
+from gablemart.plans.warehouse.keys import ZIP_MONTH
 from gablemart.storage.tables import KeyedTable
 from gablemart.storage.workspace import output_folder
-from gablemart.streaming.runner import batch_label, keep_current, run_batches
+from gablemart.streaming.runner import batch_label, keep_current, keyed_stream, run_batches
 
 # A fall by a fifth or more, written without a fraction so that exactly a fifth counts.
 IS_PRICE_DROP = "coalesce(5 * price <= 4 * previous_price, false)"
 
 
-def listing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The arriving listing rows that have a readable ``zip`` and ``month_start``."""
-    return keyed(stream_input(spark, data_dir, "listing_months"), "listing_months")
-
-
 def stream_latest_listing(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep each ZIP's listing figures for its newest month; the state is one row per ZIP."""
     figures = without_nan("median_listing_price", "active_listing_count", "median_days_on_market")
     latest = (
-        listing_stream(spark, data_dir)
+        keyed_stream(spark, data_dir, "listing_months")
         .groupBy("zip")
         .agg(F.max(F.struct("month_start", "landed_at", "line_no", *figures)).alias("row"))
         .selectExpr("zip", "row.month_start", "row.line_no", "row.* EXCEPT (month_start, line_no)")
@@ -77,6 +71,6 @@ def stream_price_drop_alerts(
         )
         alerts.upsert(changes, batch_label(batch_no))
 
-    prices = _month_on_month(listing_stream(spark, data_dir))
+    prices = _month_on_month(keyed_stream(spark, data_dir, "listing_months"))
     run_batches(prices, revise, out_dir, "price_drop_alerts")
     return alerts.read()

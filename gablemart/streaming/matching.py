@@ -9,13 +9,12 @@ from gablemart.functions.values import is_present
 from gablemart.operators.joins import stack
 from gablemart.operators.temporal import band_join
 from gablemart.plans.crosswalks.first_listed import tract_routes
-from gablemart.plans.warehouse.keys import ZIP_MONTH, keyed
+from gablemart.plans.warehouse.keys import ZIP_MONTH
 from gablemart.session import concurrently
 from gablemart.sources.tables import read_input, stream_input
 from gablemart.storage.tables import AppendTable
 from gablemart.storage.workspace import materialize, output_folder
-from gablemart.streaming.listings import listing_stream
-from gablemart.streaming.runner import batch_label, run_batches
+from gablemart.streaming.runner import batch_label, keyed_stream, run_batches
 
 MATCH_REACH = timedelta(days=31)
 
@@ -50,7 +49,11 @@ def stream_appraisal_remap(
 
 def _arrivals(rows: DataFrame, feed: str, time: str, price: str) -> DataFrame:
     return rows.where(f"{time} IS NOT NULL").selectExpr(
-        f"'{feed}' AS feed", "line_no", *ZIP_MONTH, f"{time} AS at", f"nanvl({price}, NULL) AS price"
+        f"'{feed}' AS feed",
+        "line_no",
+        *ZIP_MONTH,
+        f"{time} AS at",
+        f"nanvl({price}, NULL) AS price",
     )
 
 
@@ -95,10 +98,11 @@ def stream_sales_listing_match(
             pairs = stack([pairs, _pairs(new, old), _pairs(old, new)])
         matches.append(pairs, label)
 
-    sales = keyed(stream_input(spark, data_dir, "sale_periods"), "sale_periods")
+    sales = keyed_stream(spark, data_dir, "sale_periods")
+    listings = keyed_stream(spark, data_dir, "listing_months")
     both = [
         _arrivals(sales, "sale", "last_updated", "median_sale_price"),
-        _arrivals(listing_stream(spark, data_dir), "listing", "landed_at", "median_listing_price"),
+        _arrivals(listings, "listing", "landed_at", "median_listing_price"),
     ]
     run_batches(stack(both), match, out_dir, "sales_listing_matches")
     return matches.read()

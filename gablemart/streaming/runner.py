@@ -2,11 +2,18 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from gablemart.plans.warehouse.keys import keyed
+from gablemart.sources.tables import stream_input
 from gablemart.storage.tables import KeyedTable
 
 
+def keyed_stream(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """A source's arriving rows that have a readable ``zip`` and ``month_start``."""
+    return keyed(stream_input(spark, data_dir, source), source)
+
+
 def batch_label(batch_no: int) -> str:
     """The label under which a table stores what one batch added."""
     return f"batch-{batch_no}"
