@@ -31,10 +31,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of hot groups (``None`` if no group is hot)."""
-    hot = F.broadcast(materialize(hot_keys(rows, keys)))
+    hot = materialize(hot_keys(rows, keys))
     if hot.isEmpty():
         return rows, None
-    return rows.join(hot, list(keys), "anti"), rows.join(hot, list(keys), "semi")
+    return tuple(rows.join(F.broadcast(hot), list(keys), how) for how in ("anti", "semi"))
 
 
 def salt_hot_keys(

@@ -27,23 +27,36 @@ MAX_BROADCAST_BOXES = 100_000
 # monotonically_increasing_id keeps a row's number within its partition in this many low bits.
 _ROW_BITS = 33
 
+# On the axis {0}, how far a probe is from another point, a box, and the box's farthest corner.
+_TO_POINT = "{0} - _other_{0}"
+_TO_BOX = "greatest(_min_{0} - {0}, {0} - _max_{0}, 0D)"
+_TO_FAR_CORNER = "greatest({0} - _min_{0}, _max_{0} - {0})"
+
+
+def _distance(per_axis: str, axes: Sequence[str]) -> str:
+    squares = " + ".join(f"power({per_axis.format(axis)}, 2)" for axis in axes)
+    return f"sqrt({squares})"
+
+
+def _z_order(axes: Sequence[str]) -> str:
+    """The SQL that interleaves the bits of up to five coordinates.
+
+    Reading a binary numeral in base 2 ** n puts n - 1 zeros between its bits.
+    """
+    steps = 2 ** min(63 // len(axes), 30) - 1
+    numerals = (f"bin(bigint((greatest(-1, least(1, {axis})) + 1) / 2 * {steps}))" for axis in axes)
+    return " | ".join(
+        f"shiftleft(bigint(conv({numeral}, {2 ** len(axes)}, 10)), {place})"
+        for place, numeral in enumerate(numerals)
+    )
+
 
 def _along_curve(points: DataFrame, axes: Sequence[str]) -> tuple[DataFrame, int]:
     """The stored points with ``_position``, from 0 along the curve, and their number."""
-    bits = min(63 // len(axes), 30)
-    steps = {
-        f"_step_{axis}": F.expr(f"bigint((greatest(-1, least(1, {axis})) + 1) / 2 * {2**bits - 1})")
-        for axis in axes
-    }
-    interleaved = " | ".join(
-        f"shiftleft(shiftright({step}, {bit}) & 1, {bit * len(axes) + place})"
-        for bit in range(bits)
-        for place, step in enumerate(steps)
-    )
     numbered = materialize(
-        points.withColumns(steps)
-        .selectExpr(*points.columns, f"{interleaved} AS _curve")
-        .repartitionByRange("_curve", *points.columns[:1])
+        points.withColumn("_curve", F.expr(_z_order(axes[:5])))
+        # The hash lets a spot with very many points span several ranges.
+        .repartitionByRange("_curve", F.xxhash64(*points.columns))
         .sortWithinPartitions("_curve", *axes)
         .select(*points.columns, F.monotonically_increasing_id().alias("_position"))
     )
@@ -55,49 +68,48 @@ def _along_curve(points: DataFrame, axes: Sequence[str]) -> tuple[DataFrame, int
 
 
 class _Blocks:
-    """Points in blocks along the curve, and the levels of boxes around them; level 0 is blocks."""
+    """Points in blocks along the curve, and the boxes around ever longer runs of blocks.
+
+    A box knows its extent, the subtotals of the ``summed`` columns and the ``_parent`` it lies in.
+    """
 
     def __init__(self, points: DataFrame, axes: Sequence[str], summed: Sequence[str] = ()):
-        self.axes, self.summed = axes, summed
+        self._axes = axes
         numbered, count = _along_curve(points, axes)
         self._blocks = max(count // BLOCK_POINTS, 1)
         block = f"least(_position div {BLOCK_POINTS}, {self._blocks - 1}) AS _block"
         self.points = numbered.selectExpr("*", block)
-        self.depth = next(d for d in range(1, 64) if FAN_OUT**d >= self._blocks)
-
-    def levels(self) -> list[tuple[int, DataFrame]]:
-        """From the top down, how many blocks a box spans, and the boxes with their ``_parent``."""
-        extent = [F.expr(f"{f}(_{f}_{a}) AS _{f}_{a}") for a in self.axes for f in ("min", "max")]
-        extent += [F.expr(f"sum({name}) AS {name}") for name in self.summed]
-        corners = [f"{a} AS _{f}_{a}" for a in self.axes for f in ("min", "max")]
-        boxes = self.points.selectExpr("_block AS _parent", *corners, *self.summed)
-        levels = []
-        for span in (FAN_OUT**level for level in range(self.depth)):
-            boxes = boxes.groupBy(F.expr("_parent AS _box")).agg(*extent)
-            boxes = boxes.withColumn("_parent", F.expr(f"_box div {FAN_OUT}"))
-            is_small = self._blocks // span < MAX_BROADCAST_BOXES
-            levels.append((span, F.broadcast(boxes) if is_small else boxes))
-        return levels[::-1]
+
+        # How many blocks a box spans on each level, from the top down.
+        self.spans = [1]
+        while self.spans[0] * FAN_OUT < self._blocks:
+            self.spans.insert(0, self.spans[0] * FAN_OUT)
+
+        figures = [(end, axis, f"_{end}_{axis}") for axis in axes for end in ("min", "max")]
+        figures += [("sum", name, name) for name in summed]
+        self._boxes = materialize(
+            self.points.groupBy("_block")
+            .agg(*[F.expr(f"{how}({source}) AS {name}") for how, source, name in figures])
+            .withColumn("_span", F.explode(F.lit(self.spans)))
+            .groupBy("_span", F.expr("_block div _span AS _box"))
+            .agg(*[F.expr(f"{how}({name}) AS {name}") for how, _, name in figures])
+        )
+
+    def boxes(self, span: int) -> DataFrame:
+        """The boxes of one level."""
+        level = self._boxes.where(f"_span = {span}")
+        level = level.withColumn("_parent", F.expr(f"_box div {FAN_OUT}"))
+        return F.broadcast(level) if self._blocks // span < MAX_BROADCAST_BOXES else level
 
     def at_top(self, probes: DataFrame) -> DataFrame:
         """The probes, with the one box above all levels as their ``_parent``."""
-        return probes.withColumn("_parent", F.expr(f"_block div {FAN_OUT**self.depth}"))
+        return probes.withColumn("_parent", F.expr(f"_block div {self.spans[0] * FAN_OUT}"))
 
     def members(self, *columns: str) -> DataFrame:
         """The points as partners of a probe, with their block as ``_parent``."""
-        coordinates = [f"{axis} AS _other_{axis}" for axis in self.axes]
+        coordinates = [f"{axis} AS _other_{axis}" for axis in self._axes]
         return self.points.selectExpr("_block AS _parent", *coordinates, *columns)
 
-    def length(self, side: str) -> str:
-        """The SQL for the length of a vector whose component on the axis ``{0}`` is ``side``."""
-        sides = [side.format(axis) for axis in self.axes]
-        return f"sqrt({' + '.join(f'({s}) * ({s})' for s in sides)})"
-
-
-_TO_POINT = "{0} - _other_{0}"
-_TO_BOX = "greatest(_min_{0} - {0}, {0} - _max_{0}, 0D)"
-_TO_FAR_CORNER = "greatest({0} - _min_{0}, _max_{0} - {0})"
-
 
 def nearest_neighbors(
     points: DataFrame,
@@ -110,15 +122,15 @@ def nearest_neighbors(
     """Each point's ``count`` nearest others, as ``rank_no``, ``neighbor`` and ``distance``.
 
     Neighbours are ordered by ``rank_by`` of their Euclidean distance, then by key. If ``rank_by``
-    rounds, ``tie_margin`` is the greatest difference in distance that it can make a tie.
+    drops decimals, ``tie_margin`` is the greatest difference in distance that it can make a tie.
 
     Equal points are searched for once, and only their lowest keys can be anyone's neighbours. A
     point's own block gives a radius that is sure to hold enough neighbours.
     """
     points = materialize(points.select(key, *axes))
-    lowest = top_per_key(points, axes, [key], count + 1)
-    blocks = _Blocks(lowest.groupBy(*axes).agg(F.collect_list(key).alias("_keys")), axes)
-    members, distance = blocks.members("_keys"), blocks.length(_TO_POINT)
+    lowest = top_per_key(points, axes, [key], count + 1).groupBy(*axes)
+    blocks = _Blocks(lowest.agg(F.sort_array(F.collect_list(key)).alias("_keys")), axes)
+    members, distance = blocks.members("_keys"), _distance(_TO_POINT, axes)
 
     closest = f"slice(sort_array(collect_list({distance})), 1, {count + 1})"
     probes = blocks.at_top(
@@ -126,8 +138,9 @@ def nearest_neighbors(
         .groupBy("_block", *axes)
         .agg(F.expr(f"array_max({closest}) + {tie_margin}D AS _radius"))
     )
-    for _, boxes in blocks.levels():
-        touched = probes.join(boxes, "_parent").where(f"{blocks.length(_TO_BOX)} <= _radius")
+    for span in blocks.spans:
+        touched = probes.join(blocks.boxes(span), "_parent")
+        touched = touched.where(f"{_distance(_TO_BOX, axes)} <= _radius")
         probes = touched.selectExpr(*axes, "_radius", "_box AS _parent")
     candidates = (
         probes.join(members, "_parent")
@@ -147,16 +160,17 @@ def sums_within(points: DataFrame, key: str, axes: Sequence[str], radius: float)
     are never paired: only blocks on the rim are opened. A point without neighbours has no row.
     """
     summed = [name for name in points.columns if name not in (key, *axes)]
-    blocks = _Blocks(points.select(key, *axes, *summed), axes, summed)
+    blocks = _Blocks(points, axes, summed)
     probe_columns = [key, "_block", *axes]
     probes = blocks.at_top(blocks.points.select(*probe_columns))
     parts = []
-    for span, boxes in blocks.levels():
-        touched = probes.join(boxes, "_parent").where(f"{blocks.length(_TO_BOX)} <= {radius}D")
-        inside = f"{blocks.length(_TO_FAR_CORNER)} <= {radius}D AND _box <> _block div {span}"
+    for span in blocks.spans:
+        touched = probes.join(blocks.boxes(span), "_parent")
+        inside = f"{_distance(_TO_FAR_CORNER, axes)} <= {radius}D AND _box <> _block div {span}"
         parts.append(touched.where(inside).select(key, *summed))
-        probes = touched.where(f"NOT ({inside})").selectExpr(*probe_columns, "_box AS _parent")
-    on_rim = probes.join(blocks.members(f"{key} AS _other", *summed), "_parent")
-    near = on_rim.where(f"{blocks.length(_TO_POINT)} <= {radius}D AND _other <> {key}")
+        on_rim = touched.where(f"{_distance(_TO_BOX, axes)} <= {radius}D AND NOT ({inside})")
+        probes = on_rim.selectExpr(*probe_columns, "_box AS _parent")
+    opened = probes.join(blocks.members(f"{key} AS _other", *summed), "_parent")
+    near = opened.where(f"{_distance(_TO_POINT, axes)} <= {radius}D AND _other <> {key}")
     sums = [F.expr(f"sum({name}) AS {name}") for name in summed]
     return stack([*parts, near.select(key, *summed)]).groupBy(key).agg(*sums)

@@ -10,7 +10,7 @@ from gablemart.operators.ordering import first_per_key
 from gablemart.plans.warehouse.dimension import zip_places
 from gablemart.plans.warehouse.inputs import us_places
 from gablemart.plans.warehouse.yearly import ALL_PURPOSES, APPRAISAL_SERIES
-from gablemart.sources.decoding import checked_blocks
+from gablemart.sources.decoding import IS_OK, checked_chunks
 from gablemart.sources.downloads import read_downloads
 from gablemart.sources.tables import SALE_COLUMNS, read_input
 
@@ -72,8 +72,8 @@ def listing_month_starts(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_file_headings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the headings of each value index download as dates; null for all but the months."""
     return (
-        checked_blocks(read_downloads(spark, data_dir, "home_values"), with_records=False)
-        .where("status = 'ok'")
+        checked_chunks(read_downloads(spark, data_dir, "home_values"), with_text=False)
+        .where(IS_OK)
         .selectExpr("file_id", "posexplode(header) AS (place, heading)")
         .select(
             "file_id",

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from gablemart.functions.cells import double_cell
 from gablemart.functions.dates import parse_date
+from gablemart.functions.delimited import split_cells, split_records
 from gablemart.sources.feeds import FEEDS
-from gablemart.sources.records import record_blocks
+from gablemart.sources.unpacking import text_chunks
 from gablemart.storage.tables import Table
 
 IS_COMPLETE = "length(content) = content_length"
+IS_OK = "status = 'ok'"
 
 VERDICT_COLUMNS = ("status", "missing_columns", "damage")
 
@@ -26,10 +28,12 @@ def _needed_columns() -> str:
     return f"map({', '.join(lists)})[feed]"
 
 
-def checked_blocks(downloads: DataFrame, with_records: bool = True) -> DataFrame:
-    """The record blocks of the downloads with their file's verdict.
+def checked_chunks(downloads: DataFrame, with_text: bool = True) -> DataFrame:
+    """The downloads as chunks of text, each with its file's verdict.
 
-    ``names`` is the header in lower case and ``needed`` lists the columns that the feed needs.
+    Chunks are dealt over the cluster, so even a single huge archive is parsed by many tasks.
+    ``header`` holds the file's headings, ``names`` the same in lower case, and ``needed`` the
+    columns that its feed needs. Without ``with_text`` there is one row per file.
     """
     files = downloads.selectExpr(
         "file_id",
@@ -38,9 +42,11 @@ def checked_blocks(downloads: DataFrame, with_records: bool = True) -> DataFrame
         f"{IS_COMPLETE} AS is_complete",
         f"IF({IS_COMPLETE}, content, NULL) AS content",
     )
-    layouts = {name: feed.layout for name, feed in FEEDS.items()}
+    chunks = text_chunks(files, {name: feed.layout for name, feed in FEEDS.items()}, with_text)
+    if with_text:
+        chunks = chunks.repartition("file_id", "chunk_no")
     return (
-        record_blocks(files, layouts, with_records)
+        chunks.withColumn("header", split_cells("header", "separator"))
         .selectExpr(
             "*", "transform(header, name -> lower(name)) AS names", f"{_needed_columns()} AS needed"
         )
@@ -61,6 +67,14 @@ def checked_blocks(downloads: DataFrame, with_records: bool = True) -> DataFrame
     )
 
 
+def records_of(chunks: DataFrame) -> DataFrame:
+    """Each chunk's records with ``row_no`` and ``cells``; a chunk without text keeps one row."""
+    records = F.posexplode_outer(split_records("text", "separator")).alias("offset", "record")
+    return chunks.select("*", records).withColumns(
+        {"row_no": F.expr("first_row_no + offset"), "cells": split_cells("record", "separator")}
+    )
+
+
 def _month_headings() -> Column:
     """The date that heads each column, null for other columns and for repeated headings."""
     return F.transform(
@@ -70,34 +84,32 @@ def _month_headings() -> Column:
 
 
 def _month_cells() -> Column:
-    dated = F.zip_with(
-        "month_headings",
-        "cells",
-        lambda day, cell: F.struct(day.alias("month_end"), double_cell(cell).alias("home_value")),
-    )
-    return F.filter(dated, lambda cell: cell.month_end.isNotNull() & cell.home_value.isNotNull())
+    def dated(day: Column, cell: Column) -> Column:
+        return F.struct(day.alias("month_end"), double_cell(cell).alias("home_value"))
+
+    cells = F.zip_with("month_headings", "cells", dated)
+    return F.filter(cells, lambda cell: cell.month_end.isNotNull() & cell.home_value.isNotNull())
 
 
 def decode_feed(downloads: DataFrame, name: str) -> DataFrame:
-    """The typed records of one feed with ``row_no``, and a row without it per unusable file.
+    """The typed records of one feed with ``row_no``, and one row without it per unusable file.
 
     A feed with month columns has their numbers in the array ``months``.
     """
     feed = FEEDS[name]
     places = ", ".join(f"int(array_position(names, '{column}')) - 1" for column in feed.columns)
-    blocks = checked_blocks(downloads.where(F.col("feed") == name))
-    blocks = blocks.withColumn("places", F.expr(f"array({places})"))
+    per_chunk = {"places": F.expr(f"array({places})"), "text": F.expr(f"IF({IS_OK}, text, NULL)")}
     typed = [
         read(F.expr(f"get(cells, places[{index}])")).alias(column)
         for index, (column, read) in enumerate(feed.columns.items())
     ]
     if feed.has_month_columns:
-        blocks = blocks.withColumn("month_headings", _month_headings())
+        per_chunk["month_headings"] = _month_headings()
         typed.append(_month_cells().alias("months"))
     is_data = "row_no > 0 AND row_no < last_row_no" if feed.has_footer else "row_no > 0"
     return (
-        blocks.selectExpr("* EXCEPT (records)", "inline_outer(IF(status = 'ok', records, NULL))")
-        .where(f"status <> 'ok' OR {is_data}")
+        records_of(checked_chunks(downloads.where(F.col("feed") == name)).withColumns(per_chunk))
+        .where(f"IF({IS_OK}, {is_data}, chunk_no = 0)")
         .select("file_id", "file_name", *VERDICT_COLUMNS, "row_no", *typed)
     )
 
@@ -105,11 +117,10 @@ def decode_feed(downloads: DataFrame, name: str) -> DataFrame:
 def load_feed(downloads: DataFrame, name: str, out_dir: str) -> DataFrame:
     """Decode a feed once into ``decoded/<feed>``, and return its usable records.
 
-    One file is one task, since archives cannot be split; all later work reads splittable Parquet.
     The files that gave no rows are listed with the reason in ``rejected_files/<feed>``.
     """
     spark = downloads.sparkSession
     decoded = Table(spark, f"{out_dir}/decoded/{name}").write(decode_feed(downloads, name))
-    unusable = decoded.where("status <> 'ok'").select("file_id", "file_name", *VERDICT_COLUMNS)
+    unusable = decoded.where(f"NOT {IS_OK}").select("file_id", "file_name", *VERDICT_COLUMNS)
     Table(spark, f"{out_dir}/rejected_files/{name}").write(unusable)
-    return decoded.where("status = 'ok'").drop(*VERDICT_COLUMNS)
+    return decoded.where(IS_OK).drop(*VERDICT_COLUMNS)

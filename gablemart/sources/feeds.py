@@ -8,8 +8,8 @@ from pyspark.sql import Column
 
 from gablemart.functions.cells import double_cell, integer_cell, text_cell, whole_number_cell
 from gablemart.functions.dates import parse_date
-from gablemart.sources.records import Layout
 from gablemart.sources.tables import LISTING_COLUMNS, POSTAL_COORDINATES, POSTAL_NAMES, SALE_COLUMNS
+from gablemart.sources.unpacking import Layout
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemart.functions.cells import double_cell, integer_cell, is_missing_mark
-from gablemart.sources.decoding import checked_blocks
+from gablemart.sources.decoding import IS_OK, checked_chunks, records_of
 from gablemart.sources.downloads import read_downloads
 from gablemart.sources.feeds import FEEDS
 
@@ -17,7 +17,7 @@ CELL_TYPES = ("bigint", "double", "string")
 
 def raw_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every download alone: is it complete, decodable, and are its needed columns there?"""
-    verdicts = checked_blocks(read_downloads(spark, data_dir), with_records=False)
+    verdicts = checked_chunks(read_downloads(spark, data_dir), with_text=False)
     return verdicts.select("file_id", "feed", "file_name", "status", "missing_columns")
 
 
@@ -29,14 +29,12 @@ def normalize_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     downloads = read_downloads(spark, data_dir, *TEXT_FEEDS)
     places = """transform(needed, name -> named_struct(
                     'column_name', name, 'place', int(array_position(names, name)) - 1))"""
+    usable = checked_chunks(downloads).where(IS_OK).withColumn("places", F.expr(places))
     return (
-        checked_blocks(downloads)
-        .where("status = 'ok'")
-        .selectExpr("feed", "file_id", "records", f"{places} AS places")
-        .selectExpr("feed", "file_id", "places", "inline(records)")
+        records_of(usable)
         .where("row_no > 0")
         .selectExpr("feed", "file_id", "cells", "inline(places)")
-        .selectExpr("feed", "file_id", "column_name", "get(cells, place) AS mark")
+        .withColumn("mark", F.expr("get(cells, place)"))
         .where(is_missing_mark(F.col("mark")))
         .groupBy("feed", "column_name", "mark")
         .agg(F.expr("count(*) AS cell_count"), F.expr("count(DISTINCT file_id) AS file_count"))
@@ -50,7 +48,7 @@ def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     A file without data records has no types.
     """
     downloads = read_downloads(spark, data_dir, *HEADED_TEXT_FEEDS)
-    cell, is_data = F.expr("get(cells, place)"), F.expr("row_no > 0")
+    cell, is_data = F.col("cell"), F.expr("row_no > 0")
     is_missing = cell.isNull() | is_missing_mark(cell)
     width = (
         F.when(integer_cell(cell, signed=True).isNotNull(), CELL_TYPES.index("bigint"))
@@ -58,9 +56,9 @@ def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(CELL_TYPES.index("string"))
     )
     return (
-        checked_blocks(downloads)
-        .selectExpr("file_id", "feed", "header", "inline(records)")
-        .selectExpr("* EXCEPT (header)", "posexplode(header) AS (place, column_name)")
+        records_of(checked_chunks(downloads))
+        .selectExpr("*", "posexplode(header) AS (place, column_name)")
+        .withColumn("cell", F.expr("get(cells, place)"))
         .groupBy("file_id", F.expr("place + 1 AS column_no"), "feed", "column_name")
         .agg(
             F.count_if(is_data & is_missing).alias("missing_count"),

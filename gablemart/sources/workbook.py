@@ -1,11 +1,16 @@
-"""The cells of an XLSX workbook's first sheet, as text. XML names are matched without namespace."""
+"""An XLSX workbook's first sheet as delimited text. XML names are matched without namespace."""
 
+import csv
+import io
 import posixpath
 import re
 from collections.abc import Iterator
 from xml.etree import ElementTree
 from zipfile import ZipFile
 
+# The file format's own limit.
+MAX_SHEET_ROWS = 2**20
+
 _COLUMN_LETTERS = re.compile(r"[A-Z]{1,3}")
 
 
@@ -30,18 +35,18 @@ def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:
     return value if kind in ("n", "str") else None
 
 
-def _row_cells(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
-    by_column, column = {}, 0
+def _row_cells(row: ElementTree.Element, shared: list[str]) -> dict[int, str | None]:
+    cells, column = {}, 0
     for cell in row.findall("{*}c"):
         column += 1
         if letters := _COLUMN_LETTERS.match(cell.get("r", "")):
             column = sum((ord(c) - 64) * 26**place for place, c in enumerate(letters[0][::-1]))
-        by_column[column] = _cell_text(cell, shared)
-    return [by_column.get(column + 1) for column in range(max(by_column, default=0))]
+        cells[column] = _cell_text(cell, shared)
+    return cells
 
 
-def sheet_rows(archive: ZipFile) -> Iterator[tuple[int, list[str | None]]]:
-    """Each row's number, from 0, and its cells. Skipped and error cells are ``None``."""
+def _first_sheet(archive: ZipFile) -> tuple[str, list[str]]:
+    """The name of the part that holds the first sheet, and the workbook's shared strings."""
     parts, shared = {}, []
     for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
         part = posixpath.normpath(posixpath.join("xl", link.attrib["Target"])).lstrip("/")
@@ -52,7 +57,23 @@ def sheet_rows(archive: ZipFile) -> Iterator[tuple[int, list[str | None]]]:
         {name.rpartition("}")[2]: value for name, value in sheet.items()}["id"]
         for sheet in _elements(archive, "xl/workbook.xml", "sheet")
     ]
-    number = 0
-    for row in _elements(archive, parts[sheets[0]], "row"):
-        number = int(row.get("r", number + 1))
-        yield number - 1, _row_cells(row, shared)
+    return parts[sheets[0]], shared
+
+
+def sheet_as_text(content: bytes, separator: str) -> str:
+    """One record per row number, as wide as row 1. Skipped rows and cells and errors are empty."""
+    archive = ZipFile(io.BytesIO(content))
+    sheet, shared = _first_sheet(archive)
+    text = io.StringIO()
+    writer = csv.writer(text, delimiter=separator)
+    written, width = 0, 1
+    for row in _elements(archive, sheet, "row"):
+        number, cells = int(row.get("r", written + 1)), _row_cells(row, shared)
+        if not 0 < number - written <= MAX_SHEET_ROWS:
+            raise ValueError(f"row {number} cannot follow row {written}")
+        if number == 1:
+            width = max(cells, default=1)
+        writer.writerows([[""]] * (number - written - 1))
+        writer.writerow([cells.get(column) for column in range(1, width + 1)])
+        written = number
+    return text.getvalue()

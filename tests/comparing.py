@@ -23,9 +23,8 @@ def _in_order(table: pa.Table) -> pa.Table:
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows; doubles may differ by rounding error."""
-    found = actual.toArrow()
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     assert found.num_rows == expected.num_rows
     found, expected = _in_order(found), _in_order(expected)
@@ -40,7 +39,7 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> None:
     """The job's rows are those of the statement."""
-    assert_same_table(actual, run_sql(sql, data_dir))
+    assert_same_table(actual.toArrow(), run_sql(sql, data_dir))
 
 
 def _sort_key(row: tuple) -> list:

@@ -8,6 +8,7 @@ import pytest
 from gablemart.session import build_session
 from tests.awkward import awkward_tables
 from tests.building import write_tables
+from tests.planning import large_input_paths
 
 
 @pytest.fixture(scope="session")
@@ -38,14 +39,9 @@ def setting(spark):
 
 
 @pytest.fixture
-def as_on_a_cluster(setting, monkeypatch):
-    """Make small inputs take the paths of large ones: many partitions, shuffles and hot keys."""
-    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 64)
-    setting("spark.gablemart.maxGroupRows", 20)
-    monkeypatch.setattr("gablemart.operators.joins.SMALL_SIDE_BYTES", 0)
-    monkeypatch.setattr("gablemart.operators.spatial.MAX_BROADCAST_BOXES", 17)
+def as_on_a_cluster(spark):
+    with large_input_paths(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

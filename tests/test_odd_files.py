@@ -1,12 +1,17 @@
 """Reading rules on hand-made files. All contents, and all damage, are made up for the tests."""
 
+import csv
 import gzip
+import io
 from datetime import date
+from random import Random
 
 import pytest
 
 from gablemart.plans.warehouse.inputs import value_cells
 from gablemart.sources import inspection, scans
+from gablemart.sources.decoding import checked_chunks, records_of
+from gablemart.sources.downloads import read_downloads
 from gablemart.sources.tables import LISTING_COLUMNS, SALE_COLUMNS
 from gablemart.sources.text import read_text_feed
 from gablemart.storage.tables import Table
@@ -30,7 +35,7 @@ def downloads(tmp_path):
 
 def test_columns_are_found_by_their_first_name_in_any_case(spark, downloads):
     content = (
-        "﻿\r\nGEOID_TRACT_10|note|Geoid_Tract_20|geoid_tract_20\r\n"
+        "\ufeff\r\nGEOID_TRACT_10|note|Geoid_Tract_20|geoid_tract_20\r\n"
         '1|"a|b\r\n""c"""| 2 |9|surplus\r\n\r\n'
         "3\r\n"
         '""\r\n'
@@ -42,6 +47,43 @@ def test_columns_are_found_by_their_first_name_in_any_case(spark, downloads):
     )
 
 
+@pytest.mark.parametrize("chunk_characters", [3, 1000])
+def test_random_text_is_split_as_the_csv_module_splits_it(
+    spark, downloads, monkeypatch, chunk_characters
+):
+    monkeypatch.setattr("gablemart.sources.unpacking.CHUNK_CHARACTERS", chunk_characters)
+    dice = Random(8)
+    pieces = ["a", "é", "😀", " ", ",", "\\", "$1", "|", "|", '"', '"', '""', "\n", "\r\n", "\r"]
+    texts = ["".join(dice.choices(pieces, k=dice.randrange(40))) for _ in range(600)]
+    expected = []
+    for file_id, text in enumerate(texts, start=1):
+        # The added empty line stays empty unless a quote is still open.
+        *rows, last = csv.reader([*io.StringIO(text, newline=""), "\n"], delimiter="|")
+        if not last:
+            expected += [(file_id, *record) for record in enumerate(filter(None, rows))]
+
+    files = read_downloads(spark, downloads("tract_map", *map(str.encode, texts)))
+    records = records_of(checked_chunks(files)).where("damage IS NULL")
+    assert_rows(records.select("file_id", "row_no", "cells"), expected)
+
+
+def test_no_damaged_byte_stops_the_audit(spark, tmp_path):
+    intact = {
+        "appraisals": zipped({"a.csv": APPRAISALS + "1,COUNT,Both,2020,1\n" * 9}),
+        "sale_periods": gzip.compress(SALES.encode()),
+        "tract_zip": text_workbook(["tract", "zip"], [1, 2]),
+    }
+    rows = [
+        {"feed": feed, "content": content[:at] + bytes([content[at] ^ flip]) + content[at + 1 :]}
+        for feed, content in intact.items()
+        for at in range(len(content))
+        for flip in (1, 4, 6, 255)
+    ]
+    audit = inspection.raw_file_audit(spark, write_tables(tmp_path, raw_files=rows))
+    statuses = dict(audit.groupBy("status").count().collect())
+    assert set(statuses) == {"ok", "unreadable"} and sum(statuses.values()) == len(rows)
+
+
 def test_unusable_files_are_set_aside_with_the_reason(spark, downloads, out_dir):
     data_dir = downloads(
         "tract_map",
@@ -92,7 +134,7 @@ def test_the_first_status_that_applies_is_given(spark, tmp_path):
 
 
 def test_a_long_file_gives_all_its_rows_or_none(spark, downloads, monkeypatch):
-    monkeypatch.setattr("gablemart.sources.records.BLOCK_CELLS", 500)
+    monkeypatch.setattr("gablemart.sources.unpacking.CHUNK_CHARACTERS", 500)
     whole = gzip.compress((SALES + "".join(f"\t{n}\n" for n in range(1, 3001))).encode())
     rows = scans.scan_gzip_tsv(spark, downloads("sale_periods", whole[:-6], whole))
     expected = [(2, n, str(n)) for n in range(1, 3001)]
@@ -100,7 +142,7 @@ def test_a_long_file_gives_all_its_rows_or_none(spark, downloads, monkeypatch):
 
 
 def test_only_the_last_record_is_taken_for_the_footer(spark, downloads, monkeypatch):
-    monkeypatch.setattr("gablemart.sources.records.BLOCK_CELLS", 50)
+    monkeypatch.setattr("gablemart.sources.unpacking.CHUNK_CHARACTERS", 50)
     long = LISTINGS + "Total,00417\n" * 40 + '202001,"a note\nin two lines"\n\n\n'
     data_dir = downloads("listing_months", long.encode(), (LISTINGS + "202001,1").encode())
     rows = scans.scan_csv_with_footer(spark, data_dir).select("file_id", "row_no", "postal_code")

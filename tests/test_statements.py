@@ -1,10 +1,15 @@
 """Every job that has a SQL statement gives the same rows as that statement."""
 
+import re
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gablemart.catalog import JOBS
 from gablemart.statements import has_statement, statement
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_same_table, run_sql
+from tests.planning import large_input_paths, plan_of
 
 # Jobs that store and return a result which is stated under another name.
 STATED_AS = {"value_index_snapshot": "value_index_zip_year", "stored_tract_routes": "tract_routes"}
@@ -12,23 +17,76 @@ STATED_AS = {"value_index_snapshot": "value_index_zip_year", "stored_tract_route
 STATED_JOBS = [name for name in JOBS if has_statement(STATED_AS.get(name, name))]
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    assert_matches_sql(JOBS[name](spark, data_dir), statement(STATED_AS.get(name, name)), data_dir)
+class Runs:
+    """The results of the jobs that a test was selected for, and the plans of all their writes.
 
+    On small data a job mostly waits for its stages to be scheduled, so several are run at once.
+    """
+
+    def __init__(self, spark, data_dir: str, request):
+        self.spark, self.data_dir, self.plans = spark, data_dir, []
+        tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+        names = [test.callspec.params["name"] for test in tests if hasattr(test, "callspec")]
+        write = DataFrameWriter.parquet
+
+        def note_plan_and_write(writer, *arguments, **options):
+            self.plans.append(plan_of(writer._df))
+            write(writer, *arguments, **options)
+
+        with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+            patch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
+            self.results: dict[str, Future] = {n: pool.submit(self._run, n) for n in names or JOBS}
+
+    def _run(self, name: str):
+        rows = JOBS[name](self.spark, self.data_dir)
+        self.plans.append(plan_of(rows))
+        return rows.toArrow()
+
+    def assert_as_stated(self, name: str) -> None:
+        stated = run_sql(statement(STATED_AS.get(name, name)), self.data_dir)
+        assert_same_table(self.results[name].result(), stated)
+
+
+@pytest.fixture(scope="module")
+def on_sample(spark, sample_dir, request) -> Runs:
+    return Runs(spark, sample_dir, request)
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_sample_data(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+
+@pytest.fixture(scope="module")
+def on_awkward(spark, awkward_dir, request) -> Runs:
+    with large_input_paths(spark):
+        return Runs(spark, awkward_dir, request)
+
+
+@pytest.fixture(scope="module")
+def on_empty(spark, empty_dir, request) -> Runs:
+    return Runs(spark, empty_dir, request)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_awkward_rows(spark, awkward_dir, as_on_a_cluster, name):
-    check(spark, name, awkward_dir)
+def test_on_sample_data(on_sample, name):
+    on_sample.assert_as_stated(name)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_awkward_rows(on_awkward, name):
+    rows = on_awkward.results[name].result()
+    if name in STATED_JOBS:
+        assert rows.num_rows > 0
+        on_awkward.assert_as_stated(name)
+
+
+def test_no_plan_pairs_all_rows_or_sorts_them_in_one_task(on_awkward):
+    hazard = re.compile(
+        r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+        r"|Sort \[.*\n.*Exchange SinglePartition"
+    )
+    assert [plan for plan in on_awkward.plans if hazard.search(plan)] == []
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
+def test_on_empty_tables(on_empty, name):
     if name in STATED_JOBS:
-        check(spark, name, empty_dir)
+        on_empty.assert_as_stated(name)
     else:
-        assert JOBS[name](spark, empty_dir).count() == (7 if name == "readable_sources" else 0)
+        assert on_empty.results[name].result().num_rows == (7 if name == "readable_sources" else 0)
