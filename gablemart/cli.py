@@ -7,15 +7,26 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from gablemart.catalog import JOBS
-from gablemart.errors import TableContentError, UnreadableKeyError, UnreadableTableError
+from gablemart.errors import TableContentError, UnreadableKeyError
 from gablemart.plans.quality.gate import check_tables, gate_report
 from gablemart.session import build_session
 
 SHOWN_ROWS = 50
 
+_OPTION_HELP = {
+    "out_dir": "where tables, rejected rows and checkpoints are stored",
+    "force": "rebuild a table even if a finished one exists",
+    "strict": "fail on an unreadable ZIP or period",
+    "enforce": "fail if a table does not pass the quality gate",
+    "replace": "let the last download of a file name count, not the first",
+    "legacy_labels": "label metro and county as earlier editions did",
+    "closed_only": "leave the rows after the last cutoff for a later run",
+}
+
 
 def _options(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
@@ -25,9 +36,9 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     """Offer a job's keyword argument as an option, read like its default value."""
     flag = "--" + name.replace("_", "-")
     if default is None:
-        command.add_argument(flag, metavar="FOLDER")
+        command.add_argument(flag, metavar="FOLDER", help=_OPTION_HELP[name])
     elif isinstance(default, bool):
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action="store_true", help=_OPTION_HELP[name])
     else:
         examples = default if isinstance(default, tuple) else (default,)
         command.add_argument(
@@ -71,13 +82,13 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Return 0, or 1 if a strict load or a quality check failed."""
+    """Return 0, or 1 if an input is missing, or a strict load or a quality check failed."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gablemart").setLevel(logging.INFO)
     try:
         _run(build_session(), arguments)
-    except (UnreadableKeyError, UnreadableTableError, TableContentError) as error:
+    except (AnalysisException, FileNotFoundError, TableContentError, UnreadableKeyError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -23,16 +23,6 @@ class Measure:
     source: str
     is_sum: bool
 
-    @property
-    def total(self) -> str:
-        """The column of a subtotal that holds the sum of the values."""
-        return f"{self.name}_total"
-
-    @property
-    def count(self) -> str:
-        """The column of a subtotal that holds the number of values."""
-        return f"{self.name}_values"
-
 
 def sum_of(source: str, name: str | None = None) -> Measure:
     """A summed measure, named like its source unless ``name`` is given."""
@@ -80,23 +70,29 @@ def mean_numeric(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rollup(rows, keys, [mean_of(name) for name in numeric if name not in keys])
 
 
+def _subtotal_columns(measure: Measure) -> dict[str, str]:
+    """The aggregates, by column name, that can be added up to give the measure."""
+    if measure.is_sum:
+        return {measure.name: _sum(measure)}
+    return {
+        f"{measure.name}_total": _sum(measure),
+        f"{measure.name}_values": f"count({_value(measure)})",
+    }
+
+
 def subtotals(rows: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
-    """Each measure's total and number of values per key: a rollup that can be merged further."""
-    totals = [F.expr(f"{_sum(m)} AS {quoted(m.total)}") for m in measures]
-    counts = [F.expr(f"count({_value(m)}) AS {quoted(m.count)}") for m in measures]
-    return _grouped(rows, keys).agg(*totals, *counts)
+    """A rollup that can be merged further: a mean is kept as its total and its number of values."""
+    columns = {name: sql for m in measures for name, sql in _subtotal_columns(m).items()}
+    return _grouped(rows, keys).agg(*[F.expr(f"{columns[n]} AS {quoted(n)}") for n in columns])
 
 
 def merge_subtotals(
     parts: DataFrame, keys: Sequence[str], measures: Sequence[Measure], *others: Column
 ) -> DataFrame:
-    """Add up subtotals per key, and put the finished measures beside the merged subtotals."""
-    names = [quoted(name) for m in measures for name in (m.total, m.count)]
-    merged = parts.groupBy(*keys).agg(*[F.expr(f"sum({n}) AS {n}") for n in names], *others)
-    finished = [
-        f"{quoted(m.total)} AS {quoted(m.name)}"
-        if m.is_sum
-        else f"try_divide({quoted(m.total)}, {quoted(m.count)}) AS {quoted(m.name)}"
-        for m in measures
+    """Add up subtotals per key, and put the finished means beside the merged subtotals."""
+    columns = {m: [quoted(name) for name in _subtotal_columns(m)] for m in measures}
+    sums = [F.expr(f"sum({name}) AS {name}") for names in columns.values() for name in names]
+    means = [
+        f"try_divide({', '.join(columns[m])}) AS {quoted(m.name)}" for m in measures if not m.is_sum
     ]
-    return merged.selectExpr("*", *finished)
+    return parts.groupBy(*keys).agg(*sums, *others).selectExpr("*", *means)

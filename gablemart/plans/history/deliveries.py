@@ -1,21 +1,31 @@
-"""Cutting a source into the deliveries in which it arrived, in order to replay them."""
+"""Cutting a source into the deliveries in which it arrived. Rows without a time come last."""
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def _not_before(time: str, moment: datetime) -> str:
+    return f"({time} >= TIMESTAMP_NTZ '{moment}' OR {time} IS NULL)"
 
 
 def delivered(
     rows: DataFrame, time: str, since: datetime | None = None, before: datetime | None = None
 ) -> DataFrame:
-    """The rows that arrived in a span of time. Rows without a time count as the very latest."""
+    """The rows that arrived in a span of time."""
     if since:
-        rows = rows.where(f"{time} >= TIMESTAMP_NTZ '{since}' OR {time} IS NULL")
-    return rows.where(f"{time} < TIMESTAMP_NTZ '{before}'") if before else rows
+        rows = rows.where(_not_before(time, since))
+    return rows.where(f"NOT {_not_before(time, before)}") if before else rows
 
 
 def deliveries(rows: DataFrame, time: str, cutoffs: Sequence[datetime]) -> list[DataFrame]:
-    """Split the rows at the rising ``cutoffs``; every row is in exactly one part."""
-    spans = zip([None, *cutoffs], [*cutoffs, None])
-    return [delivered(rows, time, since, before) for since, before in spans]
+    """Split the rows at the ``cutoffs``; every row is in exactly one part."""
+    bounds = [None, *sorted(cutoffs), None]
+    return [delivered(rows, time, since, before) for since, before in zip(bounds, bounds[1:])]
+
+
+def delivery_number(time: str, cutoffs: Sequence[datetime]) -> Column:
+    """Which of the ``deliveries`` a row is in, counted from 0."""
+    return F.expr(" + ".join(["0", *(f"int{_not_before(time, cutoff)}" for cutoff in cutoffs)]))

@@ -1,7 +1,7 @@
 """Keeping the fact table current without rebuilding it.
 
-Beside every sales and listing measure, the stored table keeps its total and its number of values.
-A delivery is therefore added to the rows it touches, in whatever year, without reading any earlier
+Beside every mean of sales or listings, the stored table keeps its total and its number of values.
+A batch is therefore added to the rows it touches, in whatever year, without reading any earlier
 delivery, and only those rows are written.
 """
 
@@ -14,71 +14,87 @@ from pyspark.sql import functions as F
 
 from gablemart.operators.joins import stack
 from gablemart.operators.reshape import suffix_columns
-from gablemart.operators.rollup import merge_subtotals, subtotals
-from gablemart.plans.history.deliveries import deliveries
+from gablemart.operators.rollup import Measure, merge_subtotals, subtotals
+from gablemart.plans.history.deliveries import delivered, delivery_number
 from gablemart.plans.quality.gate import check_rows
 from gablemart.plans.warehouse import fact
 from gablemart.plans.warehouse.inputs import Inputs
 from gablemart.plans.warehouse.keys import ZIP_YEAR, keyed
 from gablemart.plans.warehouse.yearly import yearly_appraisals, yearly_index
-from gablemart.storage.tables import KeyedTable
+from gablemart.storage.tables import TIME_LABEL, KeyedTable
 from gablemart.storage.workspace import materialize, output_folder
 
 MONTHLY_CUTOFFS = (datetime(2022, 11, 1), datetime(2022, 12, 1), datetime(2023, 1, 1))
 
 
-def _measures(suffix: str) -> list:
-    return [replace(m, name=m.name + suffix) for m in fact.SOURCE_MEASURES[suffix]]
+def _measures(*suffixes: str) -> list[Measure]:
+    """The measures of these sources under their names in the fact table."""
+    return [replace(m, name=m.name + s) for s in suffixes for m in fact.SOURCE_MEASURES[s]]
 
 
-_DELIVERED = {
-    "listing_months": _measures(fact.LISTING_SUFFIX),
-    "sale_periods": _measures(fact.SALE_SUFFIX),
-}
-_FIXED = [*_measures(fact.APPRAISAL_SUFFIX), *_measures(fact.INDEX_SUFFIX)]
+def _delivered_figures(inputs: Inputs, cutoffs: Sequence[datetime], first_batch: int) -> DataFrame:
+    """The subtotals of sales and listings from ``first_batch`` on, per ZIP, year and batch."""
+    since = cutoffs[first_batch - 1] if first_batch else None
 
+    def per_batch(rows: DataFrame, source: str, time: str, suffix: str) -> DataFrame:
+        dated = keyed(delivered(rows, time, since), source).withColumns(
+            {"year": F.year("month_start"), "last_batch": delivery_number(time, cutoffs)}
+        )
+        return subtotals(dated, [*ZIP_YEAR, "last_batch"], _measures(suffix))
 
-def _subtotals(listings: DataFrame, sales: DataFrame) -> DataFrame:
     return stack(
-        subtotals(keyed(rows, source).withColumn("year", F.year("month_start")), ZIP_YEAR, measures)
-        for rows, (source, measures) in zip((listings, sales), _DELIVERED.items())
+        [
+            per_batch(inputs.sales, "sale_periods", "last_updated", fact.SALE_SUFFIX),
+            per_batch(inputs.listings, "listing_months", "landed_at", fact.LISTING_SUFFIX),
+        ]
     )
 
 
+def _undated_figures(inputs: Inputs) -> DataFrame:
+    """The appraisals and the value index, which have no arrival time and belong to batch 0."""
+    appraisals = yearly_appraisals(inputs.appraisals, inputs.tract_map, inputs.tract_zip)
+    figures = [
+        suffix_columns(appraisals, ZIP_YEAR, fact.APPRAISAL_SUFFIX),
+        suffix_columns(yearly_index(inputs.value_cells), ZIP_YEAR, fact.INDEX_SUFFIX),
+    ]
+    return stack(figures).withColumn("last_batch", F.lit(0))
+
+
 class RefreshedFact:
-    """A stored fact table that numbered batches are merged into, each at most once."""
+    """A stored fact table that batches are merged into, each exactly once."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, ZIP_YEAR)
 
-    def start(self, inputs: Inputs) -> None:
-        """Store batch 0, which alone brings the appraisals and the value index."""
-        if self.table.exists():
+    def catch_up(self, inputs: Inputs, cutoffs: Sequence[datetime], closed_only: bool) -> None:
+        """Merge the batches that are still missing, one by one, from one pass over the sources.
+
+        Each cutoff closes a batch. All later rows form a final one, unless ``closed_only`` is set.
+        """
+        cutoffs = sorted(cutoffs)
+        labels = [f"before-{cutoff:{TIME_LABEL}}" for cutoff in cutoffs]
+        labels += [] if closed_only else ["rest"]
+        merged = self.table.labels()
+        if merged != labels[: len(merged)]:
+            raise ValueError(f"the batches {labels} do not continue the merged ones, {merged}")
+        if merged == labels:
             return
-        appraisals = yearly_appraisals(inputs.appraisals, inputs.tract_map, inputs.tract_zip)
-        parts = [
-            _subtotals(inputs.listings, inputs.sales),
-            suffix_columns(appraisals, ZIP_YEAR, fact.APPRAISAL_SUFFIX),
-            suffix_columns(yearly_index(inputs.value_cells), ZIP_YEAR, fact.INDEX_SUFFIX),
-        ]
-        self._store(stack(parts).withColumn("last_batch", F.lit(0)), "batch-0")
-
-    def merge(self, batch_no: int, listings: DataFrame, sales: DataFrame) -> None:
-        """Add a delivery of listing rows, without footers, and sale rows, unless it is merged."""
-        label = f"batch-{batch_no}"
-        if self.table.has(label):
-            return
-        added = materialize(_subtotals(listings, sales).withColumn("last_batch", F.lit(batch_no)))
-        self._store(stack([self.table.read(only=added), added]), label)
+        figures = materialize(_delivered_figures(inputs, cutoffs, first_batch=len(merged)))
+        for batch_no in range(len(merged), len(labels)):
+            batch = figures.where(f"last_batch = {batch_no}")
+            earlier = self.table.read(only=batch) if batch_no else _undated_figures(inputs)
+            self.table.upsert(_added_up(stack([earlier, batch])), labels[batch_no])
 
     def read(self) -> DataFrame:
         """The fact table, with the ``last_batch`` that touched each row."""
         return self.table.read().select(*fact.FACT_COLUMNS, "last_batch")
 
-    def _store(self, parts: DataFrame, label: str) -> None:
-        added_up = [measure for measures in _DELIVERED.values() for measure in measures]
-        carried = [F.expr(f"max({n}) AS {n}") for n in (*(m.name for m in _FIXED), "last_batch")]
-        self.table.upsert(merge_subtotals(parts, ZIP_YEAR, added_up, *carried), label)
+
+def _added_up(parts: DataFrame) -> DataFrame:
+    undated = [measure.name for measure in _measures(fact.APPRAISAL_SUFFIX, fact.INDEX_SUFFIX)]
+    carried = [F.expr(f"max({name}) AS {name}") for name in (*undated, "last_batch")]
+    growing = _measures(fact.SALE_SUFFIX, fact.LISTING_SUFFIX)
+    return merge_subtotals(parts, ZIP_YEAR, growing, *carried)
 
 
 def fact_monthly_refresh(
@@ -86,18 +102,15 @@ def fact_monthly_refresh(
     data_dir: str,
     out_dir: str | None = None,
     cutoffs: Sequence[datetime] = MONTHLY_CUTOFFS,
+    closed_only: bool = False,
     enforce: bool = False,
 ) -> DataFrame:
     """Store the fact table as of the first cutoff, then merge each later delivery into it.
 
-    A stopped run is resumed by running it again with the same cutoffs.
+    A stopped run is resumed by running it again. To go on month after month, set ``closed_only``,
+    which leaves the rows after the last cutoff for later, and add one cutoff with each run.
     """
-    inputs = Inputs.from_tables(spark, data_dir)
-    listings = deliveries(inputs.listings, "landed_at", cutoffs)
-    sales = deliveries(inputs.sales, "last_updated", cutoffs)
     stored = RefreshedFact(spark, f"{output_folder(spark, out_dir)}/house_price_refreshed")
-    stored.start(replace(inputs, listings=listings[0], sales=sales[0]))
-    for batch_no in range(1, len(cutoffs) + 1):
-        stored.merge(batch_no, listings[batch_no], sales[batch_no])
+    stored.catch_up(Inputs.from_tables(spark, data_dir), cutoffs, closed_only)
     check_rows(stored.table.path, stored.read, enforce)
     return stored.read()

@@ -17,10 +17,8 @@ from gablemart.plans.warehouse.keys import ZIP_YEAR, keyed
 # The appraisal series of all loan purposes together.
 ALL_PURPOSES = "purpose = 'Both'"
 
-APPRAISAL_COUNT = sum_of("COUNT", "value_count")
-
 APPRAISAL_MEASURES = (
-    APPRAISAL_COUNT,
+    sum_of("COUNT", "value_count"),
     mean_of("MEAN", "value_mean"),
     mean_of("MEDIAN", "value_median"),
     mean_of("P25", "value_p25"),
@@ -67,11 +65,12 @@ def yearly_appraisals(
     the catch-all tract reaches it as one row per year.
     """
     values = spread_series(appraisals.where(ALL_PURPOSES), "seriesid", "value", APPRAISAL_SERIES)
-    per_tract = subtotals(values, ["tract", "year"], APPRAISAL_MEASURES)
+    measures = [*APPRAISAL_MEASURES, mean_of("COUNT", "mean_count")]
+    per_tract = subtotals(values, ["tract", "year"], measures)
     located = lookup_join(per_tract, tract_zips(tract_map, tract_zip), ["tract"])
     return (
-        merge_subtotals(located, ZIP_YEAR, APPRAISAL_MEASURES)
-        .where(f"{APPRAISAL_COUNT.count} > 0")
+        merge_subtotals(located, ZIP_YEAR, measures)
+        .where("mean_count IS NOT NULL")
         .select(*ZIP_YEAR, *[measure.name for measure in APPRAISAL_MEASURES])
     )
 

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +21,10 @@ RECOMMENDED_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# These cannot be changed once the session has started.
+_STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -30,11 +34,15 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session with the recommended settings; ``settings`` override them."""
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.appName("gablemart").config(conf=conf).getOrCreate()
+    """Start or reuse a session; recommended settings yield to ``settings`` and the cluster's."""
+    chosen = {**_STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("gablemart").config(map=chosen)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if name not in chosen and not submitted.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:

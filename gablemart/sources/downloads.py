@@ -7,24 +7,47 @@ once, so a new download of a known name goes one level deeper: ``appraisals/2023
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gablemart.operators.joins import stack
+from gablemart.session import report_frame
 from gablemart.sources.feeds import FEEDS
 from gablemart.sources.tables import read_input, stream_input
 from gablemart.storage import files
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FEED_FOLDERS = "{" + ",".join(FEEDS) + "}"
 
 
-def _has_table(spark: SparkSession, data_dir: str) -> bool:
-    return bool(files.find(spark, f"{data_dir}/raw_files.parquet"))
+def _feed_folders(spark: SparkSession, data_dir: str) -> list[str]:
+    """The subfolders that hold the downloads; none if they are in the table."""
+    if files.find(spark, f"{data_dir}/raw_files.parquet"):
+        return []
+    if folders := files.find(spark, f"{data_dir}/{_FEED_FOLDERS}"):
+        return folders
+    raise FileNotFoundError(f"{data_dir} has neither raw_files.parquet nor a feed's folder")
 
 
-def _from_folders(reader, data_dir: str) -> DataFrame:
-    folders = f"{data_dir}/{{{','.join(FEEDS)}}}"
-    # A filter on a column taken from _metadata skips the other files without opening them.
+def _scan(reader, folders: str | list[str]) -> DataFrame:
+    # A filter on anything taken from _metadata skips the other files without opening them.
     return reader.load(folders, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True).selectExpr(
-        "xxhash64(path) AS file_id",
-        f"regexp_extract(_metadata.file_path, '.*/({'|'.join(FEEDS)})/') AS feed",
-        "substring_index(path, '/', -1) AS file_name",
+        "_metadata.file_path AS uri", "modificationTime", "length", "content"
+    )
+
+
+def _empty_files(scan: DataFrame) -> DataFrame:
+    """The files without bytes, which Spark lists but gives no row."""
+    listed = report_frame(scan.sparkSession, [(uri,) for uri in scan.inputFiles()], "uri string")
+    return (
+        listed.selectExpr("replace(uri, ':///', ':/') AS uri")
+        .join(scan.select("uri"), "uri", "anti")
+        .selectExpr("uri", "0L AS length", "X'' AS content")
+    )
+
+
+def _as_downloads(found: DataFrame) -> DataFrame:
+    return found.selectExpr(
+        "xxhash64(uri) AS file_id",
+        f"regexp_extract(uri, '.*/({'|'.join(FEEDS)})/') AS feed",
+        "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name",
         "convert_timezone('UTC', modificationTime) AS fetched_at",
         "length AS content_length",
         "content",
@@ -33,16 +56,18 @@ def _from_folders(reader, data_dir: str) -> DataFrame:
 
 def read_downloads(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
     """All downloads in a data folder, or those of the given feeds."""
-    if _has_table(spark, data_dir):
-        downloads = read_input(spark, data_dir, "raw_files")
+    if folders := _feed_folders(spark, data_dir):
+        scan = _scan(spark.read, folders)
+        downloads = _as_downloads(stack([scan, _empty_files(scan)]))
     else:
-        downloads = _from_folders(spark.read, data_dir)
+        downloads = read_input(spark, data_dir, "raw_files")
     return downloads.where(downloads.feed.isin(*feeds)) if feeds else downloads
 
 
 def stream_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The downloads in a data folder as a stream."""
-    if _has_table(spark, data_dir):
+    """The downloads in a data folder as a stream. A file without bytes is no download here."""
+    if not _feed_folders(spark, data_dir):
         return stream_input(spark, data_dir, "raw_files")
-    # A download may keep its publisher's old modification time, and is still new here.
-    return _from_folders(spark.readStream.option("maxFileAge", "36500d"), data_dir)
+    # A download may keep its publisher's old modification time, and is still new to the stream.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return _as_downloads(_scan(reader, f"{data_dir}/{_FEED_FOLDERS}"))

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gablemart.storage import files
+
 LISTING_COLUMNS = (
     "median_listing_price",
     "average_listing_price",
@@ -87,6 +89,8 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table as a stream of its files, ``spark.gablemart.filesPerBatch`` at a time."""
+    if not files.find(spark, f"{data_dir}/{table}.parquet"):
+        raise FileNotFoundError(f"{data_dir} has no {table}.parquet")
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch := spark.conf.get(FILES_PER_BATCH_SETTING, None):
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -48,9 +48,9 @@ class CommitFolder:
         """Whether any write has finished."""
         return bool(self.commits())
 
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return any(commit.label == label for commit in self.commits())
+    def labels(self) -> list[str]:
+        """The labels of the finished writes, oldest first."""
+        return [commit.label for commit in self.commits()]
 
     def live_paths(self) -> list[str]:
         """The folders that make up the table now."""
@@ -133,7 +133,7 @@ class AppendTable(CommitFolder):
 
     def append(self, rows: DataFrame, label: str, folder_by: Sequence[str] = ()) -> None:
         """Add a load unless it is stored. ``folder_by`` columns only sort rows into subfolders."""
-        if not self.has(label):
+        if label not in self.labels():
             self._write(rows, self._next_commit(label), folder_by)
 
     def read(self) -> DataFrame:
@@ -179,6 +179,10 @@ class KeyedTable(CommitFolder):
         if len(self.live_paths()) > self.max_upserts:
             self._store(self.read(), self._FOLDED)
 
+    def labels(self) -> list[str]:
+        """The labels of the finished upserts, oldest first."""
+        return [label for label in super().labels() if label != self._FOLDED]
+
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those that match ``only`` in the key columns it has."""
         paths = self.live_paths()

@@ -29,3 +29,9 @@ def test_failed_checks_give_a_failing_exit_code(spark, awkward_dir, out_dir, cap
     assert "cannot be read" in capsys.readouterr().err
     assert main(["sales_zip_year", awkward_dir, "--out-dir", out_dir, "--strict"]) == 1
     assert "sale_periods line" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("job", ["build_warehouse", "raw_file_audit", "stream_feed_monitor"])
+def test_a_wrong_data_folder_is_named(spark, tmp_path, capsys, job):
+    assert main([job, str(tmp_path / "nowhere")]) == 1
+    assert "nowhere" in capsys.readouterr().err

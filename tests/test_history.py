@@ -16,42 +16,47 @@ from gablemart.plans.warehouse.inputs import Inputs
 from gablemart.session import report_frame
 from gablemart.sources.tables import read_input
 from gablemart.statements import statement
-from gablemart.storage.tables import Table
+from gablemart.storage.tables import KeyedTable, Table
 from tests.awkward import TIMES
 from tests.building import add_file, records, write_tables
 from tests.comparing import assert_matches_sql, assert_rows
 
 
 def test_a_stopped_refresh_resumes_without_counting_twice(spark, awkward_dir, out_dir, monkeypatch):
-    merge = RefreshedFact.merge
+    upsert = KeyedTable.upsert
 
-    def stop_after_merging(self, *batch):
-        merge(self, *batch)
+    def stop_after_storing(*arguments):
+        upsert(*arguments)
         raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(RefreshedFact, "merge", stop_after_merging)
-        fact_monthly_refresh(spark, awkward_dir, out_dir)
-    resumed = fact_monthly_refresh(spark, awkward_dir, out_dir, enforce=True)
-    assert_matches_sql(resumed, statement("fact_monthly_refresh"), awkward_dir)
+    for _ in range(2):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(KeyedTable, "upsert", stop_after_storing)
+            fact_monthly_refresh(spark, awkward_dir, out_dir)
+    for _ in range(2):
+        resumed = fact_monthly_refresh(spark, awkward_dir, out_dir, enforce=True)
+        assert_matches_sql(resumed, statement("fact_monthly_refresh"), awkward_dir)
 
 
-def test_a_merge_writes_only_the_rows_it_touches(spark, tmp_path, out_dir):
+def test_each_month_writes_only_the_rows_it_touches(spark, tmp_path, out_dir):
+    may, june, july = (datetime(2022, month, 1) for month in (5, 6, 7))
     sales = records(
-        "region period_end median_sale_price",
-        ("Zip: 1", date(2016, 1, 31), 10),
-        ("Zip: 1", date(2016, 2, 29), 20),
-        ("Zip: 2", date(2016, 1, 31), 50),
-        ("Zip: 1", date(2016, 3, 31), 60),
+        "region period_end median_sale_price last_updated",
+        ("Zip: 1", date(2016, 1, 31), 10, may),
+        ("Zip: 1", date(2016, 2, 29), 20, may),
+        ("Zip: 2", date(2016, 1, 31), 50, may),
+        ("Zip: 1", date(2016, 3, 31), 60, june),
+        ("Zip: 2", date(2016, 3, 31), 99, july),
     )
-    inputs = Inputs.from_tables(spark, write_tables(tmp_path / "early", sale_periods=sales[:3]))
-    late = Inputs.from_tables(spark, write_tables(tmp_path / "late", sale_periods=sales[3:]))
+    inputs = Inputs.from_tables(spark, write_tables(tmp_path / "data", sale_periods=sales))
     fact = RefreshedFact(spark, out_dir)
-    fact.start(inputs)
-    fact.merge(1, late.listings, late.sales)
+    fact.catch_up(inputs, [june], closed_only=True)
+    fact.catch_up(inputs, [june, july], closed_only=True)
     prices = fact.read().select("zip", "median_sale_price_redfin", "last_batch")
     assert_rows(prices, [(1, 30.0, 1), (2, 50.0, 0)])
     assert spark.read.parquet(fact.table.live_paths()[-1]).count() == 1
+    with pytest.raises(ValueError, match="do not continue"):
+        fact.catch_up(inputs, [may, july], closed_only=False)
 
 
 def test_sales_loads_may_come_in_any_order_twice_or_stop(spark, awkward_dir, out_dir):

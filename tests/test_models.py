@@ -14,7 +14,7 @@ from tests.building import month_cells, records, write_tables
 from tests.comparing import assert_rows, run_sql
 
 
-@pytest.fixture(params=["large_sample_dir", "awkward_dir"])
+@pytest.fixture(params=["sample_dir", "large_sample_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 

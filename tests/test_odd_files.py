@@ -206,7 +206,8 @@ def test_a_folder_of_files_is_read_like_the_table(spark, tmp_path, out_dir):
     files = {
         "tract_zip/a b.xlsx": text_workbook(["zip", "tract"], ["00417", 11]),
         "tract_zip/2023-02/a b.xlsx": b"PK, cut short",
-        "tract_map/a.txt": OVERLAPS,
+        "tract_map/a+100%.txt": OVERLAPS,
+        "tract_map/no bytes.txt": b"",
         "unrelated/a.txt": b"not a feed",
     }
     for name, content in files.items():
@@ -219,7 +220,8 @@ def test_a_folder_of_files_is_read_like_the_table(spark, tmp_path, out_dir):
         [
             ("tract_zip", "a b.xlsx", "ok"),
             ("tract_zip", "a b.xlsx", "unreadable"),
-            ("tract_map", "a.txt", "ok"),
+            ("tract_map", "a+100%.txt", "ok"),
+            ("tract_map", "no bytes.txt", "unreadable"),
         ],
     )
 
