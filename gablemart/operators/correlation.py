@@ -22,8 +22,9 @@ TIE_DECIMALS = 9
 
 def _moments(series: np.ndarray) -> tuple[np.ndarray, ...]:
     """Per cell: whether it is filled, its centred value and the square of that; 0 in gaps."""
-    centred = np.nan_to_num(series - np.nanmean(series, axis=1, keepdims=True))
-    return np.isfinite(series).astype(float), centred, centred**2
+    filled = np.isfinite(series)
+    centred = np.where(filled, series - series.mean(axis=1, keepdims=True, where=filled), 0)
+    return filled.astype(float), centred, centred**2
 
 
 def _correlations(left: np.ndarray, right: np.ndarray, min_periods: int):

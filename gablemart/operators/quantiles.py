@@ -10,7 +10,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gablemart.operators.joins import lookup_join
 from gablemart.operators.skew import split_hot_groups
 from gablemart.storage.workspace import materialize
 
@@ -91,10 +90,12 @@ def _spread_in_windows(rows: DataFrame, keys: Sequence[str], value: str) -> Data
     ).selectExpr("*", f"median(abs({value} - group_median)) {group} AS group_mad")
 
 
-def _spread_in_ranges(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    centred = lookup_join(rows, medians(rows, keys, value, "group_median"), keys)
+def _spread_in_ranges(hot: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The medians are broadcast: there are at most ``MAX_HOT_KEYS`` of them."""
+    centred = hot.join(F.broadcast(medians(hot, keys, value, "group_median")), list(keys))
     apart = centred.selectExpr(*keys, f"abs({value} - group_median) AS apart")
-    return lookup_join(centred, medians(apart, keys, "apart", "group_mad").drop("group_rows"), keys)
+    spreads = medians(apart, keys, "apart", "group_mad").drop("group_rows")
+    return centred.join(F.broadcast(spreads), list(keys))
 
 
 def with_median_and_spread(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gablemart.operators.joins import stack
+from gablemart.operators.joins import lookup_join, stack
 from gablemart.storage.workspace import materialize
 
 # A middle key is a hub if its pairs would outnumber its rows this many times.
@@ -31,12 +31,10 @@ class Reach:
         if self._hubs:
             self._source_masks = _hub_masks(sources, "source", self._hubs)
             self._target_masks = _hub_masks(targets, "target", self._hubs)
-            pairs = (
-                sources.where(~F.col("via").isin(self._hubs))
-                .join(self._source_masks, "source", "left")
-                .join(targets.join(self._target_masks, "target", "left"), "via")
-                .where("coalesce(source_mask & target_mask, 0) = 0")
-            )
+            is_plain = ~F.col("via").isin(self._hubs)
+            sources = sources.where(is_plain).join(self._source_masks, "source", "left")
+            targets = targets.where(is_plain).join(self._target_masks, "target", "left")
+            pairs = sources.join(targets, "via").where("coalesce(source_mask & target_mask, 0) = 0")
         else:
             pairs = sources.join(targets, "via")
         pairs = pairs.select("source", "target").distinct()
@@ -58,14 +56,14 @@ class Reach:
         offered = values.join(self._source_masks, "source").groupBy("source_mask", *layers)
         wanted = self._target_masks.select("target_mask").distinct()
         # Two masks meet once per common hub; only the meeting at the lowest of them counts.
-        return (
+        by_mask = (
             self._per_hub(offered.agg(*sums), "source_mask")
             .join(self._per_hub(wanted, "target_mask"), "bit")
             .where("source_mask & target_mask & (bit - 1) = 0")
             .groupBy("target_mask", *layers)
             .agg(*sums)
-            .join(self._target_masks, "target_mask")
         )
+        return lookup_join(self._target_masks, by_mask, ["target_mask"])
 
     def _per_hub(self, rows: DataFrame, mask: str) -> DataFrame:
         bits = ", ".join(f"{1 << place}L" for place in range(len(self._hubs)))

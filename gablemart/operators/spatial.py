@@ -1,4 +1,4 @@
-"""Exact neighbour searches in a few dimensions, as a short chain of equi-joins.
+"""Neighbour searches in a few dimensions, as a short chain of equi-joins.
 
 Points are sorted along a Z-order curve and cut into blocks of equal size. Blocks are nested into
 ever larger bounding boxes, and a search walks down from the largest, keeping only the boxes that
@@ -118,6 +118,7 @@ def nearest_neighbors(
     count: int,
     rank_by: Callable[[Column], Column] = lambda distance: distance,
     tie_margin: float = 0.0,
+    slack: float = 1.0,
 ) -> DataFrame:
     """Each point's ``count`` nearest others, as ``rank_no``, ``neighbor`` and ``distance``.
 
@@ -126,7 +127,13 @@ def nearest_neighbors(
 
     Equal points are searched for once, and only their lowest keys can be anyone's neighbours. A
     point's own block gives a radius that is sure to hold enough neighbours.
+
+    The search is exact unless ``slack`` is above 1. It then skips the boxes that only the outer
+    part of the radius touches, and a neighbour may be up to ``slack`` times as far as the true one
+    (Arya and others, "An optimal algorithm for approximate nearest neighbor searching", 1998).
     """
+    if count >= BLOCK_POINTS:
+        raise ValueError(f"a block has too few points to bound a search for {count} neighbours")
     points = materialize(points.select(key, *axes))
     lowest = top_per_key(points, axes, [key], count + 1).groupBy(*axes)
     blocks = _Blocks(lowest.agg(F.sort_array(F.collect_list(key)).alias("_keys")), axes)
@@ -140,7 +147,7 @@ def nearest_neighbors(
     )
     for span in blocks.spans:
         touched = probes.join(blocks.boxes(span), "_parent")
-        touched = touched.where(f"{_distance(_TO_BOX, axes)} <= _radius")
+        touched = touched.where(f"{slack}D * {_distance(_TO_BOX, axes)} <= _radius")
         probes = touched.selectExpr(*axes, "_radius", "_box AS _parent")
     candidates = (
         probes.join(members, "_parent")

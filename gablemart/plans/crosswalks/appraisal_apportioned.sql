@@ -1,13 +1,11 @@
 WITH land AS (
     SELECT geoid_tract_20, geoid_tract_10,
            arealand_shared / sum(arealand_shared) OVER (PARTITION BY geoid_tract_20) AS share
-    FROM (SELECT *
-          FROM tract_map
-          QUALIFY line_no = min(line_no) OVER (PARTITION BY geoid_tract_20, geoid_tract_10))
+    FROM (SELECT DISTINCT ON (geoid_tract_20, geoid_tract_10) * FROM tract_map ORDER BY line_no)
     WHERE geoid_tract_10 IS NOT NULL AND arealand_shared > 0 AND NOT isnan(arealand_shared)
 ), homes AS (
     SELECT tract, zip, res_ratio / sum(res_ratio) OVER (PARTITION BY tract) AS share
-    FROM (SELECT * FROM tract_zip QUALIFY line_no = min(line_no) OVER (PARTITION BY tract, zip))
+    FROM (SELECT DISTINCT ON (tract, zip) * FROM tract_zip ORDER BY line_no)
     WHERE zip IS NOT NULL AND res_ratio > 0 AND NOT isnan(res_ratio)
 )
 SELECT zip, year, sum(value * land.share * homes.share) AS appraisal_count,

@@ -4,9 +4,9 @@ WITH pairs AS (
                 WHEN res_ratio > 0 AND NOT isnan(res_ratio) THEN res_ratio
                 ELSE 0 END AS share
     FROM tract_zip
-    QUALIFY line_no = min(line_no) OVER (PARTITION BY tract, zip)
+    QUALIFY row_number() OVER (PARTITION BY tract, zip ORDER BY line_no) = 1
 ), listed_first AS (
-    SELECT * FROM pairs QUALIFY line_no = min(line_no) OVER (PARTITION BY tract)
+    SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY tract ORDER BY line_no) = 1
 ), largest AS (
     SELECT *, count(*) OVER (PARTITION BY tract) AS zip_count
     FROM pairs

@@ -4,7 +4,7 @@ WITH points AS (
     SELECT zip, radians(latitude) AS north, radians(longitude) AS east
     FROM renamed_places
     WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
-    QUALIFY line_no = min(line_no) OVER (PARTITION BY zip)
+    QUALIFY row_number() OVER (PARTITION BY zip ORDER BY line_no) = 1
 )
 SELECT a.zip, b.zip AS other_zip,
        2 * 6371 * asin(least(1, sqrt(

@@ -6,7 +6,7 @@ WITH landings AS (
             pending_listing_count, median_listing_price_per_square_foot, median_square_feet,
             total_listing_count, pending_ratio] AS figures
     FROM kept_listings
-    QUALIFY line_no = max(line_no) OVER (PARTITION BY zip, month_start, landed_at)
+    QUALIFY row_number() OVER (PARTITION BY zip, month_start, landed_at ORDER BY line_no DESC) = 1
 ), changes AS (
     SELECT *
     FROM landings

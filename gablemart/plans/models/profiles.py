@@ -26,12 +26,18 @@ def approx_similar_markets(
     count: int = 5,
     first_year: int = 2017,
     last_year: int = 2022,
+    slack: float = 1.5,
 ) -> DataFrame:
-    """For each ZIP, find the ZIPs anywhere in the country with the most similar growth profile."""
+    """For each ZIP, find the ZIPs anywhere in the country with the most similar growth profile.
+
+    A peer is at most ``slack`` times as far as the true peer of its rank. At 1.5 about 99 in 100
+    are true nearest peers; at 1 all are, for more work.
+    """
     axes = [f"growth_{year}" for year in range(first_year + 1, last_year + 1)]
     profiles = ValueSeries.read(spark, data_dir).yearly_profiles(first_year, last_year)
     points = profiles.selectExpr("zip", *[f"growths[{i}] AS {axis}" for i, axis in enumerate(axes)])
-    return nearest_neighbors(points, "zip", axes, count).withColumnRenamed("neighbor", "peer_zip")
+    peers = nearest_neighbors(points, "zip", axes, count, slack=slack)
+    return peers.withColumnRenamed("neighbor", "peer_zip")
 
 
 def market_segments(
@@ -63,7 +69,9 @@ def _with_segment(profiles: DataFrame, count: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(1))
     vectors = profiles.withColumn("features", array_to_vector("growths"))
-    model = KMeans(k=count, initSteps=3, maxIter=60, tol=1e-5, seed=SEGMENT_SEED).fit(vectors)
+    # The default solver fails if there are fewer distinct profiles than segments.
+    k_means = KMeans(k=count, solver="row", initSteps=3, maxIter=60, tol=1e-5, seed=SEGMENT_SEED)
+    model = k_means.fit(vectors)
     numbers = np.argsort(np.argsort([centre.sum() for centre in model.clusterCenters()])) + 1
     return model.transform(vectors).withColumn(
         "segment", F.get(F.lit(numbers.tolist()), F.col("prediction"))

@@ -6,7 +6,7 @@ WITH cells AS (
     FROM unpivot_dates
     JOIN (SELECT line_no, state
           FROM home_values
-          QUALIFY line_no = min(line_no) OVER (PARTITION BY regionname)) USING (line_no)
+          QUALIFY row_number() OVER (PARTITION BY regionname ORDER BY line_no) = 1) USING (line_no)
     WHERE zip IS NOT NULL AND home_value > 0
 )
 SELECT cells.*, ln(cells.home_value / earlier.home_value) AS growth

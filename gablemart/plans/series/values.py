@@ -74,4 +74,4 @@ class ValueSeries:
     def yearly_profiles(self, first_year: int, last_year: int) -> DataFrame:
         """``packed`` over the Decembers of these years, for the ZIPs that have all of them."""
         decembers = self.packed(map(december, range(first_year, last_year + 1)))
-        return decembers.where("forall(cells, value -> value IS NOT NULL)")
+        return decembers.where("forall(growths, growth -> abs(growth) < double('Infinity'))")

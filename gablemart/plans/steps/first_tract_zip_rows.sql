@@ -1,4 +1,4 @@
 SELECT *
 FROM tract_zip
 WHERE tract IS NOT NULL
-QUALIFY line_no = min(line_no) OVER (PARTITION BY tract)
+QUALIFY row_number() OVER (PARTITION BY tract ORDER BY line_no) = 1

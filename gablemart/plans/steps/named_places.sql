@@ -1,4 +1,4 @@
 -- uses: dimension_rows
 SELECT * EXCLUDE (line_no, legacy_metro, legacy_county)
 FROM dimension_rows
-QUALIFY line_no = min(line_no) OVER (PARTITION BY zip)
+QUALIFY row_number() OVER (PARTITION BY zip ORDER BY line_no) = 1

@@ -5,5 +5,5 @@ SELECT places.*, names.metro, names.countyname AS county, names.city AS legacy_m
 FROM renamed_places AS places
 LEFT JOIN (SELECT regionname, city, metro, countyname
            FROM home_values
-           QUALIFY line_no = min(line_no) OVER (PARTITION BY regionname)) AS names
+           QUALIFY row_number() OVER (PARTITION BY regionname ORDER BY line_no) = 1) AS names
     ON names.regionname = places.zip

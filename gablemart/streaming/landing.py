@@ -34,15 +34,17 @@ class LandingArea:
         run_batches(stream_downloads(self.spark, data_dir), self._land, self.out_dir, self.name)
 
     def files(self) -> DataFrame:
-        """The downloads that are landed now."""
-        logged = self.log.read()
-        return lookup_join(logged, self._landed(logged), ["file_id"], "semi")
+        """The downloads that are landed now: those that landed once and were not displaced."""
+        stored = self.log.read().where("has_bytes")
+        displaced = stored.select("file_id").join(self._winners(stored), "file_id", "anti")
+        return lookup_join(stored, displaced, ["file_id"], "anti")
 
     def statuses(self) -> DataFrame:
         """Every download with its status: incomplete, landed, and skipped or replaced."""
-        logged = self.log.read().drop("content")
+        logged = self.log.read()
+        landed = self._winners(logged).selectExpr("file_id", "true AS is_landed")
         passed_over = "replaced" if self.replace else "skipped"
-        return logged.join(self._landed(logged), "file_id", "left").selectExpr(
+        return logged.join(landed, "file_id", "left").selectExpr(
             "file_id",
             "feed",
             "file_name",
@@ -51,19 +53,23 @@ class LandingArea:
                      ELSE 'incomplete' END AS status""",
         )
 
-    def _landed(self, downloads: DataFrame) -> DataFrame:
+    def _winners(self, downloads: DataFrame) -> DataFrame:
         order = [(F.desc if self.replace else F.asc)(name) for name in ("fetched_at", "file_id")]
-        chosen = first_per_key(downloads.where("is_complete"), ["feed", "file_name"], order)
-        return chosen.selectExpr("file_id", "true AS is_landed")
+        return first_per_key(downloads.where("is_complete"), ["feed", "file_name"], order)
 
     def _land(self, batch: DataFrame, batch_no: int) -> None:
         arrived = batch.selectExpr(
-            "*", "bigint(length(content)) AS byte_count", f"{IS_COMPLETE} AS is_complete"
+            "*",
+            "bigint(length(content)) AS byte_count",
+            f"{IS_COMPLETE} AS is_complete",
+            f"{batch_no}L AS batch_no",
         )
         rivals = stack([arrived, self.log.read()]) if batch_no else arrived
-        entries = lookup_join(arrived, self._landed(rivals), ["file_id"], "left").selectExpr(
-            "* EXCEPT (content, is_landed)",
-            "IF(is_landed, content, NULL) AS content",
+        landing = self._winners(rivals).where(f"batch_no = {batch_no}")
+        chosen = landing.selectExpr("file_id", "true AS has_bytes")
+        entries = lookup_join(arrived, chosen, ["file_id"], "left").selectExpr(
+            "* EXCEPT (content)",
+            "IF(has_bytes, content, NULL) AS content",
             f"IF(feed IN {tuple(FEEDS)}, feed, 'other') AS folder",
         )
         self.log.append(entries, batch_label(batch_no), folder_by=["folder"])

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run a statement in DuckDB, with every table of the data folder as a view."""
     connection = duckdb.connect()
+    # Parquet statistics leave NaN out, and DuckDB would conclude from them that there is none.
+    connection.execute("SET disabled_optimizers = 'statistics_propagation'")
     for table in Path(data_dir).glob("*.parquet"):
         files = f"{table}/*.parquet" if table.is_dir() else table
         connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")

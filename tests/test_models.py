@@ -26,11 +26,16 @@ def growth_profiles(data_dir: str, first_year: int) -> pd.DataFrame:
     return np.log(decembers.iloc[:, 1:] / decembers.iloc[:, :-1].to_numpy())
 
 
-def test_similar_markets_are_the_nearest_profiles(spark, data_dir):
+@pytest.mark.parametrize(("slack", "hit_share"), [(1.0, 1.0), (1.5, 0.97)])
+def test_similar_markets_are_the_nearest_profiles(spark, data_dir, slack, hit_share):
     growth = growth_profiles(data_dir, 2017)
-    found = profiles.approx_similar_markets(spark, data_dir).orderBy("zip", "rank_no").toPandas()
+    peers = profiles.approx_similar_markets(spark, data_dir, slack=slack)
+    found = peers.orderBy("zip", "rank_no").toPandas()
     apart = np.linalg.norm(growth.to_numpy()[:, None] - growth.to_numpy(), axis=2)
-    np.testing.assert_allclose(found.distance, np.sort(apart)[:, 1:6].ravel(), atol=1e-12)
+    distances, nearest = found.distance.to_numpy().reshape(-1, 5), np.sort(apart)[:, 1:6] + 1e-12
+    assert (distances <= slack * nearest).all()
+    assert (distances <= nearest[:, -1:]).mean() >= hit_share
+    assert not found.duplicated(["zip", "peer_zip"]).any() and (found.zip != found.peer_zip).all()
     to_peer = growth.loc[found.zip].to_numpy() - growth.loc[found.peer_zip].to_numpy()
     np.testing.assert_allclose(found.distance, np.linalg.norm(to_peer, axis=1), atol=1e-12)
 
@@ -73,6 +78,20 @@ def test_identical_profiles_have_one_segment_and_no_factors(spark, tmp_path):
     assert_rows(segments.select("segment", "centre_distance"), [(1, 0.0)] * 49)
 
 
+@pytest.mark.parametrize("count", [1, 3])
+def test_fewer_profiles_than_segments(spark, tmp_path, count):
+    rows = [
+        {"regionname": n, **month_cells(2013, (1e5 + n * month for month in range(120)))}
+        for n in range(count + 1)
+    ]
+    rows[0]["d_2020_12_31"] = float("inf")
+    data_dir = write_tables(tmp_path, home_values=rows)
+    segments = profiles.market_segments(spark, data_dir).drop("total_ratio")
+    assert_rows(segments, [(n, n, 0.0) for n in range(1, count + 1)])
+    assert profiles.approx_similar_markets(spark, data_dir).count() == count * (count - 1)
+    assert_rows(profiles.value_growth_factors(spark, data_dir), [])
+
+
 def index_by_dense_least_squares(data_dir: str) -> list[tuple]:
     prices = run_sql(
         """SELECT state_code, table_id || ':' || property_type AS series,
