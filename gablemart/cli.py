@@ -19,6 +19,7 @@ SHOWN_ROWS = 50
 
 _OPTION_HELP = {
     "out_dir": "where tables, rejected rows and checkpoints are stored",
+    "warehouse_dir": "read the fact table from this warehouse instead of deriving it",
     "force": "rebuild a table even if a finished one exists",
     "strict": "fail on an unreadable ZIP or period",
     "enforce": "fail if a table does not pass the quality gate",

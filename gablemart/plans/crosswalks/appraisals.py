@@ -8,7 +8,7 @@ from gablemart.operators import reshape
 from gablemart.operators.joins import lookup_join
 from gablemart.operators.reach import Reach
 from gablemart.operators.rollup import mean_of, sum_of
-from gablemart.plans.crosswalks.first_listed import tract_zips
+from gablemart.plans.crosswalks.first_listed import read_crosswalks, tract_zips
 from gablemart.plans.warehouse.keys import ZIP_YEAR
 from gablemart.plans.warehouse.yearly import ALL_PURPOSES, APPRAISAL_MEASURES
 from gablemart.sources.tables import read_input
@@ -34,7 +34,7 @@ def appraisal_weighted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     appraisals = read_input(spark, data_dir, "appraisals").where(f"purpose IN {LOAN_PURPOSES}")
     figures = [sum_of("COUNT", "weight"), mean_of("MEAN", "level")]
     tracts = reshape.pivot_series(appraisals, TRACT_YEAR_PURPOSE, "seriesid", "value", figures)
-    zips = tract_zips(*(read_input(spark, data_dir, t) for t in ("tract_map", "tract_zip")))
+    zips = tract_zips(*read_crosswalks(spark, data_dir))
     return (
         lookup_join(tracts.where("weight > 0 AND level IS NOT NULL"), zips, ["tract"])
         .groupBy(*ZIP_YEAR, "purpose")
@@ -74,8 +74,7 @@ def appraisal_apportioned(spark: SparkSession, data_dir: str) -> DataFrame:
     Amounts are added up after each hop, so the paths through a tract are never listed. A share
     that reaches no ZIP is lost.
     """
-    tract_map = read_input(spark, data_dir, "tract_map")
-    tract_zip = read_input(spark, data_dir, "tract_zip")
+    tract_map, tract_zip = read_crosswalks(spark, data_dir)
     by_land = _weighted_links(tract_map, "geoid_tract_20", "geoid_tract_10", "arealand_shared")
     by_homes = _weighted_links(tract_zip, "tract", "zip", "res_ratio")
     counts = (

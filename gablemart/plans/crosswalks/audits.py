@@ -7,7 +7,7 @@ from gablemart.functions.values import positive
 from gablemart.operators.components import connected_components
 from gablemart.operators.joins import left_join_many, lookup_join, stack
 from gablemart.operators.reach import Reach
-from gablemart.plans.crosswalks.first_listed import tract_routes
+from gablemart.plans.crosswalks.first_listed import read_crosswalks, tract_routes
 from gablemart.plans.warehouse.yearly import ALL_PURPOSES, APPRAISAL_SERIES
 from gablemart.sources.tables import read_input
 from gablemart.storage.workspace import materialize
@@ -19,8 +19,7 @@ def _links(crosswalk: DataFrame, *ends: str) -> DataFrame:
 
 def crosswalk_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every 2020 tract to its ZIP, and count the choices that the map passed over."""
-    tract_map = read_input(spark, data_dir, "tract_map")
-    tract_zip = read_input(spark, data_dir, "tract_zip")
+    tract_map, tract_zip = read_crosswalks(spark, data_dir)
     overlaps = _links(tract_map, "geoid_tract_20", "geoid_tract_10").toDF("tract", "tract_10")
     zips = _links(tract_zip, "zip", "tract")
     each_zip = zips.selectExpr("zip AS source", "1 AS zip_options").distinct()
@@ -50,7 +49,7 @@ def crosswalk_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("statepostal", "year", "tract", F.expr(unused))
         .agg(F.expr("count(*) AS row_count"), F.expr(f"{counted} AS appraisal_count"))
     )
-    routes = tract_routes(*(read_input(spark, data_dir, t) for t in ("tract_map", "tract_zip")))
+    routes = tract_routes(*read_crosswalks(spark, data_dir))
     outcome = """CASE WHEN unused IS NOT NULL THEN unused
                       WHEN tract_10 IS NULL THEN 'no_2010_tract'
                       WHEN zip IS NULL THEN 'no_zip' ELSE 'mapped' END AS outcome"""

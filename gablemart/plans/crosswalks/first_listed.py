@@ -4,9 +4,15 @@ Appraisals come by 2020 tract and ZIPs by 2010 tract, so there are two hops. A l
 stands in for a first row that has no target.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gablemart.operators.joins import first_wins_map, lookup_join
+from gablemart.sources.tables import read_input
+
+
+def read_crosswalks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The tables of both hops: ``tract_map`` and ``tract_zip``."""
+    return read_input(spark, data_dir, "tract_map"), read_input(spark, data_dir, "tract_zip")
 
 
 def tract_routes(tract_map: DataFrame, tract_zip: DataFrame) -> DataFrame:

@@ -7,8 +7,7 @@ from gablemart.functions.values import ratio
 from gablemart.operators.joins import lookup_join
 from gablemart.operators.quantiles import with_rank
 from gablemart.plans.warehouse.dimension import main_places
-from gablemart.plans.warehouse.fact import yearly_fact
-from gablemart.plans.warehouse.inputs import Inputs
+from gablemart.plans.warehouse.store import read_fact
 
 
 def area_totals(fact: DataFrame, places: DataFrame) -> DataFrame:
@@ -50,16 +49,15 @@ def market_heat(fact: DataFrame, places: DataFrame) -> DataFrame:
     return ranked.selectExpr(*figures.columns, "int(rows_below + 1) AS heat_rank")
 
 
-def _fact_and_places(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    inputs = Inputs.from_tables(spark, data_dir)
-    return yearly_fact(inputs), main_places(inputs.postal_places, inputs.value_places)
-
-
-def geo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def geo_rollup(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Roll the facts up to county, metro, state and nation per year."""
-    return area_totals(*_fact_and_places(spark, data_dir))
+    return area_totals(read_fact(spark, data_dir, warehouse_dir), main_places(spark, data_dir))
 
 
-def metro_market_heat(spark: SparkSession, data_dir: str) -> DataFrame:
+def metro_market_heat(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Rank the metros each year from the tightest market to the loosest."""
-    return market_heat(*_fact_and_places(spark, data_dir))
+    return market_heat(read_fact(spark, data_dir, warehouse_dir), main_places(spark, data_dir))

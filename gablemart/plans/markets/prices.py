@@ -1,7 +1,7 @@
 """The fact table's four prices, compared with each other and over time.
 
-Each report is a function of the fact table, so it runs on a stored warehouse as well; the job of
-the same purpose derives the facts from the input tables. Only prices above 0 count.
+Each report is a function of the fact table. Its job reads that table from ``warehouse_dir``, or
+derives it from the input tables if no warehouse is named. Only prices above 0 count.
 """
 
 from itertools import combinations
@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from gablemart.functions.values import positive
 from gablemart.operators.joins import lookup_join, repeat_for_each
-from gablemart.operators.ordering import first_per_key
 from gablemart.operators.quantiles import medians
-from gablemart.plans.warehouse.dimension import zip_places
-from gablemart.plans.warehouse.fact import PRICE_COLUMNS, yearly_fact
-from gablemart.plans.warehouse.inputs import Inputs
+from gablemart.plans.warehouse.dimension import first_places
+from gablemart.plans.warehouse.fact import PRICE_COLUMNS
 from gablemart.plans.warehouse.keys import ZIP_YEAR
+from gablemart.plans.warehouse.store import read_fact
+from gablemart.sources.tables import read_input
 from gablemart.storage.workspace import materialize
 
 # From the most trusted source of a ZIP's price to the least.
@@ -122,23 +122,30 @@ def best_prices(fact: DataFrame, places: DataFrame) -> DataFrame:
     return priced.select(filled.columns).unionByName(filled)
 
 
-def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_coverage(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Show per year how many ZIPs each combination of the four price sources covers."""
-    return coverage(yearly_fact(Inputs.from_tables(spark, data_dir)))
+    return coverage(read_fact(spark, data_dir, warehouse_dir))
 
 
-def zip_price_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def zip_price_growth(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Give each ZIP's yearly and long-run price growth according to each source."""
-    return price_growth(yearly_fact(Inputs.from_tables(spark, data_dir)))
+    return price_growth(read_fact(spark, data_dir, warehouse_dir))
 
 
-def source_price_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_price_agreement(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Measure per year how closely appraised, indexed, listed and sold prices agree."""
-    return price_agreement(yearly_fact(Inputs.from_tables(spark, data_dir)))
+    return price_agreement(read_fact(spark, data_dir, warehouse_dir))
 
 
-def best_price_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_price_estimate(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Give every postal ZIP one price per year: its best source's, its town's or its state's."""
-    inputs = Inputs.from_tables(spark, data_dir)
-    places = first_per_key(zip_places(inputs.postal_places), ["zip"], ["line_no"])
-    return best_prices(yearly_fact(inputs), places)
+    places = first_places(read_input(spark, data_dir, "postal_places"))
+    return best_prices(read_fact(spark, data_dir, warehouse_dir), places)

@@ -7,8 +7,7 @@ from gablemart.functions.dates import first_day_of, month_number
 from gablemart.functions.values import is_positive
 from gablemart.operators.fixed_effects import period_effects
 from gablemart.plans.markets.prices import source_prices
-from gablemart.plans.warehouse.fact import yearly_fact
-from gablemart.plans.warehouse.inputs import Inputs
+from gablemart.plans.warehouse.store import read_fact
 from gablemart.sources.tables import read_input
 from gablemart.storage.workspace import materialize
 
@@ -82,6 +81,8 @@ def predict_sale_prices(fact: DataFrame, first_year: int) -> DataFrame:
     )
 
 
-def sale_price_model(spark: SparkSession, data_dir: str, first_year: int = 2021) -> DataFrame:
+def sale_price_model(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, first_year: int = 2021
+) -> DataFrame:
     """Estimate sale prices from appraisals, listings and the index, also where no sale is known."""
-    return predict_sale_prices(yearly_fact(Inputs.from_tables(spark, data_dir)), first_year)
+    return predict_sale_prices(read_fact(spark, data_dir, warehouse_dir), first_year)

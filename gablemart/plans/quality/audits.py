@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from gablemart.operators.joins import stack
 from gablemart.operators.profile import column_profile, key_profile
 from gablemart.plans.warehouse.dimension import zip_places
-from gablemart.plans.warehouse.fact import yearly_fact
-from gablemart.plans.warehouse.inputs import Inputs, listing_rows, us_places
+from gablemart.plans.warehouse.inputs import listing_rows, us_places
 from gablemart.plans.warehouse.keys import quarantine
+from gablemart.plans.warehouse.store import read_fact
 from gablemart.session import concurrently
 from gablemart.sources.tables import read_as_stored, read_input
 from gablemart.storage.workspace import output_folder
@@ -94,7 +94,9 @@ def join_hazards(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
-def fact_dimension_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_dimension_integrity(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Find the ZIPs for which joining the facts to the dimension would lose or multiply rows."""
-    inputs = Inputs.from_tables(spark, data_dir)
-    return join_hazards(yearly_fact(inputs), zip_places(inputs.postal_places))
+    places = zip_places(read_input(spark, data_dir, "postal_places"))
+    return join_hazards(read_fact(spark, data_dir, warehouse_dir), places)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gablemart.operators.joins import first_wins_map, left_join_many, lookup_join, outer_join_many
 from gablemart.operators.reshape import suffix_columns
 from gablemart.operators.rollup import annual_rollup, mean_numeric, rollup
-from gablemart.plans.crosswalks.first_listed import tract_zips
+from gablemart.plans.crosswalks.first_listed import read_crosswalks, tract_zips
 from gablemart.plans.warehouse import yearly
 from gablemart.plans.warehouse.dimension import main_places, published_dimension
 from gablemart.plans.warehouse.fact import SALE_SUFFIX
@@ -24,14 +24,13 @@ def appraisals_by_2010_tract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def appraisals_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take both hops: give each appraisal row its ZIP, dropping rows that find none."""
-    zips = tract_zips(*(read_input(spark, data_dir, t) for t in ("tract_map", "tract_zip")))
+    zips = tract_zips(*read_crosswalks(spark, data_dir))
     return lookup_join(read_input(spark, data_dir, "appraisals"), zips, ["tract"])
 
 
 def named_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add metro and county to each ZIP's first place, keeping ZIPs that the index lacks."""
-    sources = (read_input(spark, data_dir, table) for table in ("postal_places", "home_values"))
-    return published_dimension(main_places(*sources))
+    return published_dimension(main_places(spark, data_dir))
 
 
 def sale_counts_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:

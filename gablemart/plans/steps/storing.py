@@ -4,11 +4,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gablemart.plans.crosswalks.first_listed import tract_routes
+from gablemart.plans.crosswalks.first_listed import read_crosswalks, tract_routes
 from gablemart.plans.quality.audits import INTENDED_KEYS
 from gablemart.plans.quality.gate import check_tables, gate_report
 from gablemart.plans.warehouse.jobs import value_index_zip_year
-from gablemart.sources.tables import read_as_stored, read_input
+from gablemart.sources.tables import read_as_stored
 from gablemart.storage.tables import SnapshotTable, Table
 from gablemart.storage.workspace import output_folder
 
@@ -32,8 +32,7 @@ def stored_tract_routes(
 ) -> DataFrame:
     """Store the map from 2020 tract to ZIP unless a finished one is there, and read it back."""
     table = Table(spark, f"{output_folder(spark, out_dir)}/tract_routes")
-    crosswalks = [read_input(spark, data_dir, name) for name in ("tract_map", "tract_zip")]
-    table.write_if_absent(lambda: tract_routes(*crosswalks), force)
+    table.write_if_absent(lambda: tract_routes(*read_crosswalks(spark, data_dir)), force)
     return table.read()
 
 

@@ -1,6 +1,6 @@
 """The ZIP dimension: US postal places, with metro and county names from the value index."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemart.functions.values import without_nan
@@ -8,7 +8,7 @@ from gablemart.operators.joins import lookup_join
 from gablemart.operators.ordering import first_per_key
 from gablemart.plans.warehouse.inputs import us_places
 from gablemart.plans.warehouse.keys import keyed
-from gablemart.sources.tables import POSTAL_COORDINATES
+from gablemart.sources.tables import POSTAL_COORDINATES, read_input
 
 DIMENSION_COLUMNS = ["zip", "city", "state", *POSTAL_COORDINATES, "metro", "county"]
 
@@ -49,10 +49,15 @@ def dimension_rows(postal_places: DataFrame, value_places: DataFrame) -> DataFra
     return _with_names(zip_places(postal_places), value_places)
 
 
-def main_places(postal_places: DataFrame, value_places: DataFrame) -> DataFrame:
+def first_places(postal_places: DataFrame) -> DataFrame:
+    """Each ZIP's first-listed place."""
+    return first_per_key(zip_places(postal_places), ["zip"], ["line_no"])
+
+
+def main_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension row of each ZIP's first-listed place."""
-    first_listed = first_per_key(zip_places(postal_places), ["zip"], ["line_no"])
-    return _with_names(first_listed, value_places)
+    places = first_places(read_input(spark, data_dir, "postal_places"))
+    return _with_names(places, read_input(spark, data_dir, "home_values"))
 
 
 def published_dimension(rows: DataFrame, legacy_labels: bool = False) -> DataFrame:

@@ -5,8 +5,6 @@ unreadable ZIP or period instead of only setting the row aside under ``rejected/
 fails on a table that does not pass the quality gate instead of only reporting it.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gablemart.plans.quality.gate import gate_report
@@ -16,9 +14,6 @@ from gablemart.plans.warehouse.inputs import Inputs, listing_rows, value_cells
 from gablemart.plans.warehouse.keys import quarantine
 from gablemart.plans.warehouse.store import FACT, STAGING, Warehouse
 from gablemart.plans.warehouse.yearly import yearly_index, yearly_listings, yearly_sales
-from gablemart.session import concurrently
-from gablemart.sources.decoding import load_feed
-from gablemart.sources.feeds import FEEDS
 from gablemart.sources.tables import read_input
 from gablemart.storage.tables import Table
 from gablemart.storage.workspace import output_folder
@@ -133,9 +128,6 @@ def warehouse_from_raw_files(
     out_dir = output_folder(spark, out_dir)
     landing = LandingArea(spark, out_dir, replace)
     landing.ingest(data_dir)
-    landed = landing.files()
-    loads = [partial(load_feed, landed, feed, out_dir) for feed in FEEDS]
-    feeds = dict(zip(FEEDS, concurrently(spark, *loads)))
     warehouse = Warehouse(spark, out_dir, strict, enforce, legacy_labels)
-    warehouse.build(Inputs.from_feeds(feeds), force=True)
+    warehouse.build(Inputs.from_feeds(landing.records()), force=True)
     return warehouse.read(FACT)

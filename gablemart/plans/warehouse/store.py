@@ -164,3 +164,10 @@ class Warehouse:
     def _store_and_check(self, name: str, rows: DataFrame) -> TableCheck:
         self.tables[name].write(rows)
         return check_table(self.spark, self.tables[name].path, self.enforce)
+
+
+def read_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The fact table for a report: as stored in ``warehouse_dir``, or else from the inputs."""
+    if warehouse_dir:
+        return Warehouse(spark, warehouse_dir).read(FACT)
+    return yearly_fact(Inputs.from_tables(spark, data_dir))

@@ -114,13 +114,8 @@ def decode_feed(downloads: DataFrame, name: str) -> DataFrame:
     )
 
 
-def load_feed(downloads: DataFrame, name: str, out_dir: str) -> DataFrame:
-    """Decode a feed once into ``decoded/<feed>``, and return its usable records.
-
-    The files that gave no rows are listed with the reason in ``rejected_files/<feed>``.
-    """
-    spark = downloads.sparkSession
-    decoded = Table(spark, f"{out_dir}/decoded/{name}").write(decode_feed(downloads, name))
+def usable_records(decoded: DataFrame, name: str, out_dir: str) -> DataFrame:
+    """List a decoded feed's unusable files in ``rejected_files/<feed>``, and return its records."""
     unusable = decoded.where(f"NOT {IS_OK}").select("file_id", "file_name", *VERDICT_COLUMNS)
-    Table(spark, f"{out_dir}/rejected_files/{name}").write(unusable)
+    Table(decoded.sparkSession, f"{out_dir}/rejected_files/{name}").write(unusable)
     return decoded.where(IS_OK).drop(*VERDICT_COLUMNS)

@@ -7,14 +7,17 @@ Rows are identified by ``file_id`` and ``row_no``, which counts a file's data re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gablemart.sources.decoding import load_feed
+from gablemart.sources.decoding import decode_feed, usable_records
 from gablemart.sources.downloads import read_downloads
+from gablemart.storage.tables import Table
 from gablemart.storage.workspace import output_folder
 
 
 def _scan(spark: SparkSession, data_dir: str, feed: str, out_dir: str | None) -> DataFrame:
-    downloads = read_downloads(spark, data_dir)
-    return load_feed(downloads, feed, output_folder(spark, out_dir)).drop("file_name")
+    out_dir = output_folder(spark, out_dir)
+    table = Table(spark, f"{out_dir}/scanned/{feed}")
+    decoded = table.write(decode_feed(read_downloads(spark, data_dir), feed))
+    return usable_records(decoded, feed, out_dir).drop("file_name")
 
 
 def scan_delimited(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,16 +1,18 @@
 """The landing area: one complete download per feed and file name, with its bytes unchanged."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemart.operators.joins import lookup_join, stack
 from gablemart.operators.ordering import first_per_key
 from gablemart.session import concurrently
-from gablemart.sources.decoding import IS_COMPLETE
+from gablemart.sources.decoding import IS_COMPLETE, decode_feed, usable_records
 from gablemart.sources.downloads import stream_downloads
 from gablemart.sources.feeds import FEEDS
 from gablemart.storage.tables import AppendTable
-from gablemart.storage.workspace import output_folder
+from gablemart.storage.workspace import materialize, output_folder
 from gablemart.streaming.runner import batch_label, run_batches
 
 
@@ -34,10 +36,26 @@ class LandingArea:
         run_batches(stream_downloads(self.spark, data_dir), self._land, self.out_dir, self.name)
 
     def files(self) -> DataFrame:
-        """The downloads that are landed now: those that landed once and were not displaced."""
+        """The downloads that are landed now."""
         stored = self.log.read().where("has_bytes")
-        displaced = stored.select("file_id").join(self._winners(stored), "file_id", "anti")
-        return lookup_join(stored, displaced, ["file_id"], "anti")
+        return lookup_join(stored, self._displaced(), ["file_id"], "anti")
+
+    def records(self) -> dict[str, DataFrame]:
+        """The usable records of the landed files, by feed.
+
+        A batch of files is decoded once and kept, so a monthly run parses only that month's files.
+        """
+        labels, displaced = self.log.labels(), materialize(self._displaced())
+
+        def of_feed(feed: str) -> DataFrame:
+            decoded = AppendTable(self.spark, f"{self.out_dir}/{self.name}_decoded/{feed}")
+            for label in labels[len(decoded.labels()) :]:
+                landed = self.log.read_load(label).where("has_bytes")
+                decoded.append(decode_feed(landed, feed), label)
+            current = decoded.read().join(displaced, "file_id", "anti")
+            return usable_records(current, feed, self.out_dir)
+
+        return dict(zip(FEEDS, concurrently(self.spark, *[partial(of_feed, f) for f in FEEDS])))
 
     def statuses(self) -> DataFrame:
         """Every download with its status: incomplete, landed, and skipped or replaced."""
@@ -53,6 +71,11 @@ class LandingArea:
                      ELSE 'incomplete' END AS status""",
         )
 
+    def _displaced(self) -> DataFrame:
+        """The ids of the few downloads that landed, and lost their place in a later batch."""
+        stored = self.log.read().where("has_bytes")
+        return stored.select("file_id").join(self._winners(stored), "file_id", "anti")
+
     def _winners(self, downloads: DataFrame) -> DataFrame:
         order = [(F.desc if self.replace else F.asc)(name) for name in ("fetched_at", "file_id")]
         return first_per_key(downloads.where("is_complete"), ["feed", "file_name"], order)

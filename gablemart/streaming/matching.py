@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from gablemart.functions.values import is_present
 from gablemart.operators.joins import stack
 from gablemart.operators.temporal import band_join
-from gablemart.plans.crosswalks.first_listed import tract_routes
+from gablemart.plans.crosswalks.first_listed import read_crosswalks, tract_routes
 from gablemart.plans.warehouse.keys import ZIP_MONTH
 from gablemart.session import concurrently
-from gablemart.sources.tables import read_input, stream_input
+from gablemart.sources.tables import stream_input
 from gablemart.storage.tables import AppendTable
 from gablemart.storage.workspace import materialize, output_folder
 from gablemart.streaming.runner import batch_label, keyed_stream, run_batches
@@ -24,8 +24,7 @@ def stream_appraisal_remap(
 ) -> DataFrame:
     """Give arriving appraisal values their ZIP; those that find none go to ``rejected/``."""
     out_dir = output_folder(spark, out_dir)
-    crosswalks = (read_input(spark, data_dir, table) for table in ("tract_map", "tract_zip"))
-    routes = materialize(tract_routes(*crosswalks))
+    routes = materialize(tract_routes(*read_crosswalks(spark, data_dir)))
     mapped = AppendTable(spark, f"{out_dir}/zip_appraisals")
     unmapped = AppendTable(spark, f"{out_dir}/rejected/appraisals")
 

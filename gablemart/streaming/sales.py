@@ -10,7 +10,7 @@ from gablemart.plans.warehouse.keys import ZIP_YEAR
 from gablemart.plans.warehouse.yearly import yearly_sales
 from gablemart.sources.tables import stream_input
 from gablemart.storage.tables import AppendTable
-from gablemart.storage.workspace import output_folder
+from gablemart.storage.workspace import materialize, output_folder
 from gablemart.streaming.runner import batch_label, keep_current, run_batches
 
 LATE_AFTER_DAYS = 45
@@ -47,10 +47,17 @@ def stream_feed_monitor(
 
 
 def _not_yet_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows without a copy in ``stored``, of which only the same releases are shuffled."""
+    """The rows without a copy in ``stored``.
+
+    Copies share their release time, so stored files with only older releases are skipped, and of
+    the others only the same releases are shuffled.
+    """
+    rows = materialize(rows)
+    oldest = rows.agg(F.min("last_updated")).scalar()
+    recent = stored.where((stored.last_updated >= oldest) | stored.last_updated.isNull())
     release = "xxhash64(last_updated) AS release"
     releases = rows.selectExpr(release).distinct()
-    earlier = lookup_join(stored.selectExpr("*", release), releases, ["release"], "semi")
+    earlier = lookup_join(recent.selectExpr("*", release), releases, ["release"], "semi")
     same = reduce(Column.__and__, (rows[name].eqNullSafe(earlier[name]) for name in rows.columns))
     return rows.join(earlier, same, "anti")
 

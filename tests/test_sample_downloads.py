@@ -2,7 +2,9 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from gablemart.functions.cells import MISSING_MARKS
@@ -13,7 +15,7 @@ from gablemart.sources import inspection, scans
 from gablemart.sources.feeds import FEEDS
 from gablemart.sources.tables import LISTING_COLUMNS, POSTAL_COORDINATES, POSTAL_NAMES, SALE_COLUMNS
 from gablemart.statements import statement
-from tests.building import write_tables
+from tests.building import add_file, write_tables
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.slow_reader import File, day, integer, number, read_files, text, whole
 
@@ -139,8 +141,14 @@ def test_the_warehouse_from_files_equals_the_one_from_tables(
     spark, large_sample_dir, files, tmp_path, out_dir
 ):
     tables_dir = write_tables(tmp_path / "tables", **landed_tables(files))
-    for _ in range(2):
-        fact = warehouse_from_raw_files(spark, large_sample_dir, out_dir, enforce=True)
-        assert_matches_sql(fact, statement("house_price_fact"), tables_dir)
+    downloads = pq.read_table(f"{large_sample_dir}/raw_files.parquet")
+    for delivery in (downloads[::2], downloads[1::2]):
+        data_dir = add_file(tmp_path / "downloads", "raw_files", delivery)
+        warehouse_from_raw_files(spark, data_dir, out_dir)
+
+    decoded = set(Path(out_dir, "landing_decoded").rglob("*.parquet"))
+    fact = warehouse_from_raw_files(spark, data_dir, out_dir, enforce=True)
+    assert decoded and set(Path(out_dir, "landing_decoded").rglob("*.parquet")) == decoded
+    assert_matches_sql(fact, statement("house_price_fact"), tables_dir)
     places = f"SELECT * EXCLUDE (legacy_metro, legacy_county) FROM ({statement('zip_dimension')})"
     assert_matches_sql(Warehouse(spark, out_dir).read(DIMENSION), places, tables_dir)

@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from gablemart.errors import TableContentError, UnreadableKeyError, UnreadableTableError
+from gablemart.plans.markets.prices import zip_price_growth
 from gablemart.plans.warehouse import jobs
 from gablemart.plans.warehouse.inputs import Inputs
 from gablemart.plans.warehouse.store import DIMENSION, FACT, STAGING, Warehouse
 from gablemart.sources.tables import LISTING_COLUMNS, POSTAL_COORDINATES, SALE_COLUMNS
+from gablemart.statements import statement
 from gablemart.storage.tables import Table
 from tests.building import NAN, records, write_tables
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 
 
 def filled(columns: tuple[str, ...], rows: list[dict]) -> list[dict]:
@@ -177,6 +179,12 @@ def test_a_second_build_gives_the_same_totals_and_keeps_staging(spark, data_dir,
     assert_rows(joined, [("Alpha", 2020), ("Gamma", 2021), ("Gamma East", 2021)])
 
 
+def test_a_report_can_read_the_stored_fact_table(spark, data_dir, empty_dir, out_dir):
+    jobs.house_price_fact(spark, data_dir, out_dir)
+    stored = zip_price_growth(spark, empty_dir, warehouse_dir=out_dir)
+    assert_matches_sql(stored, statement("zip_price_growth"), data_dir)
+
+
 def test_a_restart_keeps_staging_until_it_is_forced(spark, data_dir, out_dir):
     inputs, warehouse = Inputs.from_tables(spark, data_dir), Warehouse(spark, out_dir)
     stop = F.expr("IF(zip = 94105, raise_error('stopped'), home_value)")
