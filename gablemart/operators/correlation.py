@@ -6,6 +6,8 @@ pair of blocks is scored as a few matrix products in a task of its own, and only
 each series leave that task. A hot group becomes many equal tasks.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,7 +29,7 @@ def _moments(series: np.ndarray) -> tuple[np.ndarray, ...]:
     return filled.astype(float), centred, centred**2
 
 
-def _correlations(left: np.ndarray, right: np.ndarray, min_periods: int):
+def _correlations(left: np.ndarray, right: np.ndarray, min_periods: int) -> tuple[np.ndarray, ...]:
     """Pearson correlations over common periods, -inf where undefined, and the period counts."""
     has_x, x, x_squared = _moments(left)
     has_y, y, y_squared = (moment.T for moment in _moments(right))
@@ -42,7 +44,9 @@ def _correlations(left: np.ndarray, right: np.ndarray, min_periods: int):
     return scores, periods
 
 
-def _best(keys: np.ndarray, peers: np.ndarray, scores: np.ndarray, periods: np.ndarray, count: int):
+def _best(
+    keys: np.ndarray, peers: np.ndarray, scores: np.ndarray, periods: np.ndarray, count: int
+) -> Iterator[pa.Table]:
     """Each row's ``count`` best columns. ``peers`` is sorted, so the first maximum wins a tie."""
     remaining, rows = np.round(scores, TIE_DECIMALS, np.empty(scores.shape)), np.arange(len(keys))
     for _ in range(min(count, len(peers))):

@@ -47,7 +47,7 @@ def drop_last_row(rows: DataFrame, file: str, position: str) -> DataFrame:
     return lookup_join(rows, last, [position], "anti")
 
 
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matching columns by name; absent columns are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
@@ -63,7 +63,7 @@ def outer_join_many(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFra
     A chain of full outer joins reshuffles its result at every link. One aggregate over the stacked
     tables shuffles once at most, and not at all if they were just grouped by the same keys.
     """
-    stacked = stack(tables)
+    stacked = union_all(tables)
     others = [quoted(name) for name in stacked.columns if name not in keys]
     return stacked.groupBy(*keys).agg(*[F.expr(f"max({name}) AS {name}") for name in others])
 

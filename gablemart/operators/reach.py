@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gablemart.operators.joins import lookup_join, stack
+from gablemart.operators.joins import lookup_join, union_all
 from gablemart.storage.workspace import materialize
 
 # A middle key is a hub if its pairs would outnumber its rows this many times.
@@ -49,7 +49,7 @@ class Reach:
         sums = [F.sum(name).alias(name) for name in summed]
         received = values.join(self._pairs, "source")
         if self._hubs:
-            received = stack([received, self._through_hubs(values, layers, sums)])
+            received = union_all([received, self._through_hubs(values, layers, sums)])
         return received.groupBy("target", *layers).agg(*sums)
 
     def _through_hubs(self, values: DataFrame, layers: Sequence[str], sums: list) -> DataFrame:
@@ -71,7 +71,7 @@ class Reach:
 
 
 def _hubs(sources: DataFrame, targets: DataFrame) -> list:
-    ends = stack([sources.selectExpr("via", "1D AS m"), targets.selectExpr("via", "1D AS n")])
+    ends = union_all([sources.selectExpr("via", "1D AS m"), targets.selectExpr("via", "1D AS n")])
     crowded = (
         ends.groupBy("via")
         .agg(F.expr("sum(m) * sum(n) AS pairs"), F.expr("count(*) AS size"))
@@ -104,8 +104,8 @@ def spread_outward(members: DataFrame, known: DataFrame) -> DataFrame:
         reached = materialize(
             neighbours.gather(offers, ["layer"])
             .selectExpr("target AS node", "layer", "value / offers AS value")
-            .join(stack(frontiers[-2:]), ["node", "layer"], "anti")
+            .join(union_all(frontiers[-2:]), ["node", "layer"], "anti")
         )
         if reached.isEmpty():
-            return stack(part.withColumn("hops", F.lit(n)) for n, part in enumerate(frontiers))
+            return union_all(part.withColumn("hops", F.lit(n)) for n, part in enumerate(frontiers))
         frontiers.append(reached)

@@ -8,7 +8,7 @@ hot key costs one row per task.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -42,7 +42,7 @@ def _sum(measure: Measure) -> str:
     return f"coalesce(sum({_value(measure)}), 0D)"
 
 
-def _grouped(rows: DataFrame, keys: Sequence[str]):
+def _grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     return rows.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)).groupBy(*keys)
 
 

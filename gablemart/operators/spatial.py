@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gablemart.operators.joins import lookup_join, stack
+from gablemart.operators.joins import lookup_join, union_all
 from gablemart.operators.ordering import top_per_key
 from gablemart.storage.workspace import materialize
 
@@ -180,4 +180,4 @@ def sums_within(points: DataFrame, key: str, axes: Sequence[str], radius: float)
     opened = probes.join(blocks.members(f"{key} AS _other", *summed), "_parent")
     near = opened.where(f"{_distance(_TO_POINT, axes)} <= {radius}D AND _other <> {key}")
     sums = [F.expr(f"sum({name}) AS {name}") for name in summed]
-    return stack([*parts, near.select(key, *summed)]).groupBy(key).agg(*sums)
+    return union_all([*parts, near.select(key, *summed)]).groupBy(key).agg(*sums)

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gablemart.operators.joins import stack
+from gablemart.operators.joins import union_all
 from gablemart.operators.skew import SALT, salt_hot_keys
 
 
@@ -29,14 +29,15 @@ def asof_join(
         F.max(F.struct(*attached)).alias("_fact")
     )
     probes, changes = salt_hot_keys(events, changes, keys, event_id)
-    timeline = stack([changes, probes.selectExpr("*", f"{event_time} AS _time", "true AS _event")])
+    probes = probes.selectExpr("*", f"{event_time} AS _time", "true AS _event")
     so_far = (
         Window.partitionBy(*keys, SALT)
         .orderBy("_time", F.asc_nulls_first("_event"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        timeline.withColumn("_known", F.max("_fact").over(so_far))
+        union_all([changes, probes])
+        .withColumn("_known", F.max("_fact").over(so_far))
         .where("_event")
         .select(*events.columns, "_known.*")
     )

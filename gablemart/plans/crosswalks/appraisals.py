@@ -30,7 +30,11 @@ def pivot_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def appraisal_weighted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each ZIP's mean appraised value per loan purpose, weighting tracts by their count."""
+    """Give each ZIP's mean appraised value per loan purpose, weighting tracts by their count.
+
+    The plain mean stands beside it, to show how far small tracts pull the warehouse's figure. A
+    tract needs both a mean and a count above 0.
+    """
     appraisals = read_input(spark, data_dir, "appraisals").where(f"purpose IN {LOAN_PURPOSES}")
     figures = [sum_of("COUNT", "weight"), mean_of("MEAN", "level")]
     tracts = reshape.pivot_series(appraisals, TRACT_YEAR_PURPOSE, "seriesid", "value", figures)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gablemart.functions.values import positive
 from gablemart.operators.components import connected_components
-from gablemart.operators.joins import left_join_many, lookup_join, stack
+from gablemart.operators.joins import left_join_many, lookup_join, union_all
 from gablemart.operators.reach import Reach
 from gablemart.plans.crosswalks.first_listed import read_crosswalks, tract_routes
 from gablemart.plans.warehouse.yearly import ALL_PURPOSES, APPRAISAL_SERIES
@@ -18,7 +18,11 @@ def _links(crosswalk: DataFrame, *ends: str) -> DataFrame:
 
 
 def crosswalk_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map every 2020 tract to its ZIP, and count the choices that the map passed over."""
+    """Map every 2020 tract to its ZIP, and count the choices that the map passed over.
+
+    The options are the tract's distinct 2010 tracts, and the distinct ZIPs that any of those
+    touches. A tract with several is one whose appraisals may be in the wrong ZIP.
+    """
     tract_map, tract_zip = read_crosswalks(spark, data_dir)
     overlaps = _links(tract_map, "geoid_tract_20", "geoid_tract_10").toDF("tract", "tract_10")
     zips = _links(tract_zip, "zip", "tract")
@@ -39,7 +43,11 @@ def crosswalk_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crosswalk_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every appraisal row by state and year: mapped, or lost at which step."""
+    """Account for every appraisal row by state and year: mapped, or lost at which step.
+
+    A row's outcome is the first that applies of ``no_value``, ``not_selected``, ``no_2010_tract``,
+    ``no_zip`` and ``mapped``, so the row counts add up to the size of the table.
+    """
     unused = f"""CASE WHEN nanvl(value, NULL) IS NULL THEN 'no_value'
                       WHEN year IS NOT NULL AND {ALL_PURPOSES} AND seriesid IN {APPRAISAL_SERIES}
                       THEN NULL ELSE 'not_selected' END AS unused"""
@@ -65,7 +73,11 @@ def crosswalk_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crosswalk_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For tracts in several ZIPs, set the first-listed ZIP beside the one with most homes."""
+    """For tracts in several ZIPs, set the first-listed ZIP beside the one with most homes.
+
+    A ZIP's share is the ``res_ratio`` of its first row for the tract; a missing or negative one
+    counts as 0. Equal shares go to the ZIP listed first.
+    """
     pairs = (
         read_input(spark, data_dir, "tract_zip")
         .where("tract IS NOT NULL")
@@ -102,7 +114,7 @@ def tract_stable_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     components = connected_components(lookup_join(overlaps, anchors, ["tract"]), "node", "anchor")
     of_2020 = lookup_join(anchors.toDF("tract", "node"), components, ["node"])
     tracts = materialize(
-        stack(
+        union_all(
             [
                 components.selectExpr("2010 AS census_year", "node AS tract", "component"),
                 of_2020.selectExpr("2020 AS census_year", "tract", "component"),

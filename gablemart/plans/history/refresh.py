@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gablemart.operators.joins import stack
+from gablemart.operators.joins import union_all
 from gablemart.operators.reshape import suffix_columns
 from gablemart.operators.rollup import Measure, merge_subtotals, subtotals
 from gablemart.plans.history.deliveries import delivered, delivery_number
@@ -42,7 +42,7 @@ def _delivered_figures(inputs: Inputs, cutoffs: Sequence[datetime], first_batch:
         )
         return subtotals(dated, [*ZIP_YEAR, "last_batch"], _measures(suffix))
 
-    return stack(
+    return union_all(
         [
             per_batch(inputs.sales, "sale_periods", "last_updated", fact.SALE_SUFFIX),
             per_batch(inputs.listings, "listing_months", "landed_at", fact.LISTING_SUFFIX),
@@ -57,7 +57,7 @@ def _undated_figures(inputs: Inputs) -> DataFrame:
         suffix_columns(appraisals, ZIP_YEAR, fact.APPRAISAL_SUFFIX),
         suffix_columns(yearly_index(inputs.value_cells), ZIP_YEAR, fact.INDEX_SUFFIX),
     ]
-    return stack(figures).withColumn("last_batch", F.lit(0))
+    return union_all(figures).withColumn("last_batch", F.lit(0))
 
 
 class RefreshedFact:
@@ -83,7 +83,7 @@ class RefreshedFact:
         for batch_no in range(len(merged), len(labels)):
             batch = figures.where(f"last_batch = {batch_no}")
             earlier = self.table.read(only=batch) if batch_no else _undated_figures(inputs)
-            self.table.upsert(_added_up(stack([earlier, batch])), labels[batch_no])
+            self.table.upsert(_added_up(union_all([earlier, batch])), labels[batch_no])
 
     def read(self) -> DataFrame:
         """The fact table, with the ``last_batch`` that touched each row."""

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemart.functions.values import without_nan
-from gablemart.operators.joins import lookup_join, stack
+from gablemart.operators.joins import lookup_join, union_all
 from gablemart.operators.ordering import first_per_key
 from gablemart.plans.history.deliveries import deliveries
 from gablemart.plans.warehouse.inputs import kept_listings
@@ -93,7 +93,7 @@ class ListingHistory:
         if self.table.exists():
             merged_files = self.table.read_all_writes().select(_FILE).distinct()
             new = materialize(lookup_join(rows, merged_files, _FILE, "anti"))
-            rows = stack([new, self.table.read(only=new.select(ZIP_MONTH)).select(new.columns)])
+            rows = union_all([new, self.table.read(only=new.select(ZIP_MONTH)).select(new.columns)])
         landings = first_per_key(rows, self.table.keys, [F.desc("line_no")])
         self.table.upsert(_numbered(landings), "files")
 

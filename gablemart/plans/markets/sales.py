@@ -27,7 +27,11 @@ def _sales_with_zip(spark: SparkSession, data_dir: str, *filled: str) -> DataFra
 
 
 def sales_by_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each ZIP's yearly sales by property type, with prices weighted by homes sold."""
+    """Split each ZIP's yearly sales by property type, with prices weighted by homes sold.
+
+    Only rows with homes sold count. Types are trimmed and put in lower case, so that spellings of
+    one type are pooled, and a missing type is ``unknown``.
+    """
     lowered = f"translate(trim(property_type), '{ascii_uppercase}', '{ascii_lowercase}')"
     tidy_type = F.expr(f"coalesce(nullif({lowered}, ''), 'unknown') AS property_type")
     as_spelled = (
@@ -58,7 +62,11 @@ def sales_by_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weighted_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact price quartiles per state and year, each row weighted by its homes sold."""
+    """Give the exact price quartiles per state and year, each row weighted by its homes sold.
+
+    A quartile is the lowest price at or below which that share of the homes was sold. Nothing is
+    interpolated.
+    """
     prices = (
         read_input(spark, data_dir, "sale_periods")
         .where("state_code IS NOT NULL AND period_end IS NOT NULL")
@@ -113,7 +121,11 @@ def sales_asof_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_period_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each sales period's price with the mean asking price of the months it covers."""
+    """Compare each sales period's price with the mean asking price of the months it covers.
+
+    A month is covered if its first day lies in the period, and only asking prices above 0 count.
+    Listings are added up per ZIP and month first, so repeated rows do not multiply the join.
+    """
     periods = _sales_with_zip(spark, data_dir, "period_begin", "period_end").select(
         "line_no", "zip", "period_begin", "period_end", *without_nan("median_sale_price")
     )

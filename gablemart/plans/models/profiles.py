@@ -47,7 +47,11 @@ def market_segments(
     first_year: int = 2017,
     last_year: int = 2022,
 ) -> DataFrame:
-    """Group ZIPs into segments of similar growth by k-means; segment 1 grew least."""
+    """Group ZIPs into segments of similar growth by k-means; segment 1 grew least.
+
+    ``centre_distance`` is how far a ZIP's profile lies from the mean of its segment, so large
+    values mark markets that fit no segment well.
+    """
     profiles = materialize(
         ValueSeries.read(spark, data_dir)
         .yearly_profiles(first_year, last_year)

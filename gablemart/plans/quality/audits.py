@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gablemart.operators.joins import stack
+from gablemart.operators.joins import union_all
 from gablemart.operators.profile import column_profile, key_profile
 from gablemart.plans.warehouse.dimension import zip_places
 from gablemart.plans.warehouse.inputs import listing_rows, us_places
@@ -36,7 +36,7 @@ def _sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def _by_table(reports: dict[str, DataFrame]) -> DataFrame:
-    return stack(rows.selectExpr(f"'{name}' AS table_name", "*") for name, rows in reports.items())
+    return union_all(reports[name].selectExpr(f"'{name}' AS table_name", "*") for name in reports)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,11 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often each source repeats a key, and how often the repeats disagree."""
+    """Measure how often each source repeats a key, and how often the repeats disagree.
+
+    The warehouse counts every row, so identical repeats inflate its sums, and conflicting ones also
+    blur its means. Values are compared as stored; how a row was delivered is ignored.
+    """
     return _by_table(
         {
             name: key_profile(rows, INTENDED_KEYS[name], DELIVERY_COLUMNS)
@@ -77,9 +81,10 @@ def rejected_key_rows(
 
 def join_hazards(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     """The ZIPs that lack a dimension row, have several, or have no facts; no join is run."""
-    sides = stack([fact.selectExpr("zip", "1 AS fact"), dimension.selectExpr("zip", "1 AS place")])
+    sides = [fact.selectExpr("zip", "1 AS fact"), dimension.selectExpr("zip", "1 AS place")]
     return (
-        sides.groupBy("zip")
+        union_all(sides)
+        .groupBy("zip")
         .agg(F.expr("count(fact) AS fact_rows"), F.expr("count(place) AS dimension_rows"))
         .where("fact_rows = 0 OR dimension_rows <> 1")
         .selectExpr(

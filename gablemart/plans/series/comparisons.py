@@ -35,7 +35,11 @@ def top_appreciating_zips(spark: SparkSession, data_dir: str, count: int = 10) -
 
 
 def price_tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how ZIPs move between national value quintiles from one year to the next."""
+    """Count how ZIPs move between national value quintiles from one year to the next.
+
+    Tier 1 is the cheapest fifth of a year's ZIPs. Equal values share a tier, and the shares add up
+    to 1 per year and ``from_tier``.
+    """
     ranked = with_rank(value_index_zip_year(spark, data_dir), ["year"], "zhvi_usd_dominated")
     return (
         ranked.selectExpr("zip", "year", f"int(1 + {TIERS} * rows_below div group_rows) AS tier")
@@ -79,7 +83,11 @@ def metro_chain_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comoving_zips(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
-    """For each ZIP, find those of its metro whose monthly growth correlates best with its own."""
+    """For each ZIP, find those of its metro whose monthly growth correlates best with its own.
+
+    Two ZIPs are compared over the months in which both have a growth, and need 24 of those. Such
+    peers are the best stand-ins when a ZIP's own figures are missing or in doubt.
+    """
     series = ValueSeries.read(spark, data_dir)
     growths = series.packed(series.calendar, "metro")
     peers = top_correlated(growths, "zip", "metro", "growths", count, MIN_COMMON_MONTHS)

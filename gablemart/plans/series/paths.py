@@ -1,6 +1,6 @@
 """The path of each ZIP's home values, month by month."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gablemart.functions.dates import last_day_of
@@ -11,7 +11,7 @@ from gablemart.sources.tables import read_input
 MIN_VOLATILITY_MONTHS = 6
 
 
-def _by_month():
+def _by_month() -> WindowSpec:
     return Window.partitionBy("zip").orderBy("month_no")
 
 
@@ -25,7 +25,10 @@ def unpivot_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the holes inside each ZIP's series by a straight line between the values around them."""
+    """Fill the holes inside each ZIP's series by a straight line between the values around them.
+
+    Distance is counted in months. Nothing is added before a ZIP's first value or after its last.
+    """
     next_month, next_value = (F.lead(c).over(_by_month()) for c in ("month_no", "home_value"))
     return (
         ValueSeries.read(spark, data_dir)
@@ -45,7 +48,11 @@ def value_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each month's trailing twelve-month mean, growth and volatility, by the calendar."""
+    """Give each month's trailing twelve-month mean, growth and volatility, by the calendar.
+
+    Gaps do not stretch the window. Volatility is the sample standard deviation of the monthly
+    logarithmic growth, and needs six months of it.
+    """
     year = _by_month().rangeBetween(-11, 0)
     year_before = F.max("home_value").over(_by_month().rangeBetween(-12, -12))
     has_enough = F.count("growth").over(year) >= MIN_VOLATILITY_MONTHS
@@ -65,11 +72,15 @@ def value_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each ZIP's worst fall from a peak, and when values were back at that peak."""
+    """Find each ZIP's worst fall from a peak, and when values were back at that peak.
+
+    ``trough_ratio`` is the lowest value relative to the highest one before it; ties go to the
+    earlier month. If values never fell, it is 1 and the three months are null.
+    """
     so_far = _by_month().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     standing = F.expr("struct(home_value / peak AS ratio, month_end, peak)")
 
-    def first_month(condition: str, name: str):
+    def first_month(condition: str, name: str) -> Column:
         return F.expr(f"min(month_end) FILTER (WHERE trough.ratio < 1 AND {condition}) AS {name}")
 
     return (

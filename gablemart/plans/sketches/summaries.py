@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemart.functions.values import is_present
-from gablemart.operators.joins import stack
+from gablemart.operators.joins import union_all
 from gablemart.sources.tables import read_input
 
 # A percentile's rank is off by at most one part in this many.
@@ -74,7 +74,7 @@ def heavy_keys(rows: DataFrame, column: str, share: float) -> DataFrame:
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Spot the catch-all regions and tracts that hold an outsized share of a source's rows."""
-    return stack(
+    return union_all(
         heavy_keys(read_input(spark, data_dir, table), column, share).selectExpr(
             f"'{table}' AS table_name", "*"
         )

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gablemart.operators.joins import stack
+from gablemart.operators.joins import union_all
 from gablemart.operators.profile import column_profile
 from gablemart.plans.quality.gate import TableCheck, check_table
 from gablemart.plans.warehouse.dimension import dimension_rows, published_dimension
@@ -121,7 +121,7 @@ class Warehouse:
     def control_totals(self, run: Run) -> DataFrame:
         """Per stored table and column: rows, filled values, their sum and the table's verdict."""
         verdicts = {name: check.verdict for name, check in run.checks.items()}
-        return stack(
+        return union_all(
             column_profile(self.read(name), with_totals=True).select(
                 F.lit(name).alias("table_name"),
                 "column_name",

@@ -17,6 +17,8 @@ from gablemart.plans.warehouse.keys import ZIP_YEAR, keyed
 # The appraisal series of all loan purposes together.
 ALL_PURPOSES = "purpose = 'Both'"
 
+# The warehouse's measures per source, in the order of their columns: the input series or column,
+# and the output name where it differs.
 APPRAISAL_MEASURES = (
     sum_of("COUNT", "value_count"),
     mean_of("MEAN", "value_mean"),

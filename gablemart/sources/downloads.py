@@ -5,30 +5,21 @@ themselves in one subfolder per feed, such as ``appraisals/tracts.zip``. A strea
 once, so a new download of a known name goes one level deeper: ``appraisals/2023-02/tracts.zip``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from gablemart.operators.joins import stack
+from gablemart.operators.joins import union_all
 from gablemart.session import report_frame
 from gablemart.sources.feeds import FEEDS
 from gablemart.sources.tables import read_input, stream_input
 from gablemart.storage import files
 
+_TABLE = "raw_files"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FEED_FOLDERS = "{" + ",".join(FEEDS) + "}"
 
 
-def _feed_folders(spark: SparkSession, data_dir: str) -> list[str]:
-    """The subfolders that hold the downloads; none if they are in the table."""
-    if files.find(spark, f"{data_dir}/raw_files.parquet"):
-        return []
-    if folders := files.find(spark, f"{data_dir}/{_FEED_FOLDERS}"):
-        return folders
-    raise FileNotFoundError(f"{data_dir} has neither raw_files.parquet nor a feed's folder")
-
-
-def _scan(reader, folders: str | list[str]) -> DataFrame:
-    # A filter on anything taken from _metadata skips the other files without opening them.
-    return reader.load(folders, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True).selectExpr(
+def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    return reader.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS uri", "modificationTime", "length", "content"
     )
 
@@ -43,10 +34,10 @@ def _empty_files(scan: DataFrame) -> DataFrame:
     )
 
 
-def _as_downloads(found: DataFrame) -> DataFrame:
+def _as_downloads(found: DataFrame, feed: str) -> DataFrame:
     return found.selectExpr(
         "xxhash64(uri) AS file_id",
-        f"regexp_extract(uri, '.*/({'|'.join(FEEDS)})/') AS feed",
+        f"'{feed}' AS feed",
         "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name",
         "convert_timezone('UTC', modificationTime) AS fetched_at",
         "length AS content_length",
@@ -54,20 +45,41 @@ def _as_downloads(found: DataFrame) -> DataFrame:
     )
 
 
+def _has_table(spark: SparkSession, data_dir: str) -> bool:
+    return bool(files.find(spark, f"{data_dir}/{_TABLE}.parquet"))
+
+
+def _feed_folders(spark: SparkSession, data_dir: str) -> list[str]:
+    """The feeds that have a subfolder. Subfolders do not count if the table is there."""
+    feeds = () if _has_table(spark, data_dir) else FEEDS
+    return [feed for feed in feeds if files.find(spark, f"{data_dir}/{feed}")]
+
+
+def read_folder(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """All files in and below any folder, as downloads of one feed."""
+    scan = _scan(spark.read, str(folder))
+    return _as_downloads(union_all([scan, _empty_files(scan)]), feed)
+
+
 def read_downloads(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
-    """All downloads in a data folder, or those of the given feeds."""
-    if folders := _feed_folders(spark, data_dir):
-        scan = _scan(spark.read, folders)
-        downloads = _as_downloads(stack([scan, _empty_files(scan)]))
+    """All downloads in a data folder, or those of the given feeds.
+
+    For a single feed, ``data_dir`` may also be a folder that holds just that feed's files.
+    """
+    if present := _feed_folders(spark, data_dir):
+        downloads = union_all(read_folder(spark, f"{data_dir}/{feed}", feed) for feed in present)
+    elif len(feeds) == 1 and not _has_table(spark, data_dir):
+        downloads = read_folder(spark, data_dir, *feeds)
     else:
-        downloads = read_input(spark, data_dir, "raw_files")
+        downloads = read_input(spark, data_dir, _TABLE)
     return downloads.where(downloads.feed.isin(*feeds)) if feeds else downloads
 
 
 def stream_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloads in a data folder as a stream. A file without bytes is no download here."""
     if not _feed_folders(spark, data_dir):
-        return stream_input(spark, data_dir, "raw_files")
+        return stream_input(spark, data_dir, _TABLE)
     # A download may keep its publisher's old modification time, and is still new to the stream.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return _as_downloads(_scan(reader, f"{data_dir}/{_FEED_FOLDERS}"))
+    # As a glob pattern, a feed's folder may appear later.
+    return union_all(_as_downloads(_scan(reader, f"{data_dir}/{{{feed}}}"), feed) for feed in FEEDS)

@@ -1,7 +1,7 @@
 """One job per file format: decode a feed's downloads into typed rows in file order.
 
-Each reads ``raw_files.parquet`` or the feed's subfolder in ``data_dir``, stores the decoded rows in
-``out_dir`` and lists the files it could not use, with the reason, under ``rejected_files/``.
+``data_dir`` is a data folder with downloads, or simply a folder of such files. The decoded rows are
+stored in ``out_dir``, and unusable files are listed there, with the reason, in ``rejected_files/``.
 Rows are identified by ``file_id`` and ``row_no``, which counts a file's data records from 1.
 """
 
@@ -16,7 +16,7 @@ from gablemart.storage.workspace import output_folder
 def _scan(spark: SparkSession, data_dir: str, feed: str, out_dir: str | None) -> DataFrame:
     out_dir = output_folder(spark, out_dir)
     table = Table(spark, f"{out_dir}/scanned/{feed}")
-    decoded = table.write(decode_feed(read_downloads(spark, data_dir), feed))
+    decoded = table.write(decode_feed(read_downloads(spark, data_dir, feed), feed))
     return usable_records(decoded, feed, out_dir).drop("file_name")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gablemart.storage import files
 
+# The measures of the listings feed, as its publisher names them.
 LISTING_COLUMNS = (
     "median_listing_price",
     "average_listing_price",
@@ -19,6 +20,7 @@ LISTING_COLUMNS = (
     "pending_ratio",
 )
 
+# The measures of the sales feed, as its publisher names them.
 SALE_COLUMNS = (
     "median_sale_price",
     "median_list_price",
@@ -30,6 +32,7 @@ SALE_COLUMNS = (
     "avg_sale_to_list",
 )
 
+# The columns of the postal files in their order: nine texts, then three numbers.
 POSTAL_NAMES = (
     "country_code",
     "postal_code",
@@ -41,7 +44,6 @@ POSTAL_NAMES = (
     "admin_name3",
     "admin_code3",
 )
-
 POSTAL_COORDINATES = ("latitude", "longitude", "accuracy")
 
 FILES_PER_BATCH_SETTING = "spark.gablemart.filesPerBatch"

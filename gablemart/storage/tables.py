@@ -33,12 +33,12 @@ class Commit(NamedTuple):
 
 
 class CommitFolder:
-    """A folder of numbered writes."""
+    """A folder of numbered writes. Without a ``schema``, the files are asked for theirs."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark = spark
         self.path = str(path)
-        self._schema = None
+        self._schema = schema
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
@@ -140,9 +140,11 @@ class AppendTable(CommitFolder):
         """The rows of all loads."""
         return self._read(self.live_paths())
 
-    def read_load(self, label: str) -> DataFrame:
-        """The rows of one load."""
-        return self._read([commit.path for commit in self.commits() if commit.label == label])
+    def read_load(self, label: str, subfolder: str | None = None) -> DataFrame:
+        """The rows of one load, or those in one of its subfolders, such as ``state=NY``."""
+        (path,) = (commit.path for commit in self.commits() if commit.label == label)
+        parts = files.find(self.spark, f"{path}/{subfolder}") if subfolder else [path]
+        return self._read(parts) if parts else self._read([path]).where("false")
 
     def read_other_loads(self, label: str) -> DataFrame:
         """The rows of all loads but one."""

@@ -5,16 +5,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gablemart.operators.joins import lookup_join, stack
+from gablemart.operators.joins import lookup_join, union_all
 from gablemart.operators.ordering import first_per_key
 from gablemart.session import concurrently
 from gablemart.sources.decoding import IS_COMPLETE, decode_feed, usable_records
 from gablemart.sources.downloads import stream_downloads
 from gablemart.sources.feeds import FEEDS
+from gablemart.sources.tables import SCHEMAS
 from gablemart.storage.tables import AppendTable
 from gablemart.storage.workspace import materialize, output_folder
 from gablemart.streaming.runner import batch_label, run_batches
 
+_LOG_SCHEMA = f"""{SCHEMAS["raw_files"]},
+    byte_count bigint, is_complete boolean, batch_no bigint, has_bytes boolean"""
+
 
 class LandingArea:
     """A log of all downloads, in one subfolder per feed, with the bytes of those that landed.
@@ -29,7 +33,7 @@ class LandingArea:
         self.out_dir = out_dir
         self.replace = replace
         self.name = "landing_replacing" if replace else "landing"
-        self.log = AppendTable(spark, f"{out_dir}/{self.name}")
+        self.log = AppendTable(spark, f"{out_dir}/{self.name}", _LOG_SCHEMA)
 
     def ingest(self, data_dir: str) -> None:
         """Handle the downloads that no earlier run has seen."""
@@ -50,7 +54,7 @@ class LandingArea:
         def of_feed(feed: str) -> DataFrame:
             decoded = AppendTable(self.spark, f"{self.out_dir}/{self.name}_decoded/{feed}")
             for label in labels[len(decoded.labels()) :]:
-                landed = self.log.read_load(label).where("has_bytes")
+                landed = self.log.read_load(label, f"folder={feed}").where("has_bytes")
                 decoded.append(decode_feed(landed, feed), label)
             current = decoded.read().join(displaced, "file_id", "anti")
             return usable_records(current, feed, self.out_dir)
@@ -87,7 +91,7 @@ class LandingArea:
             f"{IS_COMPLETE} AS is_complete",
             f"{batch_no}L AS batch_no",
         )
-        rivals = stack([arrived, self.log.read()]) if batch_no else arrived
+        rivals = union_all([arrived, self.log.read()]) if batch_no else arrived
         landing = self._winners(rivals).where(f"batch_no = {batch_no}")
         chosen = landing.selectExpr("file_id", "true AS has_bytes")
         entries = lookup_join(arrived, chosen, ["file_id"], "left").selectExpr(
@@ -99,7 +103,11 @@ class LandingArea:
 
 
 def ingest_new_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land the new downloads, both keeping and replacing known names, and report on each."""
+    """Land the new downloads, both keeping and replacing known names, and report on each.
+
+    ``status`` is a download's fate where the first complete one of a name counts, and
+    ``status_replacing`` where the last one does. A download that was cut short never lands.
+    """
     out_dir = output_folder(spark, out_dir)
     keeping, replacing = LandingArea(spark, out_dir), LandingArea(spark, out_dir, replace=True)
     concurrently(spark, lambda: keeping.ingest(data_dir), lambda: replacing.ingest(data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemart.functions.values import is_present
-from gablemart.operators.joins import stack
+from gablemart.operators.joins import union_all
 from gablemart.operators.temporal import band_join
 from gablemart.plans.crosswalks.first_listed import read_crosswalks, tract_routes
 from gablemart.plans.warehouse.keys import ZIP_MONTH
@@ -94,7 +94,7 @@ def stream_sales_listing_match(
             earliest = new.agg(F.min("at") - MATCH_REACH).scalar()
             latest = new.agg(F.max("at") + MATCH_REACH).scalar()
             old = log.read_other_loads(label).where(F.col("at").between(earliest, latest))
-            pairs = stack([pairs, _pairs(new, old), _pairs(old, new)])
+            pairs = union_all([pairs, _pairs(new, old), _pairs(old, new)])
         matches.append(pairs, label)
 
     sales = keyed_stream(spark, data_dir, "sale_periods")
@@ -103,5 +103,5 @@ def stream_sales_listing_match(
         _arrivals(sales, "sale", "last_updated", "median_sale_price"),
         _arrivals(listings, "listing", "landed_at", "median_listing_price"),
     ]
-    run_batches(stack(both), match, out_dir, "sales_listing_matches")
+    run_batches(union_all(both), match, out_dir, "sales_listing_matches")
     return matches.read()

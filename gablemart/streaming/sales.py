@@ -28,7 +28,11 @@ def stream_sales_zip_year(
 def stream_feed_monitor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Watch the sales feed's volume, lateness and missing prices per release day and state."""
+    """Watch the sales feed's volume, lateness and missing prices per release day and state.
+
+    A row's delay runs from the end of its period to its release, and is late beyond 45 days. A row
+    that arrives out of order still counts on its own release day.
+    """
     keys = ["release_day", "state_code"]
     report = (
         stream_input(spark, data_dir, "sale_periods")

@@ -213,7 +213,9 @@ def test_a_folder_of_files_is_read_like_the_table(spark, tmp_path, out_dir):
     for name, content in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(content)
-    assert_rows(scans.scan_xlsx(spark, str(folder), out_dir).drop("file_id"), [(1, 11, 417, None)])
+    for data_dir in (folder, folder / "tract_zip"):
+        rows = scans.scan_xlsx(spark, str(data_dir), out_dir)
+        assert_rows(rows.drop("file_id"), [(1, 11, 417, None)])
     assert_rows(scans.scan_zip_csv(spark, str(folder), out_dir), [])
     assert_rows(
         inspection.raw_file_audit(spark, str(folder)).select("feed", "file_name", "status"),

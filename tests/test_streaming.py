@@ -124,3 +124,8 @@ def test_files_land_from_a_folder(spark, tmp_path, out_dir, replace, landed):
         area.files().select("feed", "file_name", "content"),
         [("tract_map", "a.txt", landed), ("tract_zip", "b.xlsx", b"published long ago")],
     )
+
+
+def test_a_landing_area_without_downloads_can_be_opened_again(spark, empty_dir, out_dir):
+    LandingArea(spark, out_dir).ingest(empty_dir)
+    assert_rows(LandingArea(spark, out_dir).records()["appraisals"], [])
