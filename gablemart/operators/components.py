@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gablemart.storage.workspace import materialize
 
 
-def _lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For the nodes 0 to ``size`` - 1, the lowest node that the links from a to b connect it to."""
     root = np.arange(size)
     while (root[a] != root[b]).any():
@@ -35,7 +35,7 @@ def _merge_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         # The hash of one bigint is a permutation, so equal ranks are equal nodes.
         _, first, local = np.unique(ranks, return_index=True, return_inverse=True)
         nodes = ends[first]
-        roots = nodes[_lowest_connected(len(nodes), local[: len(a)], local[len(a) :])]
+        roots = nodes[lowest_connected(len(nodes), local[: len(a)], local[len(a) :])]
         yield pa.record_batch({"node": nodes, "root": roots, "is_home": first < len(a)})
 
 
