@@ -19,7 +19,8 @@ IDENTIFIER, SECRET, ENDPOINT, SCOPE_BREAK = "identifier", "secret", "endpoint",
 class Part(NamedTuple):
     """A kind of finding. Matches of ``pattern`` count if they also match ``accept``.
 
-    A part that ``needs`` roles is weak: it is reported only near a part with one of them.
+    A part that ``needs`` roles is weak. It is reported only near a part with one of them that is
+    strong, or that it completes in turn.
     """
 
     kind: str
@@ -30,6 +31,7 @@ class Part(NamedTuple):
 
 
 _GETS = r"""["']?\x20*[:=]\x20*["']?"""
+_URL_SCHEME = "(?<![a-z0-9])[a-z][a-z0-9+]{1,15}://"
 _ASSIGNMENT = rf"(?i)(?:password|passwd|secret|token|api_?key){_GETS}[A-Za-z0-9+/_.=-]"
 
 # What the parts of credentials look like, in the order in which ties are reported.
@@ -60,7 +62,7 @@ PARTS = (
     Part(
         "endpoint",
         ENDPOINT,
-        rf"""(?i)(?:\b[a-z][a-z0-9+]{{1,15}}://|(?:host|server|endpoint){_GETS})[^\s"',;<>]+""",
+        rf"""(?i)(?:{_URL_SCHEME}|(?:host|server|endpoint){_GETS})[^\s"',;<>]+""",
         needs=(SECRET,),
     ),
 )
@@ -116,34 +118,44 @@ def _locate_parts(texts: DataFrame) -> DataFrame:
         .withColumn("role", F.lit([part.role for part in sought])[F.col("rank")])
         .withColumn("scope", F.count_if(is_break).over(in_text))
         .where(~is_break)
-        .select("key", "scope", "rank", "role", "start", "end")
+        .select("key", "scope", "rank", "start", "end")
     )
 
 
+def _complements(part: Part) -> list[int]:
+    """The ranks of the parts that complete this one."""
+    return [
+        rank
+        for rank, other in enumerate(PARTS)
+        if other.role in part.needs and (not other.needs or part.role in other.needs)
+    ]
+
+
 def _completed(parts: DataFrame, reach: int) -> DataFrame:
-    """The weak parts that have a part they need within ``reach``, in the same scope.
+    """The weak parts that have a complement within ``reach``, in the same scope.
 
     The interval join is an equi-join on cells of ``reach`` characters, so a candidate meets only
     the few parts around it, however many its scope holds.
     """
-    needs = F.array(*(F.array(*map(F.lit, part.needs)).cast("array<string>") for part in PARTS))
+    complements = F.array(*(F.lit(_complements(part)).cast("array<int>") for part in PARTS))
     cells_around = f"sequence(start DIV {reach} - 1, end DIV {reach} + 1)"
-    weak = parts.withColumn("role", F.explode(needs[F.col("rank")])).withColumn(
+    weak = parts.withColumn("sought", F.explode(complements[F.col("rank")])).withColumn(
         "cell", F.explode(F.expr(cells_around))
     )
     partners = parts.selectExpr(
         "key",
         "scope",
-        "role",
+        "rank AS sought",
         f"explode(array_distinct(array(start DIV {reach}, end DIV {reach}))) AS cell",
         "start",
         "end",
     )
-    same_place = [F.expr(f"weak.{c} = partner.{c}") for c in ("key", "scope", "role", "cell")]
+    same_place = [F.expr(f"weak.{c} = partner.{c}") for c in ("key", "scope", "sought", "cell")]
     gap = F.expr("greatest(partner.start - weak.end, weak.start - partner.end)")
-    return weak.alias("weak").join(
+    linked = weak.alias("weak").join(
         partners.alias("partner"), [*same_place, gap.between(0, reach)], "semi"
     )
+    return linked.select(parts.columns)
 
 
 def find_credentials(
@@ -170,7 +182,7 @@ def find_credentials(
         lambda span: F.struct(kinds[span["rank"]], span["start"], span["end"]),
     )
     found = (
-        strong.unionByName(_completed(parts, reach).drop("cell"))
+        strong.unionByName(_completed(parts, reach))
         .groupBy("key")
         .agg(spans.cast(_SPANS).alias("value"))
     )
