@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemart.functions.values import without_nan
@@ -18,6 +18,7 @@ from gablemart.storage.tables import KeyedTable, Table
 from gablemart.storage.workspace import materialize, output_folder
 
 PERIOD_KEY = ["table_id", "property_type", "period_end"]
+RELEASE_ORDER = ["last_updated", "line_no"]
 
 INITIAL_LOAD_CUTOFF = datetime(2022, 1, 1)
 
@@ -28,10 +29,6 @@ _KEY_FAULT = "CASE {} END".format(
 )
 
 
-def _newest_release_first() -> list[Column]:
-    return [F.desc_nulls_last("last_updated"), F.desc("line_no")]
-
-
 class CurrentSales:
     """The latest revision of every sales period.
 
@@ -43,7 +40,7 @@ class CurrentSales:
         self.spark = spark
         self.folder = folder
         path = f"{folder}/current_sale_periods"
-        self.table = KeyedTable(spark, path, PERIOD_KEY, _newest_release_first())
+        self.table = KeyedTable(spark, path, PERIOD_KEY, RELEASE_ORDER)
 
     def load(self, sales: DataFrame, label: str) -> None:
         """Upsert a delivery; rows with a null key go to ``rejected/sale_revisions/<label>``."""
@@ -51,7 +48,7 @@ class CurrentSales:
         revisions = screened.where("reason IS NULL").select(
             *PERIOD_KEY, "line_no", "region", "last_updated", *without_nan(*SALE_COLUMNS)
         )
-        latest = first_per_key(revisions, PERIOD_KEY, self.table.precedence)
+        latest = first_per_key(revisions, PERIOD_KEY, [F.desc(name) for name in RELEASE_ORDER])
         rejected = Table(self.spark, f"{self.folder}/rejected/sale_revisions/{label}")
         concurrently(
             self.spark,

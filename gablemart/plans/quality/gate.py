@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gablemart.errors import TableContentError, UnreadableTableError
 from gablemart.operators.profile import column_profile
 from gablemart.session import concurrently, report_frame
-from gablemart.storage.tables import Table
+from gablemart.storage.tables import open_table
 
 # The Spark errors that blame the stored files. Any other failure says nothing about the table.
 _READ_FAILURE = re.compile(
@@ -66,6 +66,8 @@ class TableCheck:
 def _inspect(path: str, read: Callable[[], DataFrame]) -> TableCheck:
     try:
         columns = column_profile(read()).collect()
+    except UnreadableTableError as error:
+        return TableCheck(path, read_error=str(error))
     except (PySparkException, Py4JJavaError) as error:
         if failure := _READ_FAILURE.search(str(error)):
             return TableCheck(path, read_error=failure[0])
@@ -84,10 +86,8 @@ def check_rows(path: str, read: Callable[[], DataFrame], enforce: bool = False)
 
 
 def check_table(spark: SparkSession, path: str, enforce: bool = False) -> TableCheck:
-    """Check the current write of a ``Table``, or all files of any plain Parquet folder."""
-    folders = Table(spark, path).live_paths() or [str(path)]
-    reader = spark.read.options(mergeSchema=True, ignoreCorruptFiles=False)
-    return check_rows(str(path), lambda: reader.parquet(*folders), enforce)
+    """Check all current rows of a stored table of any kind, or of any plain Parquet folder."""
+    return check_rows(str(path), partial(open_table, spark, path), enforce)
 
 
 def check_tables(spark: SparkSession, paths: Sequence[str]) -> list[TableCheck]:

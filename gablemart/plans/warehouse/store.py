@@ -115,8 +115,7 @@ class Warehouse:
 
     def is_finished(self) -> bool:
         """Whether both final tables, as they are now, come from a run that passed."""
-        markers = self._markers()
-        return len(markers) == 2 and all(files.find(self.spark, marker) for marker in markers)
+        return all(files.exists(self.spark, marker) for marker in self._markers())
 
     def control_totals(self, run: Run) -> DataFrame:
         """Per stored table and column: rows, filled values, their sum and the table's verdict."""
@@ -134,8 +133,7 @@ class Warehouse:
         )
 
     def _markers(self) -> list[str]:
-        paths = self.tables[FACT].live_paths() + self.tables[DIMENSION].live_paths()
-        return [f"{path}/{_VALIDATED}" for path in paths]
+        return [f"{self.tables[name].path}/{_VALIDATED}" for name in (FACT, DIMENSION)]
 
     def _run(self, sources: Mapping[str, DataFrame], *branches: Callable[[], Run]) -> Run:
         """Run the branches while the sources' bad rows are set aside, or after that if strict."""

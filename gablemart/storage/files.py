@@ -1,4 +1,6 @@
-"""Folder listings and marker files, on any file system that the session can reach."""
+"""Folder listings, renames and marker files, on any file system that the session can reach."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +16,39 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in system.globStatus(location) or [])
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder of exactly this path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def uri_of(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def rename(spark: SparkSession, path: str, unused_path: str) -> None:
+    """Move a file or folder to a path that does not exist yet."""
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, unused_path)[1]):
+        raise OSError(f"{path} could not be renamed to {unused_path}")
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short text as a file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless the path exists."""
     system, location = _locate(spark, path)

@@ -1,18 +1,19 @@
 """Parquet tables that a stopped write cannot damage.
 
-Every write goes to a new numbered folder, such as ``house_price_table/000002_2023-01-01_06-00-00``,
-and counts only once Spark has put its ``_SUCCESS`` marker there. Nothing is overwritten or
-removed, so readers see the previous state until a write is complete and never see half of one.
-The classes differ in which of the finished writes make up the table. A table has one writer at a
+Every write goes to a new numbered folder, such as ``000002_2023-01-01_06-00-00``, and counts only
+once Spark has put its ``_SUCCESS`` marker there. Nothing is overwritten or removed, so readers
+never see half of a write. A ``Table`` is its last write, and a plain Parquet folder. The other
+kinds are made of several writes and are read through ``open_table``. A table has one writer at a
 time.
 """
 
+import json
 import re
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemart.errors import UnreadableTableError
@@ -22,6 +23,8 @@ from gablemart.storage import files
 TIME_LABEL = "%Y-%m-%d_%H-%M-%S"
 
 _COMMIT_FOLDER = re.compile(r".*/([0-9]{6,})_([^/]+)")
+_FINISHED = "/_SUCCESS"
+_DEFINITION = "_definition.json"
 
 
 class Commit(NamedTuple):
@@ -32,8 +35,71 @@ class Commit(NamedTuple):
     path: str
 
 
+def _commits(spark: SparkSession, folder: str, marker: str = "") -> list[Commit]:
+    paths = files.find(spark, f"{folder}/[0-9]*_*{marker}")
+    matches = filter(None, (_COMMIT_FOLDER.fullmatch(p.removesuffix(marker)) for p in paths))
+    return sorted(Commit(int(match[1]), match[2], match[0]) for match in matches)
+
+
+def _next_commit(spark: SparkSession, folder: str, label: str) -> Commit:
+    number = 1 + max((attempt.number for attempt in _commits(spark, folder)), default=0)
+    return Commit(number, label, f"{folder}/{number:06d}_{label}")
+
+
+def _write_marked(rows: DataFrame, path: str, folder_by: Sequence[str] = ()) -> None:
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(path, partitionBy=list(folder_by))
+
+
+class Table:
+    """A table that every write replaces, and that any Parquet reader can open at its ``path``.
+
+    Writes are made in ``_versions/<name>`` beside it. A finished one is renamed into place, just
+    after its predecessor was moved there. A stop between these two renames leaves no table, rather
+    than a mixed one, until the job is run again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        parent, slash, name = self.path.rpartition("/")
+        self.versions_path = f"{parent}{slash}_versions/{name}"
+        self._schema = None
+
+    def exists(self) -> bool:
+        """Whether a finished write is in place."""
+        return files.exists(self.spark, self.path + _FINISHED)
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Replace the table, and return it as stored."""
+        label = datetime.now(timezone.utc).strftime(TIME_LABEL)
+        draft = _next_commit(self.spark, self.versions_path, label).path
+        _write_marked(rows, draft)
+        if files.exists(self.spark, self.path):
+            files.rename(self.spark, self.path, f"{draft}_replaced")
+        files.rename(self.spark, draft, self.path)
+        self._schema = rows.schema
+        return self.read()
+
+    def write_if_absent(self, build: Callable[[], DataFrame], force: bool = False) -> bool:
+        """Build and store the table unless a finished one exists. Tell whether it was built."""
+        if self.exists() and not force:
+            return False
+        self.write(build())
+        return True
+
+    def read(self) -> DataFrame:
+        """The rows of the last finished write, readable until the next one replaces it."""
+        if not self.exists():
+            raise UnreadableTableError(f"no finished write in {self.path}")
+        reader = self.spark.read
+        return (reader.schema(self._schema) if self._schema else reader).parquet(self.path)
+
+
 class CommitFolder:
-    """A folder of numbered writes. Without a ``schema``, the files are asked for theirs."""
+    """A table made of numbered writes. Without a ``schema``, the files are asked for theirs."""
+
+    kind: str
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark = spark
@@ -42,7 +108,7 @@ class CommitFolder:
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
-        return self._find("/_SUCCESS")
+        return _commits(self.spark, self.path, _FINISHED)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -56,57 +122,39 @@ class CommitFolder:
         """The folders that make up the table now."""
         return [commit.path for commit in self._live(self.commits())]
 
+    def read(self) -> DataFrame:
+        """All rows of the table."""
+        return self._read(self.live_paths())
+
     def _live(self, commits: list[Commit]) -> list[Commit]:
         return commits
 
-    def _find(self, marker: str = "") -> list[Commit]:
-        paths = files.find(self.spark, f"{self.path}/[0-9]*_*{marker}")
-        matches = filter(None, (_COMMIT_FOLDER.fullmatch(p.removesuffix(marker)) for p in paths))
-        return sorted(Commit(int(match[1]), match[2], match[0]) for match in matches)
+    def _definition(self) -> dict:
+        """What ``open_table`` needs to know."""
+        return {"kind": self.kind}
 
     def _next_commit(self, label: str) -> Commit:
-        number = 1 + max((attempt.number for attempt in self._find()), default=0)
-        return Commit(number, label, f"{self.path}/{number:06d}_{label}")
+        return _next_commit(self.spark, self.path, label)
 
     def _write(self, rows: DataFrame, commit: Commit, folder_by: Sequence[str] = ()) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(commit.path, partitionBy=list(folder_by))
+        definition = f"{self.path}/{_DEFINITION}"
+        if not (files.exists(self.spark, definition) and self.exists()):
+            files.write_note(self.spark, definition, json.dumps(self._definition()))
+        _write_marked(rows, commit.path, folder_by)
         self._schema = rows.drop(*folder_by).schema
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             raise UnreadableTableError(f"no finished write in {self.path}")
-        reader = self.spark.read.option("recursiveFileLookup", "true")
+        reader = self.spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False)
         return (reader.schema(self._schema) if self._schema else reader).parquet(*paths)
 
 
-class Table(CommitFolder):
-    """A table that every write replaces."""
-
-    def write(self, rows: DataFrame) -> DataFrame:
-        """Replace the table, and return it as stored."""
-        commit = self._next_commit(datetime.now(timezone.utc).strftime(TIME_LABEL))
-        self._write(rows, commit)
-        return self._read([commit.path])
-
-    def write_if_absent(self, build: Callable[[], DataFrame], force: bool = False) -> bool:
-        """Build and store the table unless a finished one exists. Tell whether it was built."""
-        if self.exists() and not force:
-            return False
-        self.write(build())
-        return True
-
-    def read(self) -> DataFrame:
-        """The rows of the last finished write."""
-        return self._read(self.live_paths())
-
-    def _live(self, commits: list[Commit]) -> list[Commit]:
-        return commits[-1:]
-
-
 class SnapshotTable(CommitFolder):
     """A table that keeps the rows of every run, labelled with the run's time."""
 
+    kind = "snapshots"
+
     def write(self, rows: DataFrame, run_time: datetime) -> None:
         """Store a run. Storing it again replaces that snapshot and no other."""
         label = run_time.strftime(TIME_LABEL)
@@ -131,15 +179,13 @@ class SnapshotTable(CommitFolder):
 class AppendTable(CommitFolder):
     """A table that grows by labelled loads, each of which is stored exactly once."""
 
+    kind = "append"
+
     def append(self, rows: DataFrame, label: str, folder_by: Sequence[str] = ()) -> None:
         """Add a load unless it is stored. ``folder_by`` columns only sort rows into subfolders."""
         if label not in self.labels():
             self._write(rows, self._next_commit(label), folder_by)
 
-    def read(self) -> DataFrame:
-        """The rows of all loads."""
-        return self._read(self.live_paths())
-
     def read_load(self, label: str, subfolder: str | None = None) -> DataFrame:
         """The rows of one load, or those in one of its subfolders, such as ``state=NY``."""
         (path,) = (commit.path for commit in self.commits() if commit.label == label)
@@ -154,11 +200,13 @@ class AppendTable(CommitFolder):
 class KeyedTable(CommitFolder):
     """A table with one row per key, where an upsert costs as much as the rows it changes.
 
-    An upsert stores only its own rows, and a read picks each key's winner: the first by
-    ``precedence``, then the one written last. Once ``max_upserts`` have piled up they are folded
-    into one write, so reads do not slow down over time.
+    An upsert stores only its own rows, and a read picks each key's winner: the one with the highest
+    values in the ``precedence`` columns, then the one written last. Once ``max_upserts`` have piled
+    up they are folded into one write, so reads do not slow down over time.
     """
 
+    kind = "keyed"
+
     REMOVED = "_removed"
     _FOLDED = "folded"
 
@@ -167,7 +215,7 @@ class KeyedTable(CommitFolder):
         spark: SparkSession,
         path: str,
         keys: Sequence[str],
-        precedence: Sequence[Column] = (),
+        precedence: Sequence[str] = (),
         max_upserts: int = 12,
     ):
         super().__init__(spark, path)
@@ -193,7 +241,8 @@ class KeyedTable(CommitFolder):
             shared = [key for key in self.keys if key in only.columns]
             rows = rows.join(only.select(shared), shared, "semi").select(rows.columns)
         if len(paths) > 1:
-            rows = first_per_key(rows, self.keys, [*self.precedence, F.desc("_commit")])
+            order = [F.desc(name) for name in (*self.precedence, "_commit")]
+            rows = first_per_key(rows, self.keys, order)
         return rows.where(f"NOT {self.REMOVED}").drop("_commit", self.REMOVED)
 
     def read_all_writes(self) -> DataFrame:
@@ -209,3 +258,15 @@ class KeyedTable(CommitFolder):
     def _live(self, commits: list[Commit]) -> list[Commit]:
         folded = max((c.number for c in commits if c.label == self._FOLDED), default=0)
         return [commit for commit in commits if commit.number >= folded]
+
+    def _definition(self) -> dict:
+        return {"kind": self.kind, "keys": self.keys, "precedence": self.precedence}
+
+
+def open_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table of any kind, or all files of any plain Parquet folder."""
+    if not files.exists(spark, f"{path}/{_DEFINITION}"):
+        return spark.read.options(mergeSchema=True, ignoreCorruptFiles=False).parquet(str(path))
+    definition = json.loads(files.read_note(spark, f"{path}/{_DEFINITION}"))
+    kinds = {table.kind: table for table in (SnapshotTable, AppendTable, KeyedTable)}
+    return kinds[definition.pop("kind")](spark, path, **definition).read()

@@ -1,5 +1,8 @@
 """The quality gate tells each kind of failure apart."""
 
+from datetime import datetime
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -7,6 +10,7 @@ import pytest
 from gablemart.errors import TableContentError, UnreadableTableError
 from gablemart.plans.quality.gate import check_rows, check_table, check_tables
 from gablemart.plans.steps.storing import readable_sources
+from gablemart.storage.tables import AppendTable, KeyedTable, SnapshotTable
 from tests.building import NAN, write_tables
 from tests.comparing import assert_rows
 
@@ -60,6 +64,33 @@ def test_unreadable_tables_do_not_stop_the_others(spark, tmp_path):
         checks[-1].enforce()
 
 
+@pytest.mark.parametrize(
+    ("add", "live_rows"),
+    [
+        (lambda where, rows, n: AppendTable(*where).append(rows, f"load-{n}"), 25),
+        (lambda where, rows, n: KeyedTable(*where, ["id"]).upsert(rows, f"load-{n}"), 13),
+        (lambda where, rows, n: SnapshotTable(*where).write(rows, datetime(2020, min(n, 2), 1)), 15),
+    ],
+    ids=["append", "keyed", "snapshots"],
+)
+def test_every_live_write_of_a_table_is_checked(spark, out_dir, add, live_rows):
+    for number, ids in enumerate([(0, 10), (2, 12), (8, 13)], start=1):
+        add((spark, out_dir), spark.range(*ids, 1, 1), number)
+    check = check_table(spark, out_dir)
+    assert (check.verdict, check.row_count) == ("pass", live_rows)
+
+    # The damage to the first write is made up for the test.
+    next(Path(out_dir).glob("000001_*/*.parquet")).write_text("not a table")
+    assert check_table(spark, out_dir).verdict == "unreadable"
+
+
+def test_a_table_whose_only_write_stopped_is_unreadable(spark, out_dir):
+    stopping = spark.range(1).selectExpr("int(raise_error('stopped')) AS a")
+    with pytest.raises(Exception, match="stopped"):
+        AppendTable(spark, out_dir).append(stopping, "first")
+    assert check_table(spark, out_dir).verdict == "unreadable"
+
+
 def test_other_failures_are_not_blamed_on_the_table(spark):
     with pytest.raises(Exception, match="unrelated"):
         check_rows("table", lambda: spark.range(1).selectExpr("int(raise_error('unrelated')) AS a"))

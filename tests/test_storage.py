@@ -4,6 +4,7 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,10 +42,28 @@ def test_a_stopped_write_leaves_the_previous_table(spark, out_dir, rows, failing
     assert_rows(table.write(rows(("c", 3))), [("c", 3)])
 
 
+def test_any_parquet_reader_gets_the_current_rows_only(spark, out_dir, rows, failing):
+    def assert_holds(key: str, value: int) -> None:
+        assert_rows(spark.read.parquet(out_dir), [(key, value)])
+        assert pq.read_table(out_dir).to_pylist() == [{"key": key, "value": value}]
+
+    table = Table(spark, out_dir)
+    table.write(rows(("a", 1)))
+    table.write(rows(("b", 2)))
+    assert_holds("b", 2)
+    with pytest.raises(Exception, match="stopped"):
+        table.write(failing)
+    assert_holds("b", 2)
+    table.write(table.read().selectExpr("key", "value + 1 AS value"))
+    assert_holds("b", 3)
+    assert_rows(spark.read.parquet(f"{table.versions_path}/*_replaced"), [("a", 1), ("b", 2)])
+
+
 def test_data_without_its_marker_is_no_table(spark, out_dir, rows):
     writer = rows(("a", 1)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.parquet(f"{out_dir}/000001_stopped")
     table = Table(spark, out_dir)
+    writer.parquet(table.path)
+    writer.parquet(f"{table.versions_path}/000001_stopped")
     with pytest.raises(UnreadableTableError):
         table.read()
     assert table.write_if_absent(lambda: rows(("b", 2)))
@@ -100,7 +119,7 @@ def test_upserts_replace_remove_and_are_folded(spark, out_dir, rows):
 
 
 def test_precedence_outranks_the_order_of_upserts(spark, out_dir, rows):
-    table = KeyedTable(spark, out_dir, ["key"], [F.desc("value")])
+    table = KeyedTable(spark, out_dir, ["key"], ["value"])
     table.upsert(rows(("a", 5), ("b", 1)), "first")
     table.upsert(rows(("a", 4), ("b", 2)), "second")
     assert_rows(table.read(), [("a", 5), ("b", 2)])
@@ -112,8 +131,9 @@ def test_scratch_tables_lie_in_the_shared_folder(spark, rows):
     assert_rows(stored, [("a", 1)])
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +99,12 @@ def stored_files(folder: str) -> dict:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*")}
 
 
+def assert_plain_tables(spark, folder: str) -> None:
+    for name, row_count in ((STAGING, 1), (FACT, 4), (DIMENSION, 3)):
+        assert spark.read.parquet(f"{folder}/{name}").count() == row_count
+        assert pq.read_table(f"{folder}/{name}").num_rows == row_count
+
+
 def test_appraisals_go_to_their_first_listed_zip_and_need_a_count(spark, data_dir):
     assert_rows(jobs.appraisal_zip_year(spark, data_dir), [(601, 2020, 40, 200, 90, 50, 150)])
 
@@ -171,6 +178,7 @@ def test_a_second_build_gives_the_same_totals_and_keeps_staging(spark, data_dir,
     staged = stored_files(f"{out_dir}/{STAGING}")
     assert_rows(jobs.build_warehouse(spark, data_dir, out_dir, enforce=True), first)
     assert stored_files(f"{out_dir}/{STAGING}") == staged
+    assert_plain_tables(spark, out_dir)
 
     warehouse = Warehouse(spark, out_dir)
     assert warehouse.is_finished()
@@ -203,6 +211,7 @@ def test_a_restart_keeps_staging_until_it_is_forced(spark, data_dir, out_dir):
         assert warehouse.build(inputs, force).actions[STAGING] == action
         totals = warehouse.read(FACT).selectExpr("count(*)", "sum(value_count_uad)")
         assert_rows(totals, [(4, total)])
+        assert_plain_tables(spark, out_dir)
         assert warehouse.is_finished()
 
 
