@@ -11,3 +11,7 @@ class UnreadableTableError(FileNotFoundError):
 
 class TableContentError(ValueError):
     """A table can be read, but has no rows or a column without any value."""
+
+
+class StorageError(Exception):
+    """A store failed while a file was read, which says nothing about the file itself."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gablemart.functions.values import ColumnOrName
 
-# In these patterns, SEP stands for the separator. They mean the same to Python and to Spark.
+# In these patterns, SEP stands for the separator.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _RECORD = rf'(?:[^"\r\n]++|(?<=[^SEP\r\n])"|{_QUOTED})++'
 _CELL = rf"((?:{_QUOTED})?+[^SEP]*+)[SEP]"
@@ -21,15 +21,6 @@ def record_pattern(separator: str) -> str:
     return _RECORD.replace("SEP", separator)
 
 
-def _with_separator(pattern: str, separator: ColumnOrName) -> Column:
-    return F.replace(F.lit(pattern), F.lit("SEP"), separator)
-
-
-def split_records(text: ColumnOrName, separator: ColumnOrName) -> Column:
-    """The records of a text as an array."""
-    return F.regexp_extract_all(text, _with_separator(_RECORD, separator), 0)
-
-
 def _unquote(cell: Column) -> Column:
     bare = F.regexp_replace(cell, r'(?s)\A"|"("|.*)', "$1")
     return F.when(cell.startswith('"'), bare).otherwise(cell)
@@ -37,6 +28,7 @@ def _unquote(cell: Column) -> Column:
 
 def split_cells(record: ColumnOrName, separator: ColumnOrName) -> Column:
     """The cells of a record as an array, without their quotes."""
-    quoted = F.regexp_extract_all(F.concat(record, separator), _with_separator(_CELL, separator), 1)
+    cell = F.replace(F.lit(_CELL), F.lit("SEP"), separator)
+    quoted = F.regexp_extract_all(F.concat(record, separator), cell, 1)
     plain = F.split(record, F.concat(F.lit("\\"), separator))
     return F.when(F.contains(record, F.lit('"')), F.transform(quoted, _unquote)).otherwise(plain)

@@ -72,7 +72,7 @@ def listing_month_starts(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_file_headings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the headings of each value index download as dates; null for all but the months."""
     return (
-        checked_chunks(read_downloads(spark, data_dir, "home_values"), with_text=False)
+        checked_chunks(read_downloads(spark, data_dir, "home_values"), with_records=False)
         .where(IS_OK)
         .selectExpr("file_id", "posexplode(header) AS (place, heading)")
         .select(

@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 
 from gablemart.functions.cells import double_cell
 from gablemart.functions.dates import parse_date
-from gablemart.functions.delimited import split_cells, split_records
+from gablemart.functions.delimited import split_cells
+from gablemart.operators.joins import lookup_join
 from gablemart.sources.feeds import FEEDS
-from gablemart.sources.unpacking import text_chunks
-from gablemart.storage.tables import Table
+from gablemart.sources.unpacking import record_chunks
+from gablemart.storage.workspace import materialize
 
-IS_COMPLETE = "length(content) = content_length"
 IS_OK = "status = 'ok'"
 
-VERDICT_COLUMNS = ("status", "missing_columns", "damage")
+# Row groups of a few chunks, so that the chunks of one file can be read by many tasks.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 8 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+}
 
 
 def _needed_columns() -> str:
@@ -28,23 +33,31 @@ def _needed_columns() -> str:
     return f"map({', '.join(lists)})[feed]"
 
 
-def checked_chunks(downloads: DataFrame, with_text: bool = True) -> DataFrame:
-    """The downloads as chunks of text, each with its file's verdict.
+def _without_damaged_records(chunks: DataFrame) -> DataFrame:
+    """Store the chunks, and take back those that came before the damage in their file."""
+    stored = materialize(chunks, _SMALL_ROW_GROUPS)
+    spoilt = stored.where("damage IS NOT NULL").selectExpr("file_id", "false AS is_last")
+    return lookup_join(stored, spoilt, ["file_id", "is_last"], "anti")
 
-    Chunks are dealt over the cluster, so even a single huge archive is parsed by many tasks.
-    ``header`` holds the file's headings, ``names`` the same in lower case, and ``needed`` the
-    columns that its feed needs. Without ``with_text`` there is one row per file.
+
+def checked_chunks(downloads: DataFrame, with_records: bool = True) -> DataFrame:
+    """The downloads as chunks of records, each with its file's verdict.
+
+    Each file is inflated once and nothing is shuffled, yet even a single huge archive is parsed by
+    many tasks. ``header`` holds the file's headings, ``names`` the same in lower case, and
+    ``needed`` the columns that its feed needs. Without ``with_records`` there is one row per file.
     """
     files = downloads.selectExpr(
         "file_id",
         "feed",
         "file_name",
-        f"{IS_COMPLETE} AS is_complete",
-        f"IF({IS_COMPLETE}, content, NULL) AS content",
+        "is_complete",
+        "IF(is_complete, content, NULL) AS content",
+        "IF(is_complete, uri, NULL) AS uri",
     )
-    chunks = text_chunks(files, {name: feed.layout for name, feed in FEEDS.items()}, with_text)
-    if with_text:
-        chunks = chunks.repartition("file_id", "chunk_no")
+    chunks = record_chunks(files, {name: feed.layout for name, feed in FEEDS.items()}, with_records)
+    if with_records:
+        chunks = _without_damaged_records(chunks)
     return (
         chunks.withColumn("header", split_cells("header", "separator"))
         .selectExpr(
@@ -68,9 +81,9 @@ def checked_chunks(downloads: DataFrame, with_text: bool = True) -> DataFrame:
 
 
 def records_of(chunks: DataFrame) -> DataFrame:
-    """Each chunk's records with ``row_no`` and ``cells``; a chunk without text keeps one row."""
-    records = F.posexplode_outer(split_records("text", "separator")).alias("offset", "record")
-    return chunks.select("*", records).withColumns(
+    """Each chunk's records with ``row_no`` and ``cells``; a chunk without any keeps one row."""
+    rows = chunks.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (offset, record)")
+    return rows.withColumns(
         {"row_no": F.expr("first_row_no + offset"), "cells": split_cells("record", "separator")}
     )
 
@@ -91,31 +104,28 @@ def _month_cells() -> Column:
     return F.filter(cells, lambda cell: cell.month_end.isNotNull() & cell.home_value.isNotNull())
 
 
-def decode_feed(downloads: DataFrame, name: str) -> DataFrame:
-    """The typed records of one feed with ``row_no``, and one row without it per unusable file.
+def decode_feed(chunks: DataFrame, name: str) -> DataFrame:
+    """The typed records, with ``row_no``, of one feed's usable files among ``checked_chunks``.
 
     A feed with month columns has their numbers in the array ``months``.
     """
     feed = FEEDS[name]
     places = ", ".join(f"int(array_position(names, '{column}')) - 1" for column in feed.columns)
-    per_chunk = {"places": F.expr(f"array({places})"), "text": F.expr(f"IF({IS_OK}, text, NULL)")}
+    per_chunk = {"places": F.expr(f"array({places})")}
     typed = [
         read(F.expr(f"get(cells, places[{index}])")).alias(column)
         for index, (column, read) in enumerate(feed.columns.items())
     ]
+    if feed.has_footer:
+        per_chunk["records"] = F.expr("IF(is_last, slice(records, 1, size(records) - 1), records)")
     if feed.has_month_columns:
         per_chunk["month_headings"] = _month_headings()
         typed.append(_month_cells().alias("months"))
-    is_data = "row_no > 0 AND row_no < last_row_no" if feed.has_footer else "row_no > 0"
-    return (
-        records_of(checked_chunks(downloads.where(F.col("feed") == name)).withColumns(per_chunk))
-        .where(f"IF({IS_OK}, {is_data}, chunk_no = 0)")
-        .select("file_id", "file_name", *VERDICT_COLUMNS, "row_no", *typed)
-    )
+    usable = chunks.where(f"feed = '{name}' AND {IS_OK}").withColumns(per_chunk)
+    return records_of(usable).where("row_no > 0").select("file_id", "file_name", "row_no", *typed)
 
 
-def usable_records(decoded: DataFrame, name: str, out_dir: str) -> DataFrame:
-    """List a decoded feed's unusable files in ``rejected_files/<feed>``, and return its records."""
-    unusable = decoded.where(f"NOT {IS_OK}").select("file_id", "file_name", *VERDICT_COLUMNS)
-    Table(decoded.sparkSession, f"{out_dir}/rejected_files/{name}").write(unusable)
-    return decoded.where(IS_OK).drop(*VERDICT_COLUMNS)
+def unusable_files(chunks: DataFrame) -> DataFrame:
+    """One row, with the reason, for each file among ``checked_chunks`` that gives no records."""
+    verdicts = chunks.where(f"is_last AND NOT {IS_OK}")
+    return verdicts.select("file_id", "feed", "file_name", "status", "missing_columns", "damage")

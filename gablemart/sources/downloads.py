@@ -1,85 +1,63 @@
-"""Downloads: one row per file, with its feed, name, arrival time and bytes.
+"""Downloads: one row per file, with its feed, name, arrival time and size.
 
-A data folder holds them in one of two forms: the table ``raw_files.parquet``, or the files
-themselves in one subfolder per feed, such as ``appraisals/tracts.zip``. A stream reads each path
-once, so a new download of a known name goes one level deeper: ``appraisals/2023-02/tracts.zip``.
+A data folder holds them in one of two forms. In the table ``raw_files.parquet`` a download has its
+bytes in ``content``. As a file in its feed's subfolder, such as ``appraisals/tracts.zip``, it has a
+``uri`` instead, and may be of any size.
+
+A download ``is_complete`` if it has as many bytes as were announced. A file's announced size stands
+beside it, as in ``tracts.zip.size``. Without one, nothing can tell that the file was cut short, and
+it is taken as complete.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gablemart.operators.joins import union_all
-from gablemart.session import report_frame
 from gablemart.sources.feeds import FEEDS
-from gablemart.sources.tables import read_input, stream_input
+from gablemart.sources.folders import list_files
+from gablemart.sources.tables import SCHEMAS, read_input, stream_input
 from gablemart.storage import files
 
 _TABLE = "raw_files"
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
-def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    return reader.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS uri", "modificationTime", "length", "content"
-    )
+DOWNLOAD_SCHEMA = f"{SCHEMAS[_TABLE]}, uri string, byte_count bigint, is_complete boolean"
 
 
-def _empty_files(scan: DataFrame) -> DataFrame:
-    """The files without bytes, which Spark lists but gives no row."""
-    listed = report_frame(scan.sparkSession, [(uri,) for uri in scan.inputFiles()], "uri string")
-    return (
-        listed.selectExpr("replace(uri, ':///', ':/') AS uri")
-        .join(scan.select("uri"), "uri", "anti")
-        .selectExpr("uri", "0L AS length", "X'' AS content")
+def _from_table(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(
+        "*",
+        "string(NULL) AS uri",
+        "bigint(length(content)) AS byte_count",
+        "length(content) = content_length AS is_complete",
     )
 
 
-def _as_downloads(found: DataFrame, feed: str) -> DataFrame:
-    return found.selectExpr(
-        "xxhash64(uri) AS file_id",
-        f"'{feed}' AS feed",
-        "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name",
-        "convert_timezone('UTC', modificationTime) AS fetched_at",
-        "length AS content_length",
-        "content",
+def _from_folders(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    return list_files(spark, folders).selectExpr(
+        "*", "binary(NULL) AS content", "coalesce(byte_count = content_length, true) AS is_complete"
     )
 
 
-def _has_table(spark: SparkSession, data_dir: str) -> bool:
+def has_table(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the downloads come as a table. Subfolders do not count if they do."""
     return bool(files.find(spark, f"{data_dir}/{_TABLE}.parquet"))
 
 
-def _feed_folders(spark: SparkSession, data_dir: str) -> list[str]:
-    """The feeds that have a subfolder. Subfolders do not count if the table is there."""
-    feeds = () if _has_table(spark, data_dir) else FEEDS
-    return [feed for feed in feeds if files.find(spark, f"{data_dir}/{feed}")]
-
-
-def read_folder(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """All files in and below any folder, as downloads of one feed."""
-    scan = _scan(spark.read, str(folder))
-    return _as_downloads(union_all([scan, _empty_files(scan)]), feed)
-
-
 def read_downloads(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
     """All downloads in a data folder, or those of the given feeds.
 
     For a single feed, ``data_dir`` may also be a folder that holds just that feed's files.
     """
-    if present := _feed_folders(spark, data_dir):
-        downloads = union_all(read_folder(spark, f"{data_dir}/{feed}", feed) for feed in present)
-    elif len(feeds) == 1 and not _has_table(spark, data_dir):
-        downloads = read_folder(spark, data_dir, *feeds)
-    else:
-        downloads = read_input(spark, data_dir, _TABLE)
-    return downloads.where(downloads.feed.isin(*feeds)) if feeds else downloads
+    if has_table(spark, data_dir):
+        downloads = _from_table(read_input(spark, data_dir, _TABLE))
+        return downloads.where(F.col("feed").isin(*feeds)) if feeds else downloads
+    if present := [feed for feed in FEEDS if files.exists(spark, f"{data_dir}/{feed}")]:
+        wanted = [feed for feed in present if feed in (feeds or FEEDS)]
+        return _from_folders(spark, {feed: f"{data_dir}/{feed}" for feed in wanted})
+    if len(feeds) == 1 and files.exists(spark, str(data_dir)):
+        return _from_folders(spark, {feeds[0]: str(data_dir)})
+    raise FileNotFoundError(f"{data_dir} has neither {_TABLE}.parquet nor the folder of a feed")
 
 
 def stream_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The downloads in a data folder as a stream. A file without bytes is no download here."""
-    if not _feed_folders(spark, data_dir):
-        return stream_input(spark, data_dir, _TABLE)
-    # A download may keep its publisher's old modification time, and is still new to the stream.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    # As a glob pattern, a feed's folder may appear later.
-    return union_all(_as_downloads(_scan(reader, f"{data_dir}/{{{feed}}}"), feed) for feed in FEEDS)
+    """The downloads in a data folder's table, as a stream."""
+    return _from_table(stream_input(spark, data_dir, _TABLE))

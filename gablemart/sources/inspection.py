@@ -17,7 +17,7 @@ CELL_TYPES = ("bigint", "double", "string")
 
 def raw_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every download alone: is it complete, decodable, and are its needed columns there?"""
-    verdicts = checked_chunks(read_downloads(spark, data_dir), with_text=False)
+    verdicts = checked_chunks(read_downloads(spark, data_dir), with_records=False)
     return verdicts.select("file_id", "feed", "file_name", "status", "missing_columns")
 
 

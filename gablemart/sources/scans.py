@@ -1,23 +1,23 @@
 """One job per file format: decode a feed's downloads into typed rows in file order.
 
-``data_dir`` is a data folder with downloads, or simply a folder of such files. The decoded rows are
-stored in ``out_dir``, and unusable files are listed there, with the reason, in ``rejected_files/``.
-Rows are identified by ``file_id`` and ``row_no``, which counts a file's data records from 1.
+``data_dir`` is a data folder with downloads, or simply a folder of such files. Unusable files are
+listed, with the reason, in ``rejected_files/<feed>`` under ``out_dir``. Rows are identified by
+``file_id`` and ``row_no``, which counts a file's data records from 1.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gablemart.sources.decoding import decode_feed, usable_records
+from gablemart.sources.decoding import checked_chunks, decode_feed, unusable_files
 from gablemart.sources.downloads import read_downloads
 from gablemart.storage.tables import Table
 from gablemart.storage.workspace import output_folder
 
 
 def _scan(spark: SparkSession, data_dir: str, feed: str, out_dir: str | None) -> DataFrame:
-    out_dir = output_folder(spark, out_dir)
-    table = Table(spark, f"{out_dir}/scanned/{feed}")
-    decoded = table.write(decode_feed(read_downloads(spark, data_dir, feed), feed))
-    return usable_records(decoded, feed, out_dir).drop("file_name")
+    chunks = checked_chunks(read_downloads(spark, data_dir, feed))
+    rejected = Table(spark, f"{output_folder(spark, out_dir)}/rejected_files/{feed}")
+    rejected.write(unusable_files(chunks))
+    return decode_feed(chunks, feed).drop("file_name")
 
 
 def scan_delimited(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

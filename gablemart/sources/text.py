@@ -1,8 +1,8 @@
 """Plain or gzip-compressed delimited text, read by Spark's own CSV source.
 
-This is the way in for a file beyond the 2 GiB that one download can hold. It involves no Python,
-and a plain file whose cells hold no line breaks is split over many tasks. In return, the files of
-one read must share a header, and a damaged file fails the read instead of being set aside.
+This is the quick way to look into files that are known to be sound. It involves no Python, and a
+plain file whose cells hold no line breaks is split over many tasks. In return, the files of one
+read must share a header, and a damaged file fails the read instead of being set aside.
 """
 
 from pyspark.sql import DataFrame, SparkSession

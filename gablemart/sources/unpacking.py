@@ -1,8 +1,9 @@
-"""Unpacking downloaded bytes into chunks of text that can be parsed apart from each other.
+"""Unpacking downloads into chunks of records that can be parsed apart from each other.
 
 Spark's readers can neither open archives and workbooks nor take back the rows of a file that turns
 out to be damaged, so this one step runs in Python, on the executors. It does only what cannot be
-split: inflating a file, and finding where its records end. Everything after that is Spark's work.
+split, in one pass over a stream: inflating a file, and finding where its records end. Everything
+after that is Spark's work.
 """
 
 import gzip
@@ -10,8 +11,12 @@ import io
 import lzma
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections import deque
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain, islice
+from typing import BinaryIO
 from xml.etree.ElementTree import ParseError
 from zipfile import BadZipFile, ZipFile
 
@@ -21,23 +26,24 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from gablemart.functions.delimited import record_pattern
-from gablemart.sources.workbook import sheet_as_text
+from gablemart.sources.folders import open_file
+from gablemart.sources.workbook import sheet_records
 
 # A task holds about this much text at a time, however large a file unpacks to be.
 CHUNK_CHARACTERS = 2**20
+CHUNK_SHEET_ROWS = 10_000
 
-# A record beyond this length is the rest of a file after a quote that was never closed.
-MAX_RECORD_CHARACTERS = 2**28
+# The size of a Java array, and so of any one value in Spark.
+_LARGEST_VALUE = 2**31 - 1
 
 _CHUNK = pa.schema(
     {
-        "chunk_no": pa.int32(),
+        "is_last": pa.bool_(),
         "damage": pa.string(),
         "separator": pa.string(),
         "header": pa.string(),
         "first_row_no": pa.int64(),
-        "last_row_no": pa.int64(),
-        "text": pa.string(),
+        "records": pa.list_(pa.string()),
     }
 )
 
@@ -67,92 +73,120 @@ class Layout:
     fixed_header: tuple[str, ...] = ()
 
 
-def _open_text(content: bytes, container: str) -> io.TextIOBase:
-    stream = io.BytesIO(content)
-    if container == "gzip":
-        stream = gzip.GzipFile(fileobj=stream)
-    elif container == "zip":
-        archive = ZipFile(stream)
-        members = [member for member in archive.infolist() if not member.is_dir()]
-        if len(members) != 1:
-            raise ValueError(f"the archive holds {len(members)} files, not one")
-        stream = archive.open(members[0])
-    return io.TextIOWrapper(stream, "utf-8-sig", newline="")
-
-
-def _chunk_sizes(text: io.TextIOBase, record: str) -> list[tuple[int, int]]:
-    """Read the text to its end, and tell how many characters and records each chunk is to have."""
-    record_or_rest = re.compile(rf"{record}[\r\n]++|(.+)", re.DOTALL)
-    sizes, rest, pending, at_end = [], "", 0, False
-    while not at_end and len(rest) < MAX_RECORD_CHARACTERS:
-        wanted = max(CHUNK_CHARACTERS, len(rest))
-        piece = text.read(wanted)
-        pending, at_end = pending + len(piece), len(piece) < wanted
-        records = record_or_rest.findall((rest + piece + "\n" * at_end).lstrip("\r\n"))
-        rest = records.pop() if records and records[-1] else ""
-        if records:
-            sizes.append((pending - len(rest), len(records)))
-            pending = len(rest)
-    if rest:
+def _pieces(open_bytes: Callable[[], BinaryIO], container: str) -> Iterator[str]:
+    """A file's text, in pieces of equal length."""
+    with open_bytes() as stream:
+        if container == "gzip":
+            stream = gzip.GzipFile(fileobj=stream, mode="rb")
+        elif container == "zip":
+            archive = ZipFile(stream)
+            members = [member for member in archive.infolist() if not member.is_dir()]
+            if len(members) != 1:
+                raise ValueError(f"the archive holds {len(members)} files, not one")
+            stream = archive.open(members[0])
+        text = io.TextIOWrapper(stream, "utf-8-sig", newline="")
+        yield from iter(partial(text.read, CHUNK_CHARACTERS), "")
+
+
+def _quote_state(unfinished: str, separator: str) -> str:
+    """At most one character after which a quote means the same as after this part of a record."""
+    record = re.compile(record_pattern(separator))
+    if not record.fullmatch(unfinished):
+        return '"' if unfinished else ""
+    return "x" if record.fullmatch(unfinished + '"') else separator
+
+
+def _text_records(open_bytes: Callable[[], BinaryIO], layout: Layout) -> Iterator[list[str]]:
+    """The records that end in each piece of a file.
+
+    A piece in which none ends is not kept, so a quote that is never closed costs no memory. If the
+    record does end later, a second reader fetches the pieces that were passed over.
+    """
+    record_or_rest = re.compile(rf"({record_pattern(layout.separator)})[\r\n]++|(.+)", re.DOTALL)
+    second_reader, reread = _pieces(open_bytes, layout.container), 0
+    unfinished, state, passed_over = "", "", 0
+    for number, piece in enumerate(chain(_pieces(open_bytes, layout.container), "\n")):
+        found = record_or_rest.findall((state + piece).lstrip("\r\n"))
+        rest = found.pop()[1] if found and found[-1][1] else ""
+        if records := [record for record, _ in found]:
+            if passed_over * CHUNK_CHARACTERS > _LARGEST_VALUE:
+                raise ValueError("a record is longer than any value in Spark can be")
+            if passed_over:
+                first = number - passed_over - reread
+                unfinished += "".join(islice(second_reader, first, first + passed_over))
+                reread = number
+            records[0] = unfinished + records[0][len(state) :]
+            yield records
+        if records or not state:
+            unfinished, passed_over = rest, 0
+        else:
+            passed_over += 1
+        state = _quote_state(rest, layout.separator)
+    if state:
         raise ValueError("a quoted cell is never closed")
-    if not sizes:
-        raise ValueError("the file holds no record")
-    return sizes
 
 
-def _file_chunks(content: bytes, layout: Layout) -> Iterator[dict]:
-    """At least one chunk. No text is given out before the file has been read to its end."""
-    record = record_pattern(layout.separator)
+def _workbook_records(open_bytes: Callable[[], BinaryIO], layout: Layout) -> Iterator[list[str]]:
+    with open_bytes() as stream:
+        records = sheet_records(stream, layout.separator)
+        yield from iter(lambda: list(islice(records, CHUNK_SHEET_ROWS)), [])
+
+
+def _file_chunks(open_bytes: Callable[[], BinaryIO], layout: Layout) -> Iterator[dict]:
+    """At least one chunk. The last is held back until the file has been read to its end."""
+    read = _workbook_records if layout.container == "workbook" else _text_records
+    header = layout.separator.join(layout.fixed_header)
+    row_no, chunk = 1 if header else 0, None
     try:
-        if layout.container == "workbook":
-            content = sheet_as_text(content, layout.separator).encode()
-        sizes = _chunk_sizes(_open_text(content, layout.container), record)
+        for records in read(open_bytes, layout):
+            if chunk:
+                yield {**chunk, "is_last": False}
+            header = header or records[0]
+            chunk = {
+                "separator": layout.separator,
+                "header": header,
+                "first_row_no": row_no,
+                "records": records,
+            }
+            row_no += len(records)
     except _DAMAGE as error:
-        yield {"damage": f"{type(error).__name__}: {error}"}
-        return
-    header = layout.separator.join(layout.fixed_header)
-    row_no = 1 if header else 0
-    common = {"separator": layout.separator, "last_row_no": row_no + sum(n for _, n in sizes) - 1}
-    stream = _open_text(content, layout.container)
-    for characters, records in sizes:
-        text = stream.read(characters)
-        header = header or re.search(record, text)[0]
-        yield {**common, "header": header, "first_row_no": row_no, "text": text}
-        row_no += records
+        chunk = {"damage": f"{type(error).__name__}: {error}"}
+    yield {**(chunk or {"damage": "the file holds no record"}), "is_last": True}
 
 
-def text_chunks(files: DataFrame, layouts: Mapping[str, Layout], with_text: bool) -> DataFrame:
-    """Replace each file's ``content`` by one or more rows, each with a ``text`` of whole records.
+def record_chunks(files: DataFrame, layouts: Mapping[str, Layout], with_records: bool) -> DataFrame:
+    """Replace each file's ``content`` or ``uri`` by one or more rows of whole ``records``.
 
     ``layouts`` is looked up by ``feed``. Every row repeats the file's other columns, its
-    ``separator``, ``header`` record and ``last_row_no``; a header in the text is row number 0. A
-    file that cannot be decoded entirely has one row that names the ``damage``, and one without
-    content or layout has a row of nulls. Without ``with_text``, every file has just one row.
+    ``separator`` and its ``header``, which among the records is row number 0. If a file cannot be
+    decoded entirely, the row that ``is_last`` names the ``damage``. A file without bytes or layout
+    has only a last row, and so has every file without ``with_records``.
     """
 
-    def chunks_of(content: bytes | None, feed: str) -> Iterator[dict]:
-        if content is None or feed not in layouts:
-            return iter([{}])
-        chunks = _file_chunks(content, layouts[feed])
-        return chunks if with_text else iter([{**next(chunks), "text": ""}])
+    def chunks_of(feed: str, content: bytes | None, uri: str | None) -> Iterator[dict]:
+        if feed not in layouts or content is uri is None:
+            return iter([{"is_last": True}])
+        open_bytes = partial(open_file, uri) if content is None else partial(io.BytesIO, content)
+        chunks = _file_chunks(open_bytes, layouts[feed])
+        return chunks if with_records else iter([{**deque(chunks, 1)[0], "records": None}])
 
     def as_batch(batch: pa.RecordBatch, rows: list[int], chunks: list[dict]) -> pa.RecordBatch:
-        known = batch.drop_columns(["content"]).take(pa.array(rows, pa.int32()))
+        known = batch.drop_columns(["content", "uri"]).take(pa.array(rows, pa.int32()))
         found = pa.RecordBatch.from_pylist(chunks, _CHUNK)
         return pa.record_batch(known.columns + found.columns, known.schema.names + _CHUNK.names)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, chunks, characters = [], [], 0
-            for row, (content, feed) in enumerate(zip(batch["content"], batch["feed"])):
-                for chunk_no, chunk in enumerate(chunks_of(content.as_py(), feed.as_py())):
+            for row, file in enumerate(zip(batch["feed"], batch["content"], batch["uri"])):
+                for chunk in chunks_of(*(cell.as_py() for cell in file)):
                     rows.append(row)
-                    chunks.append({**chunk, "chunk_no": chunk_no})
-                    characters += len(chunk.get("text", ""))
+                    chunks.append(chunk)
+                    characters += sum(map(len, chunk.get("records") or ()))
                     if characters >= CHUNK_CHARACTERS:
                         yield as_batch(batch, rows, chunks)
                         rows, chunks, characters = [], [], 0
             yield as_batch(batch, rows, chunks)
 
-    fields = files.drop("content").schema.fields + from_arrow_schema(_CHUNK).fields
+    fields = files.drop("content", "uri").schema.fields + from_arrow_schema(_CHUNK).fields
     return files.mapInArrow(unpack, StructType(fields))

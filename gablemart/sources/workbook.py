@@ -1,10 +1,10 @@
-"""An XLSX workbook's first sheet as delimited text. XML names are matched without namespace."""
+"""An XLSX workbook's first sheet as delimited records. XML namespaces are ignored."""
 
-import csv
-import io
 import posixpath
 import re
 from collections.abc import Iterator
+from itertools import repeat
+from typing import BinaryIO
 from xml.etree import ElementTree
 from zipfile import ZipFile
 
@@ -12,6 +12,7 @@ from zipfile import ZipFile
 MAX_SHEET_ROWS = 2**20
 
 _COLUMN_LETTERS = re.compile(r"[A-Z]{1,3}")
+_BLANK_RECORD = '""'
 
 
 def _elements(archive: ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
@@ -60,12 +61,16 @@ def _first_sheet(archive: ZipFile) -> tuple[str, list[str]]:
     return parts[sheets[0]], shared
 
 
-def sheet_as_text(content: bytes, separator: str) -> str:
+def _as_cell(text: str | None, separator: str) -> str:
+    if text and ('"' in text or separator in text):
+        return '"' + text.replace('"', '""') + '"'
+    return text or ""
+
+
+def sheet_records(workbook: BinaryIO, separator: str) -> Iterator[str]:
     """One record per row number, as wide as row 1. Skipped rows and cells and errors are empty."""
-    archive = ZipFile(io.BytesIO(content))
+    archive = ZipFile(workbook)
     sheet, shared = _first_sheet(archive)
-    text = io.StringIO()
-    writer = csv.writer(text, delimiter=separator)
     written, width = 0, 1
     for row in _elements(archive, sheet, "row"):
         number, cells = int(row.get("r", written + 1)), _row_cells(row, shared)
@@ -73,7 +78,7 @@ def sheet_as_text(content: bytes, separator: str) -> str:
             raise ValueError(f"row {number} cannot follow row {written}")
         if number == 1:
             width = max(cells, default=1)
-        writer.writerows([[""]] * (number - written - 1))
-        writer.writerow([cells.get(column) for column in range(1, width + 1)])
+        yield from repeat(_BLANK_RECORD, number - written - 1)
+        texts = (_as_cell(cells.get(column), separator) for column in range(1, width + 1))
+        yield separator.join(texts) or _BLANK_RECORD
         written = number
-    return text.getvalue()

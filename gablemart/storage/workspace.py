@@ -3,6 +3,7 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,14 +38,14 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
     """Compute the rows once into a scratch table and continue from there.
 
     This cuts the lineage, survives lost executors and, unlike ``checkpoint()``, tells the planner
-    the true size and lets later reads prune columns.
+    the true size and lets later reads prune columns. ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     files.discard_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,115 +1,137 @@
-"""The landing area: one complete download per feed and file name, with its bytes unchanged."""
+"""The landing area: a log of all downloads, and the unchanged bytes of the complete ones."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gablemart.operators.joins import lookup_join, union_all
-from gablemart.operators.ordering import first_per_key
 from gablemart.session import concurrently
-from gablemart.sources.decoding import IS_COMPLETE, decode_feed, usable_records
-from gablemart.sources.downloads import stream_downloads
+from gablemart.sources import downloads
+from gablemart.sources.decoding import checked_chunks, decode_feed, unusable_files
 from gablemart.sources.feeds import FEEDS
-from gablemart.sources.tables import SCHEMAS
+from gablemart.sources.folders import SIZE_SUFFIX, copy_file
+from gablemart.storage import files
 from gablemart.storage.tables import AppendTable
 from gablemart.storage.workspace import materialize, output_folder
 from gablemart.streaming.runner import batch_label, run_batches
 
-_LOG_SCHEMA = f"""{SCHEMAS["raw_files"]},
-    byte_count bigint, is_complete boolean, batch_no bigint, has_bytes boolean"""
+log = logging.getLogger(__name__)
 
 
 class LandingArea:
-    """A log of all downloads, in one subfolder per feed, with the bytes of those that landed.
+    """The downloads that have been seen, in one subfolder per feed.
 
-    Of a name's complete downloads the first one lands, or the last one if ``replace`` is set. That
-    is decided by the time of the download, not by the batch in which it is seen. Each mode has a
-    folder of its own. Bytes are never shuffled to make the choice.
+    Of a name's complete downloads the first one counts as landed, or the last one if ``replace`` is
+    set. That is decided from the log's names and times, not by the batch in which a download is
+    seen. So bytes are stored once for both modes, and are never shuffled to make the choice.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, replace: bool = False):
         self.spark = spark
         self.out_dir = out_dir
-        self.replace = replace
-        self.name = "landing_replacing" if replace else "landing"
-        self.log = AppendTable(spark, f"{out_dir}/{self.name}", _LOG_SCHEMA)
+        self.log = AppendTable(spark, f"{out_dir}/landing", downloads.DOWNLOAD_SCHEMA)
+        self._mode = "landing_replacing" if replace else "landing"
+        self._status = "status_replacing" if replace else "status"
 
     def ingest(self, data_dir: str) -> None:
         """Handle the downloads that no earlier run has seen."""
-        run_batches(stream_downloads(self.spark, data_dir), self._land, self.out_dir, self.name)
-
-    def files(self) -> DataFrame:
-        """The downloads that are landed now."""
-        stored = self.log.read().where("has_bytes")
-        return lookup_join(stored, self._displaced(), ["file_id"], "anti")
-
-    def records(self) -> dict[str, DataFrame]:
-        """The usable records of the landed files, by feed.
-
-        A batch of files is decoded once and kept, so a monthly run parses only that month's files.
-        """
-        labels, displaced = self.log.labels(), materialize(self._displaced())
-
-        def of_feed(feed: str) -> DataFrame:
-            decoded = AppendTable(self.spark, f"{self.out_dir}/{self.name}_decoded/{feed}")
-            for label in labels[len(decoded.labels()) :]:
-                landed = self.log.read_load(label, f"folder={feed}").where("has_bytes")
-                decoded.append(decode_feed(landed, feed), label)
-            current = decoded.read().join(displaced, "file_id", "anti")
-            return usable_records(current, feed, self.out_dir)
-
-        return dict(zip(FEEDS, concurrently(self.spark, *[partial(of_feed, f) for f in FEEDS])))
+        if not downloads.has_table(self.spark, data_dir):
+            self._copy_new_files(downloads.read_downloads(self.spark, data_dir))
+            return
+        run_batches(
+            downloads.stream_downloads(self.spark, data_dir),
+            lambda batch, number: self._note(batch, batch_label(number)),
+            self.out_dir,
+            "landing",
+        )
 
     def statuses(self) -> DataFrame:
-        """Every download with its status: incomplete, landed, and skipped or replaced."""
+        """Every download with its ``status`` and ``status_replacing``."""
         logged = self.log.read()
-        landed = self._winners(logged).selectExpr("file_id", "true AS is_landed")
-        passed_over = "replaced" if self.replace else "skipped"
-        return logged.join(landed, "file_id", "left").selectExpr(
+        ends = (
+            logged.where("is_complete")
+            .groupBy("feed", "file_name")
+            .agg(
+                F.expr("min(struct(fetched_at, file_id)).file_id AS first"),
+                F.expr("max(struct(fetched_at, file_id)).file_id AS last"),
+            )
+            .selectExpr("first", "last", "explode(array_distinct(array(first, last))) AS file_id")
+        )
+        fate = "IF(file_id = {}, 'landed', IF(is_complete, '{}', 'incomplete')) AS {}".format
+        return logged.join(ends, "file_id", "left").selectExpr(
             "file_id",
             "feed",
             "file_name",
             "byte_count",
-            f"""CASE WHEN is_landed THEN 'landed' WHEN is_complete THEN '{passed_over}'
-                     ELSE 'incomplete' END AS status""",
+            fate("first", "skipped", "status"),
+            fate("last", "replaced", "status_replacing"),
         )
 
-    def _displaced(self) -> DataFrame:
-        """The ids of the few downloads that landed, and lost their place in a later batch."""
-        stored = self.log.read().where("has_bytes")
-        return stored.select("file_id").join(self._winners(stored), "file_id", "anti")
-
-    def _winners(self, downloads: DataFrame) -> DataFrame:
-        order = [(F.desc if self.replace else F.asc)(name) for name in ("fetched_at", "file_id")]
-        return first_per_key(downloads.where("is_complete"), ["feed", "file_name"], order)
-
-    def _land(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = batch.selectExpr(
-            "*",
-            "bigint(length(content)) AS byte_count",
-            f"{IS_COMPLETE} AS is_complete",
-            f"{batch_no}L AS batch_no",
-        )
-        rivals = union_all([arrived, self.log.read()]) if batch_no else arrived
-        landing = self._winners(rivals).where(f"batch_no = {batch_no}")
-        chosen = landing.selectExpr("file_id", "true AS has_bytes")
-        entries = lookup_join(arrived, chosen, ["file_id"], "left").selectExpr(
+    def files(self) -> DataFrame:
+        """The downloads that count as landed now."""
+        return self.log.read().where("is_complete").join(self._passed_over(), "file_id", "anti")
+
+    def records(self) -> dict[str, DataFrame]:
+        """The records of the landed files by feed; unusable files go to ``rejected_files/``.
+
+        A batch of files is decoded once and kept, so a monthly run parses only that month's files.
+        """
+        passed_over = self._passed_over()
+        rejected = AppendTable(self.spark, f"{self.out_dir}/rejected_files/{self._mode}")
+        folder = f"{self.out_dir}/{self._mode}_decoded"
+        decoded = {feed: AppendTable(self.spark, f"{folder}/{feed}") for feed in FEEDS}
+
+        def store(chunks: DataFrame, label: str, feed: str) -> None:
+            decoded[feed].append(decode_feed(chunks, feed), label)
+
+        done = min(len(table.labels()) for table in (rejected, *decoded.values()))
+        for label in self.log.labels()[done:]:
+            complete = self.log.read_load(label).where("is_complete")
+            chunks = checked_chunks(complete.join(passed_over, "file_id", "anti"))
+            set_aside = partial(rejected.append, unusable_files(chunks), label)
+            concurrently(self.spark, set_aside, *[partial(store, chunks, label, f) for f in FEEDS])
+        return {feed: decoded[feed].read().join(passed_over, "file_id", "anti") for feed in FEEDS}
+
+    def _passed_over(self) -> DataFrame:
+        """The ids of the complete downloads that do not count. None of them ever will again."""
+        beaten = self.statuses().where(f"{self._status} IN ('skipped', 'replaced')")
+        return materialize(beaten.select("file_id"))
+
+    def _note(self, arrived: DataFrame, label: str) -> None:
+        entries = arrived.selectExpr(
             "* EXCEPT (content)",
-            "IF(has_bytes, content, NULL) AS content",
+            "IF(is_complete, content, NULL) AS content",
             f"IF(feed IN {tuple(FEEDS)}, feed, 'other') AS folder",
         )
-        self.log.append(entries, batch_label(batch_no), folder_by=["folder"])
+        self.log.append(entries, label, folder_by=["folder"])
+
+    def _copy_new_files(self, listed: DataFrame) -> None:
+        """Copy new files to ``landing_files/<feed>/<file_id>``; the originals may be overwritten.
+
+        A file that changes its size meanwhile is still being downloaded, and so is incomplete.
+        """
+        loads = len(self.log.labels())
+        new = materialize(listed.join(self.log.read(), "file_id", "anti") if loads else listed)
+        count, announced = new.selectExpr("count(*)", "count(content_length)").first()
+        if unchecked := count - announced:
+            log.warning("%d files have no %s file and count as complete", unchecked, SIZE_SUFFIX)
+        if loads and not count:
+            return
+        folder = F.lit(files.uri_of(self.spark, f"{self.out_dir}/landing_files"))
+        copy = F.concat_ws("/", folder, "feed", "file_id", F.substring_index("uri", "/", -1))
+        copy = F.when(F.col("is_complete"), copy)
+        is_whole = copy_file(F.col("uri"), copy).eqNullSafe(F.col("byte_count"))
+        dealt = new.repartition(self.spark.sparkContext.defaultParallelism, "file_id")
+        self._note(dealt.withColumns({"is_complete": is_whole, "uri": copy}), f"files-{loads}")
 
 
 def ingest_new_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land the new downloads, both keeping and replacing known names, and report on each.
+    """Land the new downloads, and report on each both for keeping and for replacing known names.
 
     ``status`` is a download's fate where the first complete one of a name counts, and
     ``status_replacing`` where the last one does. A download that was cut short never lands.
     """
-    out_dir = output_folder(spark, out_dir)
-    keeping, replacing = LandingArea(spark, out_dir), LandingArea(spark, out_dir, replace=True)
-    concurrently(spark, lambda: keeping.ingest(data_dir), lambda: replacing.ingest(data_dir))
-    replaced = replacing.statuses().selectExpr("file_id", "status AS status_replacing")
-    return keeping.statuses().join(replaced, "file_id")
+    area = LandingArea(spark, output_folder(spark, out_dir))
+    area.ingest(data_dir)
+    return area.statuses()

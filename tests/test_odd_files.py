@@ -3,15 +3,19 @@
 import csv
 import gzip
 import io
+import tracemalloc
+from collections import deque
 from datetime import date
 from random import Random
 
 import pytest
 
+from gablemart.errors import StorageError
 from gablemart.plans.warehouse.inputs import value_cells
-from gablemart.sources import inspection, scans
+from gablemart.sources import inspection, scans, unpacking
 from gablemart.sources.decoding import checked_chunks, records_of
 from gablemart.sources.downloads import read_downloads
+from gablemart.sources.folders import open_file
 from gablemart.sources.tables import LISTING_COLUMNS, SALE_COLUMNS
 from gablemart.sources.text import read_text_feed
 from gablemart.storage.tables import Table
@@ -47,7 +51,7 @@ def test_columns_are_found_by_their_first_name_in_any_case(spark, downloads):
     )
 
 
-@pytest.mark.parametrize("chunk_characters", [3, 1000])
+@pytest.mark.parametrize("chunk_characters", [1, 3, 1000])
 def test_random_text_is_split_as_the_csv_module_splits_it(
     spark, downloads, monkeypatch, chunk_characters
 ):
@@ -208,6 +212,10 @@ def test_a_folder_of_files_is_read_like_the_table(spark, tmp_path, out_dir):
         "tract_zip/2023-02/a b.xlsx": b"PK, cut short",
         "tract_map/a+100%.txt": OVERLAPS,
         "tract_map/no bytes.txt": b"",
+        "tract_map/_2020.txt": OVERLAPS + b"1|2",
+        "tract_map/.old/.2010.txt": OVERLAPS + b"3|4",
+        "tract_map/stump.txt": OVERLAPS + b"5|6",
+        "tract_map/stump.txt.size": b"1020\n",
         "unrelated/a.txt": b"not a feed",
     }
     for name, content in files.items():
@@ -217,6 +225,7 @@ def test_a_folder_of_files_is_read_like_the_table(spark, tmp_path, out_dir):
         rows = scans.scan_xlsx(spark, str(data_dir), out_dir)
         assert_rows(rows.drop("file_id"), [(1, 11, 417, None)])
     assert_rows(scans.scan_zip_csv(spark, str(folder), out_dir), [])
+    assert_rows(scans.scan_delimited(spark, str(folder)).select("geoid_tract_20"), [(1,), (3,)])
     assert_rows(
         inspection.raw_file_audit(spark, str(folder)).select("feed", "file_name", "status"),
         [
@@ -224,10 +233,44 @@ def test_a_folder_of_files_is_read_like_the_table(spark, tmp_path, out_dir):
             ("tract_zip", "a b.xlsx", "unreadable"),
             ("tract_map", "a+100%.txt", "ok"),
             ("tract_map", "no bytes.txt", "unreadable"),
+            ("tract_map", "_2020.txt", "ok"),
+            ("tract_map", ".2010.txt", "ok"),
+            ("tract_map", "stump.txt", "incomplete"),
         ],
     )
 
 
+def test_files_beyond_two_gibibytes_are_audited_like_any_other(spark, tmp_path):
+    (tmp_path / "tract_map").mkdir()
+    size = 2**31 + 2**22
+    line_ends = {"small": [], "many_lines": range(2**19, size, 2**19), "one_line": [size]}
+    for name, ends in line_ends.items():
+        with (tmp_path / "tract_map" / name).open("wb") as sparse:
+            sparse.write(OVERLAPS)
+            for end in ends:
+                sparse.seek(end)
+                sparse.write(b"\n")
+    audit = inspection.raw_file_audit(spark, str(tmp_path)).select("file_name", "status")
+    assert_rows(audit, [("small", "ok"), ("many_lines", "ok"), ("one_line", "unreadable")])
+
+
+@pytest.mark.parametrize(("opening", "damage"), [(b"", ""), (b'"', "never closed")])
+def test_a_file_is_inflated_once_in_little_memory(opening, damage):
+    content = gzip.compress(opening + (b"x" * 99 + b"\n") * 400_000, compresslevel=1)
+    streams = [io.BytesIO(content)]
+    tracemalloc.start()
+    (last,) = deque(unpacking._file_chunks(streams.pop, unpacking.Layout("gzip")), 1)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert last.get("damage", "")[-len("never closed") :] == damage
+    assert peak < 16 * unpacking.CHUNK_CHARACTERS
+
+
+def test_a_failing_store_is_not_blamed_on_the_file(tmp_path):
+    with pytest.raises(StorageError):
+        list(unpacking._file_chunks(lambda: open_file(tmp_path.as_uri()), unpacking.Layout("zip")))
+
+
 def test_split_text_files_keep_their_order(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", 2000)
     for name, numbers in (("a", range(100)), ("b", range(100, 2000)), ("c", range(2000, 2500))):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gablemart.catalog import JOBS
+from gablemart.sources.folders import open_file
 from gablemart.sources.tables import FILES_PER_BATCH_SETTING
 from gablemart.statements import statement
 from gablemart.storage.tables import AppendTable, CommitFolder
@@ -107,23 +108,55 @@ def test_the_time_of_a_download_decides_which_bytes_land(spark, tmp_path, out_di
         assert_rows(area.files().select("content"), [(expected,)] if expected else [])
 
 
-@pytest.mark.parametrize(("replace", "landed"), [(False, b"old"), (True, b"new")])
-def test_files_land_from_a_folder(spark, tmp_path, out_dir, replace, landed):
-    area = LandingArea(spark, out_dir, replace)
+def download(path: Path, content: bytes, modified: float, announced: int | None = None) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content)
+    os.utime(path, (modified, modified))
+    if announced:
+        Path(f"{path}.size").write_text(str(announced))
+
+
+def landed_bytes(area: LandingArea) -> dict[str, bytes]:
+    return {file.file_name: open_file(file.uri).read() for file in area.files().collect()}
+
+
+def test_files_land_from_a_folder(spark, tmp_path, out_dir, caplog):
     for name, content, modified in (
-        ("tract_map/a.txt", b"old", 1.6e9),
-        ("tract_map/february/a.txt", b"new", 1.7e9),
-        ("tract_zip/b.xlsx", b"published long ago", 1e9),
+        ("tract_map/a b.txt", b"old", 1.6e9),
+        ("tract_map/february/a b.txt", b"new", 1.7e9),
+        ("sale_periods/b.gz", b"published long ago", 1e9),
     ):
-        path = tmp_path / "downloads" / name
-        path.parent.mkdir(parents=True)
-        path.write_bytes(content)
-        os.utime(path, (modified, modified))
+        download(tmp_path / "downloads" / name, content, modified)
+        LandingArea(spark, out_dir).ingest(str(tmp_path / "downloads"))
+    assert "1 files have no .size file" in caplog.text
+    for replace, landed in ((False, b"old"), (True, b"new")):
+        area = LandingArea(spark, out_dir, replace)
+        area.ingest(str(tmp_path / "downloads"))
+        assert landed_bytes(area) == {"a b.txt": landed, "b.gz": b"published long ago"}
+    assert len(area.log.labels()) == len(list(Path(out_dir).glob("landing_files/*/*/*"))) == 3
+
+
+def test_a_stump_does_not_keep_its_retry_from_landing(spark, tmp_path, out_dir):
+    area = LandingArea(spark, out_dir)
+    for content, modified in ((b"cut", 1.6e9), (b"cut short", 1.7e9)):
+        download(tmp_path / "downloads/tract_map/a.txt", content, modified, announced=9)
         area.ingest(str(tmp_path / "downloads"))
-    assert_rows(
-        area.files().select("feed", "file_name", "content"),
-        [("tract_map", "a.txt", landed), ("tract_zip", "b.xlsx", b"published long ago")],
-    )
+    assert_rows(area.statuses().select("byte_count", "status"), [(3, "incomplete"), (9, "landed")])
+    assert landed_bytes(area) == {"a.txt": b"cut short"}
+
+
+def test_a_file_overwritten_in_place_counts_only_when_replacing(spark, tmp_path, out_dir):
+    def index_value(replace: bool) -> float:
+        fact = JOBS["warehouse_from_raw_files"](spark, f"{tmp_path}/in", out_dir, replace=replace)
+        (row,) = fact.collect()
+        return row.zhvi_usd_dominated_zillow
+
+    header, path = b"regionname,city,metro,countyname,2020-01-31\n", tmp_path / "in/home_values/a"
+    download(path, header + b"7,,,,100", 1.6e9)
+    assert index_value(replace=True) == 100
+    download(path, header + b"7,,,,200", 1.7e9)
+    assert index_value(replace=False) == 100
+    assert index_value(replace=True) == 200
 
 
 def test_a_landing_area_without_downloads_can_be_opened_again(spark, empty_dir, out_dir):
