@@ -1,17 +1,74 @@
-"""A character language model with interpolated Kneser-Ney smoothing, in sorted hash arrays.
+"""Character language models with interpolated Kneser-Ney smoothing, in sorted hash arrays.
 
 The formulas are those of Chen and Goodman, "An empirical study of smoothing techniques for language
-modeling" (1998). An n-gram is a row of code points whose last is the one predicted.
+modeling" (1998). Spark estimates the models from all n-grams. Those too rare to be stored leave
+their probability to the next shorter context, so a model of bounded size still adds up to one.
+
+In Spark an n-gram is a binary of 32-bit code points, and in a task a row of them. The last one is
+the character predicted.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from gablemart.operators.joins import union_all
+from gablemart.storage.workspace import materialize
 
 # All languages back off to the same even choice, so that their probabilities can be compared.
 ALPHABET_SIZE = 2**16
 
+CODE_POINT_BYTES = 4
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_DISCOUNT = "count_if(n = 1) / greatest(count_if(n = 1) + 2 * count_if(n = 2), 1)"
+
+# N-grams are ranked by their share of all characters, in this many steps for each halving.
+_RARITY_STEPS = 16
+
+
+def _all_lengths(counts: DataFrame, model: Sequence[str], order: int) -> DataFrame:
+    """Add the shorter n-grams, whose ``n`` is the number of distinct characters they follow."""
+    levels = [counts.selectExpr(*model, "gram", "occurrences AS n", "occurrences")]
+    for _ in range(1, order):
+        suffix = F.expr(f"substring(gram, {CODE_POINT_BYTES + 1})").alias("gram")
+        totals = F.expr("count(*) AS n"), F.expr("sum(occurrences) AS occurrences")
+        levels.append(levels[-1].groupBy(*model, suffix).agg(*totals))
+    return union_all(levels).withColumn("length", F.expr(f"length(gram) DIV {CODE_POINT_BYTES}"))
+
+
+def estimate(counts: DataFrame, model: Sequence[str], order: int, max_ngrams: int) -> DataFrame:
+    """Each stored ``gram`` with its ``length`` and its discounted probability ``own``.
+
+    ``counts`` has the ``occurrences`` of each ``gram`` of ``order`` characters, per value of the
+    ``model`` columns. Of each length, at most the ``max_ngrams`` with the largest shares of their
+    models are returned. No group is larger than the alphabet.
+    """
+    grams, level = _all_lengths(counts, model, order), [*model, "length"]
+    per_level = grams.groupBy(level).agg(
+        F.expr(f"least(greatest({_DISCOUNT}, 0.1D), 0.9D) AS discount"),
+        F.expr("sum(occurrences) AS characters"),
+    )
+    context = F.expr(f"substring(gram, 1, length(gram) - {CODE_POINT_BYTES})")
+    estimated = materialize(
+        grams.withColumn("rivals", F.sum("n").over(Window.partitionBy(*model, context)))
+        .join(per_level, level)
+        .selectExpr(
+            *level,
+            "gram",
+            "(n - discount) / rivals AS own",
+            f"ceil({_RARITY_STEPS} * log2(characters / occurrences)) AS rarity",
+        )
+    )
+    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("rarity"))
+    steps = estimated.groupBy("length", "rarity").count().withColumn("so_far", so_far)
+    affordable = F.broadcast(steps.where(F.col("so_far") <= max_ngrams))
+    return estimated.join(affordable, ["length", "rarity"], "semi").drop("rarity")
 
 
 def hash_rows(grams: np.ndarray) -> np.ndarray:
@@ -33,39 +90,29 @@ class _Table(NamedTuple):
         return np.where(self.hashes[at] == wanted, self.values[at], default)
 
 
-def _discount(counts: np.ndarray) -> float:
-    once, twice = np.sum(counts == 1), np.sum(counts == 2)
-    return float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9))
-
-
-def _level(grams: np.ndarray, counts: np.ndarray) -> tuple[_Table, _Table]:
-    """Each n-gram's discounted probability, and what each context leaves to the shorter one."""
-    discount = _discount(counts)
-    contexts, context_of = np.unique(hash_rows(grams[:, :-1]), return_inverse=True)
-    totals = np.bincount(context_of, counts)
+def _level(grams: np.ndarray, own: np.ndarray) -> tuple[_Table, _Table]:
+    """Each n-gram's own probability, and what each context leaves to the shorter one."""
     hashes = hash_rows(grams)
     order = np.argsort(hashes)
-    own = (counts - discount) / totals[context_of]
-    left_over = discount * np.bincount(context_of) / totals
+    contexts, context_of = np.unique(hash_rows(grams[order, :-1]), return_inverse=True)
+    left_over = np.maximum(1 - np.bincount(context_of, own[order]), np.finfo(float).eps)
     return _Table(hashes[order], own[order]), _Table(contexts, left_over)
 
 
 class CharacterModel:
-    """The model of one language, from its distinct longest n-grams and their counts."""
+    """The model of one language, from its rows of ``estimate``."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        self._levels = []
-        while grams.size:
-            self._levels.insert(0, _level(grams, counts))
-            # A shorter n-gram counts once for each distinct character that it follows.
-            suffixes = grams[:, 1:]
-            _, first, counts = np.unique(hash_rows(suffixes), return_index=True, return_counts=True)
-            grams = suffixes[first]
+    def __init__(self, estimated: pa.Table):
+        self._levels = {}
+        for length in sorted(estimated["length"].unique().to_pylist()):
+            rows = estimated.filter(pc.field("length") == length)
+            grams = np.frombuffer(b"".join(rows["gram"].to_numpy()), np.uint32).reshape(-1, length)
+            self._levels[length] = _level(grams, rows["own"].to_numpy())
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The probability of each row's last character after the others."""
         result = np.full(len(grams), 1 / ALPHABET_SIZE)
-        for length, (own, left_over) in enumerate(self._levels, 1):
+        for length, (own, left_over) in self._levels.items():
             ending = grams[:, -length:]
             result = own.get(ending, 0.0) + left_over.get(ending[:, :-1], 1.0) * result
         return result

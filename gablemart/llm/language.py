@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gablemart.llm import batches
 from gablemart.llm.columns import column, text_of, with_fields
-from gablemart.llm.kneser_ney import CharacterModel, hash_rows
+from gablemart.llm.kneser_ney import CODE_POINT_BYTES, CharacterModel, estimate, hash_rows
 from gablemart.storage.workspace import materialize
 
 UNDETERMINED = "und"
@@ -69,7 +69,8 @@ def _is_predicted(grams: np.ndarray) -> np.ndarray:
 
 def _count_slice(texts: pa.Array, order: int, classes: np.ndarray) -> pa.Table:
     grams, gram_at, _ = _ngrams(texts, order, classes)
-    packed = batches.strings_at(grams.ravel(), np.arange(len(grams) + 1) * 4 * order, pa.binary())
+    offsets = np.arange(len(grams) + 1) * order * CODE_POINT_BYTES
+    packed = batches.strings_at(grams.ravel(), offsets, pa.binary())
     return pa.table({"gram": packed, "n": np.bincount(gram_at)}).filter(_is_predicted(grams))
 
 
@@ -87,25 +88,22 @@ def _count_batches(order: int, labelled: Iterator[pa.RecordBatch]) -> Iterator[p
             yield from totals.to_batches()
 
 
-def _frequent_ngrams(labelled: DataFrame, order: int, max_ngrams: int) -> pa.Table:
-    """The n-grams with the largest shares of their language, with and without held-back texts."""
+def _count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
+    """Each language's n-grams, and as its ``trial`` model those without the held-back texts."""
     subtotals = "gram binary, n_sum long, lang string, held_back boolean"
     counts = materialize(
         labelled.mapInArrow(partial(_count_batches, order), subtotals)
         .groupBy("lang", "gram")
         .agg(F.expr("sum(n_sum) AS n"), F.expr("sum(if(held_back, 0, n_sum)) AS n_seen"))
     )
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    ranked = counts.join(totals, "lang").orderBy(F.expr("-n / total"), "lang", "gram")
-    return ranked.limit(max_ngrams).toArrow()
+    both = "stack(2, false, n, true, n_seen) AS (trial, occurrences)"
+    return counts.selectExpr("lang", "gram", both).where("occurrences > 0")
 
 
-def _build(counts: pa.Table, weight: str, order: int) -> LanguageModels:
-    languages, models = sorted(counts["lang"].unique().to_pylist()), []
-    for language in languages:
-        own = counts.filter((pc.field("lang") == language) & (pc.field(weight) > 0))
-        grams = np.frombuffer(b"".join(own["gram"].to_numpy()), np.uint32).reshape(-1, order)
-        models.append(CharacterModel(grams, own[weight].to_numpy()))
+def _build(estimated: pa.Table, order: int, trial: bool) -> LanguageModels:
+    languages = sorted(estimated["lang"].unique().to_pylist())
+    rows = estimated.filter(pc.field("trial") == trial)
+    models = [CharacterModel(rows.filter(pc.field("lang") == name)) for name in languages]
     return LanguageModels(order, languages, models, np.full(len(languages), np.inf))
 
 
@@ -191,8 +189,9 @@ def fit_language_models(
 ) -> LanguageModels:
     """Learn a model and a rejection limit for each label, from all rows that have one.
 
-    N-grams of ``order`` characters are counted over whole texts, repeated rows included, and the
-    models keep the ``max_ngrams`` most frequent, which bounds what is sent to the executors.
+    N-grams of up to ``order`` characters are counted over whole texts, repeated rows included, and
+    all of them enter the estimates. The models together store at most ``max_ngrams`` of each
+    length, which bounds what is sent to the executors; rarer ones are predicted by shorter ones.
 
     A language's limit lies halfway between the usual cross-entropies of its own and of foreign
     texts, but high enough to reject at most the share ``false_rejections`` of its own. Both are
@@ -206,9 +205,10 @@ def fit_language_models(
         (F.pmod(F.xxhash64(column(text_column)), CALIBRATION_FOLDS) == 0).alias("held_back"),
         text.alias("text"),
     )
-    counts = _frequent_ngrams(labelled, order, max_ngrams)
-    fitted = _build(counts, "n", order)
+    counts = _count_ngrams(labelled, order)
+    estimated = estimate(counts, ["lang", "trial"], order, max_ngrams).toArrow()
+    fitted = _build(estimated, order, trial=False)
     if not fitted.languages:
         return fitted
-    trial = _build(counts, "n_seen", order)
+    trial = _build(estimated, order, trial=True)
     return fitted._replace(limits=_calibrate(labelled.where("held_back"), trial, false_rejections))

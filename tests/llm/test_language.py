@@ -9,7 +9,7 @@ import regex
 from pyspark.sql import functions as F
 
 from gablemart.llm import jobs
-from gablemart.llm.kneser_ney import ALPHABET_SIZE, CharacterModel
+from gablemart.llm.kneser_ney import ALPHABET_SIZE, CharacterModel, estimate
 from gablemart.llm.language import fit_language_models, identify_languages
 from gablemart.session import report_frame
 from tests.llm import samples
@@ -39,13 +39,16 @@ def probability(counts: Counter, gram: str) -> float:
     return (max(counts[gram] - discount, 0) + discount * len(rivals) * shorter) / sum(rivals)
 
 
-@pytest.mark.parametrize("context", ["ta", " m", "qa", "qq"])
-def test_the_probabilities_after_a_context_add_up_to_one(context):
-    counts = Counter(ngrams(samples.prose(0, 40)))
-    grams = np.array([list(map(ord, gram)) for gram in counts], np.uint32)
-    model = CharacterModel(grams, np.array(list(counts.values())))
-    every = np.array([[*map(ord, context), symbol] for symbol in range(ALPHABET_SIZE)], np.uint32)
-    assert model.probabilities(every).sum() == pytest.approx(1)
+@pytest.mark.parametrize("max_ngrams", [1000, 20])
+def test_the_probabilities_after_a_context_add_up_to_one(spark, max_ngrams):
+    counts = Counter(gram.encode("utf-32-le") for gram in ngrams(samples.prose(0, 40)))
+    table = report_frame(spark, list(counts.items()), "gram binary, occurrences long")
+    estimated = estimate(table, [], 3, max_ngrams).toArrow()
+    stored = Counter(estimated["length"].to_pylist())
+    assert len(stored) == 3 and max(stored.values()) <= max_ngrams
+    for context in ("ta", " m", "qa", "qq"):
+        every = np.array([[*map(ord, context), last] for last in range(ALPHABET_SIZE)], np.uint32)
+        assert CharacterModel(estimated).probabilities(every).sum() == pytest.approx(1)
 
 
 def test_cross_entropies_equal_those_of_the_textbook_formula(spark):
