@@ -1,13 +1,19 @@
-"""Token ids from a ``tokenizers`` file, as binary values of little-endian unsigned 32-bit ids."""
+"""Token ids from a ``tokenizers`` file, as binary values of little-endian unsigned 32-bit ids.
+
+The ids are those that ``tokenizers`` gives. If the file describes a plain byte-level BPE, its
+vocabulary is handed to ``tiktoken``, which gets the same ids in a fraction of the time and memory.
+"""
 
 import json
 import os
-from functools import partial
+from contextlib import suppress
+from functools import cache, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
@@ -15,7 +21,15 @@ from gablemart.llm import batches
 
 ID_BYTES = 4
 
-_CHUNKS_AT_ONCE = 1000
+# Where a byte-level tokenizer splits a text into words.
+BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+# The bytes that a byte-level vocabulary writes as themselves. The others are numbered from U+0100.
+_VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+
+# Settings in a tokenizer file that only ``tokenizers`` knows.
+_MODEL_EXTRAS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+_ADDED_TOKEN_EXTRAS = ("lstrip", "rstrip", "single_word")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -23,65 +37,69 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _splits_like_plain_byte_level(definition: dict) -> bool:
-    """Whether ``_between_words`` holds for this tokenizer."""
-    splitter = definition.get("pre_tokenizer") or {}
+def _is_plain_byte_level(definition: dict) -> bool:
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    added = definition["added_tokens"]
     return (
-        splitter.get("type") == "ByteLevel"
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
-        and not any(
-            token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n.,")
-            for token in definition["added_tokens"]
-        )
+        and not any(model.get(setting) for setting in _MODEL_EXTRAS)
+        and len(added) <= 1
+        and not any(token[setting] for token in added for setting in _ADDED_TOKEN_EXTRAS)
     )
 
 
-def _between_words(data: np.ndarray) -> np.ndarray:
-    """Places where a byte-level tokenizer starts afresh, whatever comes before and after.
-
-    They lie between visible ASCII and white space, and between a letter and a full stop or comma.
-    """
-    before, after = data[:-1], data[1:]
-    is_visible = (before > 0x20) & (before < 0x7F)
-    is_letter = (before | 0x20 >= ord("a")) & (before | 0x20 <= ord("z"))
-    is_space = (after == ord(" ")) | (after == ord("\n"))
-    return is_visible & is_space | is_letter & ((after == ord(".")) | (after == ord(",")))
-
-
-def _encode(tokenizer: Tokenizer, chunks: list[str]) -> list[bytes]:
-    encoded = []
-    for first in range(0, len(chunks), _CHUNKS_AT_ONCE):
-        group = chunks[first : first + _CHUNKS_AT_ONCE]
-        encoding = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        bounds = (np.searchsorted(encoding.word_ids, range(len(group) + 1)) * ID_BYTES).tolist()
-        encoded += [ids[start:end] for start, end in zip(bounds, bounds[1:])]
-    return encoded
+def _as_tiktoken(file_content: str) -> tiktoken.Encoding | None:
+    """The same tokenizer in ``tiktoken``, if merging the lowest id first is all that it does."""
+    definition = json.loads(file_content)
+    if not _is_plain_byte_level(definition):
+        return None
+    hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
+    byte_of = dict(zip(_VISIBLE_BYTES, _VISIBLE_BYTES)) | dict(enumerate(hidden, 0x100))
+    merged = ["".join(pair).replace(" ", "") for pair in definition["model"]["merges"]]
+    tokens, ids = {*map(chr, byte_of), *merged}, definition["model"]["vocab"]
+    model = Tokenizer.from_str(file_content).model
+    if (
+        not tokens <= ids.keys()
+        or any(ids[earlier] >= ids[later] for earlier, later in pairwise(merged))
+        or any(len(model.tokenize(token)) > 1 for token in merged)
+    ):
+        return None
+    return tiktoken.Encoding(
+        "from file",
+        pat_str=BYTE_LEVEL_WORD,
+        mergeable_ranks={each.translate(byte_of).encode("latin-1"): ids[each] for each in tokens},
+        special_tokens={each["content"]: each["id"] for each in definition["added_tokens"]},
+    )
 
 
-def _encoder(definition: str, by_words: bool) -> batches.TextFunction:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    ids_of = batches.memoized(partial(_encode, tokenizer), pa.binary())
+def _encoder(file_content: str, quick: tiktoken.Encoding | None) -> batches.TextFunction:
+    @cache
+    def tokenizer() -> Tokenizer:
+        loaded = Tokenizer.from_str(file_content)
+        loaded.no_truncation()
+        loaded.no_padding()
+        return loaded
 
-    def encode_by_words(texts: pa.Array) -> pa.Array:
-        chunks, firsts = batches.cut_texts(texts, _between_words)
-        per_text = pa.ListArray.from_arrays(firsts.astype(np.int32), ids_of(chunks))
-        return pc.binary_join(per_text, b"")
+    def ids_of(text: str) -> np.ndarray:
+        if quick:
+            # Its pattern matcher gives up on a run of a million spaces.
+            with suppress(ValueError):
+                return quick.encode_to_numpy(text, allowed_special="all")
+        return np.array(tokenizer().encode(text, add_special_tokens=False).ids)
 
-    return encode_by_words if by_words else ids_of
+    return lambda texts: pa.array(
+        [ids_of(text).astype("<u4").tobytes() for text in texts.to_pylist()], pa.binary()
+    )
 
 
 def token_ids(text_column: str, tokenizer_path: str) -> Column:
     """Each whole text's ids, without added special tokens. Null and empty texts have none.
 
-    The file is read where the job is submitted. Where the tokenizer allows it, a task encodes each
-    distinct word only once, which gives the same ids several times faster.
+    The file is read where the job is submitted.
     """
-    definition = Path(tokenizer_path).read_text("utf-8")
-    by_words = _splits_like_plain_byte_level(json.loads(definition))
-    return batches.map_texts(text_column, partial(_encoder, definition, by_words), "binary")
+    file_content = Path(tokenizer_path).read_text("utf-8")
+    prepare = partial(_encoder, file_content, _as_tiktoken(file_content))
+    return batches.map_texts(text_column, prepare, "binary")

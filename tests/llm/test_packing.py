@@ -62,6 +62,15 @@ def test_ids_equal_those_of_the_whole_text(spark, name):
     )
 
 
+def test_ids_are_exact_for_all_scripts_and_for_endless_white_space(spark, tokenizer_path):
+    characters = [chr(code) for code in range(0x32000) if not 0xD800 <= code < 0xE000]
+    texts = ["'s".join(characters[part::50]) for part in range(50)] + [" " * 1_100_000 + "end"]
+    docs = samples.documents(spark, list(enumerate(texts)))
+    found = dict(docs.select("doc_id", token_ids("text", tokenizer_path)).collect())
+    expected = Tokenizer.from_file(tokenizer_path).encode_batch(texts, add_special_tokens=False)
+    assert all(ids_in(found[number]) == each.ids for number, each in enumerate(expected))
+
+
 def test_every_id_is_placed_once_however_the_input_is_split(spark, monkeypatch, tokenizer_path):
     monkeypatch.setattr(packing, "PIECES_PER_GROUP", 7)
     rows = samples.odd_rows([*(samples.prose(n, n % 40) for n in range(150)), *["same"] * 60])
