@@ -1,100 +1,170 @@
 """Keeping the fact table current without rebuilding it.
 
-Beside every mean of sales or listings, the stored table keeps its total and its number of values.
-A batch is therefore added to the rows it touches, in whatever year, without reading any earlier
-delivery, and only those rows are written.
+The input is seen as parts: the sales or listings of one batch in one Parquet file, all appraisals,
+and the whole value index. A part's id changes whenever its files do. Beside the fact table lie
+each part's subtotals, and a ledger of the parts that the table holds.
+
+A run compares the input with the ledger, and reads measures only from the files that are new. It
+then adds up again just the ZIP-years that new or vanished parts touch. So a row counts whatever
+time it bears, a rewritten file replaces its earlier version, and repeating a step changes nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gablemart.operators.joins import union_all
+from gablemart.operators.joins import drop_last_row, union_all
 from gablemart.operators.reshape import suffix_columns
 from gablemart.operators.rollup import Measure, merge_subtotals, subtotals
-from gablemart.plans.history.deliveries import delivered, delivery_number
+from gablemart.plans.history.deliveries import delivery_number
 from gablemart.plans.quality.gate import check_rows
 from gablemart.plans.warehouse import fact
-from gablemart.plans.warehouse.inputs import Inputs
+from gablemart.plans.warehouse.inputs import value_cells
 from gablemart.plans.warehouse.keys import ZIP_YEAR, keyed
 from gablemart.plans.warehouse.yearly import yearly_appraisals, yearly_index
-from gablemart.storage.tables import TIME_LABEL, KeyedTable
+from gablemart.sources.tables import read_input
+from gablemart.storage.tables import KeyedTable, Table
 from gablemart.storage.workspace import materialize, output_folder
 
 MONTHLY_CUTOFFS = (datetime(2022, 11, 1), datetime(2022, 12, 1), datetime(2023, 1, 1))
 
+# By source: its table and the time that puts a row in a batch, or else all tables that it reads.
+_DATED = {
+    fact.SALE_SUFFIX: ("sale_periods", "last_updated"),
+    fact.LISTING_SUFFIX: ("listing_months", "landed_at"),
+}
+_UNDATED = {
+    fact.APPRAISAL_SUFFIX: ("appraisals", "tract_map", "tract_zip"),
+    fact.INDEX_SUFFIX: ("home_values",),
+}
 
-def _measures(*suffixes: str) -> list[Measure]:
-    """The measures of these sources under their names in the fact table."""
-    return [replace(m, name=m.name + s) for s in suffixes for m in fact.SOURCE_MEASURES[s]]
-
-
-def _delivered_figures(inputs: Inputs, cutoffs: Sequence[datetime], first_batch: int) -> DataFrame:
-    """The subtotals of sales and listings from ``first_batch`` on, per ZIP, year and batch."""
-    since = cutoffs[first_batch - 1] if first_batch else None
-
-    def per_batch(rows: DataFrame, source: str, time: str, suffix: str) -> DataFrame:
-        dated = keyed(delivered(rows, time, since), source).withColumns(
-            {"year": F.year("month_start"), "last_batch": delivery_number(time, cutoffs)}
-        )
-        return subtotals(dated, [*ZIP_YEAR, "last_batch"], _measures(suffix))
 
-    return union_all(
-        [
-            per_batch(inputs.sales, "sale_periods", "last_updated", fact.SALE_SUFFIX),
-            per_batch(inputs.listings, "listing_months", "landed_at", fact.LISTING_SUFFIX),
+def _measures(*sources: str) -> list[Measure]:
+    """The measures of these sources under their names in the fact table."""
+    return [replace(m, name=m.name + s) for s in sources for m in fact.SOURCE_MEASURES[s]]
+
+
+class _Parts:
+    """The parts that a data folder holds now."""
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime], closed_only: bool
+    ):
+        def traced(table: str) -> DataFrame:
+            return read_input(spark, data_dir, table).selectExpr(
+                "*",
+                "unix_millis(_metadata.file_modification_time) AS modified",
+                "xxhash64(_metadata.file_path, _metadata.file_size) AS file",
+            )
+
+        self._undated = {source: list(map(traced, tables)) for source, tables in _UNDATED.items()}
+        self._dated = {}
+        for source, (table, time) in _DATED.items():
+            rows = traced(table).withColumn("last_batch", delivery_number(time, cutoffs))
+            if source == fact.LISTING_SUFFIX:
+                rows = drop_last_row(rows, "source_file", "line_no")
+            self._dated[source] = rows.where(f"last_batch < {len(cutoffs) + (not closed_only)}")
+
+    def listed(self) -> DataFrame:
+        """One row per ``part``, found without reading any measure."""
+        lists = {}
+        for source, (_, time) in _DATED.items():
+            part = f"xxhash64(file, modified, last_batch, count(*), min({time}), max({time}))"
+            per_file = self._dated[source].groupBy("file", "modified", "last_batch")
+            lists[source] = per_file.agg(F.expr(part).alias("part"))
+        for source, tables in self._undated.items():
+            versions = union_all(rows.select("file", "modified") for rows in tables).distinct()
+            part = f"xxhash64('{source}', bit_xor(xxhash64(file, modified))) AS part"
+            lists[source] = versions.selectExpr(part, "0 AS last_batch")
+        return union_all(lists[source].withColumn("source", F.lit(source)) for source in lists)
+
+    def figures(self, wanted: DataFrame, oldest_file: Mapping[str, int | None]) -> DataFrame:
+        """The wanted parts' subtotals. ``oldest_file`` has an entry for each source with any."""
+        (home_values,) = self._undated[fact.INDEX_SUFFIX]
+        yearly = {
+            fact.APPRAISAL_SUFFIX: yearly_appraisals(*self._undated[fact.APPRAISAL_SUFFIX]),
+            fact.INDEX_SUFFIX: yearly_index(value_cells(home_values)),
+        }
+        found = [
+            suffix_columns(rows, ZIP_YEAR, source)
+            .where(F.lit(source in oldest_file))
+            .withColumn("part", wanted.where(F.col("source") == source).select("part").scalar())
+            .withColumn("last_batch", F.lit(0))
+            for source, rows in yearly.items()
         ]
-    )
-
-
-def _undated_figures(inputs: Inputs) -> DataFrame:
-    """The appraisals and the value index, which have no arrival time and belong to batch 0."""
-    appraisals = yearly_appraisals(inputs.appraisals, inputs.tract_map, inputs.tract_zip)
-    figures = [
-        suffix_columns(appraisals, ZIP_YEAR, fact.APPRAISAL_SUFFIX),
-        suffix_columns(yearly_index(inputs.value_cells), ZIP_YEAR, fact.INDEX_SUFFIX),
-    ]
-    return union_all(figures).withColumn("last_batch", F.lit(0))
+        for source, (table, _) in _DATED.items():
+            recent = self._dated[source].where(F.col("modified") >= oldest_file.get(source))
+            rows = keyed(recent, table).withColumn("year", F.year("month_start"))
+            origin = ["file", "last_batch"]
+            totals = subtotals(rows, [*ZIP_YEAR, *origin], _measures(source))
+            found.append(totals.join(wanted.select("part", *origin), origin).drop("file"))
+        return union_all(found)
 
 
 class RefreshedFact:
-    """A stored fact table that batches are merged into, each exactly once."""
+    """A stored fact table that follows its input."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, ZIP_YEAR)
+        self._subtotals = KeyedTable(spark, f"{path}_subtotals", [*ZIP_YEAR, "part"])
+        self._ledger = Table(spark, f"{path}_ledger")
 
-    def catch_up(self, inputs: Inputs, cutoffs: Sequence[datetime], closed_only: bool) -> None:
-        """Merge the batches that are still missing, one by one, from one pass over the sources.
+    def catch_up(self, data_dir: str, cutoffs: Sequence[datetime], closed_only: bool) -> None:
+        """Merge what has changed in the data folder, batch by batch.
 
         Each cutoff closes a batch. All later rows form a final one, unless ``closed_only`` is set.
         """
-        cutoffs = sorted(cutoffs)
-        labels = [f"before-{cutoff:{TIME_LABEL}}" for cutoff in cutoffs]
-        labels += [] if closed_only else ["rest"]
-        merged = self.table.labels()
-        if merged != labels[: len(merged)]:
-            raise ValueError(f"the batches {labels} do not continue the merged ones, {merged}")
-        if merged == labels:
+        offered = _Parts(self.table.spark, data_dir, cutoffs, closed_only)
+        parts = self._compare(offered.listed())
+        changed = parts.where("NOT (is_offered AND is_merged)")
+        changes = changed.groupBy("source").agg(
+            F.expr("collect_set(last_batch) AS batches"),
+            F.expr("any(is_offered) AS has_new"),
+            F.expr("any(NOT is_offered) AS has_vanished"),
+            F.expr("min(modified) AS oldest_file"),
+        )
+        if not (sources := changes.collect()):
             return
-        figures = materialize(_delivered_figures(inputs, cutoffs, first_batch=len(merged)))
-        for batch_no in range(len(merged), len(labels)):
-            batch = figures.where(f"last_batch = {batch_no}")
-            earlier = self.table.read(only=batch) if batch_no else _undated_figures(inputs)
-            self.table.upsert(_added_up(union_all([earlier, batch])), labels[batch_no])
+        # Noted first, so that a part is taken out again even if it vanishes while a run is stopped.
+        self._note(parts, merged_up_to=-1)
+        oldest_file = {each.source: each.oldest_file for each in sources if each.has_new}
+        self._subtotals.upsert(offered.figures(changed.where("is_offered"), oldest_file), "new")
+        for batch_no in sorted({number for each in sources for number in each.batches}):
+            counted = parts.where(f"IF(last_batch <= {batch_no}, is_offered, is_merged)")
+            self._merge(changed.where(f"last_batch = {batch_no}"), counted, f"batch-{batch_no}")
+            self._note(parts, merged_up_to=batch_no)
+        if any(each.has_vanished for each in sources):
+            unused = self._subtotals.read(only=parts.where("NOT is_offered"))
+            self._subtotals.upsert(unused.withColumn(KeyedTable.REMOVED, F.lit(True)), "vanished")
 
     def read(self) -> DataFrame:
         """The fact table, with the ``last_batch`` that touched each row."""
         return self.table.read().select(*fact.FACT_COLUMNS, "last_batch")
 
-
-def _added_up(parts: DataFrame) -> DataFrame:
-    undated = [measure.name for measure in _measures(fact.APPRAISAL_SUFFIX, fact.INDEX_SUFFIX)]
-    carried = [F.expr(f"max({name}) AS {name}") for name in (*undated, "last_batch")]
-    growing = _measures(fact.SALE_SUFFIX, fact.LISTING_SUFFIX)
-    return merge_subtotals(parts, ZIP_YEAR, growing, *carried)
+    def _compare(self, offered: DataFrame) -> DataFrame:
+        """Every part of the input or the ledger, and whether it ``is_offered`` or ``is_merged``."""
+        lists = [offered.selectExpr("*", "true AS is_offered", "false AS is_merged")]
+        if self._ledger.exists():
+            lists.append(self._ledger.read().withColumn("is_offered", F.lit(False)))
+        states = [F.max(c).alias(c) for c in ("file", "modified", "is_offered", "is_merged")]
+        return materialize(union_all(lists).groupBy("part", "source", "last_batch").agg(*states))
+
+    def _note(self, parts: DataFrame, merged_up_to: int) -> None:
+        is_merged = f"is_offered AND (is_merged OR last_batch <= {merged_up_to}) AS is_merged"
+        open_or_held = parts.where(f"is_offered OR last_batch > {merged_up_to}")
+        self._ledger.write(open_or_held.selectExpr("part", "source", "last_batch", is_merged))
+
+    def _merge(self, changed: DataFrame, counted: DataFrame, label: str) -> None:
+        """Store the ZIP-years that the changed parts touch, as the sum of the counted parts."""
+        touched = self._subtotals.read_all_writes().join(changed, "part", "semi").select(ZIP_YEAR)
+        shares = self._subtotals.read(only=touched.distinct()).join(counted, "part", "semi")
+        whole = [*(measure.name for measure in _measures(*_UNDATED)), "last_batch"]
+        carried = [F.max(name).alias(name) for name in whole]
+        rows = merge_subtotals(union_all([shares, touched]), ZIP_YEAR, _measures(*_DATED), *carried)
+        self.table.upsert(rows.withColumn(KeyedTable.REMOVED, F.isnull("last_batch")), label)
 
 
 def fact_monthly_refresh(
@@ -107,10 +177,10 @@ def fact_monthly_refresh(
 ) -> DataFrame:
     """Store the fact table as of the first cutoff, then merge each later delivery into it.
 
-    A stopped run is resumed by running it again. To go on month after month, set ``closed_only``,
-    which leaves the rows after the last cutoff for later, and add one cutoff with each run.
+    Run it again to merge whatever has arrived since, or to resume after a stop. The cutoffs may
+    change from run to run. ``closed_only`` leaves the rows after the last cutoff for later.
     """
     stored = RefreshedFact(spark, f"{output_folder(spark, out_dir)}/house_price_refreshed")
-    stored.catch_up(Inputs.from_tables(spark, data_dir), cutoffs, closed_only)
+    stored.catch_up(data_dir, cutoffs, closed_only)
     check_rows(stored.table.path, stored.read, enforce)
     return stored.read()

@@ -1,6 +1,7 @@
 """Tables that are kept up to date end up as if they had been built at once."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -9,16 +10,15 @@ from pyspark.sql import functions as F
 
 from gablemart.operators.profile import changed_measures
 from gablemart.plans.history.deliveries import deliveries
-from gablemart.plans.history.refresh import RefreshedFact, fact_monthly_refresh
+from gablemart.plans.history.refresh import MONTHLY_CUTOFFS, RefreshedFact, fact_monthly_refresh
 from gablemart.plans.history.revisions import CurrentSales, listing_revision_history
 from gablemart.plans.history.snapshots import write_snapshot_history
-from gablemart.plans.warehouse.inputs import Inputs
 from gablemart.session import report_frame
 from gablemart.sources.tables import read_input
 from gablemart.statements import statement
 from gablemart.storage.tables import KeyedTable, Table
 from tests.awkward import TIMES
-from tests.building import add_file, records, write_tables
+from tests.building import add_file, arrow_table, records, write_tables
 from tests.comparing import assert_matches_sql, assert_rows
 
 
@@ -48,15 +48,51 @@ def test_each_month_writes_only_the_rows_it_touches(spark, tmp_path, out_dir):
         ("Zip: 1", date(2016, 3, 31), 60, june),
         ("Zip: 2", date(2016, 3, 31), 99, july),
     )
-    inputs = Inputs.from_tables(spark, write_tables(tmp_path / "data", sale_periods=sales))
+    data_dir = write_tables(tmp_path / "data", sale_periods=sales)
     fact = RefreshedFact(spark, out_dir)
-    fact.catch_up(inputs, [june], closed_only=True)
-    fact.catch_up(inputs, [june, july], closed_only=True)
-    prices = fact.read().select("zip", "median_sale_price_redfin", "last_batch")
-    assert_rows(prices, [(1, 30.0, 1), (2, 50.0, 0)])
+    fact.catch_up(data_dir, [june], closed_only=True)
+    fact.catch_up(data_dir, [june, july], closed_only=True)
+    shown = ["zip", "median_sale_price_redfin", "last_batch"]
+    assert_rows(fact.read().select(shown), [(1, 30.0, 1), (2, 50.0, 0)])
     assert spark.read.parquet(fact.table.live_paths()[-1]).count() == 1
-    with pytest.raises(ValueError, match="do not continue"):
-        fact.catch_up(inputs, [may, july], closed_only=False)
+
+    back_dated = sales[2] | {"median_sale_price": 70}
+    write_tables(tmp_path / "data", sale_periods=[sales[2], back_dated, sales[4]])
+    fact.catch_up(data_dir, [june, july], closed_only=True)
+    assert_rows(fact.read().select(shown), [(2, 60.0, 0)])
+
+
+def test_later_runs_merge_new_and_back_dated_files(spark, tmp_path, out_dir):
+    folder, late, early = tmp_path / "data", datetime(2023, 2, 9), datetime(2021, 1, 1)
+    for table in ("appraisals", "tract_map", "tract_zip", "home_values"):
+        data_dir = add_file(folder, table, arrow_table(table, []))
+
+    def deliver(*rows: tuple) -> None:
+        sales = [(n, f"Zip: {z}", date(2020, 3, 31), value, at) for n, z, value, at in rows]
+        listings = [(n, str(z), "202003", value, at) for n, z, value, at in rows]
+        for table, columns, cells in (
+            ("sale_periods", "region period_end homes_sold last_updated", sales),
+            ("listing_months", "postal_code month_date_yyyymm pending_ratio landed_at", listings),
+        ):
+            add_file(folder, table, arrow_table(table, records(f"line_no {columns}", *cells)))
+
+    deliver((1, 7, 1, early), (2, 7, 10, late))
+    fact_monthly_refresh(spark, data_dir, out_dir)
+    deliver((3, 7, 100, early), (4, 8, 5, late), (5, 9, 2, early))
+    index = records("regionname d_2020_12_31", (7, 300))
+    add_file(folder, "home_values", arrow_table("home_values", index))
+    refreshed = fact_monthly_refresh(spark, data_dir, out_dir)
+    assert_matches_sql(refreshed, statement("fact_monthly_refresh"), data_dir)
+
+    written = set(Path(out_dir).rglob("*"))
+    fact_monthly_refresh(spark, data_dir, out_dir)
+    assert set(Path(out_dir).rglob("*")) == written
+    cutoffs = [*MONTHLY_CUTOFFS, datetime(2023, 2, 1)]
+    further = fact_monthly_refresh(spark, data_dir, out_dir, cutoffs)
+    assert_rows(
+        further.select("zip", "homes_sold_redfin", "pending_ratio_realtor", "last_batch"),
+        [(7, 111, 37, 4), (8, 5, 5, 4), (9, 2, None, 0)],
+    )
 
 
 def test_sales_loads_may_come_in_any_order_twice_or_stop(spark, awkward_dir, out_dir):
