@@ -11,33 +11,34 @@ from gablemart.storage.workspace import materialize
 # A middle key is a hub if its pairs would outnumber its rows this many times.
 HUB_EXPANSION = 16
 
-# Each hub takes one bit of a bigint. Smaller hubs beyond that are paired like ordinary keys.
-MAX_HUBS = 63
-
 
 class Reach:
     """Which sources reach which targets through a shared middle key, each pair counted once.
 
     ``sources`` has the columns (source, via) and ``targets`` has (target, via), in that order,
-    without nulls or repeats. Ordinary middle keys are expanded into pairs. Hubs never are: each
-    source and target carries a bit mask of its hubs, sources with equal masks are added up, and a
-    target receives the subtotals whose mask overlaps its own. A pair that also shares a hub is
-    left out of the expanded pairs, so the result is exact.
+    without nulls or repeats. Ordinary middle keys are expanded into pairs. Hubs never are, however
+    many there may be: the sources, or targets, with the same set of hubs form a class, and a class
+    of targets receives one subtotal from each class of sources with which it shares a hub. A pair
+    that also shares a hub is left out of the expanded pairs, so the result is exact.
     """
 
     def __init__(self, sources: DataFrame, targets: DataFrame, reused: bool = False):
         sources, targets = sources.toDF("source", "via"), targets.toDF("target", "via")
-        self._hubs = _hubs(sources, targets)
-        if self._hubs:
-            self._source_masks = _hub_masks(sources, "source", self._hubs)
-            self._target_masks = _hub_masks(targets, "target", self._hubs)
-            is_plain = ~F.col("via").isin(self._hubs)
-            sources = sources.where(is_plain).join(self._source_masks, "source", "left")
-            targets = targets.where(is_plain).join(self._target_masks, "target", "left")
-            pairs = sources.join(targets, "via").where("coalesce(source_mask & target_mask, 0) = 0")
-        else:
-            pairs = sources.join(targets, "via")
+        hubs = materialize(_hubs(sources, targets))
+        self._has_hubs = not hubs.isEmpty()
+        pairs = sources.join(hubs, "via", "anti").join(targets.join(hubs, "via", "anti"), "via")
         pairs = pairs.select("source", "target").distinct()
+        if self._has_hubs:
+            self._source_classes, source_hubs = _classes(sources, hubs, "source")
+            self._target_classes, target_hubs = _classes(targets, hubs, "target")
+            meetings = source_hubs.join(target_hubs, "via").select("source_class", "target_class")
+            self._class_pairs = materialize(meetings.distinct())
+            pairs = (
+                pairs.join(self._source_classes, "source", "left")
+                .join(self._target_classes, "target", "left")
+                .join(self._class_pairs, meetings.columns, "anti")
+                .select("source", "target")
+            )
         self._pairs = materialize(pairs) if reused else pairs
 
     def gather(self, values: DataFrame, layers: Sequence[str] = ()) -> DataFrame:
@@ -48,45 +49,38 @@ class Reach:
         summed = [name for name in values.columns if name not in ("source", *layers)]
         sums = [F.sum(name).alias(name) for name in summed]
         received = values.join(self._pairs, "source")
-        if self._hubs:
+        if self._has_hubs:
             received = union_all([received, self._through_hubs(values, layers, sums)])
         return received.groupBy("target", *layers).agg(*sums)
 
     def _through_hubs(self, values: DataFrame, layers: Sequence[str], sums: list) -> DataFrame:
-        offered = values.join(self._source_masks, "source").groupBy("source_mask", *layers)
-        wanted = self._target_masks.select("target_mask").distinct()
-        # Two masks meet once per common hub; only the meeting at the lowest of them counts.
-        by_mask = (
-            self._per_hub(offered.agg(*sums), "source_mask")
-            .join(self._per_hub(wanted, "target_mask"), "bit")
-            .where("source_mask & target_mask & (bit - 1) = 0")
-            .groupBy("target_mask", *layers)
+        by_class = (
+            values.join(self._source_classes, "source")
+            .groupBy("source_class", *layers)
+            .agg(*sums)
+            .join(self._class_pairs, "source_class")
+            .groupBy("target_class", *layers)
             .agg(*sums)
         )
-        return lookup_join(self._target_masks, by_mask, ["target_mask"])
+        return lookup_join(self._target_classes, by_class, ["target_class"])
 
-    def _per_hub(self, rows: DataFrame, mask: str) -> DataFrame:
-        bits = ", ".join(f"{1 << place}L" for place in range(len(self._hubs)))
-        return rows.selectExpr("*", f"explode(array({bits})) AS bit").where(f"{mask} & bit <> 0")
 
-
-def _hubs(sources: DataFrame, targets: DataFrame) -> list:
+def _hubs(sources: DataFrame, targets: DataFrame) -> DataFrame:
     ends = union_all([sources.selectExpr("via", "1D AS m"), targets.selectExpr("via", "1D AS n")])
-    crowded = (
+    return (
         ends.groupBy("via")
         .agg(F.expr("sum(m) * sum(n) AS pairs"), F.expr("count(*) AS size"))
         .where(f"pairs > {HUB_EXPANSION} * size")
+        .select("via")
     )
-    return [row.via for row in crowded.orderBy(F.desc("pairs"), "via").take(MAX_HUBS)]
 
 
-def _hub_masks(links: DataFrame, side: str, hubs: list) -> DataFrame:
-    return materialize(
-        links.withColumn("place", F.array_position(F.lit(hubs), F.col("via")))
-        .where("place > 0")
-        .groupBy(side)
-        .agg(F.expr(f"bit_or(shiftleft(1L, int(place) - 1)) AS {side}_mask"))
-    )
+def _classes(links: DataFrame, hubs: DataFrame, side: str) -> tuple[DataFrame, DataFrame]:
+    """Each node's class, named by the digest of its sorted hubs, and the hubs of each class."""
+    hub_links = links.join(hubs, "via", "semi")
+    digest = F.unhex(F.sha2(F.to_json(F.sort_array(F.collect_list("via"))), 256))
+    classes = materialize(hub_links.groupBy(side).agg(digest.alias(f"{side}_class")))
+    return classes, hub_links.join(classes, side).select(f"{side}_class", "via").distinct()
 
 
 def spread_outward(members: DataFrame, known: DataFrame) -> DataFrame:
@@ -97,8 +91,11 @@ def spread_outward(members: DataFrame, known: DataFrame) -> DataFrame:
     value for every node that can be reached: the mean over its neighbours one hop closer. Each
     step reads only the last two frontiers, since a neighbour can be in no earlier one.
     """
-    neighbours = Reach(members, members, reused=True)
-    frontiers = [known.toDF("node", "layer", "value")]
+    members, known = members.toDF("node", "group"), known.toDF("node", "layer", "value")
+    layer_count = known.select(F.count_distinct("layer")).scalar()
+    complete = known.groupBy("node").count().where(F.col("count") == layer_count)
+    neighbours = Reach(members, materialize(members.join(complete, "node", "anti")), reused=True)
+    frontiers = [known]
     while True:
         offers = frontiers[-1].selectExpr("node AS source", "layer", "value", "1 AS offers")
         reached = materialize(

@@ -47,9 +47,7 @@ def test_a_long_scattered_chain_takes_few_passes(spark, as_on_a_cluster, monkeyp
     assert len(passes) <= 15
 
 
-@pytest.mark.parametrize("max_hubs", [63, 1])
-def test_pairs_that_share_hubs_and_plain_keys_count_once(spark, monkeypatch, max_hubs):
-    monkeypatch.setattr("gablemart.operators.reach.MAX_HUBS", max_hubs)
+def test_pairs_that_share_hubs_and_plain_keys_count_once(spark):
     dice = Random(5)
 
     def link() -> tuple[int, int]:
@@ -57,7 +55,7 @@ def test_pairs_that_share_hubs_and_plain_keys_count_once(spark, monkeypatch, max
 
     sources, targets = ({link() for _ in range(500)} for _ in range(2))
     reach = Reach(*(report_frame(spark, list(s), "node int, via int") for s in (sources, targets)))
-    assert len(reach._hubs) == min(max_hubs, 3)
+    assert reach._source_classes.select("source_class").distinct().count() == 2**3 - 1
 
     reached_by = defaultdict(set)
     for target, via in targets:
@@ -67,6 +65,17 @@ def test_pairs_that_share_hubs_and_plain_keys_count_once(spark, monkeypatch, max
     assert_rows(reach.gather(values), expected)
 
 
+def test_none_of_many_hubs_is_expanded_or_collected(spark, monkeypatch):
+    """Each of 200 hubs has 100 members, and shares half of them with the next one."""
+    links = spark.range(200 * 100).selectExpr("id DIV 100 * 50 + id % 100 AS node", "id DIV 100")
+    with monkeypatch.context() as patch:
+        patch.setattr(type(links), "collect", lambda _: pytest.fail("rows were collected"))
+        reach = Reach(links, links)
+    assert reach._pairs.count() == 0 and reach._class_pairs.count() == 3 * 201 - 2
+    counts = reach.gather(spark.range(10_050).selectExpr("id AS source", "1 AS count"))
+    assert_rows(counts, [(node, 150 if 50 <= node < 10_000 else 100) for node in range(10_050)])
+
+
 def filled_by_brute_force(data_dir: str) -> list[tuple]:
     members = defaultdict(set)
     for row in pq.read_table(f"{data_dir}/tract_zip.parquet").to_pylist():
