@@ -1,9 +1,12 @@
 """Each series' most correlated peers within its group, exactly.
 
-Two series are compared over the periods that both have, so no index can rule a peer out and every
-candidate must be scored. That is done without a row per pair: a group is dealt into blocks, each
-pair of blocks is scored as a few matrix products in a task of its own, and only the best peers of
-each series leave that task. A hot group becomes many equal tasks.
+There is no row per pair: a group is dealt into blocks, a pair of blocks is scored as a few matrix
+products in a task of its own, and only the best peers of each series leave that task.
+
+Among series with the same gaps, a correlation is the cosine of the angle between the standardized
+series. So similar series share a block, which then lies in a narrow cone, and a tile is skipped if
+its two cones are too far apart to beat the peers that every series has in its own block. Series
+with different gaps are compared over other periods, so no such bound holds and they are all scored.
 """
 
 from collections.abc import Iterator
@@ -12,15 +15,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gablemart.operators.joins import lookup_join
 from gablemart.operators.ordering import top_per_key
+from gablemart.storage.workspace import materialize
 
 BLOCK_SERIES = 1024
 
 # Correlations that agree to this many decimals are ties, which the lower key wins.
 TIE_DECIMALS = 9
 
+# Series are similar if they lie on the same side of this many fixed planes.
+_PLANES = 16
+
+# A bound must miss by far more than rounding error or a tie before its tile is skipped.
+_MARGIN = 1e-6
+
 
 def _moments(series: np.ndarray) -> tuple[np.ndarray, ...]:
     """Per cell: whether it is filled, its centred value and the square of that; 0 in gaps."""
@@ -64,6 +75,69 @@ def _best(
         remaining[rows, best] = -np.inf
 
 
+def _matrix(series: pa.ListArray) -> np.ndarray:
+    return series.flatten().to_numpy(zero_copy_only=False).reshape(len(series), -1)
+
+
+def _shapes(series: pa.Array) -> pa.Array:
+    """A number that series share if they have the same gaps and a similar course."""
+    filled, centred, _ = _moments(_matrix(series))
+    dice = np.random.default_rng(0)
+    traits = np.hstack([filled > 0, centred @ dice.normal(size=(filled.shape[1], _PLANES)) > 0])
+    return pa.array(traits @ dice.integers(2**48, size=traits.shape[1]))
+
+
+def _in_blocks(members: DataFrame, group: str, block_series: int) -> DataFrame:
+    """Add ``block``. A large group's common shapes get their own blocks; the rest are mixed."""
+    shaped = materialize(members.withColumn("shape", F.arrow_udf(_shapes, "bigint")("series")))
+    is_common = f"count >= {block_series} / 4 AND group_size > {block_series}"
+    counts = shaped.groupBy(group, "shape").count()
+    sizes = counts.groupBy(group).agg(F.sum("count").alias("group_size"))
+    pools = counts.join(sizes, group).withColumn("pool", F.expr(f"IF({is_common}, shape, -1)"))
+    needed = pools.groupBy(group, "pool").agg(F.ceil(F.sum("count") / block_series).alias("blocks"))
+    block = f"xxhash64({group}, pool, pmod(xxhash64(key), blocks)) AS block"
+    dealt = lookup_join(shaped, pools.join(needed, [group, "pool"]), [group, "shape"])
+    return materialize(dealt.selectExpr("key", group, "series", block))
+
+
+def _tiles(blocked: DataFrame, group: str, count: int, min_periods: int) -> DataFrame:
+    """The pairs of blocks, ``low`` and ``high``, that can hold one of a series' best peers."""
+    cone = pa.schema(
+        {
+            "block": pa.int64(),
+            "gaps": pa.binary(),
+            "axis": pa.list_(pa.float64()),
+            "opening": pa.float64(),
+            "to_beat": pa.float64(),
+        }
+    )
+
+    def measure(block_id: tuple, block: pa.Table) -> pa.Table:
+        values, found = _matrix(block["series"].combine_chunks()), {"block": block_id[0].as_py()}
+        filled, centred, _ = _moments(values)
+        if len(values) > count and (filled == filled[0]).all():
+            scores, _ = _correlations(values, values, min_periods)
+            np.fill_diagonal(scores, -np.inf)
+            if (to_beat := np.partition(scores, -count)[:, -count].min()) > 0:
+                directions = centred / np.linalg.norm(centred, axis=1, keepdims=True)
+                axis = directions[(directions @ directions.sum(axis=0)).argmax()]
+                opening = np.arccos((directions @ axis).min().clip(-1, 1))
+                found |= dict(gaps=filled[0].tobytes(), axis=axis, opening=opening, to_beat=to_beat)
+        return pa.Table.from_pylist([found], cone)
+
+    measured = blocked.groupBy("block").applyInArrow(measure, from_arrow_schema(cone))
+    cones = materialize(measured.join(blocked.select(group, "block").distinct(), "block"))
+    cosine = "aggregate(zip_with(a.axis, b.axis, (x, y) -> x * y), 0D, (sum, each) -> sum + each)"
+    closest = f"greatest(acos(greatest(least({cosine}, 1D), -1D)) - a.opening - b.opening, 0D)"
+    hopeless = f"a.gaps = b.gaps AND cos({closest}) + {_MARGIN}D < least(a.to_beat, b.to_beat)"
+    return (
+        cones.alias("a")
+        .join(cones.alias("b"), group)
+        .where(f"a.block <= b.block AND ({hopeless}) IS NOT TRUE")
+        .selectExpr("a.block AS low", "b.block AS high")
+    )
+
+
 def top_correlated(
     rows: DataFrame,
     key: str,
@@ -81,9 +155,7 @@ def top_correlated(
 
     def score_tile(tile_id: tuple, tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("key")
-        keys = tile["key"].to_numpy()
-        cells = tile["series"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        values = cells.reshape(len(keys), -1)
+        keys, values = tile["key"].to_numpy(), _matrix(tile["series"].combine_chunks())
         low, high = (tile["block"].to_numpy() == block.as_py() for block in tile_id[1:])
         scores, periods = _correlations(values[low], values[high], min_periods)
         if tile_id[1] == tile_id[2]:
@@ -94,16 +166,13 @@ def top_correlated(
         return pa.concat_tables([*forward, *backward])
 
     members = rows.selectExpr(f"{key} AS key", group, f"{series} AS series").where(
-        f"{group} IS NOT NULL"
+        f"{group} IS NOT NULL AND size(array_compact(series)) >= {min_periods}"
     )
-    sizes = members.groupBy(group).agg(F.expr(f"ceil(count(*) / {block_series}) AS blocks"))
+    blocked = _in_blocks(members, group, block_series)
+    tiles = _tiles(blocked, group, count, min_periods)
+    sides = tiles.selectExpr("*", "explode(array_distinct(array(low, high))) AS block")
     best_per_tile = (
-        lookup_join(members.where(f"size(array_compact(series)) >= {min_periods}"), sizes, [group])
-        .withColumn("block", F.expr("pmod(xxhash64(key), blocks)"))
-        .withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
-        .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
-        # Rows that the join left partitioned by group would otherwise stay in one task.
-        .repartition(group, "low", "high")
+        lookup_join(blocked, sides, ["block"])
         .groupBy(group, "low", "high")
         .applyInArrow(
             score_tile,

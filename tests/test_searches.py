@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from gablemart.operators import correlation
 from gablemart.operators.correlation import top_correlated
 from gablemart.operators.spatial import nearest_neighbors, sums_within
 from gablemart.plans.geography.neighbors import nearest_zips
@@ -88,3 +89,24 @@ def test_peers_do_not_depend_on_the_blocks(spark, as_on_a_cluster, block_series)
     rows += [(100, "alone", rows[0][2]), (101, None, rows[0][2]), (102, None, rows[0][2])]
     frame = report_frame(spark, rows, "id bigint, metro string, cells array<double>")
     assert_rows(top_correlated(frame, "id", "metro", "cells", 3, 15, block_series), expected)
+
+
+def test_most_tiles_of_a_clustered_group_are_skipped(spark, monkeypatch):
+    dice = np.random.default_rng(1)
+    series = np.repeat(dice.normal(size=(12, 40)), 100, axis=0) + dice.normal(0, 0.02, (1200, 40))
+    series[::97, :6] = np.nan
+    series[5::200] = dice.normal(size=(6, 40))
+    expected = [
+        (key, rank, peer)
+        for key, scores in pd.DataFrame(series.T).corr().round(9).items()
+        for rank, peer in enumerate(scores.drop(key).nlargest(3).index, start=1)
+    ]
+
+    listed, tiles_of = [], correlation._tiles
+    monkeypatch.setattr(correlation, "_tiles", lambda *a: listed.append(tiles_of(*a)) or listed[0])
+    rows = [(n, "all", [None if np.isnan(v) else v for v in row]) for n, row in enumerate(series)]
+    frame = report_frame(spark, rows, "id bigint, metro string, cells array<double>")
+    peers = top_correlated(frame, "id", "metro", "cells", 3, 15, block_series=40)
+    assert_rows(peers.select("id", "rank_no", "peer"), expected)
+    tiles, blocks = listed[0].selectExpr("count(*)", "count_if(low = high)").first()
+    assert tiles < blocks * (blocks + 1) / 2 / 3
