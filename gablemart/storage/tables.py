@@ -9,12 +9,13 @@ time.
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime, timezone
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gablemart.errors import UnreadableTableError
 from gablemart.operators.ordering import first_per_key
@@ -101,7 +102,7 @@ class CommitFolder:
 
     kind: str
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType | None = None):
         self.spark = spark
         self.path = str(path)
         self._schema = schema
@@ -190,9 +191,12 @@ class AppendTable(CommitFolder):
         """The rows of one load."""
         return self._read([commit.path for commit in self.commits() if commit.label == label])
 
-    def read_other_loads(self, label: str) -> DataFrame:
-        """The rows of all loads but one."""
-        return self._read([commit.path for commit in self.commits() if commit.label != label])
+    def read_other_loads(self, label: str, subfolders: Collection[str]) -> DataFrame:
+        """The rows that all loads but one have in these subfolders, such as ``state=NY``."""
+        others = [commit.path for commit in self.commits() if commit.label != label]
+        parts = (part for path in others for part in files.find(self.spark, f"{path}/*=*"))
+        wanted = [part for part in parts if part.rpartition("/")[2] in subfolders]
+        return self._read(wanted) if wanted else self._read(others).where("false")
 
 
 class KeyedTable(CommitFolder):

@@ -3,7 +3,6 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gablemart.functions.values import is_present
 from gablemart.operators.joins import union_all
@@ -14,7 +13,7 @@ from gablemart.session import concurrently
 from gablemart.sources.tables import stream_input
 from gablemart.storage.tables import AppendTable
 from gablemart.storage.workspace import materialize, output_folder
-from gablemart.streaming.runner import batch_label, keyed_stream, run_batches
+from gablemart.streaming.runner import MonthlyLog, batch_label, keyed_stream, run_batches
 
 MATCH_REACH = timedelta(days=31)
 
@@ -82,26 +81,23 @@ def stream_sales_listing_match(
     log that lies within reach of it, in a batch join whose hot keys Spark can split.
     """
     out_dir = output_folder(spark, out_dir)
-    log = AppendTable(spark, f"{out_dir}/sales_listing_arrivals")
+    sales = keyed_stream(spark, data_dir, "sale_periods")
+    listings = keyed_stream(spark, data_dir, "listing_months")
+    both = _arrivals(sales, "sale", "last_updated", "median_sale_price").unionByName(
+        _arrivals(listings, "listing", "landed_at", "median_listing_price")
+    )
+    log = MonthlyLog(both, f"{out_dir}/sales_listing_arrivals", "at")
     matches = AppendTable(spark, f"{out_dir}/sales_listing_matches")
 
     def match(batch: DataFrame, batch_no: int) -> None:
         label = batch_label(batch_no)
-        log.append(batch, label)
+        log.add(batch, label)
         new = log.read_load(label)
         pairs = _pairs(new, new)
         if batch_no:
-            earliest = new.agg(F.min("at") - MATCH_REACH).scalar()
-            latest = new.agg(F.max("at") + MATCH_REACH).scalar()
-            old = log.read_other_loads(label).where(F.col("at").between(earliest, latest))
+            old = log.around(new, label, MATCH_REACH)
             pairs = union_all([pairs, _pairs(new, old), _pairs(old, new)])
         matches.append(pairs, label)
 
-    sales = keyed_stream(spark, data_dir, "sale_periods")
-    listings = keyed_stream(spark, data_dir, "listing_months")
-    both = [
-        _arrivals(sales, "sale", "last_updated", "median_sale_price"),
-        _arrivals(listings, "listing", "landed_at", "median_listing_price"),
-    ]
-    run_batches(union_all(both), match, out_dir, "sales_listing_matches")
+    run_batches(both, match, out_dir, "sales_listing_matches")
     return matches.read()

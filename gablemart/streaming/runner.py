@@ -1,12 +1,15 @@
 """Running a stream up to the end of what has arrived."""
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gablemart.functions.dates import month_number
 from gablemart.plans.warehouse.keys import keyed
 from gablemart.sources.tables import stream_input
-from gablemart.storage.tables import KeyedTable
+from gablemart.storage.tables import AppendTable, KeyedTable
 
 
 def keyed_stream(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
@@ -44,3 +47,28 @@ def keep_current(aggregate: DataFrame, keys: Sequence[str], out_dir: str, name:
     table = KeyedTable(aggregate.sparkSession, f"{out_dir}/{name}", keys)
     run_batches(aggregate, lambda rows, no: table.upsert(rows, batch_label(no)), out_dir, name)
     return table.read()
+
+
+class MonthlyLog(AppendTable):
+    """What a stream has seen, in one subfolder per load and month of the column ``time``.
+
+    A batch looks back only at the months it has rows in, however late some of them are.
+    """
+
+    def __init__(self, rows: DataFrame, path: str, time: str):
+        super().__init__(rows.sparkSession, path, rows.schema)
+        self._time = F.col(time)
+
+    def add(self, rows: DataFrame, label: str) -> None:
+        """Add a batch unless it is stored."""
+        self.append(rows.withColumn("month", _month(self._time)), label, folder_by=["month"])
+
+    def around(self, rows: DataFrame, label: str, reach: timedelta = timedelta()) -> DataFrame:
+        """The other batches' rows in all months that come within ``reach`` of these rows."""
+        near = F.sequence(_month(self._time - reach), _month(self._time + reach))
+        months = rows.select(F.explode(near)).distinct().collect()
+        return self.read_other_loads(label, {f"month={month}" for (month,) in months})
+
+
+def _month(time: Column) -> Column:
+    return F.coalesce(month_number(time), F.lit(0))

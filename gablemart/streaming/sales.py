@@ -9,9 +9,8 @@ from gablemart.operators.joins import lookup_join
 from gablemart.plans.warehouse.keys import ZIP_YEAR
 from gablemart.plans.warehouse.yearly import yearly_sales
 from gablemart.sources.tables import stream_input
-from gablemart.storage.tables import AppendTable
 from gablemart.storage.workspace import materialize, output_folder
-from gablemart.streaming.runner import batch_label, keep_current, run_batches
+from gablemart.streaming.runner import MonthlyLog, batch_label, keep_current, run_batches
 
 LATE_AFTER_DAYS = 45
 
@@ -51,17 +50,10 @@ def stream_feed_monitor(
 
 
 def _not_yet_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows without a copy in ``stored``.
-
-    Copies share their release time, so stored files with only older releases are skipped, and of
-    the others only the same releases are shuffled.
-    """
-    rows = materialize(rows)
-    oldest = rows.agg(F.min("last_updated")).scalar()
-    recent = stored.where((stored.last_updated >= oldest) | stored.last_updated.isNull())
+    """The rows without a copy in ``stored``, of which only the same releases are shuffled."""
     release = "xxhash64(last_updated) AS release"
     releases = rows.selectExpr(release).distinct()
-    earlier = lookup_join(recent.selectExpr("*", release), releases, ["release"], "semi")
+    earlier = lookup_join(stored.selectExpr("*", release), releases, ["release"], "semi")
     same = reduce(Column.__and__, (rows[name].eqNullSafe(earlier[name]) for name in rows.columns))
     return rows.join(earlier, same, "anti")
 
@@ -73,12 +65,15 @@ def stream_dedup_sales(spark: SparkSession, data_dir: str, out_dir: str | None =
     keep a second copy of the whole feed as state and send all copies of a row to one task.
     """
     out_dir = output_folder(spark, out_dir)
-    table = AppendTable(spark, f"{out_dir}/distinct_sales")
+    sales = stream_input(spark, data_dir, "sale_periods").drop("line_no")
+    table = MonthlyLog(sales, f"{out_dir}/distinct_sales", "last_updated")
 
     def append_new(batch: DataFrame, batch_no: int) -> None:
-        rows = _not_yet_stored(batch.distinct(), table.read()) if batch_no else batch.distinct()
-        table.append(rows, batch_label(batch_no))
+        rows, label = batch.distinct(), batch_label(batch_no)
+        if batch_no:
+            rows = materialize(rows)
+            rows = _not_yet_stored(rows, table.around(rows, label))
+        table.add(rows, label)
 
-    sales = stream_input(spark, data_dir, "sale_periods").drop("line_no")
     run_batches(sales.replace(float("nan"), None), append_new, out_dir, "distinct_sales")
     return table.read()
