@@ -28,7 +28,7 @@ RIDGE = 1e-3
 def _monthly_growth(earlier: int, later: int) -> str:
     """The SQL for the mean growth between two months, counted from the example's December."""
     start, end = (f"get(cells, origin + {month})" for month in (earlier, later))
-    change = f"ln({end} / {start}) / {later - earlier}"
+    change = f"nanvl(ln({end} / {start}), NULL) / {later - earlier}"
     return f"sign({change}) * least(abs({change}), {MAX_MONTHLY_GROWTH}D)"
 
 

@@ -203,6 +203,45 @@ def test_the_outlook_without_anything_to_learn_from(spark, tmp_path):
     assert_rows(outlook.price_decline_risk(spark, data_dir), [(1, 1.25, 0.5, None)])
 
 
+def test_infinite_cells_do_not_stop_the_risk_model(spark, tmp_path):
+    rows = [
+        {"regionname": n, **month_cells(2018, 1e5 * np.exp((n - 4.5) / 1000 * np.arange(48)))}
+        for n in range(10)
+    ]
+    rows[0] |= dict.fromkeys(["d_2020_11_30", "d_2020_12_31"], np.inf)
+    rows[1] |= dict.fromkeys(["d_2021_11_30", "d_2021_12_31"], np.inf)
+    risks = outlook.price_decline_risk(spark, write_tables(tmp_path, home_values=rows)).collect()
+    assert len(risks) == 10 and all(0 <= row.decline_risk <= 1 for row in risks)
+
+
+def test_values_asking_prices_and_supply_turn_a_market_together(spark, tmp_path):
+    """From 2018 on, ZIP 1 grows by 0.8 * 3% + 0.2 * 5% + 0.02 * 50% = 4.4%, which is a boom.
+
+    Each other ZIP lacks one of the three changes, and stays below the 4% that a boom needs.
+    """
+
+    def path(yearly_rate: float) -> np.ndarray:
+        return 1e5 * np.exp(np.cumsum([0] * 36 + [yearly_rate] * 36) / 12)
+
+    rates = {1: (0.03, 0.05, -0.5), 2: (0, 0.05, -0.5), 3: (0.03, 0, -0.5), 4: (0.03, 0.05, 0)}
+    listings = [
+        (str(zip_code), f"{2015 + n // 12}{n % 12 + 1:02d}", *figures)
+        for zip_code, (_, asking, supply) in rates.items()
+        for n, figures in enumerate(zip(path(asking), path(supply)))
+    ]
+    columns = "postal_code month_date_yyyymm median_listing_price active_listing_count"
+    data_dir = write_tables(
+        tmp_path,
+        home_values=[{"regionname": z, **month_cells(2015, path(rates[z][0]))} for z in rates],
+        listing_months=records(columns, *listings),
+    )
+    turns = phases.market_turning_points(spark, data_dir)
+    assert_rows(
+        turns.where("to_phase = 'boom'").selectExpr("zip", "from_phase", "year(month_start)"),
+        [(1, "standstill", 2018)],
+    )
+
+
 def test_planted_turns_are_found_in_values_and_in_listings(spark, tmp_path):
     yearly_rates = [0.12] * 30 + [0.01] * 30 + [-0.1] * 30
     path = 1e5 * np.exp(np.cumsum(yearly_rates) / 12)
