@@ -46,15 +46,19 @@ def _grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     return rows.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)).groupBy(*keys)
 
 
+def aggregates(measures: Sequence[Measure]) -> list[Column]:
+    """The measures as named aggregate columns."""
+    return [
+        F.expr(f"{_sum(m) if m.is_sum else f'avg({_value(m)})'} AS {quoted(m.name)}")
+        for m in measures
+    ]
+
+
 def rollup(
     rows: DataFrame, keys: Sequence[str], measures: Sequence[Measure], *leading: Column
 ) -> DataFrame:
     """One row per key with any ``leading`` aggregates and then the measures."""
-    columns = [
-        F.expr(f"{_sum(m) if m.is_sum else f'avg({_value(m)})'} AS {quoted(m.name)}")
-        for m in measures
-    ]
-    return _grouped(rows, keys).agg(*leading, *columns)
+    return _grouped(rows, keys).agg(*leading, *aggregates(measures))
 
 
 def annual_rollup(

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gablemart.functions.values import quoted
+
 
 @dataclass(frozen=True)
 class Key:
@@ -29,13 +31,14 @@ def with_keys(rows: DataFrame, *keys: Key) -> DataFrame:
     return _parsed(rows, keys).where(" AND ".join(f"{key.name} IS NOT NULL" for key in keys))
 
 
-def rejected_rows(rows: DataFrame, *keys: Key) -> DataFrame:
-    """The other rows, whole, with the ``reason`` and ``raw_value`` of their first faulty key."""
+def screened(rows: DataFrame, *keys: Key) -> DataFrame:
+    """All rows with their keys, and the struct ``rejected`` where any of these cannot be read.
+
+    It holds the whole row, and the ``reason`` and ``raw_value`` of its first faulty key.
+    """
     reasons = " ".join(f"WHEN {key.name} IS NULL THEN '{key.fault}'" for key in keys)
     values = " ".join(f"WHEN {key.name} IS NULL THEN string({key.source})" for key in keys)
-    return (
-        _parsed(rows, keys)
-        .selectExpr("*", f"CASE {reasons} END AS reason", f"CASE {values} END AS raw_value")
-        .where("reason IS NOT NULL")
-        .drop(*[key.name for key in keys])
-    )
+    fields = [*map(quoted, rows.columns), f"CASE {reasons} END AS reason"]
+    whole = f"struct({', '.join(fields)}, CASE {values} END AS raw_value)"
+    is_faulty = " OR ".join(f"{key.name} IS NULL" for key in keys)
+    return _parsed(rows, keys).selectExpr("*", f"IF({is_faulty}, {whole}, NULL) AS rejected")

@@ -4,18 +4,33 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gablemart.operators.profile import changed_measures
-from gablemart.plans.history.deliveries import delivered
-from gablemart.plans.warehouse.keys import ZIP_YEAR
-from gablemart.plans.warehouse.yearly import yearly_sales
+from gablemart.operators.rollup import merge_subtotals, subtotals
+from gablemart.plans.history.deliveries import delivery_number
+from gablemart.plans.warehouse.keys import ZIP_YEAR, keyed
+from gablemart.plans.warehouse.yearly import SALE_MEASURES
 from gablemart.sources.tables import read_input
 from gablemart.storage.tables import SnapshotTable
-from gablemart.storage.workspace import output_folder
+from gablemart.storage.workspace import materialize, output_folder
 
 YEARLY_RUNS = (datetime(2022, 1, 1), datetime(2023, 1, 1), datetime(2024, 1, 1))
 
 
+def _sales_as_of(sales: DataFrame, times: Sequence[datetime]) -> list[DataFrame]:
+    """The yearly sales as of each time, earliest first, and as of now, all from a single pass."""
+    dated = keyed(sales, "sale_periods").withColumns(
+        {"year": F.year("period_end"), "delivery": delivery_number("last_updated", times)}
+    )
+    parts = materialize(subtotals(dated, [*ZIP_YEAR, "delivery"], SALE_MEASURES))
+    columns = [*ZIP_YEAR, *(measure.name for measure in SALE_MEASURES)]
+    return [
+        merge_subtotals(parts.where(f"delivery <= {last}"), ZIP_YEAR, SALE_MEASURES).select(columns)
+        for last in range(len(times) + 1)
+    ]
+
+
 def write_snapshot_history(
     spark: SparkSession,
     data_dir: str,
@@ -29,10 +44,9 @@ def write_snapshot_history(
     """
     history = SnapshotTable(spark, f"{output_folder(spark, out_dir)}/sales_zip_year_history")
     sales = read_input(spark, data_dir, "sale_periods")
-    *earlier, current = sorted(run_times)
-    for run_time in earlier:
-        history.write(yearly_sales(delivered(sales, "last_updated", before=run_time)), run_time)
-    history.write(yearly_sales(sales), current)
+    run_times = sorted(run_times)
+    for run_time, snapshot in zip(run_times, _sales_as_of(sales, run_times[:-1])):
+        history.write(snapshot, run_time)
     return history.read_history()
 
 
@@ -40,6 +54,5 @@ def snapshot_diff(
     spark: SparkSession, data_dir: str, since: datetime = YEARLY_RUNS[0]
 ) -> DataFrame:
     """Show which yearly sales figures have been added or restated since a point in time."""
-    sales = read_input(spark, data_dir, "sale_periods")
-    old = yearly_sales(delivered(sales, "last_updated", before=since))
-    return changed_measures(old, yearly_sales(sales), ZIP_YEAR)
+    old, new = _sales_as_of(read_input(spark, data_dir, "sale_periods"), [since])
+    return changed_measures(old, new, ZIP_YEAR)

@@ -3,12 +3,12 @@
 import logging
 import re
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from gablemart.errors import TableContentError, UnreadableTableError
 from gablemart.operators.profile import column_profile
@@ -33,6 +33,7 @@ class TableCheck:
     column_count: int | None = None
     all_null_columns: str | None = None
     read_error: str | None = None
+    profile: Sequence[Row] = field(default=(), repr=False)
 
     @property
     def name(self) -> str:
@@ -63,22 +64,32 @@ class TableCheck:
             raise TableContentError(f"{self.path} has no value in: {self.all_null_columns}")
 
 
-def _inspect(path: str, read: Callable[[], DataFrame]) -> TableCheck:
+def _unless_unreadable(path: str, inspect: Callable[[], TableCheck]) -> TableCheck:
     try:
-        columns = column_profile(read()).collect()
+        return inspect()
     except UnreadableTableError as error:
         return TableCheck(path, read_error=str(error))
     except (PySparkException, Py4JJavaError) as error:
         if failure := _READ_FAILURE.search(str(error)):
             return TableCheck(path, read_error=failure[0])
         raise
+
+
+def _inspect(path: str, read: Callable[[], DataFrame]) -> TableCheck:
+    columns = column_profile(read(), with_totals=True).collect()
     unfilled = sorted(c.column_name.lower() for c in columns if c.row_count and not c.filled_count)
-    return TableCheck(path, columns[0].row_count, len(columns), ",".join(unfilled))
+    return TableCheck(path, columns[0].row_count, len(columns), ",".join(unfilled), profile=columns)
+
+
+def count_rows(spark: SparkSession, path: str) -> int | None:
+    """A stored table's number of rows, without decoding its values; null if it is unreadable."""
+    counted = _unless_unreadable(path, lambda: TableCheck(path, open_table(spark, path).count()))
+    return counted.row_count
 
 
 def check_rows(path: str, read: Callable[[], DataFrame], enforce: bool = False) -> TableCheck:
     """Check the table that ``read`` gets from ``path``, in one pass over all its columns."""
-    check = _inspect(path, read)
+    check = _unless_unreadable(path, partial(_inspect, path, read))
     log.log(logging.INFO if check.passed else logging.WARNING, "%s: %s", check.verdict, check)
     if enforce:
         check.enforce()

@@ -1,13 +1,15 @@
 """Steps that read, store and check whole tables."""
 
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gablemart.plans.crosswalks.first_listed import read_crosswalks, tract_routes
 from gablemart.plans.quality.audits import INTENDED_KEYS
-from gablemart.plans.quality.gate import check_tables, gate_report
+from gablemart.plans.quality.gate import check_tables, count_rows
 from gablemart.plans.warehouse.jobs import value_index_zip_year
+from gablemart.session import concurrently, report_frame
 from gablemart.sources.tables import read_as_stored
 from gablemart.storage.tables import SnapshotTable, Table
 from gablemart.storage.workspace import output_folder
@@ -36,17 +38,20 @@ def stored_tract_routes(
     return table.read()
 
 
-def _source_checks(spark: SparkSession, data_dir: str, *findings: str) -> DataFrame:
-    checks = check_tables(spark, [f"{data_dir}/{table}.parquet" for table in INTENDED_KEYS])
-    name = "substring_index(table_name, '.', 1) AS table_name"
-    return gate_report(spark, checks).selectExpr(name, *findings)
+def _source_paths(data_dir: str) -> list[str]:
+    return [f"{data_dir}/{table}.parquet" for table in INTENDED_KEYS]
 
 
 def readable_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each of the seven sources whether every one of its files can be read."""
-    return _source_checks(spark, data_dir, "verdict <> 'unreadable' AS is_readable")
+    checks = check_tables(spark, _source_paths(data_dir))
+    rows = [(table, not check.read_error) for table, check in zip(INTENDED_KEYS, checks)]
+    return report_frame(spark, rows, "table_name string, is_readable boolean")
 
 
 def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each of the seven sources whether it has any rows, and how many."""
-    return _source_checks(spark, data_dir, "row_count", "row_count > 0 AS has_rows")
+    counts = concurrently(spark, *[partial(count_rows, spark, p) for p in _source_paths(data_dir)])
+    rows = list(zip(INTENDED_KEYS, counts))
+    report = report_frame(spark, rows, "table_name string, row_count bigint")
+    return report.selectExpr("*", "row_count > 0 AS has_rows")

@@ -41,20 +41,22 @@ PRICE_COLUMNS = {
 }
 
 
-def yearly_fact(inputs: Inputs, staged_appraisals: DataFrame | None = None) -> DataFrame:
-    """One row per ZIP and year. The appraisal figures are computed unless staged ones are given."""
-    if staged_appraisals is None:
-        staged_appraisals = yearly.yearly_appraisals(
-            inputs.appraisals, inputs.tract_map, inputs.tract_zip
-        )
-    sources = {
-        APPRAISAL_SUFFIX: staged_appraisals,
-        SALE_SUFFIX: yearly.yearly_sales(inputs.sales),
-        LISTING_SUFFIX: yearly.yearly_listings(inputs.listings),
-        INDEX_SUFFIX: yearly.yearly_index(inputs.value_cells),
-    }
-    tagged = [suffix_columns(rows, ZIP_YEAR, suffix) for suffix, rows in sources.items()]
-    return outer_join_many(tagged, ZIP_YEAR)
+def side_by_side(
+    appraisals: DataFrame, sales: DataFrame, listings: DataFrame, index: DataFrame
+) -> DataFrame:
+    """The fact table from the four sources' yearly figures."""
+    sources = zip(SOURCE_MEASURES, (appraisals, sales, listings, index))
+    return outer_join_many([suffix_columns(rows, ZIP_YEAR, tag) for tag, rows in sources], ZIP_YEAR)
+
+
+def yearly_fact(inputs: Inputs) -> DataFrame:
+    """One row per ZIP and year, without storing anything."""
+    return side_by_side(
+        yearly.yearly_appraisals(inputs.appraisals, inputs.tract_map, inputs.tract_zip),
+        yearly.yearly_sales(inputs.sales),
+        yearly.yearly_listings(inputs.listings),
+        yearly.yearly_index(inputs.value_cells),
+    )
 
 
 def monthly_fact(inputs: Inputs) -> DataFrame:

@@ -11,12 +11,11 @@ from gablemart.plans.quality.gate import gate_report
 from gablemart.plans.warehouse.dimension import dimension_rows
 from gablemart.plans.warehouse.fact import monthly_fact
 from gablemart.plans.warehouse.inputs import Inputs, listing_rows, value_cells
-from gablemart.plans.warehouse.keys import quarantine
 from gablemart.plans.warehouse.store import FACT, STAGING, Warehouse
-from gablemart.plans.warehouse.yearly import yearly_index, yearly_listings, yearly_sales
+from gablemart.plans.warehouse.yearly import load_listings, load_sales, yearly_index
 from gablemart.sources.tables import read_input
 from gablemart.storage.tables import Table
-from gablemart.storage.workspace import output_folder
+from gablemart.storage.workspace import materialize, output_folder
 from gablemart.streaming.landing import LandingArea
 
 
@@ -34,9 +33,7 @@ def listings_zip_year(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Roll the monthly listing files up to ZIP and year, without their footers."""
-    listings = listing_rows(spark, data_dir)
-    quarantine(spark, {"listing_months": listings}, output_folder(spark, out_dir), strict)
-    return yearly_listings(listings)
+    return load_listings(listing_rows(spark, data_dir), output_folder(spark, out_dir), strict)
 
 
 def sales_zip_year(
@@ -44,8 +41,7 @@ def sales_zip_year(
 ) -> DataFrame:
     """Roll the three-month sales periods up to ZIP and year."""
     sales = read_input(spark, data_dir, "sale_periods")
-    quarantine(spark, {"sale_periods": sales}, output_folder(spark, out_dir), strict)
-    return yearly_sales(sales)
+    return load_sales(sales, output_folder(spark, out_dir), strict)
 
 
 def value_index_zip_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +73,10 @@ def zip_dimension(
 ) -> DataFrame:
     """Store and check ``zipcode_table``; the result shows the legacy labels beside its columns."""
     warehouse = Warehouse(spark, output_folder(spark, out_dir), strict, enforce, legacy_labels)
-    sources = [read_input(spark, data_dir, table) for table in ("postal_places", "home_values")]
-    warehouse.build_dimension(*sources)
-    return dimension_rows(*sources)
+    postal_places = read_input(spark, data_dir, "postal_places")
+    rows = materialize(dimension_rows(postal_places, read_input(spark, data_dir, "home_values")))
+    warehouse.build_dimension(postal_places, rows)
+    return rows
 
 
 def zip_month_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

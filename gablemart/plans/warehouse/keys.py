@@ -1,6 +1,6 @@
 """How each source states its ZIP and month, and what happens if they cannot be read."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from gablemart.errors import UnreadableKeyError
 from gablemart.functions.dates import parse_yyyymm
 from gablemart.functions.keys import cast_key, labelled_key
-from gablemart.operators.screening import Key, rejected_rows, with_keys
+from gablemart.operators.rollup import Measure, aggregates
+from gablemart.operators.screening import Key, screened, with_keys
 from gablemart.session import concurrently
 from gablemart.storage.tables import Table
+from gablemart.storage.workspace import materialize
 
 POSTAL_ZIP = Key("zip", "postal_code", cast_key, "bad_zip")
 REGION_ZIP = Key("zip", "region", labelled_key, "bad_zip")
@@ -35,7 +37,7 @@ def keyed(rows: DataFrame, source: str) -> DataFrame:
 
 def _set_aside(rows: DataFrame, source: str, out_dir: str, strict: bool) -> DataFrame:
     table = Table(rows.sparkSession, f"{out_dir}/rejected/{source}")
-    rejected = table.write(rejected_rows(rows, *SOURCE_KEYS[source]))
+    rejected = table.write(rows.where("rejected IS NOT NULL").select("rejected.*"))
     if strict and (first := rejected.orderBy("line_no").first()):
         raise UnreadableKeyError(
             f"{source} line {first.line_no}: {first.reason} {first.raw_value!r}; "
@@ -51,5 +53,21 @@ def quarantine(
 
     They go to ``rejected/<source>``. If ``strict``, any such row then fails the run.
     """
-    writes = [partial(_set_aside, rows, name, out_dir, strict) for name, rows in sources.items()]
+    writes = [
+        partial(_set_aside, screened(rows, *SOURCE_KEYS[source]), source, out_dir, strict)
+        for source, rows in sources.items()
+    ]
     return dict(zip(sources, concurrently(spark, *writes)))
+
+
+def roll_up_and_quarantine(
+    rows: DataFrame, source: str, measures: Sequence[Measure], out_dir: str, strict: bool = False
+) -> DataFrame:
+    """A monthly source's measures per ZIP and year, and its ``quarantine``, from a single pass.
+
+    Each rejected row goes through the aggregation as a group of its own.
+    """
+    dated = screened(rows, *SOURCE_KEYS[source]).withColumn("year", F.year("month_start"))
+    groups = materialize(dated.groupBy(*ZIP_YEAR, "rejected").agg(*aggregates(measures)))
+    _set_aside(groups, source, out_dir, strict)
+    return groups.dropna(subset=ZIP_YEAR).drop("rejected")

@@ -1,22 +1,20 @@
 """A warehouse folder: its three tables, and the run that builds and validates them."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gablemart.operators.joins import union_all
 from gablemart.operators.profile import column_profile
 from gablemart.plans.quality.gate import TableCheck, check_table
+from gablemart.plans.warehouse import yearly
 from gablemart.plans.warehouse.dimension import dimension_rows, published_dimension
-from gablemart.plans.warehouse.fact import yearly_fact
+from gablemart.plans.warehouse.fact import side_by_side, yearly_fact
 from gablemart.plans.warehouse.inputs import Inputs, us_places
-from gablemart.plans.warehouse.keys import ZIP_YEAR, quarantine
-from gablemart.plans.warehouse.yearly import yearly_appraisals
-from gablemart.session import concurrently
+from gablemart.plans.warehouse.keys import quarantine
+from gablemart.session import concurrently, report_frame
 from gablemart.storage import files
 from gablemart.storage.tables import Table
 
@@ -42,6 +40,14 @@ class Run:
         return all(check.passed for check in self.checks.values())
 
 
+@dataclass(frozen=True)
+class _Branch:
+    """The work on one final table. ``store`` includes the ``screenings``, which run only once."""
+
+    screenings: Sequence[Callable[[], object]]
+    store: Callable[[], Run]
+
+
 class Warehouse:
     """The tables in one folder.
 
@@ -79,18 +85,16 @@ class Warehouse:
     ) -> bool:
         """Store the yearly appraisal figures unless they exist. Tell whether they were built."""
         return self.tables[STAGING].write_if_absent(
-            lambda: yearly_appraisals(appraisals, tract_map, tract_zip), force
+            lambda: yearly.yearly_appraisals(appraisals, tract_map, tract_zip), force
         )
 
     def build_fact(self, inputs: Inputs, force: bool = False) -> Run:
         """Stage the appraisals, then replace and check the fact table."""
-        sources = {"listing_months": inputs.listings, "sale_periods": inputs.sales}
-        return self._run(sources, partial(self._store_fact, inputs, force))
+        return self._run(self._fact_branch(inputs, force))
 
-    def build_dimension(self, postal_places: DataFrame, value_places: DataFrame) -> Run:
-        """Replace and check the dimension."""
-        sources = {"postal_places": us_places(postal_places)}
-        return self._run(sources, partial(self._store_dimension, postal_places, value_places))
+    def build_dimension(self, postal_places: DataFrame, rows: DataFrame) -> Run:
+        """Replace the dimension by the ``dimension_rows`` of these postal places, and check it."""
+        return self._run(self._dimension_branch(postal_places, lambda: rows))
 
     def build(self, inputs: Inputs, force: bool = False) -> Run:
         """Build and check both final tables side by side.
@@ -98,14 +102,9 @@ class Warehouse:
         A finished staging table is kept unless ``force`` is set, so this also restarts a stopped
         run. The run counts as finished only if both tables pass.
         """
+        places = partial(dimension_rows, inputs.postal_places, inputs.value_places)
         run = self._run(
-            {
-                "listing_months": inputs.listings,
-                "sale_periods": inputs.sales,
-                "postal_places": us_places(inputs.postal_places),
-            },
-            partial(self._store_fact, inputs, force),
-            partial(self._store_dimension, inputs.postal_places, inputs.value_places),
+            self._fact_branch(inputs, force), self._dimension_branch(inputs.postal_places, places)
         )
         if run.passed:
             for marker in self._markers():
@@ -119,45 +118,62 @@ class Warehouse:
 
     def control_totals(self, run: Run) -> DataFrame:
         """Per stored table and column: rows, filled values, their sum and the table's verdict."""
-        verdicts = {name: check.verdict for name, check in run.checks.items()}
-        return union_all(
-            column_profile(self.read(name), with_totals=True).select(
-                F.lit(name).alias("table_name"),
-                "column_name",
-                "row_count",
-                "filled_count",
-                "total",
-                F.lit(verdicts.get(name)).cast("string").alias("verdict"),
-            )
-            for name in self.tables
+        checked = report_frame(
+            self.spark,
+            [
+                (name, c.column_name, c.row_count, c.filled_count, c.total, check.verdict)
+                for name, check in run.checks.items()
+                for c in check.profile
+            ],
+            """table_name string, column_name string, row_count bigint, filled_count bigint,
+               total double, verdict string""",
         )
+        staged = column_profile(self.read(STAGING), with_totals=True)
+        named = staged.selectExpr(f"'{STAGING}' AS table_name", "*")
+        return checked.unionByName(named, allowMissingColumns=True)
 
     def _markers(self) -> list[str]:
         return [f"{self.tables[name].path}/{_VALIDATED}" for name in (FACT, DIMENSION)]
 
-    def _run(self, sources: Mapping[str, DataFrame], *branches: Callable[[], Run]) -> Run:
-        """Run the branches while the sources' bad rows are set aside, or after that if strict."""
-        set_aside = partial(quarantine, self.spark, sources, self.folder, self.strict)
+    def _run(self, *branches: _Branch) -> Run:
+        """Run the branches side by side; if strict, only once all their sources are screened."""
         if self.strict:
-            set_aside()
-            runs = concurrently(self.spark, *branches)
-        else:
-            *runs, _ = concurrently(self.spark, *branches, set_aside)
+            concurrently(self.spark, *[step for branch in branches for step in branch.screenings])
+        runs = concurrently(self.spark, *[branch.store for branch in branches])
         return Run(
             actions={name: action for run in runs for name, action in run.actions.items()},
             checks={name: check for run in runs for name, check in run.checks.items()},
         )
 
-    def _store_fact(self, inputs: Inputs, force: bool) -> Run:
-        built = self.stage_appraisals(inputs.appraisals, inputs.tract_map, inputs.tract_zip, force)
-        # Partitioned like the other three sources, it spares all four a further shuffle.
-        staged = self.read(STAGING).repartition(*ZIP_YEAR)
-        check = self._store_and_check(FACT, yearly_fact(inputs, staged))
-        return Run({STAGING: "built" if built else "kept", FACT: "built"}, {FACT: check})
+    def _fact_branch(self, inputs: Inputs, force: bool) -> _Branch:
+        loads = [
+            cache(partial(yearly.load_sales, inputs.sales, self.folder, self.strict)),
+            cache(partial(yearly.load_listings, inputs.listings, self.folder, self.strict)),
+        ]
+        appraisals = (inputs.appraisals, inputs.tract_map, inputs.tract_zip)
+
+        def store() -> Run:
+            stage = partial(self.stage_appraisals, *appraisals, force)
+            built, sales, listings = concurrently(self.spark, stage, *loads)
+            index = yearly.yearly_index(inputs.value_cells)
+            rows = side_by_side(self.read(STAGING), sales, listings, index)
+            actions = {STAGING: "built" if built else "kept", FACT: "built"}
+            return Run(actions, {FACT: self._store_and_check(FACT, rows)})
+
+        return _Branch(loads, store)
+
+    def _dimension_branch(self, postal_places: DataFrame, rows: Callable[[], DataFrame]) -> _Branch:
+        sources = {"postal_places": us_places(postal_places)}
+        set_aside = cache(partial(quarantine, self.spark, sources, self.folder, self.strict))
+
+        def publish() -> TableCheck:
+            return self._store_and_check(DIMENSION, published_dimension(rows(), self.legacy_labels))
+
+        def store() -> Run:
+            check, _ = concurrently(self.spark, publish, set_aside)
+            return Run({DIMENSION: "built"}, {DIMENSION: check})
 
-    def _store_dimension(self, postal_places: DataFrame, value_places: DataFrame) -> Run:
-        rows = published_dimension(dimension_rows(postal_places, value_places), self.legacy_labels)
-        return Run({DIMENSION: "built"}, {DIMENSION: self._store_and_check(DIMENSION, rows)})
+        return _Branch([set_aside], store)
 
     def _store_and_check(self, name: str, rows: DataFrame) -> TableCheck:
         self.tables[name].write(rows)

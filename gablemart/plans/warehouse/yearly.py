@@ -12,7 +12,7 @@ from gablemart.operators.joins import lookup_join
 from gablemart.operators.reshape import spread_series
 from gablemart.operators.rollup import annual_rollup, mean_of, merge_subtotals, subtotals, sum_of
 from gablemart.plans.crosswalks.first_listed import tract_zips
-from gablemart.plans.warehouse.keys import ZIP_YEAR, keyed
+from gablemart.plans.warehouse.keys import ZIP_YEAR, keyed, roll_up_and_quarantine
 
 # The appraisal series of all loan purposes together.
 ALL_PURPOSES = "purpose = 'Both'"
@@ -89,6 +89,16 @@ def yearly_listings(listings: DataFrame) -> DataFrame:
     return annual_rollup(kept, ["zip"], "month_start", LISTING_MEASURES)
 
 
+def load_sales(sales: DataFrame, out_dir: str, strict: bool) -> DataFrame:
+    """``yearly_sales``, with the rows that it drops set aside in the same pass."""
+    return roll_up_and_quarantine(sales, "sale_periods", SALE_MEASURES, out_dir, strict)
+
+
+def load_listings(listings: DataFrame, out_dir: str, strict: bool) -> DataFrame:
+    """``yearly_listings``, with the rows that it drops set aside in the same pass."""
+    return roll_up_and_quarantine(listings, "listing_months", LISTING_MEASURES, out_dir, strict)
+
+
 def yearly_index(value_cells: DataFrame) -> DataFrame:
     """The mean of a year's index values; a ZIP that is listed twice has its cells pooled."""
     return annual_rollup(value_cells, ["zip"], "month_end", INDEX_MEASURES)

@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from gablemart.catalog import JOBS
 from gablemart.operators.joins import lookup_join
 from gablemart.operators.ordering import first_per_key
 from gablemart.plans.series.comparisons import comoving_zips, top_appreciating_zips
@@ -47,6 +49,30 @@ def test_the_fact_table_shuffles_each_source_once(spark, sample_dir):
     assert shuffles(plan).count("zip, year") == 4
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "widths"),
+    [
+        ("build_warehouse", "sale_periods", [17]),
+        ("build_warehouse", "listing_months", [2, 19]),
+        ("zip_dimension", "home_values", [5]),
+        ("write_snapshot_history", "sale_periods", [11]),
+        ("snapshot_diff", "sale_periods", [11]),
+    ],
+)
+def test_a_source_is_read_once(spark, sample_dir, monkeypatch, job, table, widths):
+    """Only the listings take a second pass, over the two columns that mark their footers."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
+    plans.append(plan_of(JOBS[job](spark, sample_dir)))
+    scans = re.findall(rf"FileScan.*/{table}\.parquet.*ReadSchema: (.*)", "\n".join(plans))
+    assert sorted(schema.count(":") for schema in scans) == widths
+
+
 def test_footers_are_dropped_without_moving_the_listings(spark, sample_dir, setting, monkeypatch):
     setting("spark.sql.autoBroadcastJoinThreshold", 5000)
     monkeypatch.setattr("gablemart.operators.joins.SMALL_SIDE_BYTES", 5000)
