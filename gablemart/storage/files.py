@@ -55,6 +55,13 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this application made."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+
+
 def discard_at_exit(spark: SparkSession, path: str) -> None:
     """Have a scratch folder that this application made removed when the application ends."""
     system, location = _locate(spark, path)

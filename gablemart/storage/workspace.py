@@ -3,7 +3,9 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 log = logging.getLogger(__name__)
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single process may leave it unset."""
@@ -48,4 +52,17 @@ def materialize(rows: DataFrame, options: Mapping[str, object] | None = None) ->
     path = new_folder(spark, "scratch")
     rows.write.options(**(options or {})).parquet(path)
     files.discard_at_exit(spark, path)
+    _made_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables that this thread makes in the block at its end, and not at exit."""
+    token = _made_in_scope.set(made := [])
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            files.discard(spark, path)

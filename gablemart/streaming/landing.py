@@ -13,7 +13,7 @@ from gablemart.sources.feeds import FEEDS
 from gablemart.sources.folders import SIZE_SUFFIX, copy_file
 from gablemart.storage import files
 from gablemart.storage.tables import AppendTable
-from gablemart.storage.workspace import materialize, output_folder
+from gablemart.storage.workspace import materialize, output_folder, scratch_scope
 from gablemart.streaming.runner import batch_label, run_batches
 
 log = logging.getLogger(__name__)
@@ -88,9 +88,11 @@ class LandingArea:
         done = min(len(table.labels()) for table in (rejected, *decoded.values()))
         for label in self.log.labels()[done:]:
             complete = self.log.read_load(label).where("is_complete")
-            chunks = checked_chunks(complete.join(passed_over, "file_id", "anti"))
-            set_aside = partial(rejected.append, unusable_files(chunks), label)
-            concurrently(self.spark, set_aside, *[partial(store, chunks, label, f) for f in FEEDS])
+            with scratch_scope(self.spark):
+                chunks = checked_chunks(complete.join(passed_over, "file_id", "anti"))
+                set_aside = partial(rejected.append, unusable_files(chunks), label)
+                stores = [partial(store, chunks, label, feed) for feed in FEEDS]
+                concurrently(self.spark, set_aside, *stores)
         return {feed: decoded[feed].read().join(passed_over, "file_id", "anti") for feed in FEEDS}
 
     def _passed_over(self) -> DataFrame:

@@ -10,6 +10,7 @@ from gablemart.functions.dates import month_number
 from gablemart.plans.warehouse.keys import keyed
 from gablemart.sources.tables import stream_input
 from gablemart.storage.tables import AppendTable, KeyedTable
+from gablemart.storage.workspace import scratch_scope
 
 
 def keyed_stream(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
@@ -29,9 +30,14 @@ def run_batches(
 
     After a stop, the unfinished batch comes again with the same number and rows.
     """
+
+    def handle_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, batch_no)
+
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(handle)
+        .foreachBatch(handle_and_tidy)
         .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
         .trigger(availableNow=True)
         .start()

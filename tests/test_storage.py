@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gablemart.errors import UnreadableTableError
 from gablemart.session import concurrently, report_frame
 from gablemart.storage.tables import AppendTable, KeyedTable, SnapshotTable, Table
-from gablemart.storage.workspace import materialize, shared_folder
+from gablemart.storage.workspace import materialize, scratch_scope, shared_folder
 from tests.comparing import assert_rows
 
 
@@ -131,6 +131,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark, rows):
     assert_rows(stored, [("a", 1)])
 
 
+def test_a_scope_frees_its_own_scratch_tables_only(spark, rows):
+    earlier = materialize(rows(("a", 1)))
+    before = set(Path(shared_folder(spark)).iterdir())
+    with scratch_scope(spark):
+        assert_rows(materialize(earlier), [("a", 1)])
+    assert set(Path(shared_folder(spark)).iterdir()) == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
