@@ -7,6 +7,9 @@ shared bytes of each pair; pairs that reach the minimum are verified bit by bit.
 One global index would have lists of 1/256 of the corpus. So Spark first deals the fingerprints out
 by anchors: a few byte positions, chosen so that every pair with the minimum agrees on all positions
 of some anchor. Each such bucket gets its own index, and returns a spanning forest instead of pairs.
+
+A crowded bucket is first linked in separate blocks, which connects nearly all of a large group of
+near copies. Only the fingerprints left outside that group are then looked up in the other blocks.
 """
 
 from collections.abc import Iterator
@@ -28,12 +31,14 @@ from gablemart.storage.workspace import materialize
 
 SHINGLE_SEED = 42
 
-# A larger bucket is cut into blocks of about this size, and each two blocks are indexed together.
+# A larger bucket is cut into blocks of about this size. No index holds more than two blocks.
 BLOCK_FINGERPRINTS = 1024
 
 # More copies than this are removed by a shuffle instead of a broadcast.
 MAX_BROADCAST_COPIES = 500_000
 
+_BUCKET = ["mask", "anchor"]
+
 _INDEXED_AT_ONCE = 50_000
 _TALLIED_AT_ONCE = 1_000_000
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
@@ -87,9 +92,9 @@ def anchor_masks(min_matches: int, width: int) -> list[int]:
 
 
 def _shared_byte_tallies(
-    prints: np.ndarray, bucket: np.ndarray, masks: np.ndarray
+    prints: np.ndarray, bucket: np.ndarray, masks: np.ndarray, is_probe: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Pairs of entries of one bucket, and how many bytes outside its anchor they share."""
+    """Each probe and later entry of its bucket, and their shared bytes beside the anchor."""
     entry, position = np.nonzero(masks.view(np.uint8).reshape(-1, 8) == 0)
     byte = prints.view(np.uint8).reshape(-1, 8)[entry, position]
     terms = (bucket[entry] * 8 + position) * 256 + byte
@@ -98,6 +103,7 @@ def _shared_byte_tallies(
     after, later = np.empty_like(order), np.empty_like(order)
     after[order] = np.arange(1, len(order) + 1)
     later[order] = np.searchsorted(terms, terms, "right") - after[order]
+    later *= is_probe[entry]
 
     first_term = np.searchsorted(entry, np.arange(len(prints) + 1))
     for probes in batches.portions(batches.offsets_of(later)[first_term], _TALLIED_AT_ONCE):
@@ -108,48 +114,98 @@ def _shared_byte_tallies(
         yield *np.divmod(pairs, len(prints)), tallies
 
 
-def _link_buckets(
+def _link_batches(
     max_distance: int, further_matches: int, buckets: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in buckets:
-        sizes = pc.list_value_length(batch["prints"]).to_numpy()
+        sizes = pc.list_value_length(batch["entries"]).to_numpy()
         for run in batches.portions(batches.offsets_of(sizes), _INDEXED_AT_ONCE):
-            prints = batch["prints"][run].flatten().to_numpy()
+            fields = batch["entries"][run].flatten().flatten()
+            is_partner, prints, nodes = (field.to_numpy(zero_copy_only=False) for field in fields)
             bucket = np.repeat(np.arange(run.start, run.stop), sizes[run])
             masks = batch["mask"].to_numpy()[bucket]
             root = np.arange(len(prints))
-            for a, b, tallies in _shared_byte_tallies(prints, bucket, masks):
+            for a, b, tallies in _shared_byte_tallies(prints, bucket, masks, ~is_partner):
                 a, b = a[tallies >= further_matches], b[tallies >= further_matches]
                 close = np.bitwise_count((prints[a] ^ prints[b]).view(np.uint64)) <= max_distance
                 root = lowest_connected(len(prints), root[a[close]], root[b[close]])[root]
-            linked = prints != prints[root]
-            yield pa.record_batch({"a": prints[linked], "b": prints[root[linked]]})
+            linked = nodes != nodes[root]
+            yield pa.record_batch({"a": nodes[linked], "b": nodes[root[linked]]})
 
 
-def _links(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Links between distinct fingerprints that connect exactly what all close pairs connect."""
+def _links(entries: DataFrame, max_distance: int, further_matches: int) -> DataFrame:
+    """Links between the ``node`` values of close entries of a ``block`` and an ``other`` one.
+
+    Both blocks are indexed together, and the entries of the lower one are looked up.
+    """
+    tile = [*_BUCKET, "low", "high"]
+    buckets = (
+        entries.selectExpr(
+            *_BUCKET,
+            "least(block, other) AS low",
+            "greatest(block, other) AS high",
+            "struct(block > other AS is_partner, print, node) AS entry",
+        )
+        # Rows that a join left partitioned by bucket would otherwise stay in one task.
+        .repartition(*tile)
+        .groupBy(tile)
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        .where("size(entries) > 1")
+    )
+    link = partial(_link_batches, max_distance, further_matches)
+    return materialize(buckets.select("mask", "entries").mapInArrow(link, "a bigint, b bigint"))
+
+
+def _beside_largest_node(crowd: DataFrame) -> DataFrame:
+    """Pair the blocks of each bucket, except those that both hold its most common ``node``."""
+    sizes = (
+        crowd.groupBy(*_BUCKET, "node")
+        .count()
+        .groupBy(_BUCKET)
+        .agg(
+            F.expr("max(struct(count, node)).node AS largest"),
+            F.expr(f"ceil(max(count) / {BLOCK_FINGERPRINTS}) AS inner_blocks"),
+            F.expr(f"ceil((sum(count) - max(count)) / {BLOCK_FINGERPRINTS}) AS outer_blocks"),
+        )
+    )
+    inner = "outer_blocks + pmod(xxhash64(print), inner_blocks)"
+    return crowd.join(materialize(sizes.where("outer_blocks > 0")), _BUCKET).selectExpr(
+        "*",
+        f"IF(node = largest, {inner}, pmod(xxhash64(print), outer_blocks)) AS block",
+        "explode(sequence(0, outer_blocks + IF(node = largest, 0, inner_blocks) - 1)) AS other",
+    )
+
+
+def _components(prints: DataFrame, max_distance: int) -> DataFrame:
+    """The ``component`` of each distinct ``print`` that is close to another."""
     min_matches = 8 - max_distance
     width = 2 if prints.count() <= 256**2 * BLOCK_FINGERPRINTS // 2 else 3
     width = min(width, min_matches - 1)
+    link = partial(_links, max_distance=max_distance, further_matches=min_matches - width)
     masks = F.lit(anchor_masks(min_matches, width)).cast("array<bigint>")
     entries = prints.select("print", F.explode(masks).alias("mask")).withColumn(
         "anchor", F.expr("print & mask")
     )
-    crowded = (
-        entries.groupBy("mask", "anchor")
-        .agg(F.expr(f"int(ceil(count(*) / {BLOCK_FINGERPRINTS})) AS blocks"))
-        .where("blocks > 1")
+    blocks = F.expr(f"ceil(count(*) / {BLOCK_FINGERPRINTS}) AS blocks")
+    crowded = materialize(entries.groupBy(_BUCKET).agg(blocks).where("blocks > 1"))
+    block = F.expr("pmod(xxhash64(print), coalesce(blocks, 1))")
+    apart = entries.join(crowded, _BUCKET, "left").withColumns(
+        {"node": F.col("print"), "block": block, "other": block}
     )
-    buckets = (
-        entries.join(materialize(crowded), ["mask", "anchor"], "left")
-        .withColumn("block", F.expr("int(pmod(xxhash64(print), blocks))"))
-        .withColumn("other", F.expr("explode_outer(array_remove(sequence(0, blocks - 1), block))"))
-        .groupBy("mask", "anchor", F.least("block", "other"), F.greatest("block", "other"))
-        .agg(F.collect_list("print").alias("prints"))
-        .where("size(prints) > 1")
+    labels = connected_components(link(apart), "a", "b").toDF("print", "component")
+    if crowded.isEmpty():
+        return labels
+
+    labels = materialize(labels)
+    crowd = entries.join(crowded, _BUCKET, "semi").join(labels, "print", "left")
+    crowd = crowd.selectExpr(*_BUCKET, "print", "coalesce(component, print) AS node")
+    merges = connected_components(link(_beside_largest_node(crowd)), "a", "b")
+    merges = materialize(merges.toDF("component", "merged"))
+    newly_linked = merges.selectExpr("component AS print", "merged").join(labels, "print", "anti")
+    relabelled = labels.join(merges, "component", "left")
+    return relabelled.selectExpr("print", "coalesce(merged, component) AS component").union(
+        newly_linked
     )
-    link = partial(_link_buckets, max_distance, min_matches - width)
-    return materialize(buckets.select("mask", "prints").mapInArrow(link, "a bigint, b bigint"))
 
 
 def _grouped(
@@ -166,8 +222,7 @@ def _grouped(
     )
     claim = F.expr("struct(key.id IS NULL AS nameless, key)")
     prints = materialize(rows.groupBy("print").agg(F.min(claim).alias("claim")))
-    labels = connected_components(_links(prints, max_distance), "a", "b")
-    linked = materialize(prints.join(labels.withColumnRenamed("node", "print"), "print"))
+    linked = materialize(prints.join(_components(prints, max_distance), "print"))
     winners = linked.groupBy("component").agg(F.min("claim").alias("winner"))
     linked, winners = salt_hot_keys(linked, winners, ["component"], "print")
     moved = linked.join(winners, ["component", SALT]).select("print", "winner")

@@ -66,6 +66,24 @@ def test_groups_equal_those_from_comparing_all_pairs(
     assert_same(found.collect(), expected)
 
 
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "BLOCK_FINGERPRINTS", 16)
+    words = samples.prose(4, 200).split()
+    texts = [" ".join([*words[: n % 200], f"edit{n}", *words[n % 200 :]]) for n in range(3000)]
+    indexed, links = [], simhash._links
+
+    def count_and_link(entries, **limits):
+        indexed.append(entries.count())
+        return links(entries, **limits)
+
+    monkeypatch.setattr(simhash, "_links", count_and_link)
+    rows = list(enumerate(texts))
+    found = simhash.near_duplicate_groups(samples.documents(spark, rows))
+    assert_same(found.collect(), groups(rows))
+    within_blocks, across_blocks = indexed
+    assert across_blocks < 3 * within_blocks
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     rows = samples.odd_rows(drifting_copies(40))
     docs = samples.documents(spark, rows, "fingerprint")
