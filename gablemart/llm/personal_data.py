@@ -19,22 +19,12 @@ from gablemart.llm.columns import column, let, text_of, with_fields
 from gablemart.llm.crf import ChainModel
 
 
-def _digits(text: str) -> list[int]:
-    return [int(character) for character in text if character.isdigit()]
-
-
 def _is_ip(text: str) -> bool:
     return all(int(part.lstrip("0")[:4] or 0) <= 255 for part in text.split("."))
 
 
-def _is_card(text: str) -> bool:
-    digits = _digits(text)[::-1]
-    luhn_sum = sum(digits[::2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[1::2])
-    return 12 <= len(digits) <= 19 and luhn_sum % 10 == 0
-
-
 def _is_phone(text: str) -> bool:
-    return 9 <= len(_digits(text)) <= 15
+    return 9 <= sum(map(str.isdigit, text)) <= 15
 
 
 # Each kind's pattern, and the test that its matches must pass. Where a match fails after (*SKIP),
@@ -42,7 +32,7 @@ def _is_phone(text: str) -> bool:
 PATTERNS = {
     "email": (r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", bool),
     "ip": (r"[0-9]++(*SKIP)(?:\.[0-9]++){3}", _is_ip),
-    "card": (r"[0-9](?:[\x20-]?[0-9]++)++", _is_card),
+    "card": (r"[0-9](?:[\x20-]?[0-9]++)++", word_shapes.is_card_number),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone),
 }
 TAGGED_KINDS = ("name", "address", "contact", "account")

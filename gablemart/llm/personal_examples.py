@@ -9,11 +9,11 @@ import string
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gablemart.llm.word_shapes import CUES
+from gablemart.llm.word_shapes import CUES, is_card_number
 from gablemart.session import report_frame
 
 # In a form, # is a digit, ^ a capital, ~ a word, % a capitalized word, <cue> and <Cue> a cue of
-# that class, and {kind:...} a labelled span.
+# that class, <card> sixteen digits that pass the Luhn check, and {kind:...} a labelled span.
 PERSONAL_FORMS = (
     "<Title>. {name:%}",
     "<Title>. {name:% %}",
@@ -38,7 +38,9 @@ PERSONAL_FORMS = (
     "{contact:~.~@~.~}",
     "{contact:~ <at> ~ <dot> ~}",
     "{contact:~.~ <at> ~.~}",
-    "{account:################}",
+    "{account:<card>}",
+    "{account:<card>} {account:<card>}",
+    "<Account>: {account:################}",
     "{account:#### #### #### ####}",
     "{account:####-####-####-####}",
     "{account:###-##-####}",
@@ -49,7 +51,9 @@ PERSONAL_FORMS = (
 )
 HARMLESS_FORMS = (
     *("% %", "% % %", "~. % %", "% ^. %", "%: % %", "%, % %", "% %-%", "## % %", "# % ~"),
+    *("% % % % %", "% % % % % % % % % % % %", "# % % % % % %", "%. %. %. %.", "^ ^ ^ ^", "%, %, %"),
     *("#", "##", "###", "####", "#####", "######", "########", "#########", "##########"),
+    *("############", "################", "~ ################", "##################"),
     *("#############", "#,###", "#,###,###", "##.##", "$###.##", "#.#", "#.#.#", "###.##.#.###"),
     *("####-##-##", "##/##/####", "##.##.####", "####-####", "##:##", "(####)", "(###)", "###-###"),
     *("#### ####", "#### #### ####", "## ## ## ##", "### ### ###", "% (~) #### % %", "% ##, ####"),
@@ -64,6 +68,9 @@ SCHEMA = "text string, spans array<struct<kind: string, start: bigint, end: bigi
 
 def _fill(form: str, draw: random.Random) -> str:
     def stand_in(match: re.Match) -> str:
+        if match[1] == "card":
+            start = "".join(draw.choices(string.digits, k=15))
+            return next(filter(is_card_number, (start + last for last in string.digits)))
         if cue_class := match[1]:
             cue = draw.choice(CUES[cue_class.lower()].split())
             return cue.capitalize() if cue_class.istitle() else cue

@@ -1,4 +1,4 @@
-"""What the personal-data tagger sees of a word: its shape, and whether it is a cue.
+"""What the personal-data tagger sees of a word: its shape, and whether it is a cue or a card.
 
 A shape has ``X`` for a run of capitals, ``x`` for a run of other letters and ``d`` for each digit,
 and keeps ASCII punctuation: ``(555)`` is ``(ddd)`` and ``McKay,`` is ``XxXx,``.
@@ -29,7 +29,9 @@ CUES = {
 OPENERS = "\"'<*“‘«"
 CLOSERS = "\"'>*”’».,;:!?#$%&|"
 
-_CUE_NAMES = ("", *CUES)
+CARD_DIGITS = range(12, 20)
+
+_CUE_NAMES = ("", *CUES, "card")
 _CUE_SPELLINGS = {
     spelling + ending: number
     for number, cues in enumerate(CUES.values(), 1)
@@ -39,6 +41,13 @@ _CUE_SPELLINGS = {
 }
 
 
+def is_card_number(text: str) -> bool:
+    """Whether the text has as many digits as a payment card, and they pass the Luhn check."""
+    digits = [int(digit) for digit in reversed(text) if digit in string.digits]
+    luhn_sum = sum(digits[::2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[1::2])
+    return len(digits) in CARD_DIGITS and luhn_sum % 10 == 0
+
+
 def shape_table() -> np.ndarray:
     """The shape character of every code point."""
     classes = {r"[\s\S]": "~", r"[\p{L}\p{M}]": "x", r"\p{Lu}": "X", "[0-9]": "d", "[“”‘’«»]": '"'}
@@ -77,8 +86,12 @@ def lines_of(words: batches.Words, table: np.ndarray) -> Sequences:
     shapes = _shapes(words.strings, table).dictionary_encode()
     spelling = pc.index_in(words.strings, pa.array(_CUE_SPELLINGS.keys(), pa.string()))
     cues = np.array([*_CUE_SPELLINGS.values(), 0])[spelling.fill_null(-1).to_numpy()]
-    types = pa.array(shapes.indices.to_numpy() * len(_CUE_NAMES) + cues).dictionary_encode()
-    names = shapes.dictionary.to_pylist()
+    names, shape_of = shapes.dictionary.to_pylist(), shapes.indices.to_numpy()
+    is_long_number = np.array(["d" * CARD_DIGITS.start in name for name in names], bool)
+    for word in np.flatnonzero(is_long_number[shape_of]).tolist():
+        if is_card_number(words.strings[word].as_py()):
+            cues[word] = _CUE_NAMES.index("card")
+    types = pa.array(shape_of * len(_CUE_NAMES) + cues).dictionary_encode()
     pairs = zip(*np.divmod(types.dictionary.to_numpy(), len(_CUE_NAMES)))
 
     breaks = np.flatnonzero(batches.bytes_of(words.texts)[0] == ord("\n"))

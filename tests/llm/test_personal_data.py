@@ -90,8 +90,10 @@ def test_masking_changes_only_personal_data(spark, tagger):
         "mail ann [at] site [dot] example now": "mail [CONTACT] now",
         "It says 000-12-3456 and <a@mail.example>": "It says [ACCOUNT] and <[EMAIL]>",
         "from 192.0.2.1\nto +1 (555) 010-0199%%%": "from [IP]\nto [PHONE]%%%",
+        "use 4111111111111111 4111111111111111 now": "use [ACCOUNT] [ACCOUNT] now",
     }
     harmless = ["The New Year came on 2021-01-01. Prices rose by 1,250.", "A | B!! 4.0", "", None]
+    harmless += ["your parcel 4111111111111112 has left"]
     texts = [*changed, *harmless]
     docs = samples.documents(spark, list(enumerate(texts)), "spans")
     masked = personal_data.redact_personal_data(docs, tagger)
