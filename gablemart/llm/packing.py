@@ -8,18 +8,17 @@ Ho, "A new heuristic algorithm for the one-dimensional bin-packing problem" (199
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gablemart.llm.columns import column, let
 from gablemart.llm.token_ids import ID_BYTES, token_ids
+from gablemart.operators.skew import hot_keys
 from gablemart.session import report_frame
 from gablemart.storage.workspace import materialize
 
-# The pieces of one length are numbered in groups of about this size.
-PIECES_PER_GROUP = 20_000
-
 _PLACES = """length long, first_number long, end_number long, per_sequence long,
     first_sequence long, first_offset long"""
 
@@ -90,11 +89,18 @@ def _cut(ids: Column, window: int) -> Column:
 
 
 def _numbered(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Number the pieces of each length from 0, without bringing a whole length into one task."""
-    sizes = [(length, -(-count // PIECES_PER_GROUP)) for length, count in histogram.items()]
+    """Number the pieces of each length from 0, without bringing a whole length into one task.
+
+    Its n pieces are dealt into √n groups, which keeps both the groups and their list small. A piece
+    that is repeated very often gets groups of its own.
+    """
+    sizes = [(length, isqrt(count)) for length, count in histogram.items()]
     groups = report_frame(pieces.sparkSession, sizes, "length long, groups long")
-    grouped = pieces.join(F.broadcast(groups), "length").selectExpr(
-        "piece", "length", "draw", "pmod(draw, groups) AS group"
+    group = "IF(_shards > 1, array(draw, pmod(hash(piece), _shards)), array(pmod(draw, groups)))"
+    grouped = (
+        pieces.join(F.broadcast(groups), "length")
+        .join(F.broadcast(hot_keys(pieces, ["draw"])), "draw", "left")
+        .selectExpr("piece", "length", "draw", f"{group} AS group")
     )
     in_length = Window.partitionBy("length").orderBy("group")
     in_group = Window.partitionBy("length", "group").orderBy("draw", "piece")

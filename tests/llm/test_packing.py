@@ -71,9 +71,10 @@ def test_ids_are_exact_for_all_scripts_and_for_endless_white_space(spark, tokeni
     assert all(ids_in(found[number]) == each.ids for number, each in enumerate(expected))
 
 
-def test_every_id_is_placed_once_however_the_input_is_split(spark, monkeypatch, tokenizer_path):
-    monkeypatch.setattr(packing, "PIECES_PER_GROUP", 7)
+def test_every_id_is_placed_once_however_the_input_is_split(spark, setting, tokenizer_path):
+    setting("spark.gablemart.maxGroupRows", 7)
     rows = samples.odd_rows([*(samples.prose(n, n % 40) for n in range(150)), *["same"] * 60])
+    rows += [(None, "same")] * 40
     docs = samples.documents(spark, rows, "ids", "length", "offset")
     packed = packing.pack_documents(docs, tokenizer_path, window=48)
     pieces = packed.collect()
