@@ -2,10 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
 data folder with the side tables. All but the last return the columns that they were given, extra
-ones included, and all turn an empty table into an empty table. Each result is stored as Parquet in
-the shared folder before the next stage reads it, so a lost executor never repeats a whole stage.
+ones included, and all turn an empty table into an empty table. Each result is stored as Parquet
+before the next stage reads it, so a lost executor never repeats a whole stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from gablemart.llm.personal_data import fit_tagger, redact_personal_data
 from gablemart.llm.personal_examples import made_up_examples
 from gablemart.llm.simhash import drop_near_duplicates
 from gablemart.llm.token_ids import tokenizer_file
-from gablemart.storage.workspace import materialize
+from gablemart.storage.tables import Table
+from gablemart.storage.workspace import output_folder, scratch_scope
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
@@ -69,9 +72,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Put the ``documents`` table of the data folder through all stages."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Put the ``documents`` table of the data folder through all stages.
+
+    Each stage's result is stored under its name in ``out_dir``, by default a new place in the
+    shared folder. A run into the folder of a stopped one starts at the first unfinished stage.
+    """
+    out_dir = output_folder(spark, out_dir)
+    docs, is_new = read_table(spark, sf_dir, "documents"), False
+    for name, stage in STAGES:
+        result = Table(spark, f"{out_dir}/{name}")
+        with scratch_scope(spark):
+            is_new = result.write_if_absent(partial(stage, spark, docs, sf_dir), force=is_new)
+        docs = result.read()
     return docs

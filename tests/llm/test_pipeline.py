@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -73,3 +74,16 @@ def test_each_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_path):
 def test_an_empty_corpus(spark, tmp_path):
     as_documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, store_benchmark(spark, tmp_path)).collect() == []
+
+
+def test_a_stopped_run_resumes_at_its_first_unfinished_stage(spark, tmp_path, out_dir, monkeypatch):
+    as_documents(spark, [(1, "one"), (2, "two")]).write.parquet(f"{tmp_path}/documents.parquet")
+    conditions = iter(["doc_id = 2", "boolean(raise_error('stopped'))", "true"])
+
+    def stage(spark, docs, sf_dir):
+        return docs.where(next(conditions))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, str(tmp_path), out_dir)
+    assert corpus_pipeline.run(spark, str(tmp_path), out_dir).select("text").collect() == [("two",)]
