@@ -40,18 +40,37 @@ class Vocabulary(NamedTuple):
     normalizer: bytes | None = None
 
 
+def _is_unigram(model: SentencePieceProcessor) -> bool:
+    """Only a unigram model can rank several segmentations."""
+    try:
+        return bool(model.nbest_encode_as_ids("a", 2))
+    except RuntimeError:
+        return False
+
+
+def _zipf_scores(count: int) -> list[float]:
+    """Log-probabilities that fall with the rank, in single precision as model files have them."""
+    weights = 1 / np.arange(1, count + 1)
+    return np.log(weights / weights.sum()).astype(np.float32).tolist()
+
+
 def read_vocabulary(path: str) -> Vocabulary:
-    """The ordinary pieces and scores of a SentencePiece model file."""
+    """The ordinary pieces and scores of a SentencePiece model file.
+
+    A BPE model has only the ranks of its pieces, which Zipf's law turns into scores. Counts are
+    then exact for that unigram vocabulary, and an estimate for the BPE tokenizer itself.
+    """
     content = Path(path).read_bytes()
     model = SentencePieceProcessor(model_proto=content)
     ids = list(range(model.get_piece_size()))
     kinds = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
     is_special = np.any([is_kind(ids) for is_kind in kinds], axis=0)
     ordinary = np.flatnonzero(~is_special).tolist()
+    scores = model.get_score(ordinary) if _is_unigram(model) else _zipf_scores(len(ordinary))
     probe = " A  ﬁ\tＢ\n"
     leaves_text_alone = model.normalize(probe) == f" {probe}".replace(" ", SPACE_MARK)
     return Vocabulary(
-        dict(zip(model.id_to_piece(ordinary), model.get_score(ordinary))),
+        dict(zip(model.id_to_piece(ordinary), scores)),
         byte_fallback=any(model.is_byte(ids)),
         normalizer=None if leaves_text_alone else content,
     )

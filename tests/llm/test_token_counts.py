@@ -54,7 +54,8 @@ def test_ties_and_unknown_characters_count_as_in_sentencepiece(spark, tmp_path,
 def test_fractional_scores_and_byte_fallback(spark, monkeypatch):
     monkeypatch.setattr(batches, "MEMO_ENTRIES", 10)
     pieces = read_vocabulary(tokenizer_file(jobs.COUNTING_VOCABULARY)).scores
-    vocabulary = Vocabulary({p: -round(1024 * math.log(n + 9)) / 1024 for n, p in enumerate(pieces)})
+    scores = {piece: -round(1024 * math.log(n + 9)) / 1024 for n, piece in enumerate(pieces)}
+    vocabulary = Vocabulary(scores)
     texts = samples.jumbles(["the", "re", "in", "tion", " ", "  ", "\n", "🦩", "梦", "É", "1"], 500)
     assert_counts(spark, vocabulary, texts, counter_for(vocabulary))
 
@@ -69,3 +70,17 @@ def test_the_sample_is_counted_without_a_shuffle(spark, sample_dir):
     assert "Exchange" not in plan_of(report)
     expected = {doc_id: count(text) for doc_id, text in samples.sample_texts(sample_dir).items()}
     assert dict(report.collect()) == expected
+
+
+def test_the_sample_counts_equal_sentencepiece_and_come_close_to_its_bpe(spark, sample_dir):
+    path = tokenizer_file(jobs.COUNTING_VOCABULARY)
+    fallback = [field(1, field(1, b"<0x%02X>" % byte) + b"\x18\x06") for byte in range(256)]
+    model_file = unigram_model_file(read_vocabulary(path).scores, squeezes_spaces=False)
+    model_file += b"".join(fallback) + field(2, b"\x98\x02\x01")
+    texts = samples.sample_texts(sample_dir)
+    unigram, bpe = (
+        list(map(len, SentencePieceProcessor(**source).encode(list(texts.values()))))
+        for source in ({"model_proto": model_file}, {"model_file": path})
+    )
+    assert dict(jobs.token_counts(spark, sample_dir).collect()) == dict(zip(texts, unigram))
+    assert sum(unigram) == pytest.approx(sum(bpe), rel=0.02)
