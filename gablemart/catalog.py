@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -46,14 +47,14 @@ def _is_job(name: str, member: object, module_name: str) -> bool:
     )
 
 
-def jobs_of(topic: str) -> dict[str, Callable[..., DataFrame]]:
-    """The jobs of one topic, in the order in which they are defined."""
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of these modules, in the order in which they are defined."""
     return {
         name: member
-        for module in JOB_MODULES[topic]
+        for module in modules
         for name, member in vars(module).items()
         if _is_job(name, member, module.__name__)
     }
 
 
-JOBS = {name: job for topic in JOB_MODULES for name, job in jobs_of(topic).items()}
+JOBS = jobs_in(*(module for modules in JOB_MODULES.values() for module in modules))

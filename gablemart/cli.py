@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
@@ -26,6 +26,7 @@ _OPTION_HELP = {
     "replace": "let the last download of a file name count, not the first",
     "legacy_labels": "label metro and county as earlier editions did",
     "closed_only": "leave the rows after the last cutoff for a later run",
+    "tokenizer_dir": "where the vocabulary files are; default: $TOKENIZER_DIR",
 }
 
 
@@ -51,14 +52,15 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
         )
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gablemart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     check = commands.add_parser("check", help="Put stored tables through the quality gate.")
     check.add_argument("tables", nargs="+", metavar="FOLDER")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.split("\n")[0], description=purpose)
+        command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder with the input tables or downloads")
         command.add_argument("--save", metavar="FOLDER", help="a new Parquet folder for the result")
         for option in _options(job):
@@ -73,7 +75,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         for check in checks:
             check.enforce()
         return
-    job = JOBS[arguments.command]
+    job = arguments.job
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     result = job(spark, arguments.data_dir, **options)
     if arguments.save:
@@ -82,9 +84,9 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(SHOWN_ROWS, truncate=False)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Return 0, or 1 if an input is missing, or a strict load or a quality check failed."""
-    arguments = _parser().parse_args(argv)
+    arguments = _parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gablemart").setLevel(logging.INFO)
     try:

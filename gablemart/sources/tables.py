@@ -77,6 +77,11 @@ SCHEMAS = {
 }
 
 
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Any table of a data folder whose files all have the same columns."""
+    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+
+
 def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table with whatever columns any of its files has."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet", mergeSchema=True)
