@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemart.llm.decontamination import decontaminate
-from gablemart.llm.jobs import PACKING_TOKENIZER, read_table
+from gablemart.llm.jobs import PACKING_TOKENIZER
 from gablemart.llm.language import fit_language_models, identify_languages
 from gablemart.llm.packing import pack_documents
 from gablemart.llm.personal_data import fit_tagger, redact_personal_data
 from gablemart.llm.personal_examples import made_up_examples
 from gablemart.llm.simhash import drop_near_duplicates
 from gablemart.llm.token_ids import tokenizer_file
+from gablemart.sources.tables import read_table
 from gablemart.storage.tables import Table
 from gablemart.storage.workspace import output_folder, scratch_scope
 

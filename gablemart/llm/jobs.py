@@ -22,6 +22,7 @@ from gablemart.llm.simhash import near_duplicate_groups
 from gablemart.llm.token_counts import count_tokens, read_vocabulary
 from gablemart.llm.token_ids import tokenizer_file
 from gablemart.llm.urls import judge_urls
+from gablemart.sources.tables import read_table
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
@@ -35,11 +36,6 @@ URL_RULES = """
            ('net', '/fr/', 'block') AS rules (host, path, verdict)"""
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One table of the data folder."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
-
-
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("long")
 
