@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gablemart.llm.columns import column, let, text_of
+from gablemart.llm.columns import column, text_of
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
@@ -66,27 +66,16 @@ def _in_portions(conversations: DataFrame) -> DataFrame:
     return portions.where("skipped = 0").unionByName(later)
 
 
-def _example(turns: Column, reply_role: Column) -> Column:
-    """The text of these turns, and the span of the last one's text if that is a reply."""
-    last = F.element_at(turns, -1)
-    written = F.transform(
-        turns,
-        lambda t: F.concat(F.lit(TURN_START), t["role"], F.lit("\n"), t["text"], F.lit(TURN_END)),
+def _written(turn: Column, reply_role: str) -> Column:
+    """A turn as it is written, whether it is a reply, and how many characters of it are trained."""
+    role, text = _escape(turn["role"], _ROLE_ESCAPES), _escape(turn["text"], _TEXT_ESCAPES)
+    is_reply = turn["role"] == reply_role
+    return F.struct(
+        F.concat(F.lit(TURN_START), role, F.lit("\n"), text, F.lit(TURN_END)).alias("written"),
+        is_reply.alias("is_reply"),
+        F.when(is_reply, F.length(text)).otherwise(0).alias("trained"),
     )
 
-    def with_mask(text: Column) -> Column:
-        is_reply = last["role"] == reply_role
-        end = F.length(text) - len(TURN_END)
-        start = end - F.when(is_reply, F.length(last["text"])).otherwise(0)
-        return F.struct(
-            text.alias("text"),
-            is_reply.alias("has_reply"),
-            start.alias("loss_start"),
-            end.alias("loss_end"),
-        )
-
-    return let(F.concat_ws("", written), with_mask)
-
 
 def expand_replies(
     turns: DataFrame,
@@ -116,32 +105,30 @@ def expand_replies(
         text_of(role_column).alias("role"),
         text_of(text_column).alias("text"),
     )
-    escaped = F.transform(
-        F.sort_array(F.collect_list("turn")),
-        lambda t: F.struct(
-            _escape(t["role"], _ROLE_ESCAPES).alias("role"),
-            _escape(t["text"], _TEXT_ESCAPES).alias("text"),
-        ),
-    )
-    replying = _escape(F.lit(reply_role), _ROLE_ESCAPES)
+    written = F.transform(F.sort_array(F.collect_list("turn")), lambda t: _written(t, reply_role))
 
     def end_of_example(each: Column, i: Column) -> Column:
         closes = F.lit(keep_unanswered) & (i + 1 == F.size("turns"))
-        return F.when((each["role"] == replying) | closes, i + 1)
+        return F.when(each["is_reply"] | closes, i + 1)
 
     conversations = (
         turns.select(column(id_column).alias("id"), turn.alias("turn"))
         .groupBy("id")
-        .agg(escaped.alias("turns"))
+        .agg(written.alias("turns"))
         .withColumn("ends", F.array_compact(F.transform("turns", end_of_example)))
     )
     return (
         _in_portions(conversations)
         .select("*", F.posexplode("ends").alias("place", "end"))
+        .withColumn("text", F.expr("concat_ws('', slice(turns, 1, end).written)"))
+        .withColumn("loss_end", F.length("text") - len(TURN_END))
         .select(
             F.col("id").alias(id_column),
-            (F.col("skipped") + F.col("place")).alias("example_no"),
+            F.expr("skipped + place AS example_no"),
             "n_examples",
-            F.inline(F.array(_example(F.slice("turns", 1, F.col("end")), replying))),
+            "text",
+            F.expr("turns[end - 1].is_reply AS has_reply"),
+            F.expr("loss_end - turns[end - 1].trained AS loss_start"),
+            "loss_end",
         )
     )
