@@ -55,8 +55,8 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     owner = np.repeat(np.arange(len(texts)), counts)
     first = batches.ranges(words.firsts[:-1], counts)
     end = np.minimum(first + shingle_words, words.firsts[owner + 1])
-    extents = zip(place[first].tolist(), (place[end] - 1).tolist())
-    hashes = np.array([xxh64_intdigest(spaced[a:b], SHINGLE_SEED) for a, b in extents], "<u8")
+    extents = zip(memoryview(place[first]), memoryview(place[end] - 1))
+    hashes = np.fromiter((xxh64_intdigest(spaced[a:b], SHINGLE_SEED) for a, b in extents), "<u8")
 
     votes = [
         np.bincount(owner * 256 + byte, minlength=len(texts) * 256).reshape(-1, 256) @ _BITS_OF_BYTE
