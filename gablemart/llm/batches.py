@@ -31,6 +31,8 @@ def map_texts(
         for batch in batches:
             function = function or prepare()
             yield from map(function, slices(batch, slice_bytes))
+            # Workers outlive their tasks, and would keep the memory of the most demanding one.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(compute, returns)(text_of(text_column))
 

@@ -27,7 +27,6 @@ CALIBRATION_FOLDS = 10
 
 _SPACE = ord(" ")
 _ACCENT, _LETTER = 1, 2
-_SLICE_BYTES = 2 * 2**20
 
 
 class LanguageModels(NamedTuple):
@@ -158,7 +157,7 @@ def identify_languages(
         unknown = F.struct(*map(F.lit, (UNDETERMINED, 0.0, None, None)), blank)
         return with_fields(docs, unknown.cast(returns))
     predictions = batches.map_texts(
-        text_column, lambda: partial(_predict, fitted, _character_classes()), returns, _SLICE_BYTES
+        text_column, lambda: partial(_predict, fitted, _character_classes()), returns
     )
     return with_fields(docs, predictions)
 

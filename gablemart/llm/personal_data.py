@@ -39,7 +39,6 @@ TAGGED_KINDS = ("name", "address", "contact", "account")
 KINDS = (*PATTERNS, *TAGGED_KINDS)
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
-_SLICE_BYTES = 2 * 2**20
 
 # Label 0 is outside any span; 2k + 1 begins and 2k + 2 continues a span of the k-th tagged kind.
 _LABEL_COUNT = 2 * len(TAGGED_KINDS) + 1
@@ -121,7 +120,7 @@ def _find(tagger: ChainModel, table: np.ndarray, texts: pa.Array) -> pa.Array:
 
 def _spans(tagger: ChainModel, text_column: str) -> Column:
     return batches.map_texts(
-        text_column, lambda: partial(_find, tagger, word_shapes.shape_table()), _SPANS, _SLICE_BYTES
+        text_column, lambda: partial(_find, tagger, word_shapes.shape_table()), _SPANS
     )
 
 
