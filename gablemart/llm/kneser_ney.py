@@ -39,7 +39,8 @@ def _all_lengths(counts: DataFrame, model: Sequence[str], order: int) -> DataFra
         suffix = F.expr(f"substring(gram, {CODE_POINT_BYTES + 1})").alias("gram")
         totals = F.expr("count(*) AS n"), F.expr("sum(occurrences) AS occurrences")
         levels.append(levels[-1].groupBy(*model, suffix).agg(*totals))
-    return union_all(levels).withColumn("length", F.expr(f"length(gram) DIV {CODE_POINT_BYTES}"))
+    length = F.expr(f"tinyint(length(gram) DIV {CODE_POINT_BYTES})")
+    return union_all(levels).withColumn("length", length)
 
 
 def estimate(counts: DataFrame, model: Sequence[str], order: int, max_ngrams: int) -> DataFrame:
@@ -49,7 +50,7 @@ def estimate(counts: DataFrame, model: Sequence[str], order: int, max_ngrams: in
     ``model`` columns. Of each length, at most the ``max_ngrams`` with the largest shares of their
     models are returned. No group is larger than the alphabet.
     """
-    grams, level = _all_lengths(counts, model, order), [*model, "length"]
+    grams, level = materialize(_all_lengths(counts, model, order)), [*model, "length"]
     per_level = grams.groupBy(level).agg(
         F.expr(f"least(greatest({_DISCOUNT}, 0.1D), 0.9D) AS discount"),
         F.expr("sum(occurrences) AS characters"),
@@ -57,7 +58,7 @@ def estimate(counts: DataFrame, model: Sequence[str], order: int, max_ngrams: in
     context = F.expr(f"substring(gram, 1, length(gram) - {CODE_POINT_BYTES})")
     estimated = materialize(
         grams.withColumn("rivals", F.sum("n").over(Window.partitionBy(*model, context)))
-        .join(per_level, level)
+        .join(materialize(per_level), level)
         .selectExpr(
             *level,
             "gram",

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from gablemart.llm import batches
 from gablemart.llm.columns import column, text_of, with_fields
 from gablemart.llm.kneser_ney import CODE_POINT_BYTES, CharacterModel, estimate, hash_rows
-from gablemart.storage.workspace import materialize
 
 UNDETERMINED = "und"
 
@@ -90,7 +89,7 @@ def _count_batches(order: int, labelled: Iterator[pa.RecordBatch]) -> Iterator[p
 def _count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
     """Each language's n-grams, and as its ``trial`` model those without the held-back texts."""
     subtotals = "gram binary, n_sum long, lang string, held_back boolean"
-    counts = materialize(
+    counts = (
         labelled.mapInArrow(partial(_count_batches, order), subtotals)
         .groupBy("lang", "gram")
         .agg(F.expr("sum(n_sum) AS n"), F.expr("sum(if(held_back, 0, n_sum)) AS n_seen"))
