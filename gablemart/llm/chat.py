@@ -4,12 +4,14 @@ A turn is written as ``<|im_start|>role``, a line break, its text, ``<|im_end|>`
 Roles and texts are escaped, so no speaker can forge a turn, and ``parse_turns`` recovers them.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gablemart.llm.columns import column, text_of
+from gablemart.operators.joins import union_all
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
@@ -45,11 +47,11 @@ def trainable_text() -> Column:
     return unescape(F.expr("substring(text, loss_start + 1, loss_end - loss_start)"))
 
 
-def _in_portions(conversations: DataFrame) -> DataFrame:
+def _in_portions(conversations: DataFrame) -> list[DataFrame]:
     """One row per ``EXAMPLES_PER_TASK`` of a conversation's ``ends``, with the turns they need.
 
-    A conversation's examples grow with the square of its length, so all portions but the first are
-    dealt out to other tasks. Ordinary conversations have only one and are not shuffled again.
+    Ordinary conversations have one portion and are not shuffled again. Those of long ones come
+    apart and are dealt over many tasks, since examples grow with the square of the length.
     """
     ends = f"slice(ends, skipped + 1, {EXAMPLES_PER_TASK})"
     portions = conversations.where("size(ends) > 0").selectExpr(
@@ -62,8 +64,25 @@ def _in_portions(conversations: DataFrame) -> DataFrame:
         f"{ends} AS ends",
         f"slice(turns, 1, array_max({ends})) AS turns",
     )
-    later = portions.where("skipped > 0").repartition("id", "skipped")
-    return portions.where("skipped = 0").unionByName(later)
+    is_long = F.col("n_examples") > EXAMPLES_PER_TASK
+    return [portions.where(~is_long), portions.where(is_long).repartition("id", "skipped")]
+
+
+def _examples(portions: DataFrame, id_column: str) -> DataFrame:
+    return (
+        portions.select("*", F.posexplode("ends").alias("place", "end"))
+        .withColumn("text", F.expr("concat_ws('', slice(turns, 1, end).written)"))
+        .withColumn("loss_end", F.length("text") - len(TURN_END))
+        .select(
+            F.col("id").alias(id_column),
+            F.expr("skipped + place AS example_no"),
+            "n_examples",
+            "text",
+            F.expr("turns[end - 1].is_reply AS has_reply"),
+            F.expr("loss_end - turns[end - 1].trained AS loss_start"),
+            "loss_end",
+        )
+    )
 
 
 def _written(turn: Column, reply_role: str) -> Column:
@@ -85,13 +104,15 @@ def expand_replies(
     text_column: str = "text",
     reply_role: str = "assistant",
     keep_unanswered: bool = False,
+    then: Callable[[DataFrame], DataFrame] = lambda examples: examples,
 ) -> DataFrame:
     """One example per reply: all turns up to it, of which only that reply's text is trainable.
 
     Returns the id, ``example_no`` from 0, the conversation's ``n_examples``, ``text``,
     ``has_reply``, and the loss mask from ``loss_start`` to ``loss_end``. Other columns are not
     read. With ``keep_unanswered``, a conversation that does not end in a reply gets one last
-    example with all its turns and an empty mask.
+    example with all its turns and an empty mask. ``then`` is applied while the examples of
+    ordinary conversations still lie together, so grouping them by id there costs no shuffle.
 
     Null roles and texts are empty, and nothing is truncated. Turns without a number come last, ties
     go by role and then text, and repeated rows are repeated turns. Rows with a null id form one
@@ -117,18 +138,4 @@ def expand_replies(
         .agg(written.alias("turns"))
         .withColumn("ends", F.array_compact(F.transform("turns", end_of_example)))
     )
-    return (
-        _in_portions(conversations)
-        .select("*", F.posexplode("ends").alias("place", "end"))
-        .withColumn("text", F.expr("concat_ws('', slice(turns, 1, end).written)"))
-        .withColumn("loss_end", F.length("text") - len(TURN_END))
-        .select(
-            F.col("id").alias(id_column),
-            F.expr("skipped + place AS example_no"),
-            "n_examples",
-            "text",
-            F.expr("turns[end - 1].is_reply AS has_reply"),
-            F.expr("loss_end - turns[end - 1].trained AS loss_start"),
-            "loss_end",
-        )
-    )
+    return union_all(then(_examples(part, id_column)) for part in _in_portions(conversations))

@@ -119,10 +119,9 @@ def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.expand_replies(read_table(spark, data_dir, "conversations"))
 
 
-def audit_chat_format(turns: DataFrame) -> DataFrame:
-    """Format conversations, and digest the turns and trainable text read back from the examples."""
+def _chat_digests(examples: DataFrame) -> DataFrame:
     is_last = F.col("example_no") + 1 == F.col("n_examples")
-    read_back = chat.expand_replies(turns, keep_unanswered=True).select(
+    read_back = examples.select(
         "conv_id",
         F.when(is_last, chat.parse_turns(F.col("text"))).alias("turns"),
         F.struct("example_no", chat.trainable_text().alias("text")).alias("reply"),
@@ -147,6 +146,11 @@ def audit_chat_format(turns: DataFrame) -> DataFrame:
     )
 
 
+def audit_chat_format(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest the turns and trainable text read back from the examples."""
+    return chat.expand_replies(turns, keep_unanswered=True, then=_chat_digests)
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count each document's tokens under the best-scoring segmentation into vocabulary pieces."""
     vocabulary = read_vocabulary(tokenizer_file(COUNTING_VOCABULARY, tokenizer_dir))
