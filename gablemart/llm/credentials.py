@@ -5,12 +5,14 @@ address, are everywhere, and matter only next to the part that completes them. E
 built from Spark's own functions.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gablemart.llm.columns import attach, row_key, text_of
+from gablemart.operators.joins import union_all
 from gablemart.storage.workspace import materialize
 
 IDENTIFIER, SECRET, ENDPOINT, SCOPE_BREAK = "identifier", "secret", "endpoint", "scope break"
@@ -19,8 +21,7 @@ IDENTIFIER, SECRET, ENDPOINT, SCOPE_BREAK = "identifier", "secret", "endpoint",
 class Part(NamedTuple):
     """A kind of finding. Matches of ``pattern`` count if they also match ``accept``.
 
-    A part that ``needs`` roles is weak. It is reported only near a part with one of them that is
-    strong, or that it completes in turn.
+    A part that ``needs`` roles is weak. It is reported only near a reported part with one of them.
     """
 
     kind: str
@@ -122,27 +123,31 @@ def _locate_parts(texts: DataFrame) -> DataFrame:
     )
 
 
-def _complements(part: Part) -> list[int]:
-    """The ranks of the parts that complete this one."""
-    return [
-        rank
-        for rank, other in enumerate(PARTS)
-        if other.role in part.needs and (not other.needs or part.role in other.needs)
-    ]
+def _confirms(other: Part, part: Part) -> bool:
+    """Whether ``other`` alone is reason to report ``part``: it is strong, or completed in turn."""
+    return other.role in part.needs and (not other.needs or part.role in other.needs)
 
 
-def _completed(parts: DataFrame, reach: int) -> DataFrame:
-    """The weak parts that have a complement within ``reach``, in the same scope.
+def _extends(other: Part, part: Part) -> bool:
+    """Whether ``other`` is reason to report ``part`` only once a third part has confirmed it."""
+    return other.role in part.needs and not _confirms(other, part)
+
+
+def _linked(
+    parts: DataFrame, others: DataFrame, fits: Callable[[Part, Part], bool], reach: int
+) -> DataFrame:
+    """The parts that one of the ``others`` fits within ``reach``, in the same scope.
 
     The interval join is an equi-join on cells of ``reach`` characters, so a candidate meets only
     the few parts around it, however many its scope holds.
     """
-    complements = F.array(*(F.lit(_complements(part)).cast("array<int>") for part in PARTS))
+    ranks = [[rank for rank, other in enumerate(PARTS) if fits(other, part)] for part in PARTS]
+    complements = F.array(*(F.lit(each).cast("array<int>") for each in ranks))
     cells_around = f"sequence(start DIV {reach} - 1, end DIV {reach} + 1)"
     weak = parts.withColumn("sought", F.explode(complements[F.col("rank")])).withColumn(
         "cell", F.explode(F.expr(cells_around))
     )
-    partners = parts.selectExpr(
+    partners = others.selectExpr(
         "key",
         "scope",
         "rank AS sought",
@@ -164,8 +169,8 @@ def find_credentials(
     """Add ``spans``: each text's credential parts, by start and then in the order of ``PARTS``.
 
     Matches of one kind are leftmost and do not overlap. Strong parts are always reported. A weak
-    part is reported if a part that it needs lies at most ``reach`` characters away in the same
-    scope, without overlapping it. Pass the spans to ``spans.redacted`` to mask them.
+    part is reported if a reported part that it needs lies at most ``reach`` characters away in the
+    same scope, without overlapping it. Pass the spans to ``spans.redacted`` to mask them.
 
     Null and empty texts have no spans, and texts of any length are read whole. Rows with null or
     repeated ids each get the spans of their own text. An empty table gives an empty table.
@@ -181,8 +186,9 @@ def find_credentials(
         F.sort_array(F.collect_set(F.struct("start", "rank", "end"))),
         lambda span: F.struct(kinds[span["rank"]], span["start"], span["end"]),
     )
+    confirmed = _linked(parts, parts, _confirms, reach)
     found = (
-        strong.unionByName(_completed(parts, reach))
+        union_all([strong, confirmed, _linked(parts, confirmed, _extends, reach)])
         .groupBy("key")
         .agg(spans.cast(_SPANS).alias("value"))
     )

@@ -4,7 +4,7 @@ import hashlib
 import re
 
 from gablemart.llm import jobs
-from gablemart.llm.credentials import PARTS, find_credentials
+from gablemart.llm.credentials import PARTS, Part, find_credentials
 from tests.llm import samples
 from tests.planning import plan_of
 
@@ -29,23 +29,29 @@ def strong_spans(text: str) -> list[tuple]:
     return sorted(found, key=lambda span: span[1])
 
 
+def is_accepted(part: Part, match: str) -> bool:
+    flags = re.ASCII | re.IGNORECASE * ("(?i)" in part.accept)
+    return bool(re.search(part.accept.replace("(?i)", ""), match, flags))
+
+
 def all_spans(text: str, reach: int) -> list[tuple]:
     breaks = [m.start() for m in re.finditer(r"(?a)\n[ \t\r]*(\n|\[[\w .-]+\])", text)]
     parts = [
         (part, match.start(), match.end(), sum(at < match.start() for at in breaks))
         for part in PARTS
         for match in re.finditer(part.pattern, text, re.ASCII)
-        if re.search(part.accept.replace("(?i)", ""), match[0], re.I * ("(?i)" in part.accept))
+        if is_accepted(part, match[0])
     ]
-    weak = [
-        (part.kind, start, end)
-        for part, start, end, scope in parts
-        if any(
+
+    def is_completed(part: Part, start: int, end: int, scope: int) -> bool:
+        return not part.needs or any(
             other.role in part.needs and place == scope and 0 <= max(a - end, start - b) <= reach
             for other, a, b, place in parts
-            if not other.needs or part.role in other.needs
         )
-    ]
+
+    while (completed := [found for found in parts if is_completed(*found)]) != parts:
+        parts = completed
+    weak = [(part.kind, start, end) for part, start, end, _ in parts if part.needs]
     return sorted(strong_spans(text) + weak, key=lambda span: span[1])
 
 
