@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gablemart.llm.columns import attach, row_key, text_of
+from gablemart.llm.columns import attach, let, row_key, text_of
 from gablemart.operators.joins import union_all
 from gablemart.storage.workspace import materialize
 
@@ -97,12 +97,20 @@ def _matches(text: Column, rank: int, part: Part) -> Column:
 
 
 def _locate_parts(texts: DataFrame) -> DataFrame:
-    """One row per part with its position and the number of its scope."""
+    """One row per part with its position and the number of its scope.
+
+    Most texts have only addresses, names and scope breaks, and none of these is shuffled.
+    """
     sought = (*PARTS, _SCOPE_BREAK)
     matches = F.concat(*(_matches(F.col("text"), rank, part) for rank, part in enumerate(sought)))
+    decisive = [rank for rank, part in enumerate(PARTS) if part.role == SECRET or not part.needs]
+
+    def if_decisive(found: Column) -> Column:
+        return F.when(F.exists(found, lambda m: m["accepted"] & m["rank"].isin(decisive)), found)
+
     steps = (
         texts.where(_may_hold_secret(F.col("text")))
-        .select("key", F.posexplode(matches).alias("number", "match"))
+        .select("key", F.posexplode(let(matches, if_decisive)).alias("number", "match"))
         .select("key", "number", "match.*")
         .where("length IS NOT NULL")
         .distinct()
