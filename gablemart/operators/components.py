@@ -4,8 +4,9 @@ One pass sorts the links by node, merges what is connected within each Arrow bat
 the links between different batches. Nearby ids tend to be linked, so two or three passes usually
 do. Whatever the ids, every node merges at least with a randomly ranked neighbour, which removes a
 fixed share of the nodes per pass: a chain of length n takes about log n passes, not n (Bögeholz,
-Brand and Todor, "In-database connected component analysis", 2020). No task holds more than one
-batch, however large a component is.
+Brand and Todor, "In-database connected component analysis", 2020). In a pass, no task holds more
+than one batch, however large a component is. The last passes would cost as many stages as the first
+for almost no rows, so a small remainder is merged in one step instead.
 """
 
 from collections.abc import Iterator
@@ -17,6 +18,11 @@ from pyspark.sql import functions as F
 
 from gablemart.storage.workspace import materialize
 
+# A remainder of up to this many links, 8 MB with their ranks, needs no further pass.
+LAST_STEP_LINKS = 250_000
+
+_ROOTS = "node bigint, root bigint, is_home boolean"
+
 
 def lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For the nodes 0 to ``size`` - 1, the lowest node that the links from a to b connect it to."""
@@ -39,15 +45,24 @@ def _merge_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield pa.record_batch({"node": nodes, "root": roots, "is_home": first < len(a)})
 
 
+def _merge_across_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _merge_within_batches(pa.Table.from_batches(batches).combine_chunks().to_batches())
+
+
+def _ranked(links: DataFrame, seed: int) -> DataFrame:
+    return links.selectExpr("a", "b", *(f"xxhash64({seed}, {end}) AS rank_{end}" for end in "ab"))
+
+
+def _last_step(remainder: DataFrame) -> DataFrame:
+    roots = _ranked(remainder, seed=0).coalesce(1).mapInArrow(_merge_across_batches, _ROOTS)
+    return materialize(roots.selectExpr("node", "root AS component"))
+
+
 def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """Give every node a ``component`` for this pass, and the links left between components."""
-    roots = materialize(
-        links.selectExpr("stack(2, a, b, b, a) AS (a, b)")
-        .repartitionByRange("a", "b")
-        .sortWithinPartitions("a", "b")
-        .selectExpr("a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b")
-        .mapInArrow(_merge_within_batches, "node bigint, root bigint, is_home boolean")
-    )
+    both_ways = links.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+    in_order = both_ways.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
+    roots = materialize(_ranked(in_order, seed).mapInArrow(_merge_within_batches, _ROOTS))
     labels = roots.where("is_home").groupBy("node").agg(F.min("root").alias("component"))
     crossing = roots.join(labels, "node").where("root <> component")
     between = crossing.selectExpr("least(root, component) AS a", "greatest(root, component) AS b")
@@ -61,10 +76,10 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """
     remaining = links.selectExpr(f"bigint({a}) AS a", f"bigint({b}) AS b").distinct()
     passes = []
-    while not passes or not remaining.isEmpty():
+    while not passes or (links_left := remaining.count()) > LAST_STEP_LINKS:
         labels, remaining = _contract(remaining, seed=len(passes))
         passes.append(labels)
-    final = passes.pop()
+    final = _last_step(remaining) if links_left else passes.pop()
     for labels in reversed(passes):
         final = labels.join(final.toDF("component", "merged"), "component", "left").selectExpr(
             "node", "coalesce(merged, component) AS component"

@@ -25,7 +25,9 @@ def groups_of(spark, links: list[tuple[int, int]]) -> set[frozenset]:
     return set(map(frozenset, found.values()))
 
 
-def test_components_of_a_random_graph(spark, as_on_a_cluster):
+@pytest.mark.parametrize("last_step_links", [0, 1000])
+def test_components_of_a_random_graph(spark, as_on_a_cluster, monkeypatch, last_step_links):
+    monkeypatch.setattr(components, "LAST_STEP_LINKS", last_step_links)
     dice = Random(3)
     nodes = [-(2**63), 2**63 - 1, *range(400)]
     links = [tuple(dice.choices(nodes, k=2)) for _ in range(230)]
@@ -38,6 +40,7 @@ def test_components_of_a_random_graph(spark, as_on_a_cluster):
 
 
 def test_a_long_scattered_chain_takes_few_passes(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(components, "LAST_STEP_LINKS", 0)
     passes, contract = [], components._contract
     monkeypatch.setattr(
         components, "_contract", lambda links, seed: passes.append(seed) or contract(links, seed)
