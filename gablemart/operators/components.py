@@ -55,7 +55,7 @@ def _ranked(links: DataFrame, seed: int) -> DataFrame:
 
 def _last_step(remainder: DataFrame) -> DataFrame:
     roots = _ranked(remainder, seed=0).coalesce(1).mapInArrow(_merge_across_batches, _ROOTS)
-    return materialize(roots.selectExpr("node", "root AS component"))
+    return roots.selectExpr("node", "root AS component")
 
 
 def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -81,7 +81,9 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         passes.append(labels)
     final = _last_step(remaining) if links_left else passes.pop()
     for labels in reversed(passes):
-        final = labels.join(final.toDF("component", "merged"), "component", "left").selectExpr(
+        # Once stored, it is broadcast if small, and else Spark can split a large component's rows.
+        merges = materialize(final.toDF("component", "merged"))
+        final = labels.join(merges, "component", "left").selectExpr(
             "node", "coalesce(merged, component) AS component"
         )
     return final
