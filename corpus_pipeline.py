@@ -1,9 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
-data folder with the side tables. All but the last return the columns that they were given, extra
-ones included, and all turn an empty table into an empty table. Each result is stored as Parquet
-before the next stage reads it, so a lost executor never repeats a whole stage.
+data folder with the side tables. All read texts of any length whole, and turn an empty table into
+an empty table. All but the last return the columns that they were given, extra ones of any name
+included. Each result is stored as Parquet before the next stage reads it, so a lost executor never
+repeats a whole stage.
 """
 
 from functools import partial
@@ -32,24 +33,36 @@ def _boxed(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that fit none of the labelled languages, and null, empty and letterless ones.
 
-    A document with a null label is judged like any other.
+    Every text is judged whole and by itself, so one with a null label or id is judged like any
+    other, and repeated rows stay or go together. A tie between languages rejects nothing.
     """
     judged = identify_languages(_boxed(docs), fit_language_models(docs))
     return judged.where("NOT rejected").select("document.*")
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, repeated rows once."""
+    """Keep the document with the smallest id of each group of near copies, repeated rows once.
+
+    Null ids come last, and a hash of the text decides between equal ids. Null and empty texts are
+    copies of each other.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that quote the ``benchmark`` table, since the rest may hold the answers."""
+    """Drop documents that quote the ``benchmark`` table, since the rest may hold the answers.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and correct ``n_chars`` where a text has changed."""
+    """Replace personal data by marks, and correct ``n_chars`` where a text has changed.
+
+    All rows stay, repeated ones too. Null and empty texts are unchanged, and findings that overlap
+    share one mark.
+    """
     masked = redact_personal_data(_boxed(docs), fit_tagger(made_up_examples(spark)))
     document = F.col("document")
     length = F.when(F.col("text") != document["text"], F.length("text"))
@@ -60,7 +73,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return every piece's token ids with its place in a sequence of at most 1,024 tokens."""
+    """Return every piece's token ids with its place in a sequence of at most 1,024 tokens.
+
+    A null or empty text is just the end-of-text id, and a long one becomes many pieces. Repeated
+    rows and null ids are packed like any other.
+    """
     return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), window=1024)
 
 

@@ -181,7 +181,8 @@ def find_credentials(
     same scope, without overlapping it. Pass the spans to ``spans.redacted`` to mask them.
 
     Null and empty texts have no spans, and texts of any length are read whole. Rows with null or
-    repeated ids each get the spans of their own text. An empty table gives an empty table.
+    repeated ids each get the spans of their own text. A column ``spans`` is replaced, and all
+    others pass through. An empty table gives an empty table.
     """
     if reach < 1:
         raise ValueError("reach must be at least 1")

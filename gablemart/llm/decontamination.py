@@ -160,7 +160,8 @@ def find_contamination(
     ``word_spans`` and as ``spans`` of characters, their ``n_hit`` words, and ``contaminated``.
 
     Null and empty texts have no words, on either side, and texts of any length are read whole.
-    Items with equal ids count as one, and a null id reads as empty. Either table may be empty.
+    Items with equal ids count as one, and a null id reads as empty. Repeated rows get the same
+    findings, which replace columns of the same names. Either table may be empty.
     """
     rows, holder = _with_findings(docs, benchmark, text_column, window)
     hit = "aggregate(word_spans, 0L, (total, span) -> total + span.end - span.start)"

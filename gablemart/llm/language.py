@@ -146,8 +146,9 @@ def identify_languages(
     the best language fits too badly. Ties go to the language that sorts first.
 
     A text without letters, such as a null or empty one, is ``und`` with score 0, and rejected. If
-    no language was learned, every text is ``und``, but only those without letters are rejected. An
-    empty table gives an empty table.
+    no language was learned, every text is ``und``, but only those without letters are rejected.
+    Texts of any length are read whole, and repeated rows get the same answer. Columns named like
+    the findings are replaced, and all others pass through. An empty table gives an empty table.
     """
     returns = """struct<lang_pred: string, score: double, cross_entropy: double,
         cross_entropies: array<double>, rejected: boolean>"""
@@ -194,6 +195,8 @@ def fit_language_models(
     A language's limit lies halfway between the usual cross-entropies of its own and of foreign
     texts, but high enough to reject at most the share ``false_rejections`` of its own. Both are
     measured on held-back texts; a language with too few texts to hold any back rejects nothing.
+    Null and empty texts teach nothing, other columns are not read, and an empty table gives no
+    languages.
     """
     if order < 2:
         raise ValueError("order must be at least 2")

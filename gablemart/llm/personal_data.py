@@ -129,7 +129,8 @@ def find_personal_data(docs: DataFrame, tagger: ChainModel, text_column: str = "
 
     A pattern's matches are leftmost and do not overlap; those that fail their test are dropped.
     Tagged spans are added unless they lie within a match. Null and empty texts have no spans,
-    texts of any length are read whole, and an empty table gives an empty table.
+    texts of any length are read whole, and repeated rows get the same spans. A column ``spans`` is
+    replaced, and all others pass through. An empty table gives an empty table.
     """
     return with_fields(docs, F.struct(_spans(tagger, text_column).alias("spans")))
 

@@ -138,7 +138,8 @@ def apply_quality_rules(
     Words are separated by ASCII white space, and only lines with a word count as lines. A value
     exactly on a bound passes, and so does a ratio with nothing to divide by. Null and empty texts
     have all counts zero, which by default fails ``too_short``. Texts of any length are read whole,
-    and an empty table gives an empty table.
+    and repeated rows get the same verdict. Columns named like the findings are replaced, and all
+    others pass through. An empty table gives an empty table.
     """
     counted = with_fields(docs, let(text_of(text_column), lambda text: _counts(text, stop_words)))
     breaches = F.array(*(_breach(Rule(*rule)) for rule in rules)).cast("array<string>")

@@ -244,9 +244,9 @@ def near_duplicate_groups(
 
     Texts are linked if their fingerprints differ in at most ``max_distance`` bits, and
     ``component_id`` is the smallest id that links lead to. No link is missed, however large a
-    group is. Null and empty texts have fingerprint zero and so form one group. Repeated rows are
-    returned as often as they occur, null ids never name a group that has another id, and an empty
-    table gives no rows.
+    group is. Texts of any length are read whole; null and empty ones have fingerprint zero and so
+    form one group. Repeated rows are returned as often as they occur, null ids never name a group
+    that has another id, and an empty table gives no rows.
     """
     return _grouped(docs, id_column, text_column, shingle_words, max_distance).select(
         F.col("key.id").alias(id_column),
@@ -265,7 +265,8 @@ def drop_near_duplicates(
     """Keep one row, with all its columns, of each of the ``near_duplicate_groups``.
 
     That is the row with the smallest id. A hash of the text breaks ties, and of rows equal in id
-    and text any one stays.
+    and text any one stays. Null and empty texts are one group, the other columns may have any
+    names, and an empty table gives an empty table.
     """
     surplus = materialize(
         _grouped(docs, id_column, text_column, shingle_words, max_distance)

@@ -169,8 +169,9 @@ def _counter(vocabulary: Vocabulary) -> batches.TextFunction:
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
     """Add ``n_tokens``: the length of each whole text's best segmentation. Nothing is shuffled.
 
-    Scores are summed in double precision. Null and empty texts have no tokens, and an empty table
-    gives an empty table.
+    Scores are summed in double precision, and of equal ones the longest last piece wins. Null and
+    empty texts have no tokens, texts of any length are read whole, and repeated rows count alike.
+    A column ``n_tokens`` is replaced, and all others pass through. An empty table stays empty.
     """
     if not vocabulary.scores:
         raise ValueError("the vocabulary has no pieces")

@@ -106,7 +106,8 @@ def judge_urls(
 
     Where no rule fits, ``rule`` is null and the verdict is ``default``. That includes null and
     empty URLs and those without ``://``, whose host and path are empty. Rows with null or repeated
-    ids are each judged by their own URL, of any length. Either table may be empty.
+    ids are each judged by their own URL, of any length. Columns named like the findings are
+    replaced, and all others pass through. Either table may be empty.
     """
     compiled = _compile(rules)
     size = _measure(compiled)

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -70,7 +71,7 @@ def test_cross_entropies_equal_those_of_the_textbook_formula(spark):
 
     rows = samples.odd_rows(["ZÜSCH, wa-by!", "12 + 3", "a"])
     result = identify_languages(samples.documents(spark, rows, "score", "lang_pred"), fitted)
-    samples.assert_each_row(result, rows, lambda r: (r["lang_pred"], r["cross_entropies"]), expected)
+    samples.assert_each_row(result, rows, itemgetter("lang_pred", "cross_entropies"), expected)
 
 
 def test_ties_go_to_the_first_language_and_small_models_keep_all_languages(spark):

@@ -14,7 +14,7 @@ from tests.llm import samples
 from tests.planning import plan_of
 
 # Made up so that many segmentations tie with different numbers of pieces.
-TIED_SCORES = {"▁": -1, "a": -1, "b": -1, "c": -1, "ab": -2, "bc": -2, "bca": -3, "▁▁": -2, "éa": -4}
+TIED_SCORES = dict.fromkeys("▁abc", -1) | {"ab": -2, "bc": -2, "bca": -3, "▁▁": -2, "éa": -4}
 
 
 def field(number: int, content: bytes) -> bytes:
