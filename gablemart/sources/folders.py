@@ -117,12 +117,16 @@ def list_files(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
 def _copy(source: str | None, target: str | None) -> int | None:
     if source is None or target is None:
         return None
+    try:
+        original = open_file(source)
+    except FileNotFoundError:
+        return None
     system, path = _locate(target)
     folder = path.rpartition("/")[0]
     # Two attempts at the same task must not write into one file.
     draft = f"{folder}/_{uuid.uuid4().hex}"
     system.create_dir(folder)
-    with open_file(source) as original, system.open_output_stream(draft, compression=None) as copy:
+    with original, system.open_output_stream(draft, compression=None) as copy:
         shutil.copyfileobj(original, copy, _BUFFER_BYTES)
         size = copy.tell()
     system.move(draft, path)
@@ -130,7 +134,7 @@ def _copy(source: str | None, target: str | None) -> int | None:
 
 
 def copy_file(source: Column, target: Column) -> Column:
-    """Copy the file at one URI to another and give its number of bytes; null if either is null."""
+    """Copy the file at one URI to another and give its size; null if it is gone or a URI null."""
 
     def copy(sources: pa.Array, targets: pa.Array) -> pa.Array:
         return pa.array(map(_copy, sources.to_pylist(), targets.to_pylist()), pa.int64())

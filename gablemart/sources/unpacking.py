@@ -164,7 +164,7 @@ def record_chunks(files: DataFrame, layouts: Mapping[str, Layout], with_records:
     """
 
     def chunks_of(feed: str, content: bytes | None, uri: str | None) -> Iterator[dict]:
-        if feed not in layouts or content is uri is None:
+        if feed not in layouts or (content is None and uri is None):
             return iter([{"is_last": True}])
         open_bytes = partial(open_file, uri) if content is None else partial(io.BytesIO, content)
         chunks = _file_chunks(open_bytes, layouts[feed])

@@ -111,7 +111,7 @@ class LandingArea:
     def _copy_new_files(self, listed: DataFrame) -> None:
         """Copy new files to ``landing_files/<feed>/<file_id>``; the originals may be overwritten.
 
-        A file that changes its size meanwhile is still being downloaded, and so is incomplete.
+        A file that changes its size or name meanwhile was still being downloaded: it is incomplete.
         """
         loads = len(self.log.labels())
         new = materialize(listed.join(self.log.read(), "file_id", "anti") if loads else listed)

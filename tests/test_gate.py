@@ -67,9 +67,9 @@ def test_unreadable_tables_do_not_stop_the_others(spark, tmp_path):
 @pytest.mark.parametrize(
     ("add", "live_rows"),
     [
-        (lambda where, rows, n: AppendTable(*where).append(rows, f"load-{n}"), 25),
-        (lambda where, rows, n: KeyedTable(*where, ["id"]).upsert(rows, f"load-{n}"), 13),
-        (lambda where, rows, n: SnapshotTable(*where).write(rows, datetime(2020, min(n, 2), 1)), 15),
+        (lambda at, rows, n: AppendTable(*at).append(rows, f"load-{n}"), 25),
+        (lambda at, rows, n: KeyedTable(*at, ["id"]).upsert(rows, f"load-{n}"), 13),
+        (lambda at, rows, n: SnapshotTable(*at).write(rows, datetime(2020, min(n, 2), 1)), 15),
     ],
     ids=["append", "keyed", "snapshots"],
 )
