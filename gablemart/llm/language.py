@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from gablemart.llm import batches
 from gablemart.llm.columns import column, text_of, with_fields
 from gablemart.llm.kneser_ney import CODE_POINT_BYTES, CharacterModel, estimate, hash_rows
+from gablemart.storage.workspace import materialize
 
 UNDETERMINED = "und"
 
@@ -27,6 +28,9 @@ CALIBRATION_FOLDS = 10
 _SPACE = ord(" ")
 _ACCENT, _LETTER = 1, 2
 
+# Each distinct n-gram is looked up once per slice, so larger slices pay.
+_SLICE_BYTES = 2 * 2**20
+
 
 class LanguageModels(NamedTuple):
     """Per language, a model and the most bits per character that it accepts."""
@@ -89,7 +93,7 @@ def _count_batches(order: int, labelled: Iterator[pa.RecordBatch]) -> Iterator[p
 def _count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
     """Each language's n-grams, and as its ``trial`` model those without the held-back texts."""
     subtotals = "gram binary, n_sum long, lang string, held_back boolean"
-    counts = (
+    counts = materialize(
         labelled.mapInArrow(partial(_count_batches, order), subtotals)
         .groupBy("lang", "gram")
         .agg(F.expr("sum(n_sum) AS n"), F.expr("sum(if(held_back, 0, n_sum)) AS n_seen"))
@@ -157,7 +161,7 @@ def identify_languages(
         unknown = F.struct(*map(F.lit, (UNDETERMINED, 0.0, None, None)), blank)
         return with_fields(docs, unknown.cast(returns))
     predictions = batches.map_texts(
-        text_column, lambda: partial(_predict, fitted, _character_classes()), returns
+        text_column, lambda: partial(_predict, fitted, _character_classes()), returns, _SLICE_BYTES
     )
     return with_fields(docs, predictions)
 
