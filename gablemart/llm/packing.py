@@ -1,14 +1,18 @@
 """Packing documents into training sequences by minimum bin slack.
 
-A document is cut only where it exceeds a window. Which lengths share a window is planned on the
+A document is cut where it exceeds a window. Which lengths share a window is planned on the
 histogram of piece lengths, whose size depends on the window and not on the corpus. Spark then
 numbers the pieces of each length and hands them their places. The heuristic is that of Gupta and
 Ho, "A new heuristic algorithm for the one-dimensional bin-packing problem" (1999).
+
+Some corpora have no tight fillings, such as one whose texts all take just over half a window. The
+loosest fillings are then laid end to end, and cut once more wherever a window ends.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from math import isqrt
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,8 +23,16 @@ from gablemart.operators.skew import hot_keys
 from gablemart.session import report_frame
 from gablemart.storage.workspace import materialize
 
-_PLACES = """length long, first_number long, end_number long, per_sequence long,
-    first_sequence long, first_offset long"""
+
+class _Run(NamedTuple):
+    """Where consecutive pieces of one length go, counting tokens through all windows."""
+
+    length: int
+    first_number: int
+    end_number: int
+    per_filling: int
+    first_position: int
+    stride: int
 
 
 def closest_fill(stock: Mapping[int, int], room: int) -> Counter:
@@ -63,16 +75,19 @@ def plan_windows(histogram: Mapping[int, int], window: int) -> Iterator[tuple[Co
         yield filling, uses
 
 
-def _places(histogram: Mapping[int, int], window: int) -> Iterator[tuple[int, ...]]:
-    """The plan as rows of ``_PLACES``: where each run of numbered pieces of one length goes."""
-    placed, sequence = Counter(), 0
-    for filling, uses in plan_windows(histogram, window):
-        offset = 0
+def _runs(histogram: Mapping[int, int], window: int, max_padding: float) -> Iterator[_Run]:
+    """The plan, tightest fillings first. They are padded for as long as ``max_padding`` allows."""
+    plan = [(sum(each.elements()), each, uses) for each, uses in plan_windows(histogram, window)]
+    allowance = max_padding * sum(size * uses for size, _, uses in plan)
+    placed, position = Counter(), 0
+    for size, filling, uses in sorted(plan, key=lambda step: -step[0]):
+        allowance -= (window - size) * uses
+        stride, at = window if allowance >= 0 else size, position
         for length, count in sorted(filling.items(), reverse=True):
-            yield length, placed[length], placed[length] + count * uses, count, sequence, offset
+            yield _Run(length, placed[length], placed[length] + count * uses, count, at, stride)
             placed[length] += count * uses
-            offset += length * count
-        sequence += uses
+            at += length * count
+        position += stride * uses
 
 
 def _cut(ids: Column, window: int) -> Column:
@@ -113,20 +128,35 @@ def _numbered(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     )
 
 
-def _layout(pieces: DataFrame, window: int) -> DataFrame:
-    """The ``sequence_id`` and ``offset`` of every ``piece``."""
-    histogram = dict(pieces.groupBy("length").count().collect())
-    places = report_frame(pieces.sparkSession, list(_places(histogram, window)), _PLACES)
+def _split_at_window_ends(placed: DataFrame, window: int) -> DataFrame:
+    """Move the part of a piece that overhangs its window to the start of the next one."""
+    room = f"({window} - position % {window})"
+    halves = f"array(struct(0L, least(length, {room})), struct({room}, length - {room}))"
+    ids = F.expr(f"substring(ids, int(skipped) * {ID_BYTES} + 1, int(size) * {ID_BYTES})")
+    moved = {name: F.col(name) + F.col("skipped") for name in ("start", "position")}
     return (
+        placed.selectExpr("*", f"inline({halves}) AS (skipped, size)")
+        .where("size > 0")
+        .withColumns({**moved, "length": F.col("size"), "ids": ids, "ids_crc32": F.crc32(ids)})
+    )
+
+
+def _placed(pieces: DataFrame, window: int, max_padding: float) -> DataFrame:
+    """The pieces with their ``position``, counted through all windows."""
+    histogram = dict(pieces.groupBy("length").count().collect())
+    runs = list(_runs(histogram, window, max_padding))
+    plan = report_frame(pieces.sparkSession, runs, ", ".join(f"{f} long" for f in _Run._fields))
+    position = "first_position + place DIV per_filling * stride + place % per_filling * length"
+    layout = (
         _numbered(pieces, histogram)
-        .join(F.broadcast(places), "length")
+        .join(F.broadcast(plan), "length")
         .where("number >= first_number AND number < end_number")
-        .selectExpr(
-            "piece",
-            "first_sequence + (number - first_number) DIV per_sequence AS sequence_id",
-            "first_offset + (number - first_number) % per_sequence * length AS offset",
-        )
+        .withColumn("place", F.expr("number - first_number"))
+        .selectExpr("piece", f"{position} AS position")
     )
+    placed = pieces.join(layout.hint("shuffle_hash"), "piece")
+    unpadded = sum(r.length * (r.end_number - r.first_number) for r in runs if r.stride < window)
+    return _split_at_window_ends(placed, window) if unpadded > window else placed
 
 
 def pack_documents(
@@ -136,12 +166,14 @@ def pack_documents(
     text_column: str = "text",
     window: int = 1024,
     end_id: int = 0,
+    max_padding: float = 0.01,
 ) -> DataFrame:
     """Tokenize the texts, end each with ``end_id``, and give every piece a place in a sequence.
 
     Returns per piece the document's id, ``start`` and ``length`` within its ``doc_tokens``, its
     ``ids`` (little-endian 32-bit) with their ``ids_crc32``, and its ``offset`` in the sequence
-    ``sequence_id``. Sequences are numbered from 0 and have no gaps. No other column is read.
+    ``sequence_id``. Sequences are numbered from 0 and have no gaps. Apart from the last one, they
+    need at most ``max_padding`` tokens of padding per token of text. No other column is read.
 
     A null or empty text is just ``end_id``, and a long one becomes many pieces. Repeated rows and
     rows with null ids are packed like any other. Pieces of equal length are placed in the order of
@@ -161,7 +193,9 @@ def pack_documents(
             F.monotonically_increasing_id().alias("piece"),
         )
     )
-    placed = pieces.join(_layout(pieces, window).hint("shuffle_hash"), "piece")
+    placed = _placed(pieces, window, max_padding).withColumns(
+        {"sequence_id": F.expr(f"position DIV {window}"), "offset": F.col("position") % window}
+    )
     described = ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
     return placed.select(F.col("id").alias(id_column), *described)
 

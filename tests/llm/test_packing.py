@@ -1,5 +1,6 @@
 """Packing documents into sequences."""
 
+import math
 import random
 import zlib
 from collections import Counter
@@ -98,6 +99,19 @@ def test_every_id_is_placed_once_however_the_input_is_split(spark, setting, toke
     assert Counter(again.collect()) == Counter(pieces)
 
 
+def test_lengths_that_fill_no_window_are_cut_instead_of_padded(spark, tokenizer_path):
+    rows = [(n, " a b c" * 9 + " d" * (n % 3)) for n in range(90)] + [(90, " e" * 19)]
+    packed = packing.pack_documents(samples.documents(spark, rows), tokenizer_path, window=48)
+    pieces, found = packed.sort("start").collect(), {doc_id: [] for doc_id, _ in rows}
+    for piece in pieces:
+        assert piece.start == len(found[piece.doc_id])
+        assert (4 * piece.length, piece.ids_crc32) == (len(piece.ids), zlib.crc32(piece.ids))
+        found[piece.doc_id] += ids_in(piece.ids)
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    assert found == {doc_id: [*tokenizer.encode(text).ids, 0] for doc_id, text in rows}
+    assert len(sequences_of(pieces, 48)) == math.ceil(sum(map(len, found.values())) / 48)
+
+
 def test_an_empty_table(spark, tokenizer_path):
     packed = packing.pack_documents(samples.documents(spark, []), tokenizer_path)
     assert packing.assemble_sequences(packed).collect() == []
