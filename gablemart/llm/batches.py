@@ -18,6 +18,12 @@ _LONGEST_REMEMBERED = 32
 TextFunction = Callable[[pa.Array], pa.Array]
 
 
+def release_memory() -> None:
+    """Give freed memory back. A process would otherwise keep that of its most demanding step."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     text_column: str,
     prepare: Callable[[], TextFunction],
@@ -31,10 +37,11 @@ def map_texts(
         for batch in batches:
             function = function or prepare()
             yield from map(function, slices(batch, slice_bytes))
-            # Workers outlive their tasks, and would keep the memory of the most demanding one.
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
-    return F.arrow_udf(compute, returns)(text_of(text_column))
+    computed = F.arrow_udf(compute, returns)(text_of(text_column))
+    release_memory()
+    return computed
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

@@ -88,6 +88,7 @@ def _count_batches(order: int, labelled: Iterator[pa.RecordBatch]) -> Iterator[p
             totals = totals.append_column("lang", pa.repeat(lang, len(totals)))
             totals = totals.append_column("held_back", pa.repeat(held_back, len(totals)))
             yield from totals.to_batches()
+            batches.release_memory()
 
 
 def _count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
@@ -102,9 +103,9 @@ def _count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
     return counts.selectExpr("lang", "gram", both).where("occurrences > 0")
 
 
-def _build(estimated: pa.Table, order: int, trial: bool) -> LanguageModels:
-    languages = sorted(estimated["lang"].unique().to_pylist())
-    rows = estimated.filter(pc.field("trial") == trial)
+def _build(estimated: DataFrame, order: int, languages: list[str] | None = None) -> LanguageModels:
+    rows = estimated.drop("trial").toArrow()
+    languages = languages or sorted(rows["lang"].unique().to_pylist())
     models = [CharacterModel(rows.filter(pc.field("lang") == name)) for name in languages]
     return LanguageModels(order, languages, models, np.full(len(languages), np.inf))
 
@@ -211,9 +212,9 @@ def fit_language_models(
         text.alias("text"),
     )
     counts = _count_ngrams(labelled, order)
-    estimated = estimate(counts, ["lang", "trial"], order, max_ngrams).toArrow()
-    fitted = _build(estimated, order, trial=False)
+    estimated = estimate(counts, ["lang", "trial"], order, max_ngrams)
+    fitted = _build(estimated.where("NOT trial"), order)
     if not fitted.languages:
         return fitted
-    trial = _build(estimated, order, trial=True)
+    trial = _build(estimated.where("trial"), order, fitted.languages)
     return fitted._replace(limits=_calibrate(labelled.where("held_back"), trial, false_rejections))

@@ -51,14 +51,14 @@ def _is_plain_byte_level(definition: dict) -> bool:
     )
 
 
-def _as_tiktoken(file_content: str) -> tiktoken.Encoding | None:
-    """The same tokenizer in ``tiktoken``, if merging the lowest id first is all that it does."""
+def _as_tiktoken(file_content: str) -> dict | None:
+    """The vocabulary for ``tiktoken``, if merging the lowest id first is all the tokenizer does."""
     definition = json.loads(file_content)
     if not _is_plain_byte_level(definition):
         return None
     hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
     byte_of = dict(zip(_VISIBLE_BYTES, _VISIBLE_BYTES)) | dict(enumerate(hidden, 0x100))
-    merged = ["".join(pair).replace(" ", "") for pair in definition["model"]["merges"]]
+    merged = ["".join(pair).replace(" ", "") for pair in definition["model"].pop("merges")]
     tokens, ids = {*map(chr, byte_of), *merged}, definition["model"]["vocab"]
     model = Tokenizer.from_str(file_content).model
     if (
@@ -67,15 +67,14 @@ def _as_tiktoken(file_content: str) -> tiktoken.Encoding | None:
         or any(len(model.tokenize(token)) > 1 for token in merged)
     ):
         return None
-    return tiktoken.Encoding(
-        "from file",
-        pat_str=BYTE_LEVEL_WORD,
-        mergeable_ranks={each.translate(byte_of).encode("latin-1"): ids[each] for each in tokens},
-        special_tokens={each["content"]: each["id"] for each in definition["added_tokens"]},
-    )
+    ranks = {token.translate(byte_of).encode("latin-1"): ids[token] for token in tokens}
+    added = {token["content"]: token["id"] for token in definition["added_tokens"]}
+    return {"mergeable_ranks": ranks, "special_tokens": added}
+
 
+def _encoder(file_content: str, vocabulary: dict | None) -> batches.TextFunction:
+    quick = vocabulary and tiktoken.Encoding("from file", pat_str=BYTE_LEVEL_WORD, **vocabulary)
 
-def _encoder(file_content: str, quick: tiktoken.Encoding | None) -> batches.TextFunction:
     @cache
     def tokenizer() -> Tokenizer:
         loaded = Tokenizer.from_str(file_content)
