@@ -109,3 +109,26 @@ def with_median_and_spread(rows: DataFrame, keys: Sequence[str], value: str) ->
     if hot is None:
         return described
     return described.unionByName(_spread_in_ranges(materialize(hot), keys, value))
+
+
+def ks_distances(
+    tallies: DataFrame, keys: Sequence[str], value: str, first: str, second: str
+) -> DataFrame:
+    """Per key, the exact Kolmogorov-Smirnov ``ks_distance`` between two samples that have values.
+
+    ``first`` and ``second`` count how often each sample holds the row's value. Scaled by the other
+    sample's size they are whole numbers, so one running sum gives every gap without rounding.
+    """
+    sizes = tallies.groupBy(*keys).agg(
+        F.sum(first).cast("decimal(18,0)").alias("_first"),
+        F.sum(second).cast("decimal(18,0)").alias("_second"),
+    )
+    sizes = materialize(sizes.where("_first > 0 AND _second > 0"))
+    step = F.expr(f"{first} * _second - {second} * _first")
+    return (
+        distribution(tallies.join(sizes, list(keys)), keys, value, step)
+        .groupBy(*keys)
+        .agg(F.expr("max(abs(weight_below + weight)) AS _gap"))
+        .join(sizes, list(keys))
+        .selectExpr(*keys, "double(_gap) / double(_first * _second) AS ks_distance")
+    )
