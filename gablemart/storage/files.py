@@ -35,6 +35,19 @@ def rename(spark: SparkSession, path: str, unused_path: str) -> None:
         raise OSError(f"{path} could not be renamed to {unused_path}")
 
 
+def put_in_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Move a draft to ``path``, after moving what was there to ``<draft>_replaced``."""
+    if exists(spark, path):
+        rename(spark, path, f"{draft}_replaced")
+    rename(spark, draft, path)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder with its parents, unless it exists."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file."""
     system, location = _locate(spark, path)

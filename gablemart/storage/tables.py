@@ -36,14 +36,16 @@ class Commit(NamedTuple):
     path: str
 
 
-def _commits(spark: SparkSession, folder: str, marker: str = "") -> list[Commit]:
+def list_commits(spark: SparkSession, folder: str, marker: str = "") -> list[Commit]:
+    """The numbered subfolders, oldest first, or just those with a marker like ``/_SUCCESS``."""
     paths = files.find(spark, f"{folder}/[0-9]*_*{marker}")
     matches = filter(None, (_COMMIT_FOLDER.fullmatch(p.removesuffix(marker)) for p in paths))
     return sorted(Commit(int(match[1]), match[2], match[0]) for match in matches)
 
 
-def _next_commit(spark: SparkSession, folder: str, label: str) -> Commit:
-    number = 1 + max((attempt.number for attempt in _commits(spark, folder)), default=0)
+def next_commit(spark: SparkSession, folder: str, label: str) -> Commit:
+    """A numbered subfolder that follows all others, stopped ones included."""
+    number = 1 + max((attempt.number for attempt in list_commits(spark, folder)), default=0)
     return Commit(number, label, f"{folder}/{number:06d}_{label}")
 
 
@@ -71,14 +73,12 @@ class Table:
         """Whether a finished write is in place."""
         return files.exists(self.spark, self.path + _FINISHED)
 
-    def write(self, rows: DataFrame) -> DataFrame:
-        """Replace the table, and return it as stored."""
+    def write(self, rows: DataFrame, folder_by: Sequence[str] = ()) -> DataFrame:
+        """Replace the table, split by the ``folder_by`` columns, and return it as stored."""
         label = datetime.now(timezone.utc).strftime(TIME_LABEL)
-        draft = _next_commit(self.spark, self.versions_path, label).path
-        _write_marked(rows, draft)
-        if files.exists(self.spark, self.path):
-            files.rename(self.spark, self.path, f"{draft}_replaced")
-        files.rename(self.spark, draft, self.path)
+        draft = next_commit(self.spark, self.versions_path, label).path
+        _write_marked(rows, draft, folder_by)
+        files.put_in_place(self.spark, draft, self.path)
         self._schema = rows.schema
         return self.read()
 
@@ -109,7 +109,7 @@ class CommitFolder:
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
-        return _commits(self.spark, self.path, _FINISHED)
+        return list_commits(self.spark, self.path, _FINISHED)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -135,7 +135,7 @@ class CommitFolder:
         return {"kind": self.kind}
 
     def _next_commit(self, label: str) -> Commit:
-        return _next_commit(self.spark, self.path, label)
+        return next_commit(self.spark, self.path, label)
 
     def _write(self, rows: DataFrame, commit: Commit, folder_by: Sequence[str] = ()) -> None:
         definition = f"{self.path}/{_DEFINITION}"
