@@ -13,7 +13,8 @@ from gablemart.storage.tables import Table
 from gablemart.storage.workspace import output_folder
 
 
-def _scan(spark: SparkSession, data_dir: str, feed: str, out_dir: str | None) -> DataFrame:
+def scan_feed(spark: SparkSession, feed: str, data_dir: str, out_dir: str | None) -> DataFrame:
+    """Read the downloads of any feed."""
     chunks = checked_chunks(read_downloads(spark, data_dir, feed))
     rejected = Table(spark, f"{output_folder(spark, out_dir)}/rejected_files/{feed}")
     rejected.write(unusable_files(chunks))
@@ -22,41 +23,41 @@ def _scan(spark: SparkSession, data_dir: str, feed: str, out_dir: str | None) ->
 
 def scan_delimited(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the pipe-separated files that relate 2020 tracts to 2010 tracts."""
-    return _scan(spark, data_dir, "tract_map", out_dir)
+    return scan_feed(spark, "tract_map", data_dir, out_dir)
 
 
 def scan_csv_with_footer(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Read the comma-separated listing files without their last record, the summary line."""
-    return _scan(spark, data_dir, "listing_months", out_dir)
+    return scan_feed(spark, "listing_months", data_dir, out_dir)
 
 
 def scan_gzip_tsv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the gzip-compressed, tab-separated sales files."""
-    return _scan(spark, data_dir, "sale_periods", out_dir)
+    return scan_feed(spark, "sale_periods", data_dir, out_dir)
 
 
 def scan_zip_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the appraisal files, each the only member of a ZIP archive."""
-    return _scan(spark, data_dir, "appraisals", out_dir)
+    return scan_feed(spark, "appraisals", data_dir, out_dir)
 
 
 def scan_headerless(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the zipped worldwide postal files, whose twelve columns are named by position."""
-    return _scan(spark, data_dir, "postal_places", out_dir)
+    return scan_feed(spark, "postal_places", data_dir, out_dir)
 
 
 def scan_xlsx(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the tract-to-ZIP crosswalk from the first sheet of each workbook, without blank rows."""
-    rows = _scan(spark, data_dir, "tract_zip", out_dir)
+    rows = scan_feed(spark, "tract_zip", data_dir, out_dir)
     return rows.dropna("all", subset=["tract", "zip", "res_ratio"])
 
 
 def scan_wide_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read value index files, each with its own month columns, into one long table."""
     return (
-        _scan(spark, data_dir, "home_values", out_dir)
+        scan_feed(spark, "home_values", data_dir, out_dir)
         .selectExpr("*", "inline(months)", "regionname AS zip", "countyname AS county")
         .select("file_id", "row_no", "month_end", "zip", "city", "metro", "county", "home_value")
     )
