@@ -64,6 +64,19 @@ def key_profile(rows: DataFrame, keys: Sequence[str], ignored: Sequence[str] = (
     )
 
 
+def _versions(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Every key with the structs ``old`` and ``new``, and the names of the measures in them."""
+    measures = [name for name in new.columns if name not in keys]
+    values = f"struct({', '.join(map(quoted, measures))})"
+    old, new = old.selectExpr(*keys, f"{values} AS old"), new.selectExpr(*keys, f"{values} AS new")
+    return old.join(new, list(keys), "full"), measures
+
+
+def _differ(old: str, new: str, tolerance: float) -> str:
+    return f"""({old} IS NULL) <> ({new} IS NULL)
+               OR abs({old} - {new}) > {tolerance}D * greatest(abs({old}), abs({new}))"""
+
+
 def changed_measures(
     old: DataFrame, new: DataFrame, keys: Sequence[str], tolerance: float = 1e-9
 ) -> DataFrame:
@@ -72,22 +85,32 @@ def changed_measures(
     Values differ if exactly one is null, or by more than ``tolerance`` times the larger magnitude.
     ``change_type`` tells whether the key was ``added``, ``removed`` or ``changed``.
     """
-    measures = [name for name in new.columns if name not in keys]
-    values = f"struct({', '.join(map(quoted, measures))})"
+    versions, measures = _versions(old, new, keys)
     pairs = ", ".join(f"{_literal(m)}, old.{quoted(m)}, new.{quoted(m)}" for m in measures)
     return (
-        old.selectExpr(*keys, f"{values} AS old")
-        .join(new.selectExpr(*keys, f"{values} AS new"), list(keys), "full")
-        .selectExpr(
+        versions.selectExpr(
             *keys,
             """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
                     ELSE 'changed' END AS change_type""",
             f"stack({len(measures)}, {pairs}) AS (measure, old_value, new_value)",
         )
-        .where(
-            f"""(old_value IS NULL) <> (new_value IS NULL)
-                OR abs(old_value - new_value)
-                   > {tolerance}D * greatest(abs(old_value), abs(new_value))"""
-        )
+        .where(_differ("old_value", "new_value", tolerance))
         .select(*keys, "measure", "change_type", "old_value", "new_value")
     )
+
+
+def changed_rows(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], tolerance: float = 1e-9
+) -> DataFrame:
+    """One row per key of either version of a table, with the new measures and its ``change_type``.
+
+    That is ``added``, ``removed``, ``unchanged``, or ``changed`` as in ``changed_measures``.
+    """
+    versions, measures = _versions(old, new, keys)
+    differs = " OR ".join(_differ(f"old.{m}", f"new.{m}", tolerance) for m in map(quoted, measures))
+    return versions.selectExpr(
+        *keys,
+        "new.*",
+        f"""CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
+                 WHEN {differs} THEN 'changed' ELSE 'unchanged' END AS change_type""",
+    )

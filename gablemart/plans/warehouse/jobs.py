@@ -7,10 +7,12 @@ fails on a table that does not pass the quality gate instead of only reporting i
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gablemart.operators.profile import changed_rows
 from gablemart.plans.quality.gate import gate_report
 from gablemart.plans.warehouse.dimension import dimension_rows
 from gablemart.plans.warehouse.fact import monthly_fact
 from gablemart.plans.warehouse.inputs import Inputs, listing_rows, value_cells
+from gablemart.plans.warehouse.keys import ZIP_YEAR
 from gablemart.plans.warehouse.store import FACT, STAGING, Warehouse
 from gablemart.plans.warehouse.yearly import load_listings, load_sales, yearly_index
 from gablemart.sources.tables import read_input
@@ -128,3 +130,29 @@ def warehouse_from_raw_files(
     warehouse = Warehouse(spark, out_dir, strict, enforce, legacy_labels)
     warehouse.build(Inputs.from_feeds(landing.records()), force=True)
     return warehouse.read(FACT)
+
+
+def warehouse_replace_downloads(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    enforce: bool = False,
+    legacy_labels: bool = False,
+) -> DataFrame:
+    """Let new downloads replace files of the same name, and report what that does to each fact.
+
+    The result has the new figures of every ZIP and year that is stored before or after the run,
+    with its ``change_type``. A warehouse that has no fact table yet is first built from the first
+    download of each name.
+    """
+    out_dir = output_folder(spark, out_dir)
+    fact = Warehouse(spark, out_dir).tables[FACT]
+    options = {"strict": strict, "legacy_labels": legacy_labels}
+    if not fact.exists():
+        warehouse_from_raw_files(spark, data_dir, out_dir, **options)
+    before = materialize(fact.read())
+    after = warehouse_from_raw_files(
+        spark, data_dir, out_dir, replace=True, enforce=enforce, **options
+    )
+    return changed_rows(before, after, ZIP_YEAR)

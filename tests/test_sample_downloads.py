@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from math import isclose
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,14 +10,14 @@ import pytest
 
 from gablemart.functions.cells import MISSING_MARKS
 from gablemart.plans.steps.rows import index_file_headings
-from gablemart.plans.warehouse.jobs import warehouse_from_raw_files
-from gablemart.plans.warehouse.store import DIMENSION, Warehouse
+from gablemart.plans.warehouse.jobs import warehouse_from_raw_files, warehouse_replace_downloads
+from gablemart.plans.warehouse.store import DIMENSION, FACT, STAGING, Warehouse
 from gablemart.sources import inspection, scans
 from gablemart.sources.feeds import FEEDS
 from gablemart.sources.tables import LISTING_COLUMNS, POSTAL_COORDINATES, POSTAL_NAMES, SALE_COLUMNS
 from gablemart.statements import statement
 from tests.building import add_file, write_tables
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.comparing import assert_matches_sql, assert_rows, run_sql
 from tests.slow_reader import File, day, integer, number, read_files, text, whole
 
 READERS = {
@@ -120,10 +121,11 @@ def test_inferred_schemas(spark, large_sample_dir, files):
     assert_rows(inspection.infer_file_schemas(spark, large_sample_dir), expected)
 
 
-def landed_tables(files: list[File]) -> dict[str, list[dict]]:
-    """The tables that each name's first complete download stands for."""
+def landed_tables(files: list[File], last: bool = False) -> dict[str, list[dict]]:
+    """The tables that each name's first, or ``last``, complete download stands for."""
     landed = {}
-    for file in sorted(files, key=lambda f: (f.download["fetched_at"], f.download["file_id"])):
+    arrivals = sorted(files, key=lambda f: (f.download["fetched_at"], f.download["file_id"]))
+    for file in reversed(arrivals) if last else arrivals:
         if file.status != "incomplete":
             landed.setdefault((file.download["feed"], file.download["file_name"]), file)
     tables = {feed: [] for feed in FEEDS}
@@ -152,3 +154,31 @@ def test_the_warehouse_from_files_equals_the_one_from_tables(
     assert_matches_sql(fact, statement("house_price_fact"), tables_dir)
     places = f"SELECT * EXCLUDE (legacy_metro, legacy_county) FROM ({statement('zip_dimension')})"
     assert_matches_sql(Warehouse(spark, out_dir).read(DIMENSION), places, tables_dir)
+
+
+def test_replacing_gives_the_warehouse_of_the_last_downloads(
+    spark, large_sample_dir, files, tmp_path, out_dir
+):
+    def facts(tables_dir: str) -> dict[tuple, tuple]:
+        rows = run_sql(statement("house_price_fact"), tables_dir).to_pylist()
+        return {(row.pop("zip"), row.pop("year")): tuple(row.values()) for row in rows}
+
+    def change(key: tuple) -> str:
+        if key in old and key in new:
+            unequal = [pair for pair in zip(old[key], new[key]) if pair[0] != pair[1]]
+            differs = any(None in pair or not isclose(*pair) for pair in unequal)
+            return "changed" if differs else "unchanged"
+        return "added" if key in new else "removed"
+
+    last_dir = write_tables(tmp_path / "last", **landed_tables(files, last=True))
+    old, new = facts(write_tables(tmp_path / "first", **landed_tables(files))), facts(last_dir)
+    expected = [(*key, *new.get(key, [None] * 26), change(key)) for key in old | new]
+    assert {"changed", "unchanged"} <= {row[-1] for row in expected}
+    assert_rows(warehouse_replace_downloads(spark, large_sample_dir, out_dir), expected)
+
+    again = warehouse_replace_downloads(spark, large_sample_dir, out_dir)
+    assert_rows(again, [(*key, *new[key], "unchanged") for key in new])
+    places = f"SELECT * EXCLUDE (legacy_metro, legacy_county) FROM ({statement('zip_dimension')})"
+    stated = {STAGING: statement("appraisal_zip_year"), FACT: statement("house_price_fact")}
+    for name, sql in (stated | {DIMENSION: places}).items():
+        assert_matches_sql(spark.read.parquet(f"{out_dir}/{name}"), sql, last_dir)

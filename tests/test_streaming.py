@@ -159,6 +159,30 @@ def test_a_file_overwritten_in_place_counts_only_when_replacing(spark, tmp_path,
     assert index_value(replace=True) == 200
 
 
+def test_replacing_files_in_a_folder_reports_every_kind_of_change(spark, tmp_path, out_dir):
+    header, folder = b"regionname,city,metro,countyname,2020-01-31\n", tmp_path / "in/home_values"
+    download(folder / "a", header + b"1,,,,10\n2,,,,20", 1.6e9)
+    download(folder / "_b", header + b"3,,,,30", 1.6e9)
+    download(folder / "c", header + b"5,,,,50", 1.6e9)
+    JOBS["warehouse_from_raw_files"](spark, f"{tmp_path}/in", out_dir)
+
+    # A revision, a made-up error page, and a download that was cut short.
+    download(folder / "a", header + b"1,,,,10\n2,,,,21\n4,,,,40", 1.7e9)
+    download(folder / "_b", b"<html>try later</html>", 1.7e9)
+    download(folder / "c", header + b"5,,,,5", 1.7e9, announced=999)
+    changes = JOBS["warehouse_replace_downloads"](spark, f"{tmp_path}/in", out_dir)
+    assert_rows(
+        changes.select("zip", "zhvi_usd_dominated_zillow", "change_type"),
+        [
+            (1, 10, "unchanged"),
+            (2, 21, "changed"),
+            (3, None, "removed"),
+            (4, 40, "added"),
+            (5, 50, "unchanged"),
+        ],
+    )
+
+
 def test_a_landing_area_without_downloads_can_be_opened_again(spark, empty_dir, out_dir):
     LandingArea(spark, out_dir).ingest(empty_dir)
     assert_rows(LandingArea(spark, out_dir).records()["appraisals"], [])
