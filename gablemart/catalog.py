@@ -8,29 +8,31 @@ from pyspark.sql import DataFrame
 
 from gablemart.plans.crosswalks import appraisals
 from gablemart.plans.crosswalks import audits as crosswalk_audits
-from gablemart.plans.geography import neighbors
-from gablemart.plans.history import refresh, revisions, snapshots
+from gablemart.plans.geography import neighbors, towns
+from gablemart.plans.history import refresh, revisions, snapshots, staging
 from gablemart.plans.markets import areas, listings, prices, sales
 from gablemart.plans.models import outlook, phases, profiles, sale_prices
 from gablemart.plans.quality import audits as source_audits
+from gablemart.plans.quality import drift
 from gablemart.plans.series import comparisons, paths
 from gablemart.plans.sketches import summaries
 from gablemart.plans.steps import combining, rows, storing
 from gablemart.plans.warehouse import jobs as warehouse
+from gablemart.plans.warehouse import releases
 from gablemart.sources import inspection, scans
 from gablemart.streaming import landing, matching
 from gablemart.streaming import listings as listing_streams
 from gablemart.streaming import sales as sale_streams
 
 JOB_MODULES = {
-    "warehouse": (warehouse,),
+    "warehouse": (warehouse, releases),
     "downloads": (landing, scans, inspection),
-    "history": (snapshots, refresh, revisions),
-    "quality": (source_audits,),
+    "history": (snapshots, refresh, revisions, staging),
+    "quality": (source_audits, drift),
     "crosswalks": (crosswalk_audits, appraisals),
     "markets": (prices, areas, sales, listings),
     "value series": (paths, comparisons),
-    "geography": (neighbors,),
+    "geography": (neighbors, towns),
     "streams": (sale_streams, listing_streams, matching),
     "sketches": (summaries,),
     "models": (profiles, outlook, sale_prices, phases),
