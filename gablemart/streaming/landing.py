@@ -16,6 +16,8 @@ from gablemart.storage.tables import AppendTable
 from gablemart.storage.workspace import materialize, output_folder, scratch_scope
 from gablemart.streaming.runner import batch_label, run_batches
 
+_MODES = ("keeping", "replacing")
+
 log = logging.getLogger(__name__)
 
 
@@ -31,7 +33,7 @@ class LandingArea:
         self.spark = spark
         self.out_dir = out_dir
         self.log = AppendTable(spark, f"{out_dir}/landing", downloads.DOWNLOAD_SCHEMA)
-        self._mode = "landing_replacing" if replace else "landing"
+        self._mode = _MODES[replace]
         self._status = "status_replacing" if replace else "status"
 
     def ingest(self, data_dir: str) -> None:
@@ -75,26 +77,43 @@ class LandingArea:
     def records(self) -> dict[str, DataFrame]:
         """The records of the landed files by feed; unusable files go to ``rejected_files/``.
 
-        A batch of files is decoded once and kept, so a monthly run parses only that month's files.
+        A file is decoded once and kept for both modes, so a run parses only new files.
         """
         passed_over = self._passed_over()
-        rejected = AppendTable(self.spark, f"{self.out_dir}/rejected_files/{self._mode}")
-        folder = f"{self.out_dir}/{self._mode}_decoded"
+        folder = f"{self.out_dir}/landing_decoded"
+        worklists = self._list_undecoded(f"{folder}/worklists", passed_over)
+        rejected = AppendTable(self.spark, f"{self.out_dir}/rejected_files/landing")
         decoded = {feed: AppendTable(self.spark, f"{folder}/{feed}") for feed in FEEDS}
 
         def store(chunks: DataFrame, label: str, feed: str) -> None:
             decoded[feed].append(decode_feed(chunks, feed), label)
 
         done = min(len(table.labels()) for table in (rejected, *decoded.values()))
-        for label in self.log.labels()[done:]:
-            complete = self.log.read_load(label).where("is_complete")
+        for label in worklists.labels()[done:]:
+            load = self.log.read_load(label.rpartition(".")[0])
             with scratch_scope(self.spark):
-                chunks = checked_chunks(complete.join(passed_over, "file_id", "anti"))
+                chunks = checked_chunks(load.join(worklists.read_load(label), "file_id", "semi"))
                 set_aside = partial(rejected.append, unusable_files(chunks), label)
                 stores = [partial(store, chunks, label, feed) for feed in FEEDS]
                 concurrently(self.spark, set_aside, *stores)
         return {feed: decoded[feed].read().join(passed_over, "file_id", "anti") for feed in FEEDS}
 
+    def _list_undecoded(self, path: str, passed_over: DataFrame) -> AppendTable:
+        """Per load of the log and mode, store the ids that count and are on no earlier list.
+
+        The lists are stored before the work, so a stopped run is finished with the same files.
+        """
+        worklists = AppendTable(self.spark, path, "file_id bigint")
+        stored = set(worklists.labels())
+        for load in self.log.labels():
+            if (label := f"{load}.{self._mode}") in stored:
+                continue
+            ids = self.log.read_load(load).where("is_complete").select("file_id")
+            for other in stored & {f"{load}.{mode}" for mode in _MODES}:
+                ids = ids.join(worklists.read_load(other), "file_id", "anti")
+            worklists.append(ids.join(passed_over, "file_id", "anti"), label)
+        return worklists
+
     def _passed_over(self) -> DataFrame:
         """The ids of the complete downloads that do not count. None of them ever will again."""
         beaten = self.statuses().where(f"{self._status} IN ('skipped', 'replaced')")

@@ -186,3 +186,26 @@ def test_replacing_files_in_a_folder_reports_every_kind_of_change(spark, tmp_pat
 def test_a_landing_area_without_downloads_can_be_opened_again(spark, empty_dir, out_dir):
     LandingArea(spark, out_dir).ingest(empty_dir)
     assert_rows(LandingArea(spark, out_dir).records()["appraisals"], [])
+
+
+def test_a_file_is_decoded_once_whatever_the_modes_and_stops(spark, tmp_path, out_dir, monkeypatch):
+    def tracts(replace: bool) -> list[int]:
+        rows = LandingArea(spark, out_dir, replace).records()["tract_map"].collect()
+        return sorted(row.geoid_tract_20 for row in rows)
+
+    def stop_at_the_sales(table, *arguments):
+        if table.path.endswith("sale_periods"):
+            raise OSError("stopped")
+        append(table, *arguments)
+
+    header, append = b"geoid_tract_20|geoid_tract_10\n", AppendTable.append
+    arrivals = [("tract_map", name, header + b"%d|0" % n) for n, name in enumerate("abb", start=1)]
+    downloads = arrow_table("raw_files", records("feed file_name content", *arrivals))
+    LandingArea(spark, out_dir).ingest(add_file(tmp_path / "data", "raw_files", downloads))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(AppendTable, "append", stop_at_the_sales)
+        tracts(replace=False)
+
+    assert (tracts(replace=True), tracts(replace=False)) == ([1, 3], [1, 2])
+    stored = Path(out_dir).glob("landing*_decoded/tract_map/*/*.parquet")
+    assert sum(pq.read_metadata(path).num_rows for path in stored) == 3
