@@ -104,6 +104,8 @@ class CharacterModel:
     """The model of one language, from its rows of ``estimate``."""
 
     def __init__(self, estimated: pa.Table):
+        characters = estimated.filter(pc.field("length") == 1)["gram"].to_pylist()
+        self.alphabet = np.frombuffer(b"".join(characters), np.uint32)
         self._levels = {}
         for length in sorted(estimated["length"].unique().to_pylist()):
             rows = estimated.filter(pc.field("length") == length)

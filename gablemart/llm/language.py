@@ -6,6 +6,7 @@ characters other than letters and accents counts as one space.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,13 @@ from pyspark.sql import functions as F
 
 from gablemart.llm import batches
 from gablemart.llm.columns import column, text_of, with_fields
-from gablemart.llm.kneser_ney import CODE_POINT_BYTES, CharacterModel, estimate, hash_rows
+from gablemart.llm.kneser_ney import (
+    ALPHABET_SIZE,
+    CODE_POINT_BYTES,
+    CharacterModel,
+    estimate,
+    hash_rows,
+)
 from gablemart.storage.workspace import materialize
 
 UNDETERMINED = "und"
@@ -25,6 +32,9 @@ UNDETERMINED = "und"
 # One in so many training texts is held back from the models that set the rejection limits.
 CALIBRATION_FOLDS = 10
 
+# Any text of unseen letters costs more bits than this, since at most half of it is spaces.
+_DEFAULT_LIMIT = np.log2(ALPHABET_SIZE) / 2
+
 _SPACE = ord(" ")
 _ACCENT, _LETTER = 1, 2
 
@@ -112,8 +122,8 @@ def _build(estimated: DataFrame, order: int, languages: list[str] | None = None)
 
 def _cross_entropies(
     fitted: LanguageModels, classes: np.ndarray, texts: pa.Array
-) -> tuple[np.ndarray, np.ndarray]:
-    """Bits per character for each text and language, and each text's number of letters."""
+) -> tuple[np.ndarray, ...]:
+    """Each text's bits per character by language, its letters, and those that no model has seen."""
     grams, gram_at, starts = _ngrams(texts, fitted.order, classes)
     predicted = _is_predicted(grams)
 
@@ -123,11 +133,14 @@ def _cross_entropies(
     bits = np.empty((len(texts), len(fitted.models)))
     for number, model in enumerate(fitted.models):
         bits[:, number] = total(-np.log2(model.probabilities(grams)) * predicted)
-    return bits / np.maximum(total(predicted), 1)[:, None], total(classes[grams[:, -1]] == _LETTER)
+    is_letter = classes[grams[:, -1]] == _LETTER
+    is_seen = np.isin(grams[:, -1], np.concatenate([model.alphabet for model in fitted.models]))
+    entropies = bits / np.maximum(total(predicted), 1)[:, None]
+    return entropies, total(is_letter), total(is_letter & ~is_seen)
 
 
 def _predict(fitted: LanguageModels, classes: np.ndarray, texts: pa.Array) -> pa.Array:
-    entropies, letters = _cross_entropies(fitted, classes, texts)
+    entropies, letters, unseen = _cross_entropies(fitted, classes, texts)
     best, lowest, blank = entropies.argmin(axis=1), entropies.min(axis=1), letters == 0
     # Neighbouring characters are far from independent, so evidence grows only with their root.
     odds = np.exp2((lowest[:, None] - entropies) * np.sqrt(letters)[:, None])
@@ -137,7 +150,7 @@ def _predict(fitted: LanguageModels, classes: np.ndarray, texts: pa.Array) -> pa
         score=np.where(blank, 0.0, 1 / odds.sum(axis=1)),
         cross_entropy=pa.array(lowest, mask=blank),
         cross_entropies=pa.ListArray.from_arrays(per_text, entropies.ravel(), mask=pa.array(blank)),
-        rejected=blank | (lowest > fitted.limits[best]),
+        rejected=blank | (lowest > fitted.limits[best]) | (2 * unseen > letters),
     )
 
 
@@ -148,7 +161,8 @@ def identify_languages(
 
     Also adds ``score`` (that language's share of the evidence, 0 to 1), its ``cross_entropy`` in
     bits per character, the ``cross_entropies`` of all ``fitted.languages``, and ``rejected``: even
-    the best language fits too badly. Ties go to the language that sorts first.
+    the best language fits too badly, or most letters occur in none. Ties go to the language that
+    sorts first.
 
     A text without letters, such as a null or empty one, is ``und`` with score 0, and rejected. If
     no language was learned, every text is ``und``, but only those without letters are rejected.
@@ -167,9 +181,9 @@ def identify_languages(
     return with_fields(docs, predictions)
 
 
-def _calibrate(unseen: DataFrame, fitted: LanguageModels, false_rejections: float) -> np.ndarray:
-    """Each language's limit, from labelled texts that its model has not seen."""
-    scored = identify_languages(unseen, fitted).where("lang = lang_pred")
+def _calibrate(texts: DataFrame, fitted: LanguageModels, false_rejections: float) -> np.ndarray:
+    """Each language's limit from labelled texts, or NaN if it recognizes none of its own."""
+    scored = identify_languages(texts, fitted).where("lang = lang_pred AND NOT rejected")
     fits = scored.select("lang", F.posexplode("cross_entropies").alias("model", "bits"))
     is_own = F.lit(fitted.languages)[F.col("model")] == F.col("lang")
     # Rounding leaves the exact percentiles only a few thousand distinct values to count.
@@ -177,7 +191,7 @@ def _calibrate(unseen: DataFrame, fitted: LanguageModels, false_rejections: floa
     usual, unusual = F.median(own), F.percentile(own, 1 - false_rejections)
     halfway = (usual + F.coalesce(F.median(foreign), 3 * usual)) / 2
     measured = fits.groupBy("model").agg(F.greatest(unusual, halfway).alias("limit"))
-    limits = fitted.limits.copy()
+    limits = np.full(len(fitted.languages), np.nan)
     for model, limit in measured.dropna().collect():
         limits[model] = limit
     return limits
@@ -199,7 +213,9 @@ def fit_language_models(
 
     A language's limit lies halfway between the usual cross-entropies of its own and of foreign
     texts, but high enough to reject at most the share ``false_rejections`` of its own. Both are
-    measured on held-back texts; a language with too few texts to hold any back rejects nothing.
+    measured on held-back texts. A language too rare for that gets the median limit of the others,
+    or the one measured on its training texts if that is higher, so every limit is finite.
+
     Null and empty texts teach nothing, other columns are not read, and an empty table gives no
     languages.
     """
@@ -217,4 +233,10 @@ def fit_language_models(
     if not fitted.languages:
         return fitted
     trial = _build(estimated.where("trial"), order, fitted.languages)
-    return fitted._replace(limits=_calibrate(labelled.where("held_back"), trial, false_rejections))
+    limits = _calibrate(labelled.where("held_back"), trial, false_rejections)
+    is_rare = np.isnan(limits)
+    if rare := list(compress(fitted.languages, is_rare)):
+        pooled = _DEFAULT_LIMIT if is_rare.all() else np.nanmedian(limits)
+        texts = labelled.where(F.col("held_back") | F.col("lang").isin(rare))
+        limits[is_rare] = np.fmax(pooled, _calibrate(texts, fitted, false_rejections))[is_rare]
+    return fitted._replace(limits=limits)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gablemart.llm import jobs
 from gablemart.llm.kneser_ney import ALPHABET_SIZE, CharacterModel, estimate
-from gablemart.llm.language import fit_language_models, identify_languages
+from gablemart.llm.language import CALIBRATION_FOLDS, fit_language_models, identify_languages
 from gablemart.session import report_frame
 from tests.llm import samples
 
@@ -103,3 +103,19 @@ def test_a_language_that_was_not_learned_is_rejected(spark, sample_dir):
     judged = identify_languages(docs, fit_language_models(docs.where("lang <> 'fr'")))
     rejected = dict(judged.groupBy("lang").agg(F.expr("avg(int(rejected))")).collect())
     assert rejected.pop("fr") > 0.95 and max(rejected.values()) < 0.02
+
+
+@pytest.mark.parametrize(
+    ("syllables", "held_back", "others"),
+    [("ta ri mon", False, TRAINING), ("κα λη με ρα", True, TRAINING), ("ta ri mon", False, [])],
+)
+def test_a_label_of_one_text_lets_no_unlearned_script_in(spark, syllables, held_back, others):
+    # The Greek and Cyrillic words are made up for the test.
+    drafts = [("xx", samples.prose(seed, 60, syllables)) for seed in range(100)]
+    in_fold = F.pmod(F.xxhash64("text"), CALIBRATION_FOLDS) == 0
+    stray = report_frame(spark, drafts, SCHEMA).where(in_fold == held_back).first()
+    fitted = fit_language_models(report_frame(spark, [*others, stray], SCHEMA))
+    foreign = [(None, samples.prose(seed, 60, "да ри мон ел ус")) for seed in range(20)]
+    judged = identify_languages(report_frame(spark, [*others, stray, *foreign], SCHEMA), fitted)
+    assert [row.lang for row in judged.where("rejected").collect()] == [None] * len(foreign)
+    assert judged.where("rejected").agg(F.min("cross_entropy")).first()[0] > fitted.limits.max()
