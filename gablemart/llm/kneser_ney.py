@@ -1,20 +1,21 @@
 """Character language models with interpolated Kneser-Ney smoothing, in sorted hash arrays.
 
 The formulas are those of Chen and Goodman, "An empirical study of smoothing techniques for language
-modeling" (1998). Spark estimates the models from all n-grams. Those too rare to be stored leave
-their probability to the next shorter context, so a model of bounded size still adds up to one.
+modeling" (1998). Spark estimates the models from all n-grams, and large ones are used in blocks. If
+a model is pruned on request, the n-grams left out leave their probability to shorter contexts.
 
 In Spark an n-gram is a binary of 32-bit code points, and in a task a row of them. The last one is
 the character predicted.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gablemart.operators.joins import union_all
@@ -43,12 +44,14 @@ def _all_lengths(counts: DataFrame, model: Sequence[str], order: int) -> DataFra
     return union_all(levels).withColumn("length", length)
 
 
-def estimate(counts: DataFrame, model: Sequence[str], order: int, max_ngrams: int) -> DataFrame:
+def estimate(
+    counts: DataFrame, model: Sequence[str], order: int, max_ngrams: int | None = None
+) -> DataFrame:
     """Each stored ``gram`` with its ``length`` and its discounted probability ``own``.
 
     ``counts`` has the ``occurrences`` of each ``gram`` of ``order`` characters, per value of the
-    ``model`` columns. Of each length, at most the ``max_ngrams`` with the largest shares of their
-    models are returned. No group is larger than the alphabet.
+    ``model`` columns. All are returned, unless ``max_ngrams`` asks for only so many of each length,
+    those with the largest shares of their models. No group is larger than the alphabet.
     """
     grams, level = materialize(_all_lengths(counts, model, order)), [*model, "length"]
     per_level = grams.groupBy(level).agg(
@@ -66,12 +69,54 @@ def estimate(counts: DataFrame, model: Sequence[str], order: int, max_ngrams: in
             f"ceil({_RARITY_STEPS} * log2(characters / occurrences)) AS rarity",
         )
     )
+    if max_ngrams is None:
+        return estimated.drop("rarity")
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("rarity"))
     steps = estimated.groupBy("length", "rarity").count().withColumn("so_far", so_far)
     affordable = F.broadcast(steps.where(F.col("so_far") <= max_ngrams))
     return estimated.join(affordable, ["length", "rarity"], "semi").drop("rarity")
 
 
+def _reversed_context(order: int) -> Column:
+    """The characters before an n-gram's last one, nearest first."""
+    size = CODE_POINT_BYTES
+    nearest_first = (f"substring(gram, {-back * size}, {size})" for back in range(2, order + 1))
+    return F.concat(*map(F.expr, nearest_first))
+
+
+class Block(NamedTuple):
+    """The n-grams whose context, read backwards, sorts from ``low`` to just before ``high``.
+
+    The shorter contexts that they back off to lie in the block too, or are beginnings of ``low``.
+    """
+
+    low: bytes = b""
+    high: bytes = b"\xff" * CODE_POINT_BYTES
+
+    def needed(self, estimated: DataFrame, order: int) -> DataFrame:
+        """The rows of ``estimate`` that give these n-grams the probabilities of the whole model."""
+        context = _reversed_context(order)
+        inside = (context >= F.lit(self.low)) & (context < F.lit(self.high))
+        return estimated.where(inside | F.startswith(F.lit(self.low), context))
+
+    def holds(self, grams: np.ndarray) -> np.ndarray:
+        """Whether each row belongs to this block."""
+        backwards = grams[:, -2::-1].copy()
+        contexts = backwards.view(f"S{backwards.shape[1] * CODE_POINT_BYTES}").ravel()
+        return (contexts >= self.low) & (contexts < self.high)
+
+
+def split_into_blocks(estimated: DataFrame, order: int, count: int) -> list[Block]:
+    """Up to ``count`` blocks of about equal size. Every possible n-gram is in exactly one."""
+    if count <= 1:
+        return [Block()]
+    contexts = estimated.select(_reversed_context(order).alias("context"))
+    dealt = contexts.repartitionByRange(count, "context").withColumn("part", F.spark_partition_id())
+    firsts = dealt.groupBy("part").agg(F.min("context")).collect()
+    cuts = sorted(bytes(first) for _, first in firsts)[1:]
+    return [Block(*ends) for ends in pairwise([Block().low, *cuts, Block().high])]
+
+
 def hash_rows(grams: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row."""
     hashes = np.zeros(len(grams), np.uint64)

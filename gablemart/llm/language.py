@@ -4,6 +4,7 @@ Spark counts the n-grams of all labelled texts. Texts are read in lower case, an
 characters other than letters and accents counts as one space.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import compress
@@ -13,18 +14,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gablemart.llm import batches
-from gablemart.llm.columns import column, text_of, with_fields
+from gablemart.llm.columns import attach, column, text_of, unused_name, with_fields
 from gablemart.llm.kneser_ney import (
     ALPHABET_SIZE,
     CODE_POINT_BYTES,
+    Block,
     CharacterModel,
     estimate,
     hash_rows,
+    split_into_blocks,
 )
+from gablemart.operators.joins import union_all
 from gablemart.storage.workspace import materialize
 
 UNDETERMINED = "und"
@@ -43,11 +47,15 @@ _SLICE_BYTES = 2 * 2**20
 
 
 class LanguageModels(NamedTuple):
-    """Per language, a model and the most bits per character that it accepts."""
+    """Per language, a model and the most bits per character that it accepts.
+
+    The models' ``ngrams`` stay in a scratch table. Only one of the ``blocks`` is loaded at a time.
+    """
 
     order: int
     languages: list[str]
-    models: list[CharacterModel]
+    ngrams: DataFrame
+    blocks: list[Block]
     limits: np.ndarray
 
 
@@ -113,51 +121,91 @@ def _count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
     return counts.selectExpr("lang", "gram", both).where("occurrences > 0")
 
 
-def _build(estimated: DataFrame, order: int, languages: list[str] | None = None) -> LanguageModels:
-    rows = estimated.drop("trial").toArrow()
-    languages = languages or sorted(rows["lang"].unique().to_pylist())
-    models = [CharacterModel(rows.filter(pc.field("lang") == name)) for name in languages]
-    return LanguageModels(order, languages, models, np.full(len(languages), np.inf))
+def _build(
+    estimated: DataFrame, order: int, block_ngrams: int, languages: list[str] | None = None
+) -> LanguageModels:
+    sizes = dict(estimated.groupBy("lang").count().collect())
+    languages = languages or sorted(sizes)
+    blocks = split_into_blocks(estimated, order, math.ceil(sum(sizes.values()) / block_ngrams))
+    limits = np.full(len(languages), np.inf)
+    return LanguageModels(order, languages, estimated.drop("trial"), blocks, limits)
+
+
+def _totals(
+    order: int, block: Block, models: list[CharacterModel], classes: np.ndarray, texts: pa.Array
+) -> pa.Array:
+    """In one block, each text's bits by language, then its characters, letters and unseen ones."""
+    grams, gram_at, starts = _ngrams(texts, order, classes)
+    counted = _is_predicted(grams) & block.holds(grams)
+    grams, per_gram = grams[counted], np.zeros(len(counted))
+
+    def total(values: np.ndarray | int) -> np.ndarray:
+        per_gram[counted] = values
+        return np.add.reduceat(per_gram.take(gram_at), starts)
+
+    bits = [total(-np.log2(model.probabilities(grams))) for model in models]
+    is_letter = classes[grams[:, -1]] == _LETTER
+    is_seen = np.isin(grams[:, -1], np.concatenate([model.alphabet for model in models]))
+    counts = map(total, (1, is_letter, is_letter & ~is_seen))
+    return _as_lists(np.column_stack([*bits, *counts]))
+
+
+def _as_lists(rows: np.ndarray, mask: pa.Array | None = None) -> pa.Array:
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(offsets, rows.ravel(), mask=mask)
 
 
-def _cross_entropies(
-    fitted: LanguageModels, classes: np.ndarray, texts: pa.Array
-) -> tuple[np.ndarray, ...]:
-    """Each text's bits per character by language, its letters, and those that no model has seen."""
-    grams, gram_at, starts = _ngrams(texts, fitted.order, classes)
-    predicted = _is_predicted(grams)
+def _block_totals(fitted: LanguageModels, block: Block, text_column: str) -> Column:
+    rows = block.needed(fitted.ngrams, fitted.order).toArrow()
+    models = [CharacterModel(rows.filter(pc.field("lang") == name)) for name in fitted.languages]
+    totals = partial(_totals, fitted.order, block, models)
+    return batches.map_texts(
+        text_column, lambda: partial(totals, _character_classes()), "array<double>", _SLICE_BYTES
+    )
 
-    def total(per_gram: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(per_gram.take(gram_at), starts, dtype=float)
 
-    bits = np.empty((len(texts), len(fitted.models)))
-    for number, model in enumerate(fitted.models):
-        bits[:, number] = total(-np.log2(model.probabilities(grams)) * predicted)
-    is_letter = classes[grams[:, -1]] == _LETTER
-    is_seen = np.isin(grams[:, -1], np.concatenate([model.alphabet for model in fitted.models]))
-    entropies = bits / np.maximum(total(predicted), 1)[:, None]
-    return entropies, total(is_letter), total(is_letter & ~is_seen)
+def _with_totals(docs: DataFrame, fitted: LanguageModels, text_column: str, name: str) -> DataFrame:
+    """Add the totals over all blocks. Each block reads the texts once and stores only numbers."""
+    if len(fitted.blocks) == 1:
+        return docs.withColumn(name, _block_totals(fitted, fitted.blocks[0], text_column))
+    key = F.unhex(F.sha2(text_of(text_column), 256))
 
+    def subtotals(block: Block) -> DataFrame:
+        found = _block_totals(fitted, block, text_column).alias("value")
+        return materialize(docs.select(key.alias("key"), found).distinct())
 
-def _predict(fitted: LanguageModels, classes: np.ndarray, texts: pa.Array) -> pa.Array:
-    entropies, letters, unseen = _cross_entropies(fitted, classes, texts)
+    summed = F.aggregate(
+        F.sort_array(F.collect_list("value")),
+        F.array_repeat(F.lit(0.0), len(fitted.languages) + 3),
+        lambda so_far, more: F.zip_with(so_far, more, lambda a, b: a + b),
+    )
+    totals = union_all(map(subtotals, fitted.blocks)).groupBy("key").agg(summed.alias("value"))
+    return attach(docs, key, totals, name)
+
+
+def _predict(languages: list[str], limits: np.ndarray, totals: pa.Array) -> pa.Array:
+    table = totals.flatten().to_numpy().reshape(len(totals), len(languages) + 3)
+    characters, letters, unseen = table[:, -3:].T
+    entropies = table[:, :-3] / np.maximum(characters, 1)[:, None]
     best, lowest, blank = entropies.argmin(axis=1), entropies.min(axis=1), letters == 0
     # Neighbouring characters are far from independent, so evidence grows only with their root.
     odds = np.exp2((lowest[:, None] - entropies) * np.sqrt(letters)[:, None])
-    per_text = np.arange(len(texts) + 1, dtype=np.int32) * len(fitted.models)
     return batches.struct_of(
-        lang_pred=pc.if_else(blank, UNDETERMINED, pa.array(fitted.languages).take(best)),
+        lang_pred=pc.if_else(blank, UNDETERMINED, pa.array(languages).take(best)),
         score=np.where(blank, 0.0, 1 / odds.sum(axis=1)),
         cross_entropy=pa.array(lowest, mask=blank),
-        cross_entropies=pa.ListArray.from_arrays(per_text, entropies.ravel(), mask=pa.array(blank)),
-        rejected=blank | (lowest > fitted.limits[best]) | (2 * unseen > letters),
+        cross_entropies=_as_lists(entropies, pa.array(blank)),
+        rejected=blank | (lowest > limits[best]) | (2 * unseen > letters),
     )
 
 
 def identify_languages(
     docs: DataFrame, fitted: LanguageModels, text_column: str = "text"
 ) -> DataFrame:
-    """Add each text's ``lang_pred``, judged by the whole text alone and without a shuffle.
+    """Add each text's ``lang_pred``, judged by the whole text alone.
+
+    Models of one block need no shuffle. Larger ones take a pass over the texts for each block, and
+    the sums are joined back to the rows.
 
     Also adds ``score`` (that language's share of the evidence, 0 to 1), its ``cross_entropy`` in
     bits per character, the ``cross_entropies`` of all ``fitted.languages``, and ``rejected``: even
@@ -175,10 +223,13 @@ def identify_languages(
         blank = ~text_of(text_column).rlike(r"\p{L}")
         unknown = F.struct(*map(F.lit, (UNDETERMINED, 0.0, None, None)), blank)
         return with_fields(docs, unknown.cast(returns))
-    predictions = batches.map_texts(
-        text_column, lambda: partial(_predict, fitted, _character_classes()), returns, _SLICE_BYTES
-    )
-    return with_fields(docs, predictions)
+    languages, limits, holder = fitted.languages, fitted.limits, unused_name(docs)
+
+    def predict(totals: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(partial(_predict, languages, limits), totals)
+
+    summed = _with_totals(docs, fitted, text_column, holder)
+    return with_fields(summed, F.arrow_udf(predict, returns)(holder)).drop(holder)
 
 
 def _calibrate(texts: DataFrame, fitted: LanguageModels, false_rejections: float) -> np.ndarray:
@@ -202,14 +253,16 @@ def fit_language_models(
     text_column: str = "text",
     label_column: str = "lang",
     order: int = 4,
-    max_ngrams: int = 1_000_000,
+    max_ngrams: int | None = None,
     false_rejections: float = 0.001,
+    block_ngrams: int = 2_000_000,
 ) -> LanguageModels:
     """Learn a model and a rejection limit for each label, from all rows that have one.
 
     N-grams of up to ``order`` characters are counted over whole texts, repeated rows included, and
-    all of them enter the estimates. The models together store at most ``max_ngrams`` of each
-    length, which bounds what is sent to the executors; rarer ones are predicted by shorter ones.
+    all of them are stored. They reach the executors in blocks of about ``block_ngrams``, which
+    bounds memory and leaves the results as they are. Only if ``max_ngrams`` is given are the models
+    pruned, to so many n-grams of each length together with those that set the limits.
 
     A language's limit lies halfway between the usual cross-entropies of its own and of foreign
     texts, but high enough to reject at most the share ``false_rejections`` of its own. Both are
@@ -229,10 +282,10 @@ def fit_language_models(
     )
     counts = _count_ngrams(labelled, order)
     estimated = estimate(counts, ["lang", "trial"], order, max_ngrams)
-    fitted = _build(estimated.where("NOT trial"), order)
+    fitted = _build(estimated.where("NOT trial"), order, block_ngrams)
     if not fitted.languages:
         return fitted
-    trial = _build(estimated.where("trial"), order, fitted.languages)
+    trial = _build(estimated.where("trial"), order, block_ngrams, fitted.languages)
     limits = _calibrate(labelled.where("held_back"), trial, false_rejections)
     is_rare = np.isnan(limits)
     if rare := list(compress(fitted.languages, is_rare)):

@@ -119,3 +119,27 @@ def test_a_label_of_one_text_lets_no_unlearned_script_in(spark, syllables, held_
     judged = identify_languages(report_frame(spark, [*others, stray, *foreign], SCHEMA), fitted)
     assert [row.lang for row in judged.where("rejected").collect()] == [None] * len(foreign)
     assert judged.where("rejected").agg(F.min("cross_entropy")).first()[0] > fitted.limits.max()
+
+
+def test_models_in_blocks_judge_like_whole_ones(spark):
+    training = report_frame(spark, TRAINING, SCHEMA)
+    whole = fit_language_models(training)
+    split = fit_language_models(training, block_ngrams=whole.ngrams.count() // 3)
+    assert len(whole.blocks) == 1 and len(split.blocks) >= 3
+    assert split.limits == pytest.approx(whole.limits)
+    rows = samples.odd_rows(["ZÜSCH, wa-by!", "12 + 3", "a"])
+    docs = samples.documents(spark, rows)
+    names = ("lang_pred", "rejected", "cross_entropies")
+    expected = {
+        text: (*verdict, bits and pytest.approx(bits, rel=1e-9))
+        for text, *verdict, bits in identify_languages(docs, whole).select("text", *names).collect()
+    }
+    samples.assert_each_row(identify_languages(docs, split), rows, itemgetter(*names), expected.get)
+
+
+def test_over_a_million_ngrams_are_all_remembered(spark):
+    # Random ideographs, made up for the test so that hardly any n-gram occurs twice.
+    codes = np.random.default_rng(0).integers(0x4E00, 0x4E00 + 100, (110, 10_000))
+    docs = report_frame(spark, [("zh", "".join(map(chr, row))) for row in codes], SCHEMA)
+    judged = identify_languages(docs, fit_language_models(docs))
+    assert judged.agg(F.max("cross_entropy")).first()[0] < math.log2(100) - 1
