@@ -21,7 +21,7 @@ IDENTIFIER, SECRET, ENDPOINT, SCOPE_BREAK = "identifier", "secret", "endpoint",
 class Part(NamedTuple):
     """A kind of finding. Matches of ``pattern`` count if they also match ``accept``.
 
-    A part that ``needs`` roles is weak. It is reported only near a reported part with one of them.
+    A part that ``needs`` roles is weak. It is reported only with a reported part that has one.
     """
 
     kind: str
@@ -141,6 +141,26 @@ def _extends(other: Part, part: Part) -> bool:
     return other.role in part.needs and not _confirms(other, part)
 
 
+def _seeking(parts: DataFrame, fits: Callable[[Part, Part], bool]) -> DataFrame:
+    """Each part once for every kind that fits it, whose rank is ``sought``."""
+    ranks = [[rank for rank, other in enumerate(PARTS) if fits(other, part)] for part in PARTS]
+    complements = F.array(*(F.lit(each).cast("array<int>") for each in ranks))
+    return parts.withColumn("sought", F.explode(complements[F.col("rank")]))
+
+
+def _linked_in_scope(parts: DataFrame, strong: DataFrame) -> DataFrame:
+    """The parts that a ``strong`` one confirms, however far away in their scope.
+
+    The first and the last of each kind tell whether any lies clear of a part, so a candidate meets
+    one row per kind, however many its scope holds.
+    """
+    outermost = strong.groupBy("key", "scope", F.col("rank").alias("sought")).agg(
+        F.min("end").alias("first_end"), F.max("start").alias("last_start")
+    )
+    met = _seeking(parts, _confirms).join(outermost, ["key", "scope", "sought"])
+    return met.where("first_end <= start OR end <= last_start").select(parts.columns)
+
+
 def _linked(
     parts: DataFrame, others: DataFrame, fits: Callable[[Part, Part], bool], reach: int
 ) -> DataFrame:
@@ -149,12 +169,8 @@ def _linked(
     The interval join is an equi-join on cells of ``reach`` characters, so a candidate meets only
     the few parts around it, however many its scope holds.
     """
-    ranks = [[rank for rank, other in enumerate(PARTS) if fits(other, part)] for part in PARTS]
-    complements = F.array(*(F.lit(each).cast("array<int>") for each in ranks))
     cells_around = f"sequence(start DIV {reach} - 1, end DIV {reach} + 1)"
-    weak = parts.withColumn("sought", F.explode(complements[F.col("rank")])).withColumn(
-        "cell", F.explode(F.expr(cells_around))
-    )
+    weak = _seeking(parts, fits).withColumn("cell", F.explode(F.expr(cells_around)))
     partners = others.selectExpr(
         "key",
         "scope",
@@ -177,8 +193,9 @@ def find_credentials(
     """Add ``spans``: each text's credential parts, by start and then in the order of ``PARTS``.
 
     Matches of one kind are leftmost and do not overlap. Strong parts are always reported. A weak
-    part is reported if a reported part that it needs lies at most ``reach`` characters away in the
-    same scope, without overlapping it. Pass the spans to ``spans.redacted`` to mask them.
+    part is reported if a reported part that it needs lies in the same scope without overlapping it:
+    a strong one at any distance, or a weak one at most ``reach`` characters away. Pass the spans to
+    ``spans.redacted`` to mask them.
 
     Null and empty texts have no spans, and texts of any length are read whole. Rows with null or
     repeated ids each get the spans of their own text. A column ``spans`` is replaced, and all
@@ -195,7 +212,7 @@ def find_credentials(
         F.sort_array(F.collect_set(F.struct("start", "rank", "end"))),
         lambda span: F.struct(kinds[span["rank"]], span["start"], span["end"]),
     )
-    confirmed = _linked(parts, parts, _confirms, reach)
+    confirmed = _linked_in_scope(parts, strong).union(_linked(parts, parts, _confirms, reach))
     found = (
         union_all([strong, confirmed, _linked(parts, confirmed, _extends, reach)])
         .groupBy("key")

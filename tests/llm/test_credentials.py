@@ -45,7 +45,9 @@ def all_spans(text: str, reach: int) -> list[tuple]:
 
     def is_completed(part: Part, start: int, end: int, scope: int) -> bool:
         return not part.needs or any(
-            other.role in part.needs and place == scope and 0 <= max(a - end, start - b) <= reach
+            other.role in part.needs
+            and place == scope
+            and 0 <= max(a - end, start - b) <= (reach if other.needs else len(text))
             for other, a, b, place in parts
         )
 
@@ -82,6 +84,23 @@ def test_weak_parts_count_only_beside_their_complement(spark):
     assert {row.text: [span.kind for span in row.spans] for row in found} == expected
 
 
+def test_a_strong_part_confirms_weak_ones_anywhere_in_its_scope(spark):
+    key_id, key = f"aws_access_key_id = {ACCESS_ID}\n", f"aws_secret_access_key = {SECRET_KEY}\n"
+    token = f"aws_session_token = {'x' * 400}\n"
+    expected = {
+        f"[default]\n{key_id}{token}{key}": [SECRET_KEY],
+        f"[default]\n{key}{token * 500}{key_id}": [SECRET_KEY],
+        f"[default]\n{key_id}{token}[other]\n{key}": [],
+        f"[default]\n{token}{key}": [],
+        ACCESS_ID + SECRET_KEY: [],
+    }
+    found = find_credentials(samples.documents(spark, list(enumerate(expected)))).collect()
+    assert expected == {
+        row.text: [row.text[start:end] for kind, start, end in row.spans if kind == "random"]
+        for row in found
+    }
+
+
 def test_an_empty_table(spark):
     assert find_credentials(samples.documents(spark, [])).collect() == []
 
