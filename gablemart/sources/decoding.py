@@ -43,7 +43,7 @@ def _without_damaged_records(chunks: DataFrame) -> DataFrame:
 def checked_chunks(downloads: DataFrame, with_records: bool = True) -> DataFrame:
     """The downloads as chunks of records, each with its file's verdict.
 
-    Each file is inflated once and nothing is shuffled, yet even a single huge archive is parsed by
+    Each file is inflated once and no text is shuffled, yet even a single huge archive is parsed by
     many tasks. ``header`` holds the file's headings, ``names`` the same in lower case, and
     ``needed`` the columns that its feed needs. Without ``with_records`` there is one row per file.
     """
@@ -52,6 +52,7 @@ def checked_chunks(downloads: DataFrame, with_records: bool = True) -> DataFrame
         "feed",
         "file_name",
         "is_complete",
+        "byte_count",
         "IF(is_complete, content, NULL) AS content",
         "IF(is_complete, uri, NULL) AS uri",
     )

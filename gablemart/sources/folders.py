@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from gablemart.errors import StorageError
 from gablemart.session import report_frame
 from gablemart.storage import files
+from gablemart.storage.workspace import materialize
 
 # The file ``sales.gz.size`` holds the number of bytes that was announced for ``sales.gz``.
 SIZE_SUFFIX = ".size"
@@ -104,14 +105,16 @@ def list_files(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
     """One row per file in and below each feed's folder, dealt over the cluster.
 
     ``file_id`` follows from the path, the modification time and the sizes, so a file that is
-    overwritten in place is a new download. ``content_length`` is null without a size file.
+    overwritten in place is a new download. ``content_length`` is null without a size file. The list
+    is stored, so that all its readers see the same files and sizes.
     """
     located = [(feed, files.uri_of(spark, folder)) for feed, folder in folders.items()]
     listed = report_frame(spark, located, "feed string, uri string").mapInArrow(
         _list, from_arrow_schema(_LISTED, prefer_timestamp_ntz=True)
     )
     file_id = F.xxhash64("uri", "fetched_at", "byte_count", "content_length").alias("file_id")
-    return listed.select(file_id, "*").repartition(spark.sparkContext.defaultParallelism, "file_id")
+    stored = materialize(listed.select(file_id, "*"))
+    return stored.repartition(spark.sparkContext.defaultParallelism, "file_id")
 
 
 def _copy(source: str | None, target: str | None) -> int | None:

@@ -1,9 +1,9 @@
 """Unpacking downloads into chunks of records that can be parsed apart from each other.
 
 Spark's readers can neither open archives and workbooks nor take back the rows of a file that turns
-out to be damaged, so this one step runs in Python, on the executors. It does only what cannot be
-split, in one pass over a stream: inflating a file, and finding where its records end. Everything
-after that is Spark's work.
+out to be damaged, so this one step runs in Python, on the executors. It only inflates files and
+finds where their records end; everything after that is Spark's work. A packed file is one stream
+for one task. A large plain file is read by many tasks, in byte ranges.
 """
 
 import gzip
@@ -16,15 +16,17 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, islice
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 from xml.etree.ElementTree import ParseError
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from gablemart.errors import StorageError
 from gablemart.functions.delimited import record_pattern
 from gablemart.sources.folders import open_file
 from gablemart.sources.workbook import sheet_records
@@ -33,6 +35,9 @@ from gablemart.sources.workbook import sheet_records
 CHUNK_CHARACTERS = 2**20
 CHUNK_SHEET_ROWS = 10_000
 
+# A plain file larger than this is read in ranges of about this size.
+RANGE_BYTES = 16 * 2**20
+
 # The size of a Java array, and so of any one value in Spark.
 _LARGEST_VALUE = 2**31 - 1
 
@@ -47,6 +52,14 @@ _CHUNK = pa.schema(
     }
 )
 
+_TALLY = "struct<records: bigint, first_end: bigint, ends_quoted: boolean, damage: string>"
+_SUBTOTAL = f"struct<start: bigint, end: bigint, unquoted: {_TALLY}, quoted: {_TALLY}>"
+_SECTION = """struct<start: bigint, end: bigint, records_before: bigint, is_last: boolean,
+    damage: string>"""
+
+_NEVER_CLOSED = "a quoted cell is never closed"
+_NO_RECORD = "the file holds no record"
+
 # What the standard library raises for bytes that are not what they should be.
 _DAMAGE = (
     BadZipFile,
@@ -123,7 +136,7 @@ def _text_records(open_bytes: Callable[[], BinaryIO], layout: Layout) -> Iterato
             passed_over += 1
         state = _quote_state(rest, layout.separator)
     if state:
-        raise ValueError("a quoted cell is never closed")
+        raise ValueError(_NEVER_CLOSED)
 
 
 def _workbook_records(open_bytes: Callable[[], BinaryIO], layout: Layout) -> Iterator[list[str]]:
@@ -132,6 +145,10 @@ def _workbook_records(open_bytes: Callable[[], BinaryIO], layout: Layout) -> Ite
         yield from iter(lambda: list(islice(records, CHUNK_SHEET_ROWS)), [])
 
 
+def _described(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
+
+
 def _file_chunks(open_bytes: Callable[[], BinaryIO], layout: Layout) -> Iterator[dict]:
     """At least one chunk. The last is held back until the file has been read to its end."""
     read = _workbook_records if layout.container == "workbook" else _text_records
@@ -150,8 +167,134 @@ def _file_chunks(open_bytes: Callable[[], BinaryIO], layout: Layout) -> Iterator
             }
             row_no += len(records)
     except _DAMAGE as error:
-        chunk = {"damage": f"{type(error).__name__}: {error}"}
-    yield {**(chunk or {"damage": "the file holds no record"}), "is_last": True}
+        chunk = {"damage": _described(error)}
+    yield {**(chunk or {"damage": _NO_RECORD}), "is_last": True}
+
+
+class _ByteRange(io.RawIOBase):
+    """The bytes of ``lead``, followed by those of a file from ``start`` to just before ``end``."""
+
+    def __init__(self, file: BinaryIO, start: int, end: int, lead: bytes):
+        file.seek(start)
+        self._file, self._end, self._lead = file, end, io.BytesIO(lead)
+        self.readable, self.close = file.readable, file.close
+
+    def readinto(self, buffer: memoryview) -> int:
+        left = self._end - self._file.tell()
+        return self._lead.readinto(buffer) or self._file.readinto(memoryview(buffer)[:left])
+
+
+def _open_range(uri: str, start: int, end: int, quoted: bool = False) -> BinaryIO:
+    """A range as a file of its own. Past the file's start, a byte order mark is ordinary text."""
+    lead = b'"' if quoted else b"\n" if start else b""
+    return io.BufferedReader(_ByteRange(open_file(uri), start, end, lead))
+
+
+def _line_start(file: BinaryIO, offset: int, limit: int) -> int:
+    """The first start of a line from ``offset`` on, or ``limit`` if that comes earlier."""
+    if offset == 0:
+        return 0
+    at = file.seek(offset - 1)
+    while at < limit and (piece := file.read(2**16)):
+        if found := re.search(rb"[\r\n]", piece):
+            return min(at + found.end(), limit)
+        at += len(piece)
+    return limit
+
+
+def _tally(uri: str, start: int, end: int, layout: Layout, quoted: bool) -> tuple:
+    """The ``_TALLY`` of the records that end in a range, if it starts in a quoted cell or not."""
+    count, first_end = 0, None
+    try:
+        for records in _text_records(partial(_open_range, uri, start, end, quoted), layout):
+            if quoted and not count:
+                first_end = start + len(records[0].encode()) - len(b'"')
+            count += len(records)
+    except _DAMAGE as error:
+        is_open = error.args == (_NEVER_CLOSED,)
+        return count, first_end, is_open, None if is_open else _described(error)
+    return count, first_end, False, None
+
+
+def _subtotal(uri: str, low: int, high: int, size: int, layout: Layout) -> tuple | None:
+    """Both tallies of the lines that start from ``low`` to just before ``high``, if any do."""
+    try:
+        with open_file(uri) as file:
+            if file.seek(0, io.SEEK_END) != size:
+                raise ValueError("the file's size has changed since it was listed")
+            if (start := _line_start(file, low, high)) == high:
+                return None
+            end = _line_start(file, high, size)
+    except _DAMAGE as error:
+        failed = (0, None, False, _described(error))
+        return low, high, failed, failed
+    return start, end, *(_tally(uri, start, end, layout, quoted) for quoted in (False, True))
+
+
+class _Section(NamedTuple):
+    """A byte range of whole records, at least one, or else what is wrong with the file."""
+
+    start: int = 0
+    end: int = 0
+    records_before: int = 0
+    is_last: bool = True
+    damage: str | None = None
+
+
+def _sections(subtotals: list[Row]) -> list[_Section | None]:
+    """Follow the quote state through a file's ranges, and cut where their first records start."""
+    cuts, count, quoted = [], 0, False
+    for subtotal in subtotals:
+        tally = subtotal.quoted if quoted else subtotal.unquoted
+        if tally.damage:
+            return [_Section(damage=tally.damage)]
+        if tally.records + tally.ends_quoted > quoted:
+            cuts.append((tally.first_end, count + 1) if quoted else (subtotal.start, count))
+        count, quoted = count + tally.records, tally.ends_quoted
+    if quoted or not cuts:
+        return [_Section(damage=_described(ValueError(_NEVER_CLOSED)) if quoted else _NO_RECORD)]
+    size = subtotals[-1].end
+    ends = [*(start for start, _ in cuts[1:]), size]
+    sections = [_Section(start, end, n, end == size) for (start, n), end in zip(cuts, ends)]
+    # Only reading the file as one stream tells whether so long a record still fits into a value.
+    return [None] if any(s.end - s.start > _LARGEST_VALUE for s in sections) else sections
+
+
+def _with_sections(files: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
+    """One row per ``section`` of each plain file, dealt over the cluster."""
+    tasks, step = files.sparkSession.sparkContext.defaultParallelism, RANGE_BYTES
+
+    @F.udf(returnType=_SUBTOTAL, useArrow=False)
+    def subtotal(feed: str, uri: str, low: int, size: int) -> tuple | None:
+        return _subtotal(uri, low, min(low + step, size), size, layouts[feed])
+
+    sections = F.udf(_sections, f"array<{_SECTION}>", useArrow=False).asNondeterministic()
+    return (
+        files.withColumn("low", F.expr(f"explode(sequence(0L, byte_count - 1, {step}L))"))
+        .repartition(tasks)
+        .withColumn("subtotal", subtotal("feed", "uri", "low", "byte_count"))
+        .groupBy(files.columns)
+        .agg(F.sort_array(F.collect_set("subtotal")).alias("subtotals"))
+        .select(*files.columns, F.explode(sections("subtotals")).alias("section"))
+        .repartition(tasks)
+    )
+
+
+def _section_chunks(uri: str, section: _Section, layout: Layout) -> Iterator[dict]:
+    """The chunks of one section, with the header and the row numbers of its whole file."""
+    if section.damage:
+        yield {"damage": section.damage, "is_last": True}
+        return
+    header = layout.separator.join(layout.fixed_header)
+    header = header or next(_text_records(partial(open_file, uri), layout))[0]
+    for chunk in _file_chunks(partial(_open_range, uri, section.start, section.end), layout):
+        if "damage" in chunk:
+            raise StorageError(f"{uri} changed while it was read: {chunk['damage']}")
+        yield chunk | {
+            "header": header,
+            "first_row_no": chunk["first_row_no"] + section.records_before,
+            "is_last": chunk["is_last"] and section.is_last,
+        }
 
 
 def record_chunks(files: DataFrame, layouts: Mapping[str, Layout], with_records: bool) -> DataFrame:
@@ -160,25 +303,35 @@ def record_chunks(files: DataFrame, layouts: Mapping[str, Layout], with_records:
     ``layouts`` is looked up by ``feed``. Every row repeats the file's other columns, its
     ``separator`` and its ``header``, which among the records is row number 0. If a file cannot be
     decoded entirely, the row that ``is_last`` names the ``damage``. A file without bytes or layout
-    has only a last row, and so has every file without ``with_records``.
+    has only a last row, and so has every file without ``with_records``. A plain file at a ``uri``
+    is read by many tasks if its ``byte_count`` exceeds ``RANGE_BYTES``; that column is dropped.
     """
+    consumed = ["content", "uri", "byte_count", "section"]
 
-    def chunks_of(feed: str, content: bytes | None, uri: str | None) -> Iterator[dict]:
+    def chunks_of(
+        feed: str, content: bytes | None, uri: str | None, section: dict | None
+    ) -> Iterator[dict]:
         if feed not in layouts or (content is None and uri is None):
             return iter([{"is_last": True}])
-        open_bytes = partial(open_file, uri) if content is None else partial(io.BytesIO, content)
-        chunks = _file_chunks(open_bytes, layouts[feed])
+        if section is None:
+            opener = partial(open_file, uri) if content is None else partial(io.BytesIO, content)
+            chunks = _file_chunks(opener, layouts[feed])
+        elif with_records or section["is_last"]:
+            chunks = _section_chunks(uri, _Section(**section), layouts[feed])
+        else:
+            return iter([])
         return chunks if with_records else iter([{**deque(chunks, 1)[0], "records": None}])
 
     def as_batch(batch: pa.RecordBatch, rows: list[int], chunks: list[dict]) -> pa.RecordBatch:
-        known = batch.drop_columns(["content", "uri"]).take(pa.array(rows, pa.int32()))
+        known = batch.drop_columns(consumed).take(pa.array(rows, pa.int32()))
         found = pa.RecordBatch.from_pylist(chunks, _CHUNK)
         return pa.record_batch(known.columns + found.columns, known.schema.names + _CHUNK.names)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, chunks, characters = [], [], 0
-            for row, file in enumerate(zip(batch["feed"], batch["content"], batch["uri"])):
+            sources = zip(batch["feed"], batch["content"], batch["uri"], batch["section"])
+            for row, file in enumerate(sources):
                 for chunk in chunks_of(*(cell.as_py() for cell in file)):
                     rows.append(row)
                     chunks.append(chunk)
@@ -188,5 +341,10 @@ def record_chunks(files: DataFrame, layouts: Mapping[str, Layout], with_records:
                         rows, chunks, characters = [], [], 0
             yield as_batch(batch, rows, chunks)
 
-    fields = files.drop("content", "uri").schema.fields + from_arrow_schema(_CHUNK).fields
-    return files.mapInArrow(unpack, StructType(fields))
+    plain = [feed for feed, layout in layouts.items() if layout.container == "plain"]
+    is_large = F.col("uri").isNotNull() & (F.col("byte_count") > RANGE_BYTES)
+    is_split = F.coalesce(is_large & F.col("feed").isin(plain), F.lit(False))
+    whole = files.where(~is_split).withColumn("section", F.lit(None).cast(_SECTION))
+    work = whole.unionByName(_with_sections(files.where(is_split), layouts))
+    fields = files.drop(*consumed).schema.fields + from_arrow_schema(_CHUNK).fields
+    return work.mapInArrow(unpack, StructType(fields))

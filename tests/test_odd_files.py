@@ -71,6 +71,48 @@ def test_random_text_is_split_as_the_csv_module_splits_it(
     assert_rows(records.select("file_id", "row_no", "cells"), expected)
 
 
+@pytest.mark.parametrize("range_bytes", [1, 7])
+def test_ranges_give_the_records_and_verdicts_of_one_stream(
+    spark, tmp_path, monkeypatch, range_bytes
+):
+    dice = Random(9)
+    pieces = ["a", "é", "😀", "\ufeff", "|", "|", '"', '"', '""', "\n", "\n", "\r\n", "\r"]
+    texts = ["".join(dice.choices(pieces, k=dice.randrange(40))) for _ in range(200)]
+    for number, content in enumerate([*map(str.encode, texts), OVERLAPS + b"1|2\n\xff\n3|4\n"]):
+        (tmp_path / str(number)).write_bytes(content)
+    files = read_downloads(spark, str(tmp_path), "tract_map")
+
+    def read() -> tuple:
+        known = ("file_name", "status", "header")
+        is_footer = "is_last AND row_no = max(row_no) OVER (PARTITION BY file_id)"
+        records = records_of(checked_chunks(files)).selectExpr(*known, "row_no", "cells", is_footer)
+        verdicts = checked_chunks(files, with_records=False).select(*known)
+        return sorted(map(tuple, records.collect())), sorted(verdicts.collect())
+
+    expected = read()
+    monkeypatch.setattr("gablemart.sources.unpacking.RANGE_BYTES", range_bytes)
+    assert read() == expected
+
+
+def test_a_large_plain_file_is_cut_into_records_by_several_tasks(spark, tmp_path):
+    record = b'1|"' + b"a line in a cell\n" * 60 + b'"\n'
+    (tmp_path / "large.txt").write_bytes(OVERLAPS + record * 40_000)
+    files = read_downloads(spark, str(tmp_path), "tract_map")
+    chunks = unpacking.record_chunks(files, {"tract_map": unpacking.Layout("plain", "|")}, True)
+    rows = chunks.selectExpr("spark_partition_id() AS task", "first_row_no", "posexplode(records)")
+    numbers = ("count(*)", "count(DISTINCT first_row_no + pos)", "max(first_row_no + pos) + 1")
+    tasks, *counts = rows.selectExpr("count(DISTINCT task)", *numbers).first()
+    assert tasks > 1 and counts == [40_001] * 3
+
+
+def test_a_file_that_outgrew_its_ranges_is_not_read_in_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gablemart.sources.unpacking.RANGE_BYTES", 8)
+    (tmp_path / "a.txt").write_bytes(OVERLAPS + b"1|2")
+    files = read_downloads(spark, str(tmp_path), "tract_map")
+    (tmp_path / "a.txt").write_bytes(OVERLAPS + b"1|23\n4|5\n")
+    assert_rows(checked_chunks(files).select("status"), [("unreadable",)])
+
+
 def test_no_damaged_byte_stops_the_audit(spark, tmp_path):
     intact = {
         "appraisals": zipped({"a.csv": APPRAISALS + "1,COUNT,Both,2020,1\n" * 9}),
