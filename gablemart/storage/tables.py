@@ -9,7 +9,7 @@ time.
 
 import json
 import re
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from typing import NamedTuple
 
@@ -191,12 +191,13 @@ class AppendTable(CommitFolder):
         """The rows of one load."""
         return self._read([commit.path for commit in self.commits() if commit.label == label])
 
-    def read_other_loads(self, label: str, subfolders: Collection[str]) -> DataFrame:
-        """The rows that all loads but one have in these subfolders, such as ``state=NY``."""
+    def read_other_loads(self, label: str, folder_schema: str) -> DataFrame:
+        """The rows of all loads but one, with the ``folder_by`` columns for Spark to prune by."""
         others = [commit.path for commit in self.commits() if commit.label != label]
-        parts = (part for path in others for part in files.find(self.spark, f"{path}/*=*"))
-        wanted = [part for part in parts if part.rpartition("/")[2] in subfolders]
-        return self._read(wanted) if wanted else self._read(others).where("false")
+        stored = self._schema or self._read(others).schema
+        reader = self.spark.read.schema(StructType([*stored, *StructType.fromDDL(folder_schema)]))
+        # Each load is a root of its own, and Spark otherwise accepts partitions under only one.
+        return reader.option("ignoreInvalidPartitionPaths", True).parquet(*others)
 
 
 class KeyedTable(CommitFolder):

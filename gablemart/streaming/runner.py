@@ -72,8 +72,9 @@ class MonthlyLog(AppendTable):
     def around(self, rows: DataFrame, label: str, reach: timedelta = timedelta()) -> DataFrame:
         """The other batches' rows in all months that come within ``reach`` of these rows."""
         near = F.sequence(_month(self._time - reach), _month(self._time + reach))
-        months = rows.select(F.explode(near)).distinct().collect()
-        return self.read_other_loads(label, {f"month={month}" for (month,) in months})
+        months = [month for (month,) in rows.select(F.explode(near)).distinct().collect()]
+        others = self.read_other_loads(label, "month int")
+        return others.where(F.col("month").isin(months)).drop("month")
 
 
 def _month(time: Column) -> Column:

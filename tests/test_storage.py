@@ -12,7 +12,9 @@ from gablemart.errors import UnreadableTableError
 from gablemart.session import concurrently, report_frame
 from gablemart.storage.tables import AppendTable, KeyedTable, SnapshotTable, Table
 from gablemart.storage.workspace import materialize, scratch_scope, shared_folder
+from gablemart.streaming.runner import MonthlyLog
 from tests.comparing import assert_rows
+from tests.planning import plan_of
 
 
 @pytest.fixture
@@ -106,6 +108,24 @@ def test_a_load_is_appended_once(spark, out_dir, rows):
     assert_rows(table.read(), [("first", 1), ("second", 1)])
 
 
+def test_spark_prunes_the_months_of_other_loads(spark, out_dir):
+    def load(name: str, *months: int | None):
+        times = [(name, month and datetime(2023, month, 15)) for month in months]
+        return report_frame(spark, times, "name string, at timestamp_ntz")
+
+    new = load("new", 2, None)
+    log = MonthlyLog(new, out_dir, "at")
+    log.add(load("empty"), "empty")
+    assert_rows(log.around(new, "new"), [])
+    log.add(load("first", 1, 2), "first")
+    log.add(load("second", 2, 3, None), "second")
+    log.add(new, "new")
+    near, february = log.around(new, "new"), datetime(2023, 2, 15)
+    assert_rows(near, [("first", february), ("second", february), ("second", None)])
+    assert_rows(log.around(load("empty"), "new"), [])
+    assert "PartitionFilters: [month" in plan_of(near)
+
+
 def test_upserts_replace_remove_and_are_folded(spark, out_dir, rows):
     table = KeyedTable(spark, out_dir, ["key"], max_upserts=2)
     table.upsert(rows(("a", 1), ("b", 1), (None, 1)), "first")
