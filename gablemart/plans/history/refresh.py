@@ -9,6 +9,7 @@ then adds up again just the ZIP-years that new or vanished parts touch. So a row
 time it bears, a rewritten file replaces its earlier version, and repeating a step changes nothing.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -31,6 +32,11 @@ from gablemart.storage.workspace import materialize, output_folder
 
 MONTHLY_CUTOFFS = (datetime(2022, 11, 1), datetime(2022, 12, 1), datetime(2023, 1, 1))
 
+# Spark sizes tasks and broadcasts by compressed bytes, but a row of subtotals is mostly null and
+# some twenty times larger in memory. So a merge goes by numbers of rows; its result is the same.
+SUBTOTALS_PER_TASK = 250_000
+MAX_BROADCAST_KEYS = 1_000_000
+
 # By source: its table and the time that puts a row in a batch, or else all tables that it reads.
 _DATED = {
     fact.SALE_SUFFIX: ("sale_periods", "last_updated"),
@@ -158,12 +164,23 @@ class RefreshedFact:
         self._ledger.write(open_or_held.selectExpr("part", "source", "last_batch", is_merged))
 
     def _merge(self, changed: DataFrame, counted: DataFrame, label: str) -> None:
-        """Store the ZIP-years that the changed parts touch, as the sum of the counted parts."""
-        touched = self._subtotals.read_all_writes().join(changed, "part", "semi").select(ZIP_YEAR)
-        shares = self._subtotals.read(only=touched.distinct()).join(counted, "part", "semi")
+        """Store the ZIP-years that the changed parts touch, as the sum of the counted parts.
+
+        Rows are dealt out by key before they are added up. A part has each key only once, so a
+        task that added up while it read would hold nearly every row of its files.
+        """
+        stored = self._subtotals.read_all_writes()
+        cores = self.table.spark.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(stored.count() / SUBTOTALS_PER_TASK))
+        keys = stored.join(changed, "part", "semi").select(ZIP_YEAR)
+        touched = keys.repartition(tasks, *ZIP_YEAR)
+        strategy = "broadcast" if keys.count() <= MAX_BROADCAST_KEYS else "shuffle_hash"
+        wanted = touched.distinct().hint(strategy)
+        shares = self._subtotals.read(only=wanted).join(counted, "part", "semi")
+        dealt = union_all([shares, touched]).repartition(tasks, *ZIP_YEAR)
         whole = [*(measure.name for measure in _measures(*_UNDATED)), "last_batch"]
         carried = [F.max(name).alias(name) for name in whole]
-        rows = merge_subtotals(union_all([shares, touched]), ZIP_YEAR, _measures(*_DATED), *carried)
+        rows = merge_subtotals(dealt, ZIP_YEAR, _measures(*_DATED), *carried)
         self.table.upsert(rows.withColumn(KeyedTable.REMOVED, F.isnull("last_batch")), label)
 
 

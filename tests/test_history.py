@@ -20,6 +20,7 @@ from gablemart.storage.tables import KeyedTable, Table
 from tests.awkward import TIMES
 from tests.building import add_file, arrow_table, records, write_tables
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.planning import plan_of
 
 
 def test_a_stopped_refresh_resumes_without_counting_twice(spark, awkward_dir, out_dir, monkeypatch):
@@ -95,6 +96,34 @@ def test_later_runs_merge_new_and_back_dated_files(spark, tmp_path, out_dir):
     )
 
 
+def test_no_task_holds_all_keys_of_a_large_merge(spark, tmp_path, out_dir, monkeypatch):
+    per_task, upsert, plans = 50, KeyedTable.upsert, {}
+
+    def note_plan_and_upsert(table, changes, label):
+        plans[label] = plan_of(changes)
+        upsert(table, changes, label)
+
+    monkeypatch.setattr(KeyedTable, "upsert", note_plan_and_upsert)
+    for bound in ("SUBTOTALS_PER_TASK", "MAX_BROADCAST_KEYS"):
+        monkeypatch.setattr(f"gablemart.plans.history.refresh.{bound}", per_task)
+    fact = RefreshedFact(spark, out_dir)
+    all_zips = range(3 * per_task * spark.sparkContext.defaultParallelism)
+    for zips, price in ((all_zips, 100.0), (all_zips[::2], 200.0)):
+        data_dir = write_tables(
+            tmp_path / "data",
+            home_values=records("regionname d_2020_12_31", *((n, price + n) for n in zips)),
+        )
+        fact.catch_up(data_dir, [], closed_only=False)
+        found = fact.read().select("zip", "zhvi_usd_dominated_zillow")
+        assert_rows(found, [(n, price + n) for n in zips])
+
+        task_files = Path(fact.table.live_paths()[-1].removeprefix("file:")).glob("*.parquet")
+        assert max(pq.read_metadata(file).num_rows for file in task_files) < 2 * per_task
+        after_shuffle, _, before_shuffle = plans["batch-0"].partition("Exchange")
+        assert "partial_sum" in after_shuffle and "partial_sum" not in before_shuffle
+        assert "BroadcastHashJoin [zip" not in plans["batch-0"]
+
+
 def test_sales_loads_may_come_in_any_order_twice_or_stop(spark, awkward_dir, out_dir):
     sales = read_input(spark, awkward_dir, "sale_periods")
     loads = deliveries(sales, "last_updated", [datetime(2022, 2, 1), datetime(2022, 11, 1)])
