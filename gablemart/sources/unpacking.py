@@ -264,11 +264,11 @@ def _with_sections(files: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame
     """One row per ``section`` of each plain file, dealt over the cluster."""
     tasks, step = files.sparkSession.sparkContext.defaultParallelism, RANGE_BYTES
 
-    @F.udf(returnType=_SUBTOTAL, useArrow=False)
+    @F.udf(returnType=_SUBTOTAL, useArrow=True)
     def subtotal(feed: str, uri: str, low: int, size: int) -> tuple | None:
         return _subtotal(uri, low, min(low + step, size), size, layouts[feed])
 
-    sections = F.udf(_sections, f"array<{_SECTION}>", useArrow=False).asNondeterministic()
+    sections = F.udf(_sections, f"array<{_SECTION}>", useArrow=True).asNondeterministic()
     return (
         files.withColumn("low", F.expr(f"explode(sequence(0L, byte_count - 1, {step}L))"))
         .repartition(tasks)
